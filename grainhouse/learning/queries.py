@@ -11,8 +11,8 @@ from grainhouse.learning.game_winner import predict_winners
 from grainhouse.learning.segments import segment_users
 from grainhouse.learning.user_return import predict_returns
 from grainhouse.operators.datelist import date_lists
-from grainhouse.plans.activity.model import MONTH, activity_bits, user_activity
-from grainhouse.plans.activity.queries import MONTH_END, snapshot_of
+from grainhouse.plans.activity.model import MONTH, activity_bits, snapshot_of, user_activity
+from grainhouse.plans.activity.queries import MONTH_END
 from grainhouse.sources.raw import ACTOR_FILMS, GAMES, WEB_EVENTS, scan_table
 
 
@@ -33,4 +33,4 @@ def game_winner_model(spark: SparkSession, source_dir: str, season: int = 2022)
 
 def user_activity_segments(spark: SparkSession, source_dir: str, day: date = MONTH_END) -> DataFrame:
     """Five segments of the users who were active in the 31 days that end on ``day``."""
-    return segment_users(activity_bits(snapshot_of(spark, source_dir, day)), MONTH)
+    return segment_users(activity_bits(snapshot_of(scan_table(spark, source_dir, WEB_EVENTS), day)), MONTH)

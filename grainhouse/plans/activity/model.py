@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions import bits
+from grainhouse.operators.datelist import datelist_snapshot
 from grainhouse.plans.web import user_hits
 from grainhouse.sources.table import Table
 
@@ -27,6 +28,11 @@ def user_activity(events: DataFrame) -> DataFrame:
     return user_hits(events).select(F.col("user_id").cast("string"), "date")
 
 
+def snapshot_of(events: DataFrame, day: date) -> DataFrame:
+    """The date lists of one day, straight from the events."""
+    return datelist_snapshot(user_activity(events), "user_id", day)
+
+
 def activity_bits(snapshot: DataFrame, since: date | None = None, completed_days_only: bool = False) -> DataFrame:
     """Pack a snapshot's date lists into 32 bits and flag monthly, weekly and daily activity.
 

@@ -7,7 +7,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.operators import engagement
-from grainhouse.operators.datelist import datelist_snapshot
 from grainhouse.plans.activity import jobs, model
 from grainhouse.plans.activity.model import DAY, MONTH, USERS_CUMULATED, WEEK
 from grainhouse.plans.web import FIRST_DAY, IS_LATE, LAST_DAY
@@ -49,37 +48,36 @@ def users_cumulated_late_repair(
 
 def activity_bitmap_completed_days(spark: SparkSession, source_dir: str, day: date = date(2023, 1, 30)) -> DataFrame:
     """Activity bits and flags over the completed days of the month, leaving out ``day`` itself."""
-    return model.activity_bits(snapshot_of(spark, source_dir, day), since=day.replace(day=1), completed_days_only=True)
+    return model.activity_bits(_snapshot(spark, source_dir, day), since=day.replace(day=1), completed_days_only=True)
 
 
 def activity_days_histogram(spark: SparkSession, source_dir: str, day: date = MONTH_END) -> DataFrame:
     """Count users by how many days of the last month and of the last week they were active."""
-    return model.days_histogram(snapshot_of(spark, source_dir, day))
+    return model.days_histogram(_snapshot(spark, source_dir, day))
 
 
 def activity_streaks(spark: SparkSession, source_dir: str, day: date = LAST_DAY) -> DataFrame:
     """Each user's streaks of consecutive active days as of ``day``."""
-    return engagement.streaks(snapshot_of(spark, source_dir, day), "user_id", day)
+    return engagement.streaks(_snapshot(spark, source_dir, day), "user_id", day)
 
 
 def active_users_daily(spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day."""
     windows = {"daily_active": DAY, "weekly_active": WEEK, "monthly_active": MONTH}
-    return engagement.active_users(snapshot_of(spark, source_dir, last), windows, first, last)
+    return engagement.active_users(_snapshot(spark, source_dir, last), windows, first, last)
 
 
 def user_growth_accounting(
     spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """New, retained, resurrected, churned and stale users for every day."""
-    return engagement.growth_accounting(snapshot_of(spark, source_dir, last), first, last)
+    return engagement.growth_accounting(_snapshot(spark, source_dir, last), first, last)
 
 
 def retention_cohorts(spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
     """The share of each day's new users that is active on each later day."""
-    return engagement.retention(snapshot_of(spark, source_dir, last), first, last)
+    return engagement.retention(_snapshot(spark, source_dir, last), first, last)
 
 
-def snapshot_of(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
-    """The date lists of one day, straight from the events."""
-    return datelist_snapshot(model.user_activity(scan_table(spark, source_dir, WEB_EVENTS)), "user_id", day)
+def _snapshot(spark: SparkSession, source_dir: str, day: date) -> DataFrame:
+    return model.snapshot_of(scan_table(spark, source_dir, WEB_EVENTS), day)

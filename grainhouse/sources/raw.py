@@ -104,6 +104,8 @@ USER_PROFILES = Table(
     enums={"notification_channel": ("SMS", "Email", "Push")},
 )
 
+RAW_TABLES = (ACTOR_FILMS, TEAMS, GAMES, GAME_DETAILS, WEB_EVENTS, USER_PROFILES)
+
 
 def table_path(source_dir: str, table: Table) -> str:
     """Where a raw table lies, as a Parquet file or a folder of them."""

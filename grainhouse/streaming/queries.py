@@ -2,53 +2,37 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from grainhouse.plans.metrics.model import ARRAY_METRICS
-from grainhouse.plans.profiles.model import PROFILE_HISTORY
-from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, USER_PROFILES, WEB_EVENTS, scan_table
-from grainhouse.sources.table import Table
-from grainhouse.sources.warehouse import Warehouse
-from grainhouse.streaming import loads
-from grainhouse.streaming.runner import BatchLoad, replay_table, start_stream
+from grainhouse.streaming.jobs import replay
 
 
 def stream_users_cumulated(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's list of active dates, kept current from web events."""
-    return _replay(spark, source_dir, WEB_EVENTS, loads.load_date_lists).read(loads.USER_DATE_LISTS)
+    return replay(spark, source_dir, "date_lists")
 
 
 def stream_array_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each user's monthly hit arrays, kept current with every row counted exactly once."""
-    return _replay(spark, source_dir, WEB_EVENTS, loads.load_hit_arrays).read(ARRAY_METRICS)
+    return replay(spark, source_dir, "hit_arrays")
 
 
 def stream_host_daily_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily hits and distinct users per site, kept current without the hits that were sent twice."""
-    return _replay(spark, source_dir, WEB_EVENTS, loads.load_host_days).read(loads.HOST_DAILY_USERS).drop("month_start")
+    return replay(spark, source_dir, "host_days").drop("month_start")
 
 
 def stream_game_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline columns of box-score facts, kept current from lines whose repeats may disagree."""
-    load = partial(loads.load_game_facts, games=scan_table(spark, source_dir, GAMES))
     dimensions = ["dim_game_id", "dim_game_date", "dim_season", "dim_team_id", "dim_player_id", "dim_is_playing_at_home"]
-    facts = _replay(spark, source_dir, GAME_DETAILS, load).read(loads.LIVE_GAME_FACTS)
-    return facts.select(*dimensions, "m_pts", "m_reb", "m_ast")
+    return replay(spark, source_dir, "game_facts").select(*dimensions, "m_pts", "m_reb", "m_ast")
 
 
 def stream_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type-2 profile history, kept current from records that arrive out of order."""
-    return _replay(spark, source_dir, USER_PROFILES, loads.load_profile_history).read(PROFILE_HISTORY)
+    return replay(spark, source_dir, "profile_history")
 
 
 def stream_costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Edges between actors who share films, kept current while casts arrive in pieces."""
-    return _replay(spark, source_dir, ACTOR_FILMS, loads.load_costar_edges).read(loads.COSTAR_EDGES)
-
-
-def _replay(spark: SparkSession, source_dir: str, table: Table, load: BatchLoad) -> Warehouse:
-    warehouse = Warehouse.scratch(spark)
-    start_stream(warehouse, table.name, replay_table(spark, source_dir, table), load).awaitTermination()
-    return warehouse
+    return replay(spark, source_dir, "costar_edges")
