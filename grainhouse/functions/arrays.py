@@ -23,6 +23,16 @@ def array_total(array: Column | str) -> Column:
     return F.aggregate(or_empty(array), F.lit(0).cast("bigint"), lambda total, value: total + value)
 
 
+def running_totals(array: Column | str) -> Column:
+    """For each position of an array of whole numbers, the sum up to and including it."""
+    return F.aggregate(
+        array,
+        F.array(F.lit(0).cast("bigint")),
+        lambda totals, value: F.array_append(totals, F.element_at(totals, -1) + value),
+        lambda totals: F.slice(totals, 2, F.size(totals)),
+    )
+
+
 def span(first: Column, last: Column) -> Column:
     """The integers or dates from ``first`` through ``last``; empty, not descending, if ``last`` comes first."""
     return or_empty(F.when(first <= last, F.sequence(first, last)))

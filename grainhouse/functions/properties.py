@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from grainhouse.functions.arrays import array_concat
+
 
 def json_build(*fields: Column | str) -> Column:
     """One JSON object with a member per field, null ones included."""
@@ -15,8 +17,12 @@ def json_build(*fields: Column | str) -> Column:
 
 def pack_properties(columns: Sequence[str]) -> Column:
     """A text-to-text map with an entry for each of the columns that is not null."""
-    entries = (F.when(F.isnotnull(name), F.struct(F.lit(name), F.col(name).cast("string"))) for name in columns)
-    return F.map_from_entries(F.array_compact(F.array(*entries)))
+
+    def entries(name: str) -> Column:
+        entry = F.struct(F.lit(name).alias("key"), F.col(name).cast("string").alias("value"))
+        return F.when(F.isnotnull(name), F.array(entry))
+
+    return F.map_from_entries(array_concat(*(entries(name) for name in columns)))
 
 
 def unpack_properties(properties: str, columns: Sequence[str]) -> list[Column]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,15 +10,14 @@ from grainhouse.learning.actor_rating import predict_ratings
 from grainhouse.learning.game_winner import predict_winners
 from grainhouse.learning.segments import segment_users
 from grainhouse.learning.user_return import predict_returns
-from grainhouse.operators.datelist import date_lists
-from grainhouse.plans.activity.model import MONTH, activity_bits, snapshot_of, user_activity
+from grainhouse.plans.activity.model import MONTH, activity_bits, snapshot_of
 from grainhouse.plans.activity.queries import MONTH_END
 from grainhouse.sources.raw import ACTOR_FILMS, GAMES, WEB_EVENTS, scan_table
 
 
 def user_return_model(spark: SparkSession, source_dir: str, as_of: date = MONTH_END) -> DataFrame:
     """How likely each user is to be active in the week after ``as_of``."""
-    return predict_returns(date_lists(user_activity(scan_table(spark, source_dir, WEB_EVENTS)), "user_id"), as_of)
+    return predict_returns(snapshot_of(scan_table(spark, source_dir, WEB_EVENTS), as_of + timedelta(weeks=1)), as_of)
 
 
 def actor_rating_model(spark: SparkSession, source_dir: str, year: int = 2022) -> DataFrame:

@@ -50,22 +50,28 @@ def datelist_merge(lists: DataFrame, activity: DataFrame, key: str) -> DataFrame
 
 
 def expand_snapshots(lists: DataFrame, first: Column, last: date) -> DataFrame:
-    """Recover the snapshots from ``first`` through ``last`` from the lists as they stand on ``last``."""
-    days = span(F.greatest(F.array_min("dates_active"), first), F.lit(last))
-    return lists.withColumn("date", F.explode(days)).withColumn("dates_active", _up_to_date("dates_active"))
+    """Recover the snapshots from ``first`` through ``last`` from the lists as they stand on ``last``.
+
+    An earlier list is a tail of the present one. Each tail is cut once, and holds until the next active date.
+    """
+    tails = lists.select("*", F.posexplode("dates_active").alias("_place", "_since")).withColumns(
+        {
+            "dates_active": F.expr("slice(dates_active, _place + 1, size(dates_active))"),
+            "_until": F.coalesce(F.expr("get(dates_active, _place - 1) - 1"), F.lit(last)),
+        }
+    )
+    days = span(F.greatest("_since", first), F.col("_until"))
+    return tails.select(*lists.columns, F.explode(days).alias("date"))
 
 
 def changed_snapshots(merged: DataFrame, key: str, first: date, last: date) -> DataFrame:
     """The snapshot rows that a ``datelist_merge`` adds or alters, with ``added_dates`` and ``is_new``."""
     changed = merged.where(F.size("dates_gained") > 0)
     snapshots = expand_snapshots(changed, F.greatest(F.array_min("dates_gained"), F.lit(first)), last)
-    counted = snapshots.select(key, "dates_active", "date", F.size(_up_to_date("dates_gained")).alias("added_dates"))
+    added = F.filter("dates_gained", lambda gained: gained <= F.col("date"))
+    counted = snapshots.select(key, "dates_active", "date", F.size(added).alias("added_dates"))
     return counted.withColumn("is_new", F.col("added_dates") == F.size("dates_active"))
 
 
 def _newest_first(dates: Column) -> Column:
     return F.sort_array(dates, asc=False)
-
-
-def _up_to_date(dates: str) -> Column:
-    return F.filter(dates, lambda active: active <= F.col("date"))

@@ -1,14 +1,15 @@
 """Communities of high modularity, where two members weigh as much as the groups they share.
 
-This follows the two moves of the Louvain method (Blondel et al., 2008), merging whole communities and
-moving single members, in synchronous passes. Weights are summed from how many members each community
-has in each group, so the edges between members are never listed.
+This uses the two moves of the Louvain method (Blondel et al., 2008) in synchronous passes: single
+members change community, then whole communities merge. Weights are summed from how many members each
+community has in each group, so the edges between members are never listed.
+
+A community's ``volume`` is the sum of its members' strengths, and ``total`` is that of all members.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
+import logging
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,108 +19,98 @@ from grainhouse.operators.pairs import group_pairs
 from grainhouse.operators.skew import join_summary
 from grainhouse.sources.scratch import materialize, materialize_measured
 
-
-@dataclass(frozen=True)
-class _Split:
-    """Members with their ``strength`` and ``label``, the number of ``members`` per group and label, and the score."""
-
-    labels: DataFrame
-    presence: DataFrame
-    modularity: float
-
-    @property
-    def volumes(self) -> DataFrame:
-        return self.labels.groupBy("label").agg(F.sum("strength").cast("double").alias("volume"))
+log = logging.getLogger(__name__)
 
 
-def communities(memberships: DataFrame, min_gain: float = 0.005) -> DataFrame:
+def communities(memberships: DataFrame, min_gain: float = 0.01) -> DataFrame:
     """Each ``member`` with its community's smallest member (``part``) and ``size``.
 
-    Labels spread only along shared groups, so no community spans two components. A kind of pass is
-    repeated for as long as it raises modularity by ``min_gain``, and a pass that lowers it is discarded.
+    Labels spread only along shared groups, so no community spans two components. Merging goes on for
+    as long as a pass raises modularity by ``min_gain``.
     """
     members, measured = materialize_measured(strengths(memberships), total=F.sum("strength"))
     if not measured["total"]:
         return name_parts(members.withColumn("label", F.col("member")))
+    total = float(measured["total"])
+
+    seeded = materialize(_follow_leaders(memberships, members, total))
+    labels = materialize(_move_members(memberships, seeded, total))
+    merged = _merge_communities(memberships, labels, total, min_gain)
+    return name_parts(labels.join(merged, "label").select("member", F.col("merged").alias("label")))
+
+
+def _follow_leaders(memberships: DataFrame, members: DataFrame, total: float) -> DataFrame:
+    """Let each group's strongest member lead it; a member follows the leader it meets most beyond chance."""
+    leaders = (
+        memberships.join(members, "member")
+        .groupBy("group")
+        .agg(F.expr("max(struct(strength, member)).member AS label"), F.expr("count(*) - 1 AS fellows"))
+    )
+    volumes = leaders.groupBy("label").agg(F.expr("sum(fellows * (fellows + 1D)) AS volume"))
+    led = join_summary(memberships, leaders, ["group"])
+    weights = led.groupBy("member", "label").agg(F.sum("fellows").alias("weight"))
+    return _best_labels(join_summary(weights, volumes, ["label"]).join(members, "member"), total)
+
+
+def _move_members(memberships: DataFrame, labels: DataFrame, total: float) -> DataFrame:
+    """Put each member into the neighbouring community that suits it best, were the others to stay."""
+    weights = (
+        memberships.join(_presence(memberships, labels), "group")
+        .groupBy("member", "label")
+        .agg(F.sum("members").alias("weight"), F.count("*").alias("groups"))
+    )
+    options = join_summary(weights, _volumes(labels), ["label"]).join(labels.withColumnRenamed("label", "own"), "member")
+    without_self = {
+        "weight": F.expr("weight - IF(label = own, groups, 0)"),
+        "volume": F.expr("volume - IF(label = own, strength, 0)"),
+    }
+    return _best_labels(options.withColumns(without_self), total)
+
+
+def _merge_communities(memberships: DataFrame, labels: DataFrame, total: float, min_gain: float) -> DataFrame:
+    """The community that each ``label`` is ``merged`` into. The passes see only the graph of communities."""
+    links = materialize(
+        group_pairs(_presence(memberships, labels), "group", "label")
+        .groupBy(F.col("a_label").alias("a"), F.col("b_label").alias("b"))
+        .agg(F.expr("sum(double(a_members) * b_members) AS weight"))
+    )
+    nodes, gain = _volumes(labels).selectExpr("label AS member", "volume AS strength", "label"), min_gain
+    while gain >= min_gain:
+        wishes = materialize(_merge_wishes(links, nodes, total))
+        # A community that others merge into must stay put.
+        merges = wishes.join(wishes.selectExpr("label AS target"), "target", "left_anti")
+        nodes, measured = materialize_measured(
+            nodes.join(merges, "label", "left"), excess=F.expr("sum(IF(member = label, excess, 0))")
+        )
+        nodes = nodes.selectExpr("member", "strength", "coalesce(target, label) AS label")
+        gain = 2 * (measured["excess"] or 0) / total
+        log.debug("Merging raised modularity by about %.4f", gain)
+    return nodes.selectExpr("member AS label", "label AS merged")
 
-    search = _Search(memberships, float(measured["total"]))
-    split = search.evaluate(search.seed(members))
-    for move in (search.move_members, search.merge_communities):
-        split = search.repeat(move, split, min_gain)
-    return name_parts(split.labels)
 
+def _merge_wishes(links: DataFrame, nodes: DataFrame, total: float) -> DataFrame:
+    """Each ``label`` whose best partner is a larger ``target``, with their weight in ``excess`` of chance."""
+    between = at_both_ends(links, nodes, "label").selectExpr("a_label AS a", "b_label AS b", "weight").where("a <> b")
+    weights = both_ways(between).groupBy("a", "b").agg(F.sum("weight").alias("weight"))
+    excess = F.col("weight") - F.col("a_volume") * F.col("b_volume") / total
+    partner = F.struct(excess.alias("excess"), "b", F.expr("(a_volume, a) < (b_volume, b) AS is_larger"))
+    return (
+        at_both_ends(weights, _volumes(nodes).withColumnRenamed("label", "member"), "volume")
+        .groupBy(F.col("a").alias("label"))
+        .agg(F.max(partner).alias("best"))
+        .where("best.excess > 0 AND best.is_larger")
+        .selectExpr("label", "best.b AS target", "best.excess")
+    )
 
-@dataclass(frozen=True)
-class _Search:
-    """The passes over one graph, whose strengths add up to ``total``."""
 
-    memberships: DataFrame
-    total: float
+def _presence(memberships: DataFrame, labels: DataFrame) -> DataFrame:
+    return memberships.join(labels, "member").groupBy("group", "label").agg(F.count("*").alias("members"))
 
-    def seed(self, members: DataFrame) -> DataFrame:
-        """Let each group's strongest member lead it; a member follows the leader it meets most beyond chance."""
-        leaders = (
-            self.memberships.join(members, "member")
-            .groupBy("group")
-            .agg(F.max(F.struct("strength", "member"))["member"].alias("label"), (F.count("*") - 1).alias("fellows"))
-        )
-        volumes = leaders.groupBy("label").agg(F.expr("sum(fellows * (fellows + 1D)) AS volume"))
-        weights = join_summary(self.memberships, leaders, ["group"]).groupBy("member", "label").agg(
-            F.sum("fellows").alias("weight")
-        )
-        options = join_summary(weights, volumes, ["label"]).join(members, "member")
-        return self._best_labels(options)
 
-    def move_members(self, split: _Split) -> DataFrame:
-        """Put each member into the neighbouring community that suits it best, were the others to stay."""
-        weights = self.memberships.join(split.presence, "group").groupBy("member", "label").agg(
-            F.sum("members").alias("weight"), F.count("*").alias("groups")
-        )
-        options = join_summary(weights, split.volumes, ["label"]).join(
-            split.labels.withColumnRenamed("label", "own"), "member"
-        )
-        without_self = {
-            "weight": F.expr("weight - IF(label = own, groups, 0)"),
-            "volume": F.expr("volume - IF(label = own, strength, 0)"),
-        }
-        return self._best_labels(options.withColumns(without_self))
-
-    def merge_communities(self, split: _Split) -> DataFrame:
-        """Merge each community into its best partner, if that one is larger and is not merging away itself."""
-        weights = group_pairs(split.presence, ["group"], "label").groupBy(
-            F.col("subject.label").alias("a"), F.col("object.label").alias("b")
-        ).agg(F.sum(F.col("subject.members") * F.col("object.members")).alias("weight"))
-        sized = at_both_ends(both_ways(weights), split.volumes.withColumnRenamed("label", "member"), "volume")
-        gain = F.col("weight") - F.col("a_volume") * F.col("b_volume") / self.total
-        partner = F.struct(gain.alias("gain"), "b", F.expr("(a_volume, a) < (b_volume, b) AS larger"))
-        wishes = materialize(
-            sized.groupBy(F.col("a").alias("label"))
-            .agg(F.max(partner).alias("best"))
-            .where("best.gain > 0 AND best.larger")
-            .selectExpr("label", "best.b AS target")
-        )
-        merges = wishes.join(wishes.selectExpr("label AS target"), "target", "left_anti")
-        return split.labels.join(merges, "label", "left").selectExpr("member", "strength", "coalesce(target, label) AS label")
-
-    def repeat(self, move: Callable[[_Split], DataFrame], split: _Split, min_gain: float) -> _Split:
-        """Apply ``move`` until it stops paying."""
-        while True:
-            moved = self.evaluate(move(split))
-            if moved.modularity < split.modularity + min_gain:
-                return max(split, moved, key=lambda each: each.modularity)
-            split = moved
-
-    def evaluate(self, labels: DataFrame) -> _Split:
-        """Store a labelling and work out its modularity."""
-        labels = materialize(labels)
-        presence, measured = materialize_measured(
-            self.memberships.join(labels, "member").groupBy("group", "label").agg(F.count("*").alias("members")),
-            inside=F.expr("sum(members * (members - 1D))"),
-        )
-        shares = labels.groupBy("label").agg((F.sum("strength") / self.total).alias("share"))
-        by_chance = shares.agg(F.sum(F.pow("share", 2))).first()[0]
-        return _Split(labels, presence, measured["inside"] / self.total - by_chance)
+def _volumes(labels: DataFrame) -> DataFrame:
+    return labels.groupBy("label").agg(F.sum("strength").cast("double").alias("volume"))
+
 
-    def _best_labels(self, options: DataFrame) -> DataFrame:
-        gain = F.col("weight") - F.col("strength") * F.col("volume") / self.total
-        return options.groupBy("member", "strength").agg(F.max(F.struct(gain, "label"))["label"].alias("label"))
+def _best_labels(options: DataFrame, total: float) -> DataFrame:
+    excess = F.col("weight") - F.col("strength") * F.col("volume") / total
+    return options.groupBy("member", "strength").agg(F.max(F.struct(excess, "label"))["label"].alias("label"))

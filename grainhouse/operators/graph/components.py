@@ -5,6 +5,8 @@ See Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,30 +14,35 @@ from grainhouse.operators.graph.links import at_both_ends, name_parts
 from grainhouse.operators.skew import join_summary
 from grainhouse.sources.scratch import materialize, materialize_measured
 
+log = logging.getLogger(__name__)
+
+# While the order stays, a large merged vertex keeps coming first and absorbs all its neighbours at once.
+_PASSES_PER_ORDER = 4
+
 
 def connected_components(memberships: DataFrame) -> DataFrame:
     """Each ``member`` with its component's smallest member (``part``) and ``size``.
 
     A group is first reduced to a star around one of its members. Then every vertex merges into the
-    first vertex of its neighbourhood, by an order drawn afresh for each pass. The graph shrinks by a
-    constant share per pass, so even a long chain takes only logarithmically many.
+    first vertex of its neighbourhood, by a random order. Each new order shrinks the graph by a constant
+    share, so even a long chain takes only logarithmically many passes.
     """
-    centres = memberships.groupBy("group").agg(_first("member", 0).alias("centre"))
+    centres = memberships.groupBy("group").agg(_first("member", seed=0).alias("centre"))
     stars = materialize(join_summary(memberships, centres, ["group"]).selectExpr("member AS a", "centre AS b").distinct())
 
     links, merges, remaining = stars, [], True
     while remaining:
-        neighbourhoods = links.selectExpr("explode(array(a, b)) AS member", "a", "b").selectExpr(
-            "member", "explode(array(a, b)) AS neighbour"
-        )
-        merges.append(materialize(neighbourhoods.groupBy("member").agg(_first("neighbour", len(merges)).alias("label"))))
+        neighbourhoods = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
+        label = _first("neighbour", seed=len(merges) // _PASSES_PER_ORDER)
+        merges.append(materialize(neighbourhoods.groupBy("member").agg(label.alias("label"))))
         contracted = (
             at_both_ends(links, merges[-1], "label")
             .where("a_label <> b_label")
             .selectExpr("greatest(a_label, b_label) AS a", "least(a_label, b_label) AS b")
         )
         links, measured = materialize_measured(contracted.distinct(), links=F.count("*"))
-        remaining = measured["links"] > 0
+        remaining = measured["links"]
+        log.debug("Pass %d leaves %d links", len(merges), remaining)
 
     # Composing from the last merge backwards keeps every join but the final one small.
     labels = merges.pop()

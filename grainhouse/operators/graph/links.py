@@ -11,8 +11,7 @@ from grainhouse.operators.skew import join_summary
 
 def links_of(memberships: DataFrame) -> DataFrame:
     """The distinct links between members who share a group."""
-    pairs = group_pairs(memberships, ["group"], "member")
-    return pairs.selectExpr("subject.member AS a", "object.member AS b").distinct()
+    return group_pairs(memberships, "group", "member").selectExpr("a_member AS a", "b_member AS b").distinct()
 
 
 def both_ways(links: DataFrame) -> DataFrame:

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.links import strengths
 from grainhouse.operators.skew import join_summary
-from grainhouse.sources.scratch import materialize_measured
+from grainhouse.sources.scratch import materialize, materialize_measured
+
+log = logging.getLogger(__name__)
 
 
 def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
@@ -30,15 +34,11 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     score, residual, image, strength = (F.col(name) for name in ("score", "residual", "image", "strength"))
     guess = members.where("strength > 0").withColumn("score", floor + damping * strength / totals["mean"])
-    state, measured = materialize_measured(
-        _with_image(guess, "score", memberships, damping).withColumns(
-            {"residual": floor - image, "direction": F.lit(0.0), "direction_image": F.lit(0.0)}
-        ),
-        worst=F.max(F.abs(residual)),
-    )
+    start = {"residual": floor - image, "direction": F.lit(0.0), "direction_image": F.lit(0.0)}
+    state = materialize(_with_image(guess, "score", memberships, damping).withColumns(start))
 
-    worst, last_norm, step = measured["worst"], float("inf"), 1.0
-    while worst > tolerance * floor:
+    last_norm, step = float("inf"), 1.0
+    while not state.where(F.abs(residual) > tolerance * floor).isEmpty():
         state, dots = materialize_measured(
             _with_image(state, "residual", memberships, damping),
             norm=F.sum(residual * residual / strength),
@@ -47,6 +47,7 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
         momentum = dots["norm"] / last_norm
         step = dots["norm"] / (dots["curvature"] - momentum * dots["norm"] / step)
         last_norm = dots["norm"]
+        log.debug("Squared residual: %g", last_norm)
 
         direction = residual + momentum * F.col("direction")
         direction_image = image + momentum * F.col("direction_image")
@@ -58,7 +59,6 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
                 "residual": residual - step * direction_image,
             }
         )
-        worst = state.agg(F.max(F.abs(residual))).first()[0]
     return state.select("member", "strength", "score").unionByName(isolated)
 
 

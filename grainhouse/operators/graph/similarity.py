@@ -26,9 +26,9 @@ def similar_members(memberships: DataFrame, threshold: float, bands: int = 20, b
     bucketed = materialize(signatures).select("member", "size", F.explode("buckets").alias("bucket"))
 
     candidates = (
-        group_pairs(bucketed, ["bucket"], "member")
-        .where(F.least("subject.size", "object.size") / F.greatest("subject.size", "object.size") >= threshold)
-        .selectExpr("subject.member AS a", "object.member AS b", "subject.size + object.size AS sizes")
+        group_pairs(bucketed, "bucket", "member")
+        .where(F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold)
+        .selectExpr("a_member AS a", "b_member AS b", "a_size + b_size AS sizes")
         .distinct()
     )
     shared = candidates.join(memberships.selectExpr("member AS a", "`group`"), "a").join(

@@ -62,7 +62,7 @@ def _circles(hub_neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
         name_parts(hub_neighbours.groupBy("member").agg(fingerprint.alias("label"))).selectExpr("member", "part AS circle")
     )
     circle_hubs = hub_neighbours.join(circles.where("member = circle"), "member").select("middle", "circle")
-    pairs = group_pairs(circle_hubs, ["middle"], "circle").selectExpr("subject.circle AS a", "object.circle AS b")
+    pairs = group_pairs(circle_hubs, "middle", "circle").selectExpr("a_circle AS a", "b_circle AS b")
     shared = both_ways(pairs).union(circle_hubs.select("circle", "circle")).toDF("a_circle", "b_circle")
     return circles, materialize(shared.groupBy("a_circle", "b_circle").agg(F.count("*").alias("hubs")))
 

@@ -18,37 +18,42 @@ BLOCK_SIZE = 512
 
 
 def group_pairs(
-    members: DataFrame, group: Sequence[str], member: str, involving: str | None = None, block_size: int = BLOCK_SIZE
+    members: DataFrame, group: str, member: str, involving: str | None = None, block_size: int = BLOCK_SIZE
 ) -> DataFrame:
-    """Each unordered pair of different members of a group, once.
+    """Each unordered pair of different members of a group, once, with the greater member as ``a``.
 
-    A group larger than ``block_size`` is hashed into blocks, and each pair of blocks is joined as a tile
-    of its own, so a join key holds about ``block_size`` rows a side however large the group is.
+    A group larger than ``block_size`` is hashed into blocks, and every two blocks meet in a tile of
+    their own. A join key thus holds two blocks at most, however large the group is.
 
     Args:
         members: One row per group and member, neither null.
-        involving: A boolean column. If given, only pairs in which it holds for a member are formed.
+        involving: A boolean column. If given, only pairs in which it holds for a member are formed,
+            and where it holds for just one, that one is ``a``.
 
     Returns:
-        The group columns and two structs of all other columns: ``subject``, which has the greater
-        member, and ``object``.
+        The group column, and each other column twice, prefixed with ``a_`` and ``b_``.
     """
-    record = F.struct(member, *(name for name in members.columns if name not in (*group, member)))
-    sizes = members.groupBy(*group).agg(F.ceil(F.count("*") / block_size).alias("_blocks"))
-    blocks = F.coalesce("_blocks", F.lit(1))
-    copies = join_summary(members, sizes.where(F.col("_blocks") > 1), group, "left").select(
-        *group,
-        record.alias("_record"),
-        F.pmod(F.xxhash64(member), blocks).alias("_own"),
-        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("_other"),
+    sizes = members.groupBy(group).agg(F.ceil(F.count("*") / block_size).cast("int").alias("blocks"))
+    blocks = F.coalesce("blocks", F.lit(1))
+    copies = join_summary(members, sizes.where("blocks > 1"), [group], "left").select(
+        *members.columns,
+        F.pmod(F.hash(member), blocks).alias("block"),
+        F.explode(F.sequence(F.lit(0), blocks - 1)).alias("other"),
     )
 
-    tile = [*group, "_row", "_column"]
-    left = spread(copies.toDF(*group, "subject", "_row", "_column"), *tile)
-    right = spread(copies.toDF(*group, "object", "_column", "_row"), *tile)
-    subject, other = F.col("subject"), F.col("object")
-    in_order = subject[member] > other[member]
-    if involving is None:
-        return left.join(right, tile).where(in_order).select(*group, subject, other)
-    pairs = left.where(subject[involving]).join(right, tile).where(in_order | ~other[involving])
-    return pairs.select(*group, F.greatest(subject, other).alias("subject"), F.least(subject, other).alias("object"))
+    tile = [group, "low", "high"]
+    carried = [name for name in members.columns if name != group]
+    placed = copies.withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+    tiles = spread(placed.select(*tile, *carried, "block"), *tile)
+    a, b = (tiles.toDF(*tile, *_prefixed(end, [*carried, "block"])) for end in "ab")
+
+    is_wanted = F.col(f"a_{member}") > F.col(f"b_{member}")
+    if involving:
+        a, is_wanted = a.where(f"a_{involving}"), is_wanted | ~F.col(f"b_{involving}")
+    # Two members of one block meet in each of that block's tiles, but pair only in the diagonal one.
+    pairs = a.join(b, tile).where(is_wanted & F.expr("low = high OR a_block <> b_block"))
+    return pairs.select(group, *_prefixed("a", carried), *_prefixed("b", carried))
+
+
+def _prefixed(end: str, names: Sequence[str]) -> list[str]:
+    return [f"{end}_{name}" for name in names]

@@ -9,6 +9,8 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.skew import join_summary
+
 _EXAMPLES_SHOWN = 5
 
 
@@ -49,16 +51,19 @@ def count_failures(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
 
 
 def repeat_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """For each key that repeats: its ``row_count``, its distinct ``versions`` and their ``differing_columns``."""
+    """For each key that repeats: its ``row_count``, its distinct ``versions`` and their ``differing_columns``.
+
+    Few keys repeat, so they are found from the key columns alone before whole rows are compared.
+    """
+    repeated = join_summary(rows, rows.groupBy(*key).count().where("count > 1"), key, "left_semi")
+    versions = repeated.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     others = [name for name in rows.columns if name not in key]
-    versions = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
     differing = (F.expr(f"IF(min(struct(`{name}`)) <> max(struct(`{name}`)), '{name}', NULL)") for name in others)
-    report = versions.groupBy(*key).agg(
+    return versions.groupBy(*key).agg(
         F.sum("_copies").alias("row_count"),
         F.count("*").alias("versions"),
         F.array_compact(F.array(*differing)).alias("differing_columns"),
     )
-    return report.where(F.col("row_count") > 1)
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import span
 from grainhouse.operators.pairs import group_pairs
+from grainhouse.sources.scratch import materialize
 
 # 2**14 registers or samples: a standard error of 0.8%, in at most 16 KB (HyperLogLog) or 256 KB (theta).
 LOG_SKETCH_SIZE = 14
@@ -48,15 +49,10 @@ def set_sketches(rows: DataFrame, key: str, entity: str) -> DataFrame:
 
 def sketch_overlaps(sketches: DataFrame, key: str) -> DataFrame:
     """For the ``smaller`` and ``greater`` of every two keys, estimate the entities in ``either`` and in ``both``."""
-    pairs = group_pairs(sketches.withColumn("_all", F.lit(0)), ["_all"], key, block_size=_SKETCHES_PER_BLOCK)
-    either = F.theta_sketch_estimate(F.theta_union("subject.sketch", "object.sketch", LOG_SKETCH_SIZE))
-    both = F.theta_sketch_estimate(F.theta_intersection("subject.sketch", "object.sketch"))
-    estimates = pairs.select(
-        F.col("object")[key].alias("smaller"),
-        F.col("subject")[key].alias("greater"),
-        either.alias("either"),
-        both.alias("both"),
-    )
+    pairs = group_pairs(materialize(sketches.withColumn("_all", F.lit(0))), "_all", key, block_size=_SKETCHES_PER_BLOCK)
+    either = F.theta_sketch_estimate(F.theta_union("a_sketch", "b_sketch", LOG_SKETCH_SIZE))
+    both = F.theta_sketch_estimate(F.theta_intersection("a_sketch", "b_sketch"))
+    estimates = pairs.select(f"b_{key}", f"a_{key}", either, both).toDF("smaller", "greater", "either", "both")
     return estimates.withColumn("both", F.least("both", "either"))
 
 

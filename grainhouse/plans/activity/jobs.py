@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import ONE_DAY, days_between
 from grainhouse.operators import datelist
-from grainhouse.plans.activity.model import USERS_CUMULATED, activity_bits, user_activity
+from grainhouse.plans.activity.model import USERS_CUMULATED, activity_bits, user_activity, with_text_ids
 from grainhouse.sources.raw import WEB_EVENTS, scan_table
 from grainhouse.sources.scratch import materialize_measured
 from grainhouse.sources.warehouse import Warehouse
@@ -18,7 +18,8 @@ from grainhouse.sources.warehouse import Warehouse
 def backfill_days(warehouse: Warehouse, events: DataFrame, first: date, last: date) -> None:
     """Write the snapshots from ``first`` through ``last`` in one job, from all events up to them."""
     snapshots = datelist.datelist_backfill(user_activity(events), "user_id", first, last)
-    warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days_between(first, last), step=f"backfill {first} to {last}")
+    days = days_between(first, last)
+    warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days, step=f"backfill {first} to {last}")
 
 
 def load_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
@@ -29,7 +30,8 @@ def load_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
     before = day - ONE_DAY
     if not warehouse.has_partition(USERS_CUMULATED, before):
         backfill_days(warehouse, events, before, before)
-    snapshot = datelist.datelist_step(warehouse.read(USERS_CUMULATED, [before]), user_activity(events), "user_id", day)
+    activity = with_text_ids(user_activity(events))
+    snapshot = datelist.datelist_step(warehouse.read(USERS_CUMULATED, [before]), activity, "user_id", day)
     warehouse.overwrite_partitions(USERS_CUMULATED, snapshot, [day], step=f"load {day}")
 
 
@@ -39,17 +41,18 @@ def repair_days(warehouse: Warehouse, late_events: DataFrame, first: date, last:
     The snapshot of ``last`` holds all earlier ones, so it is the only one read, and the snapshots before
     the earliest new date are not rewritten. Events that are already listed change nothing.
     """
-    if not warehouse.has_partition(USERS_CUMULATED, last) and not warehouse.read(USERS_CUMULATED).isEmpty():
+    if not warehouse.has_partition(USERS_CUMULATED, last):
         raise ValueError(f"cannot repair through {last}, which has not been loaded")
     lists = warehouse.read(USERS_CUMULATED, [last])
-    late = user_activity(late_events).where(F.col("date") <= last)
+    late = with_text_ids(user_activity(late_events)).where(F.col("date") <= last)
     merged, gained = materialize_measured(
         datelist.datelist_merge(lists, late, "user_id"), earliest=F.min(F.array_min("dates_gained")).cast("string")
     )
     if gained["earliest"]:
         start = max(first, date.fromisoformat(gained["earliest"]))
         snapshots = datelist.expand_snapshots(merged, F.lit(start), last)
-        warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days_between(start, last), step=f"repair {first} to {last}")
+        days = days_between(start, last)
+        warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days, step=f"repair {first} to {last}")
     return datelist.changed_snapshots(merged, "user_id", first, last)
 
 

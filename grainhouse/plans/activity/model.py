@@ -24,13 +24,18 @@ USERS_CUMULATED = Table(
 
 
 def user_activity(events: DataFrame) -> DataFrame:
-    """The ``date`` and ``user_id`` of each hit, with the id as text, as the date lists store it."""
-    return user_hits(events).select(F.col("user_id").cast("string"), "date")
+    """The ``user_id`` and ``date`` of each hit."""
+    return user_hits(events).select("user_id", "date")
+
+
+def with_text_ids(rows: DataFrame) -> DataFrame:
+    """Turn ids into the text that date lists store. Numbers group faster, so this is done as late as possible."""
+    return rows.withColumn("user_id", F.col("user_id").cast("string"))
 
 
 def snapshot_of(events: DataFrame, day: date) -> DataFrame:
     """The date lists of one day, straight from the events."""
-    return datelist_snapshot(user_activity(events), "user_id", day)
+    return with_text_ids(datelist_snapshot(user_activity(events), "user_id", day))
 
 
 def activity_bits(snapshot: DataFrame, since: date | None = None, completed_days_only: bool = False) -> DataFrame:

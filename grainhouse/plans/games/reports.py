@@ -17,6 +17,7 @@ from grainhouse.operators.runs import number_runs
 from grainhouse.operators.scd import History, scd2_backfill
 from grainhouse.operators.sketches import percentiles
 from grainhouse.plans.games.model import ABSENCE_CODES, best_lines, fact_lines
+from grainhouse.sources.scratch import materialize
 
 HEADLINE_STATS = ("pts", "reb", "ast")
 PERCENTS = (25, 50, 75, 90, 99)
@@ -74,18 +75,28 @@ def availability(details: DataFrame, games: DataFrame) -> DataFrame:
 
 
 def metric_rollups(details: DataFrame, games: DataFrame) -> DataFrame:
-    """Totals at several grains. Distinct counts and the shooting share do not add up, so each grain has its own."""
-    has_shots = F.isnotnull("fgm") & F.isnotnull("fga")
-    made, attempted = (F.sum(F.when(has_shots, F.col(stat))) for stat in ("fgm", "fga"))
-    rollups = aggregate_levels(
-        _season_lines(details, games, [*HEADLINE_STATS, "fgm", "fga"]),
+    """Totals at several grains. Distinct counts and the shooting share do not add up, so each grain has its own.
+
+    Only the count of games needs single facts. Everything else rolls up from one row per player, team and
+    season, which avoids the twelvefold copy of the facts that two distinct counts at four grains would make.
+    """
+    lines = materialize(_season_lines(details, games.select("game_id", "season"), [*HEADLINE_STATS, "fgm", "fga"]))
+    dimensions = ["player_id", "team_id", "season"]
+    spells = lines.groupBy(*dimensions).agg(
+        *_sums(HEADLINE_STATS),
+        F.expr("sum(fgm) FILTER (WHERE fga IS NOT NULL) AS made"),
+        F.expr("sum(fga) FILTER (WHERE fgm IS NOT NULL) AS attempted"),
+    )
+    totals = aggregate_levels(
+        spells,
         ROLLUP_LEVELS,
-        F.count_distinct("game_id").alias("games"),
         F.count_distinct("player_id").alias("players"),
         *_sums(HEADLINE_STATS),
-        F.try_divide(made, attempted).alias("fg_share"),
+        F.try_divide(F.sum("made"), F.sum("attempted")).alias("fg_share"),
     )
-    return rollups.select("level", "player_id", "team_id", "season", "games", "players", *HEADLINE_STATS, "fg_share")
+    game_counts = aggregate_levels(lines, ROLLUP_LEVELS, F.count_distinct("game_id").alias("games"))
+    both = totals.unionByName(game_counts, allowMissingColumns=True)
+    return both.groupBy("level", *dimensions).agg(*_sums(["games", "players", *HEADLINE_STATS, "fg_share"]))
 
 
 def score_reconciliation(details: DataFrame, games: DataFrame) -> DataFrame:

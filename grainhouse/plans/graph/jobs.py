@@ -34,30 +34,43 @@ def load_graph(warehouse: Warehouse, details: DataFrame, games: DataFrame, teams
     lines = materialize(model.appearances(details))
     vertices = union_all([model.player_vertices(lines), model.team_vertices(teams), model.game_vertices(games)])
     warehouse.overwrite(VERTICES, vertices, step="load all")
+    load_game_edges(warehouse, lines)
+
+
+def load_game_edges(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Replace all edges with the player-to-player and player-to-game edges of these appearances."""
     warehouse.overwrite(EDGES, model.player_pair_edges(lines).unionByName(model.plays_in_edges(lines)), step="load all")
 
 
-def merge_games(warehouse: Warehouse, details: DataFrame, *, step: str) -> None:
+def merge_games(warehouse: Warehouse, details: DataFrame, *, step: str) -> DataFrame:
     """Add whole games to the stored edges without revisiting the box scores of earlier ones.
 
     The stored ``plays_in`` edges say which games the pair totals already include, and both are published
     together. A game that is offered again is therefore recognised and counts only once.
+
+    Returns:
+        The merged pair totals, with a ``change`` of inserted, updated or kept.
     """
     stored = warehouse.read(EDGES, _GAME_EDGE_TYPES)
     played = stored.where(F.col("edge_type").isin(*PLAYS_IN.types))
     known_games = played.select(F.col("object_identifier").cast("bigint").alias("game_id")).distinct()
     lines = materialize(model.appearances(join_summary(details, known_games, ["game_id"], "left_anti")))
 
-    pair_key = ["subject_id", "object_id", "edge_type"]
     old_pairs = typed_edges(stored, PLAYER_PAIR).selectExpr(
         "CAST(subject_identifier AS bigint) AS subject_id",
         "CAST(object_identifier AS bigint) AS object_id",
         "edge_type",
         *PLAYER_PAIR.properties,
+        "0 AS new_games",
     )
-    pairs = upsert_sums(old_pairs, model.player_pairs(lines), pair_key)
+    new_pairs = model.player_pairs(lines).withColumn("new_games", F.col("num_games"))
+    pairs = upsert_sums(old_pairs, new_pairs, ["subject_id", "object_id", "edge_type"])
+    change = F.expr("CASE new_games WHEN 0 THEN 'kept' WHEN num_games THEN 'inserted' ELSE 'updated' END")
+    pairs = materialize(pairs.withColumn("change", change).drop("new_games"))
+
     merged = union_all([to_edges(pairs, PLAYER_PAIR, "subject_id", "object_id"), played, model.plays_in_edges(lines)])
     warehouse.overwrite_partitions(EDGES, merged, _GAME_EDGE_TYPES, step=step)
+    return pairs
 
 
 def run_game_graph(warehouse: Warehouse, source_dir: str) -> DataFrame:

@@ -103,15 +103,15 @@ def plays_on_edges(lines: DataFrame) -> DataFrame:
 
 def player_pairs(lines: DataFrame) -> DataFrame:
     """Games and points per pair of players and ``edge_type``, with the larger id in ``subject_id``."""
-    pairs = group_pairs(lines.select("game_id", "player_id", "team_abbreviation", "pts"), ["game_id"], "player_id")
+    pairs = group_pairs(lines.select("game_id", "player_id", "team_abbreviation", "pts"), "game_id", "player_id")
     totals = pairs.groupBy(
-        F.col("subject.player_id").alias("subject_id"),
-        F.col("object.player_id").alias("object_id"),
-        F.expr("(subject.team_abbreviation = object.team_abbreviation) IS TRUE AS same_side"),
+        F.col("a_player_id").alias("subject_id"),
+        F.col("b_player_id").alias("object_id"),
+        F.expr("(a_team_abbreviation = b_team_abbreviation) IS TRUE AS same_side"),
     ).agg(
         F.count("*").alias("num_games"),
-        F.sum("subject.pts").alias("subject_points"),
-        F.sum("object.pts").alias("object_points"),
+        F.sum("a_pts").alias("subject_points"),
+        F.sum("b_pts").alias("object_points"),
     )
     return totals.withColumn("edge_type", F.expr("IF(same_side, 'shares_team', 'plays_against')")).drop("same_side")
 

@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.model import EdgeKind, VertexKind, dangling_edges, typed_edges, typed_vertices
-from grainhouse.operators.merge import label_changes
 from grainhouse.plans.graph import jobs, model
 from grainhouse.plans.graph.model import EDGES, PLAYER_PAIR, VERTICES
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, scan_table
+from grainhouse.sources.scratch import materialize
 from grainhouse.sources.warehouse import Warehouse
 
 
@@ -54,13 +54,10 @@ def graph_edges_season_merge(spark: SparkSession, source_dir: str, season: int =
     """Store the edges of all other games, merge one season in, and return the pair edges with their ``change``."""
     warehouse, details = Warehouse.scratch(spark), scan_table(spark, source_dir, GAME_DETAILS)
     new_games = scan_table(spark, source_dir, GAMES).where(F.col("season") == season)
-    jobs.merge_games(warehouse, details.join(new_games, "game_id", "left_anti"), step="other seasons")
-    before = warehouse.read(EDGES, PLAYER_PAIR.types)
-    jobs.merge_games(warehouse, details.join(new_games, "game_id", "left_semi"), step=f"season {season}")
-    merged = label_changes(before, warehouse.read(EDGES, PLAYER_PAIR.types), EDGES.key)
-    return typed_edges(merged, PLAYER_PAIR).select(
-        "subject_identifier", "object_identifier", "edge_type", *PLAYER_PAIR.properties, "change"
-    )
+    jobs.load_game_edges(warehouse, materialize(model.appearances(details.join(new_games, "game_id", "left_anti"))))
+    merged = jobs.merge_games(warehouse, details.join(new_games, "game_id", "left_semi"), step=f"season {season}")
+    ends = (F.col(f"{end}_id").cast("string").alias(f"{end}_identifier") for end in ("subject", "object"))
+    return merged.select(*ends, "edge_type", *PLAYER_PAIR.properties, "change")
 
 
 def graph_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.functions.arrays import array_total
+from grainhouse.functions.arrays import array_total, running_totals
 from grainhouse.functions.dates import month_start
 from grainhouse.operators.metric_arrays import array_to_daily, month_arrays, sum_arrays
 from grainhouse.plans.web import IS_LATE, dated_events, user_hits
@@ -65,11 +65,10 @@ def dated_totals(arrays: DataFrame) -> DataFrame:
 
 
 def user_days(arrays: DataFrame) -> DataFrame:
-    """A gapless row per user, metric and day, with the running total of the month."""
-    month_so_far = Window.partitionBy(*ARRAY_METRICS.key).orderBy("adjusted_date").rowsBetween(Window.unboundedPreceding, 0)
-    return array_to_daily(arrays, "metric_array").select(
-        "user_id", "metric_name", "adjusted_date", "value", F.sum("value").over(month_so_far).alias("month_to_date")
-    )
+    """A gapless row per user, metric and day, with the running total of the month. Nothing is shuffled."""
+    days = array_to_daily(arrays.withColumn("totals", running_totals("metric_array")), "metric_array")
+    month_to_date = F.element_at("totals", F.dayofmonth("adjusted_date"))
+    return days.select("user_id", "metric_name", "adjusted_date", "value", month_to_date.alias("month_to_date"))
 
 
 def host_arrays(events: DataFrame) -> DataFrame:

@@ -30,10 +30,11 @@ def casts(credits: DataFrame) -> DataFrame:
 def costar_pairs(credits: DataFrame) -> DataFrame:
     """For each pair of actors with a film in common: how many, and the years of the first and the last."""
     years = credits.groupBy(F.col("filmid").alias("group")).agg(F.min("year").alias("year"))
-    pairs = group_pairs(join_summary(casts(credits), years, ["group"]), ["group"], "member")
-    return pairs.groupBy(
-        F.col("subject.member").alias("subject_identifier"), F.col("object.member").alias("object_identifier")
-    ).agg(F.count("*").alias("num_films"), F.min("subject.year").alias("first_year"), F.max("subject.year").alias("last_year"))
+    return (
+        group_pairs(join_summary(casts(credits), years, ["group"]), "group", "member")
+        .groupBy(F.col("a_member").alias("subject_identifier"), F.col("b_member").alias("object_identifier"))
+        .agg(F.count("*").alias("num_films"), F.min("a_year").alias("first_year"), F.max("a_year").alias("last_year"))
+    )
 
 
 def partners(lines: DataFrame) -> DataFrame:

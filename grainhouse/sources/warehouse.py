@@ -64,7 +64,7 @@ class Warehouse:
         return self._scan(table, [folder for name in sorted(wanted) for folder in contents.get(name, ())])
 
     def has_partition(self, table: Table, partition: object) -> bool:
-        """Whether any published row has this value in the partition column."""
+        """Whether this partition has been loaded, even if with no rows."""
         return _partition_names([partition]) <= self._contents(table).keys()
 
     def overwrite(self, table: Table, rows: DataFrame, *, step: str, audit: Audit | None = None) -> None:
@@ -125,6 +125,7 @@ class Warehouse:
         if receipts.names() != earlier:
             raise RuntimeError(f"{table.name}: another writer published during '{step}'")
         contents = {name: folders for name, folders in self._contents(table).items() if keeps(name, written)}
+        contents |= {name: [] for name in allowed or ()}
         for name, folder in written.items():
             contents.setdefault(name, []).append(folder)
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1

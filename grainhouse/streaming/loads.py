@@ -14,7 +14,7 @@ from grainhouse.operators.datelist import datelist_merge
 from grainhouse.operators.merge import split_touched, upsert_greatest, upsert_sums
 from grainhouse.operators.metric_arrays import add_days
 from grainhouse.operators.pairs import group_pairs
-from grainhouse.plans.activity.model import user_activity
+from grainhouse.plans.activity.model import user_activity, with_text_ids
 from grainhouse.plans.games.model import FCT_GAME_DETAILS, PREFERRED_LINE, fact_lines, game_facts
 from grainhouse.plans.metrics.model import ARRAY_METRICS, SITE_HITS, daily_counts
 from grainhouse.plans.profiles.jobs import merge_history
@@ -65,7 +65,7 @@ COSTAR_EDGES = Table(
 
 def load_date_lists(warehouse: Warehouse, events: DataFrame) -> None:
     """Add the batch's dates to their users' lists, each in its proper place."""
-    activity = materialize(user_activity(events).distinct())
+    activity = materialize(with_text_ids(user_activity(events).distinct()))
     touched, untouched = split_touched(warehouse.read(USER_DATE_LISTS), activity, USER_DATE_LISTS.key)
     merged = datelist_merge(touched, activity, "user_id").selectExpr(
         "user_id", "dates_active", "array_min(dates_active) AS first_active", "array_max(dates_active) AS last_active"
@@ -121,8 +121,9 @@ def load_costar_edges(warehouse: Warehouse, credits: DataFrame) -> None:
     earlier = warehouse.read(SEEN_CREDITS).join(arrived, "filmid", "left_semi")
     casts = materialize(_mark_new(arrived, earlier))
 
-    pairs = group_pairs(casts, ["filmid"], "actorid", involving="is_new")
-    gains = materialize(pairs.groupBy("subject.actorid", "object.actorid").count().toDF(*COSTAR_EDGES.columns))
+    pairs = group_pairs(casts, "filmid", "actorid", involving="is_new")
+    ends = F.greatest("a_actorid", "b_actorid"), F.least("a_actorid", "b_actorid")
+    gains = materialize(pairs.groupBy(*ends).count().toDF(*COSTAR_EDGES.columns))
     touched, untouched = split_touched(warehouse.read(COSTAR_EDGES), gains, COSTAR_EDGES.key)
     warehouse.overwrite(COSTAR_EDGES, untouched.unionByName(upsert_sums(touched, gains, COSTAR_EDGES.key)), step=_STEP)
     warehouse.append(SEEN_CREDITS, casts.where("is_new"), step=_STEP)

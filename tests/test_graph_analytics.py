@@ -73,14 +73,14 @@ def assert_exact_pagerank(result, groups):
 @pytest.mark.parametrize("involving", [None, "is_odd"])
 def test_tiling_yields_each_pair_once(spark, block_size, involving):
     members = memberships(spark, GROUPS).selectExpr("*", "member % 2 <> 0 AS is_odd")
-    pairs = group_pairs(members, ["group"], "member", involving, block_size)
+    pairs = group_pairs(members, "group", "member", involving, block_size)
     expected = [
-        (n, max(pair), min(pair))
+        (n, *sorted(pair, key=lambda member: (member % 2 if involving else 0, member), reverse=True))
         for n, group in enumerate(GROUPS)
         for pair in combinations(group, 2)
         if involving is None or any(member % 2 for member in pair)
     ]
-    assert bag(pairs.select("group", "subject.member", "object.member")) == bag(expected)
+    assert bag(pairs.select("group", "a_member", "b_member")) == bag(expected)
 
 
 def test_components_follow_a_long_chain(spark):
