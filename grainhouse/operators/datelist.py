@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import array_concat, or_empty, span
+from grainhouse.operators.skew import spread
 
 
 def date_lists(activity: DataFrame, key: str) -> DataFrame:
@@ -34,8 +35,9 @@ def datelist_step(previous: DataFrame, activity: DataFrame, key: str, day: date)
 
 
 def datelist_backfill(activity: DataFrame, key: str, first: date, last: date) -> DataFrame:
-    """Every snapshot from ``first`` through ``last``, with a single shuffle of one row per entity."""
-    return expand_snapshots(date_lists(activity.where(F.col("date") <= last), key), F.lit(first), last)
+    """Every snapshot from ``first`` through ``last``, shuffling only one row per entity."""
+    lists = date_lists(activity.where(F.col("date") <= last), key)
+    return expand_snapshots(spread(lists, key), F.lit(first), last)
 
 
 def datelist_merge(lists: DataFrame, activity: DataFrame, key: str) -> DataFrame:

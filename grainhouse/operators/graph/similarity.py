@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.pairs import group_pairs
 from grainhouse.sources.scratch import materialize
 
+# A whole signature in one aggregate generates a method too large for the JVM to compile, and runs 4x slower.
+_BANDS_PER_ROW = 5
+
 
 def similar_members(memberships: DataFrame, threshold: float, bands: int = 20, band_width: int = 4) -> DataFrame:
     """Pairs ``a > b`` whose sets of groups have a Jaccard ``similarity`` of at least ``threshold``.
@@ -16,17 +19,8 @@ def similar_members(memberships: DataFrame, threshold: float, bands: int = 20, b
     and ``similarity`` are true values and no pair is returned wrongly. A pair of similarity s is missed with
     probability ``(1 - s ** band_width) ** bands``, which by default is 0.05% at 0.75.
     """
-    band_hashes = (
-        "xxhash64({}, {})".format(band, ", ".join(f"min(xxhash64({band}, {row}, `group`))" for row in range(band_width)))
-        for band in range(bands)
-    )
-    signatures = memberships.groupBy("member").agg(
-        F.count("*").alias("size"), F.expr(f"array({', '.join(band_hashes)}) AS buckets")
-    )
-    bucketed = materialize(signatures).select("member", "size", F.explode("buckets").alias("bucket"))
-
     candidates = (
-        group_pairs(bucketed, "bucket", "member")
+        group_pairs(materialize(_buckets(memberships, bands, band_width)), "bucket", "member")
         .where(F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold)
         .selectExpr("a_member AS a", "b_member AS b", "a_size + b_size AS sizes")
         .distinct()
@@ -40,3 +34,21 @@ def similar_members(memberships: DataFrame, threshold: float, bands: int = 20, b
         .selectExpr("a", "b", "common", "common / (sizes - common) AS similarity")
         .where(F.col("similarity") >= threshold)
     )
+
+
+def _buckets(memberships: DataFrame, bands: int, band_width: int) -> DataFrame:
+    """Each member with the ``size`` of its set and one ``bucket`` per band of its MinHash signature."""
+
+    def bucket(offset: int) -> Column:
+        minima = ", ".join(f"min(xxhash64({offset}, {row}, token))" for row in range(band_width))
+        return F.expr(f"IF(first_band + {offset} < {bands}, xxhash64({minima}), NULL)")
+
+    first_bands = F.lit(list(range(0, bands, _BANDS_PER_ROW)))
+    return (
+        memberships.withColumn("first_band", F.explode(first_bands))
+        .withColumn("token", F.xxhash64("first_band", "group"))
+        .groupBy("member", "first_band")
+        .agg(F.count("*").alias("size"), F.array(*map(bucket, range(_BANDS_PER_ROW))).alias("buckets"))
+        .select("member", "size", F.explode("buckets").alias("bucket"))
+        .where(F.isnotnull("bucket"))
+    )

@@ -76,11 +76,13 @@ def require_none(violations: DataFrame, problem: str) -> None:
 def require_constraints(rows: DataFrame, name: str, key: Sequence[str], enums: Mapping[str, Sequence[str]]) -> None:
     """Raise ``DataQualityError`` on a repeated key, a null key part or a value outside its enum.
 
-    Clean rows cost one scan of the constrained columns; only a failure is looked into further.
+    Clean rows cost one scan of the constrained columns and a shuffle of 128-bit key digests. Only if
+    that turns up a suspect are the values themselves compared.
     """
     if key:
         suspect = (F.count("*") > 1) | F.bool_or(_has_null(key) | _breaks_enums(enums))
-        if rows.groupBy(*key).agg(suspect.alias("_suspect")).where("_suspect").isEmpty():
+        digest = (F.xxhash64(F.lit(seed), *key) for seed in range(2))
+        if rows.groupBy(*digest).agg(suspect.alias("_suspect")).where("_suspect").isEmpty():
             return
         require_none(check_primary_key(rows, key), f"{name} has repeated or null keys")
     if enums:

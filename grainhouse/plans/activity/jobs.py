@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import ONE_DAY, days_between
 from grainhouse.operators import datelist
-from grainhouse.plans.activity.model import USERS_CUMULATED, activity_bits, user_activity, with_text_ids
+from grainhouse.operators.skew import spread
+from grainhouse.plans.activity.model import USERS_CUMULATED, activity_bits, snapshot_of, user_activity, with_text_ids
 from grainhouse.sources.raw import WEB_EVENTS, scan_table
 from grainhouse.sources.scratch import materialize_measured
 from grainhouse.sources.warehouse import Warehouse
@@ -25,11 +26,11 @@ def backfill_days(warehouse: Warehouse, events: DataFrame, first: date, last: da
 def load_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
     """Write one snapshot from the stored one before it and that day's events.
 
-    If the day before was never loaded it is backfilled first, so a gap in the schedule loses no history.
+    If the day before was never loaded it is rebuilt first, so a gap in the schedule loses no history.
     """
     before = day - ONE_DAY
     if not warehouse.has_partition(USERS_CUMULATED, before):
-        backfill_days(warehouse, events, before, before)
+        warehouse.overwrite_partitions(USERS_CUMULATED, snapshot_of(events, before), [before], step=f"rebuild {before}")
     activity = with_text_ids(user_activity(events))
     snapshot = datelist.datelist_step(warehouse.read(USERS_CUMULATED, [before]), activity, "user_id", day)
     warehouse.overwrite_partitions(USERS_CUMULATED, snapshot, [day], step=f"load {day}")
@@ -50,7 +51,7 @@ def repair_days(warehouse: Warehouse, late_events: DataFrame, first: date, last:
     )
     if gained["earliest"]:
         start = max(first, date.fromisoformat(gained["earliest"]))
-        snapshots = datelist.expand_snapshots(merged, F.lit(start), last)
+        snapshots = datelist.expand_snapshots(spread(merged, "user_id"), F.lit(start), last)
         days = days_between(start, last)
         warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days, step=f"repair {first} to {last}")
     return datelist.changed_snapshots(merged, "user_id", first, last)

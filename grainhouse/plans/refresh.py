@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
+from functools import partial
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,7 +29,11 @@ from grainhouse.sources.warehouse import Warehouse
 def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     """Refresh every model as of ``day`` and return the ``row_count`` that each table holds for that date.
 
-    Cumulative models advance by one period if the period before is stored, and are backfilled otherwise.
+    Films count through the last full year, and games unless they are dated later. Cumulative models
+    advance by one period if the period before is stored, and are backfilled otherwise. The models share
+    no table, so they load side by side, each writing its own tables in the order in which they depend
+    on one another.
+
     Every table is audited before it is published. To resume after a stop, call this again on a warehouse
     with the same ``run_id``: the loads that were published are skipped.
     """
@@ -34,9 +41,19 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
         scan_table(warehouse.spark, source_dir, table) for table in (ACTOR_FILMS, GAMES, GAME_DETAILS, TEAMS, WEB_EVENTS)
     )
     last_full_year = (day + ONE_DAY).year - 1
-    _refresh_films(warehouse, credits, last_full_year)
-    _refresh_games(warehouse, details, games, teams, day)
-    _refresh_web(warehouse, events, day)
+    is_later = F.coalesce(F.col("game_date_est") > day, F.lit(False))
+    details, games = details.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
+
+    loads = [
+        partial(_refresh_films, warehouse, credits, last_full_year),
+        partial(load_game_facts, warehouse, details, games),
+        partial(load_graph, warehouse, details, games, teams),
+        partial(_refresh_metrics, warehouse, events, day),
+        partial(activity.load_day, warehouse, events, day),
+    ]
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(warehouse.spark)(load)) for load in loads]:
+            outcome.result()
 
     current = [
         ("films", ACTORS, [last_full_year]),
@@ -72,17 +89,8 @@ def _refresh_films(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
         actors.backfill_history(warehouse, warehouse.read(ACTORS), year)
 
 
-def _refresh_games(warehouse: Warehouse, details: DataFrame, games: DataFrame, teams: DataFrame, day: date) -> None:
-    """Load the games that are not dated after ``day``; undated and unknown games count."""
-    is_later = F.coalesce(F.col("game_date_est") > day, F.lit(False))
-    played = details.join(games.where(is_later), "game_id", "left_anti")
-    load_game_facts(warehouse, played, games.where(~is_later))
-    load_graph(warehouse, played, games.where(~is_later), teams)
-
-
-def _refresh_web(warehouse: Warehouse, events: DataFrame, day: date) -> None:
+def _refresh_metrics(warehouse: Warehouse, events: DataFrame, day: date) -> None:
     if metrics.has_day(warehouse, day - ONE_DAY):
         metrics.upsert_day(warehouse, events, day)
     else:
         metrics.backfill_arrays(warehouse, events, through=day)
-    activity.load_day(warehouse, events, day)

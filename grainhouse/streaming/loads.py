@@ -86,8 +86,8 @@ def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
     dated = dated_events(events).where(F.isnotnull("host")).select(*_HIT, "date", month_start("date"))
     arrived, months = materialize_partitions(dated, F.col("month_start"))
 
-    # As one struct, the visitor also matches when its user is null.
-    visitor = F.struct("date", "host", "user_id").alias("visitor")
+    # A hash also matches anonymous visitors. A collision only brings in more stored hits, which count for nothing.
+    visitor = F.xxhash64("date", "host", "user_id").alias("visitor")
     earlier = warehouse.read(SEEN_HITS, months).select("*", visitor).join(arrived.select(visitor), "visitor", "left_semi")
     hits = materialize(_mark_new(arrived, earlier.drop("visitor")))
 

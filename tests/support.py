@@ -2,6 +2,8 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from itertools import count
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -9,6 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from grainhouse.sources.folder import Folder
 from grainhouse.sources.raw import RAW_TABLES
 
 _ARROW_TYPES = {
@@ -81,6 +84,33 @@ def configured(spark, settings):
             spark.conf.set(name, value)
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stop_before_publishing(number):
+    """Stop when that load, counted from 1, has been written and audited but not published."""
+    return _stop_at(number, published=False)
+
+
+def stop_after_publishing(number):
+    """Stop as soon as that load, counted from 1, has been published."""
+    return _stop_at(number, published=True)
+
+
+def _stop_at(number, published):
+    add_text, loads = Folder.add_text, count(1)
+
+    def add_receipt(*arguments):
+        stops = next(loads) == number
+        if published or not stops:
+            add_text(*arguments)
+        if stops:
+            raise Stopped
+
+    return patch.object(Folder, "add_text", add_receipt)
+
+
 def _columns(table):
     relation = duckdb.from_arrow(table)
     return list(zip(relation.columns, map(str, relation.types)))
