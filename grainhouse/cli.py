@@ -10,6 +10,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainhouse.catalog import WAREHOUSE_TABLES, register_views
 from grainhouse.learning import queries as learning_queries
 from grainhouse.plans.activity import jobs as activity
 from grainhouse.plans.activity import queries as activity_queries
@@ -24,7 +25,7 @@ from grainhouse.plans.metrics import queries as metric_queries
 from grainhouse.plans.networks import queries as network_queries
 from grainhouse.plans.profiles import queries as profile_queries
 from grainhouse.plans.quality import queries as quality_queries
-from grainhouse.plans.refresh import refresh
+from grainhouse.plans.refresh import refresh, repair_late_events
 from grainhouse.session import build_session
 from grainhouse.sources.warehouse import Warehouse
 from grainhouse.streaming import queries as stream_queries
@@ -35,6 +36,7 @@ _DATE = date.fromisoformat
 # Each job takes a warehouse, the source folder and these arguments, and returns rows to show.
 _JOBS = {
     "refresh": (refresh, {"day": _DATE}),
+    "repair": (repair_late_events, {"first": _DATE, "last": _DATE}),
     "actors": (actors.run_actor_history, {"backfill_through": int, "advance_to": int}),
     "activity": (activity.run_user_activity, {"day": _DATE}),
     "metrics": (metrics.run_site_metrics, {"first": _DATE, "last": _DATE}),
@@ -77,9 +79,23 @@ def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    result = _queries()[arguments.name](spark, arguments.sources)
-    if arguments.output:
-        result.write.parquet(arguments.output)
+    _deliver(_queries()[arguments.name](spark, arguments.sources), arguments.output)
+
+
+def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    register_views(Warehouse(spark, arguments.warehouse), arguments.sources)
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for table in WAREHOUSE_TABLES:
+        for folder in Warehouse(spark, arguments.warehouse).unused_folders(table):
+            print(folder)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
     else:
         result.show(truncate=40)
 
@@ -100,19 +116,19 @@ def _summary(function: Callable) -> str:
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("grainhouse", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True)
-    reads = argparse.ArgumentParser(add_help=False)
-    reads.add_argument("--sources", required=True, help="folder of the raw tables")
-    writes = argparse.ArgumentParser(add_help=False, parents=[reads])
-    writes.add_argument("--warehouse", required=True, help="folder of the modelled tables")
+    sources, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
+    sources.add_argument("--sources", required=True, help="folder of the raw tables")
+    warehouse.add_argument("--warehouse", required=True, help="folder of the modelled tables")
+    output.add_argument("--output", help="new folder to write the result to, instead of showing it")
 
     for name, (job, options) in _JOBS.items():
-        command = commands.add_parser(name, parents=[writes], help=_summary(job))
+        command = commands.add_parser(name, parents=[sources, warehouse], help=_summary(job))
         command.add_argument("--run-id", help="name of this run; give it again to resume after a stop")
         for option, parse in options.items():
             command.add_argument(f"--{option.replace('_', '-')}", type=parse, required=True)
         command.set_defaults(run=_run_job)
 
-    stream = commands.add_parser("stream", parents=[writes], help=_summary(follow_folder))
+    stream = commands.add_parser("stream", parents=[sources, warehouse], help=_summary(follow_folder))
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--files-per-batch", type=int, default=1000)
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
@@ -120,12 +136,18 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser(
         "query",
-        parents=[reads],
+        parents=[sources, output],
         help="Run a ready-made query.",
         epilog="\n".join(f"{name}: {_summary(function)}" for name, function in _queries().items()),
         formatter_class=argparse.RawDescriptionHelpFormatter,
     )
     query.add_argument("name", choices=_queries(), metavar="name")
-    query.add_argument("--output", help="new folder to write the result to, instead of showing it")
     query.set_defaults(run=_run_query)
+
+    sql = commands.add_parser("sql", parents=[sources, warehouse, output], help="Run Spark SQL over all tables.")
+    sql.add_argument("statement")
+    sql.set_defaults(run=_run_sql)
+
+    unused = commands.add_parser("unused", parents=[warehouse], help="List the folders that no table reads any more.")
+    unused.set_defaults(run=_list_unused)
     return parser

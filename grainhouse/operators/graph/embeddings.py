@@ -7,9 +7,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.dedupe import top_k
 from grainhouse.operators.graph.links import both_ways
 from grainhouse.operators.merge import union_all
 from grainhouse.sources.scratch import materialize
@@ -34,6 +35,13 @@ def embed(members: DataFrame, links: DataFrame, dimensions: int = 32, passes: in
     return combined.selectExpr("member", f"CAST(array({', '.join(axes)}) AS array<float>) AS embedding")
 
 
+def nearest(embeddings: DataFrame, is_probe: Column, k: int) -> DataFrame:
+    """The ``k`` other rows with the greatest ``similarity`` to the one row for which ``is_probe`` holds."""
+    others = embeddings.where(~is_probe).withColumn("_probe", embeddings.where(is_probe).select("embedding").scalar())
+    similarity = F.expr("aggregate(zip_with(embedding, _probe, (x, y) -> x * y), 0D, (total, term) -> total + term)")
+    return top_k(others.withColumn("similarity", similarity).drop("_probe"), [F.desc("similarity")], k)
+
+
 def _mean_direction(vectors: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
     sums = vectors.groupBy(key).sum(*axes).toDF("member", *axes)
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"

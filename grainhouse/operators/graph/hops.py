@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.merge import union_all
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.skew import having_keys
 from grainhouse.sources.scratch import materialize, materialize_measured
 
 _LEVELS_PER_UNION = 64
@@ -26,8 +26,8 @@ def hops_from(memberships: DataFrame, sources: DataFrame) -> DataFrame:
         if len(levels) == _LEVELS_PER_UNION:
             levels = [materialize(union_all(levels))]
 
-        groups = memberships.join(frontier, "member", "left_semi").select("group").distinct()
-        neighbours = join_summary(memberships, groups, ["group"], "left_semi").select("member").distinct()
+        entered = memberships.join(frontier, "member", "left_semi")
+        neighbours = having_keys(memberships, entered, ["group"]).select("member").distinct()
         ahead, measured = materialize_measured(neighbours.join(behind, "member", "left_anti"), members=F.count("*"))
         if not measured["members"]:
             return union_all(levels)

@@ -25,8 +25,18 @@ def split_touched(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) ->
     return stored.join(touched_keys, list(keys), "left_semi"), stored.join(touched_keys, list(keys), "left_anti")
 
 
-def upsert(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Replace the stored rows of every key that ``updates`` has, and insert the rows of new keys."""
+def upsert(
+    stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Insert the rows of new keys, and replace the stored rows of every other key that ``updates`` has.
+
+    With ``columns``, which needs keys to be unique, only those are overwritten in a stored row.
+    """
+    if columns is not None:
+        kept = [name for name in stored.columns if name not in (*keys, *columns)]
+        met = updates.join(stored.select(*keys, F.struct(*kept).alias("_stored")), list(keys), "left")
+        values = {name: F.when(F.isnull("_stored"), F.col(name)).otherwise(F.col("_stored")[name]) for name in kept}
+        updates = met.withColumns(values).drop("_stored")
     return stored.join(updates.select(*keys), list(keys), "left_anti").unionByName(updates)
 
 

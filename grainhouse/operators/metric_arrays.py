@@ -70,9 +70,11 @@ def metric_array_step(
     ).unionByName(month.where(~is_loaded))
 
 
-def set_days(stored: DataFrame, daily: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
-    """Overwrite the positions that ``daily`` has values for, in any months. Doing it twice changes nothing."""
-    return _merge_days(stored, daily, keys, metrics, lambda old, new: F.coalesce(new, old, F.lit(0)))
+def set_days(
+    stored: DataFrame, daily: DataFrame, keys: Sequence[str], metrics: Sequence[str], through: date | None = None
+) -> DataFrame:
+    """Overwrite the positions, up to ``through``, that ``daily`` has values for. Doing it twice changes nothing."""
+    return _merge_days(stored, daily, keys, metrics, lambda old, new: F.coalesce(new, old, F.lit(0)), through)
 
 
 def add_days(stored: DataFrame, daily: DataFrame, keys: Sequence[str], metrics: Sequence[str]) -> DataFrame:
@@ -108,9 +110,10 @@ def _merge_days(
     keys: Sequence[str],
     metrics: Sequence[str],
     combine: Callable[[Column, Column], Column],
+    through: date | None = None,
 ) -> DataFrame:
     array_key = [*keys, "month_start", "metric_name"]
-    updates = _row_per_metric(month_arrays(daily, keys, metrics, idle=None), keys, metrics)
+    updates = _row_per_metric(month_arrays(daily, keys, metrics, through, idle=None), keys, metrics)
     met = stored.join(updates.withColumnRenamed("metric_array", "_update"), array_key, "full")
     merged = F.coalesce(F.zip_with(or_empty("metric_array"), "_update", combine), "metric_array")
     return met.select(*array_key, merged.alias("metric_array"))

@@ -9,6 +9,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.functions.arrays import collect_records, running_totals
 from grainhouse.operators.skew import join_summary
 
 _EXAMPLES_SHOWN = 5
@@ -66,6 +67,19 @@ def repeat_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
+def arrival_delays(rows: DataFrame, happened: str, arrived: str) -> DataFrame:
+    """The ``row_count`` for each number of ``days_late``, and the ``share_arrived`` by the end of that many days.
+
+    Rows without a time are left out. The running share is taken over one row per number of days.
+    """
+    counts = rows.where(F.isnotnull(happened)).groupBy(F.datediff(arrived, happened).alias("days_late")).count()
+    listed = counts.agg(collect_records(["days_late", "count"]).alias("delays"))
+    totals = listed.withColumn("arrived", running_totals("delays.count"))
+    return totals.selectExpr("arrived", "posexplode(delays) AS (place, delay)").selectExpr(
+        "delay.days_late", "delay.count AS row_count", "arrived[place] / element_at(arrived, -1) AS share_arrived"
+    )
+
+
 def require_none(violations: DataFrame, problem: str) -> None:
     """Raise ``DataQualityError``, showing a few examples, unless ``violations`` is empty."""
     examples = violations.take(_EXAMPLES_SHOWN)

@@ -13,6 +13,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainhouse.functions.arrays import span
 from grainhouse.operators.dedupe import dedupe
 from grainhouse.operators.skew import join_summary
 
@@ -110,6 +111,32 @@ def scd2_from_changes(states: DataFrame, spec: History, day: str, through: date
     return changes.select(*spec.keys, *spec.tracked, F.col(day).alias(spec.start), end.alias(spec.end))
 
 
+def scd2_population(history: DataFrame, spec: History, by: Sequence[str], first: Column, last: Column) -> DataFrame:
+    """For each ``period`` from ``first`` through ``last``, the number of keys (``population``) in each state.
+
+    Runs are counted by their bounds before they are expanded, so the expansion does not grow with the keys.
+    """
+    bounds = F.greatest(spec.start, first).alias("_from"), F.least(spec.end, last).alias("_to")
+    counted = history.groupBy(*by, *bounds).count()
+    periods = counted.withColumn("period", F.explode(span(F.col("_from"), F.col("_to"))))
+    return periods.groupBy("period", *by).agg(F.sum("count").alias("population"))
+
+
+def scd2_defects(history: DataFrame, spec: History) -> DataFrame:
+    """Every run with its ``defect``, if any: inverted bounds, or an overlap, gap or no change since the run before."""
+    in_order = Window.partitionBy(*spec.keys).orderBy(spec.start, spec.end)
+    state, start = F.struct(*spec.tracked), F.col(spec.start)
+    state_before, end_before = F.lag(state).over(in_order), F.lag(spec.end).over(in_order)
+    defect = (
+        F.when(start > F.col(spec.end), "inverted")
+        .when(state_before.isNull(), None)
+        .when(end_before.isNull() | (start <= end_before), "overlap")
+        .when(start - 1 > end_before, "gap")
+        .when(state == state_before, "no_change")
+    )
+    return history.withColumn("defect", defect)
+
+
 def scd2_lookup(facts: DataFrame, history: DataFrame, spec: History, at: Column) -> DataFrame:
     """Attach to each fact the run of its key that covers the period ``at``, or nulls. A null end is open.
 

@@ -18,6 +18,16 @@ def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how:
     return rows.join(summary.coalesce(_shuffle_partitions(summary)), list(keys), how)
 
 
+def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``, where a key may be hot on either side."""
+    return join_summary(rows, others.select(*keys).distinct(), keys, "left_semi")
+
+
+def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key does not occur in ``others``, where a key may be hot on either side."""
+    return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
+
+
 def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
     """Hash rows over all shuffle partitions ahead of a step that multiplies them.
 

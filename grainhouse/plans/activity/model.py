@@ -53,6 +53,14 @@ def activity_bits(snapshot: DataFrame, since: date | None = None, completed_days
     return packed.select("*", bits.bit_string(bitmap).alias("bit_string"), *bits.activity_flags(bitmap, windows))
 
 
+def device_snapshot(events: DataFrame, day: date) -> DataFrame:
+    """The date lists of one day per user and device type, with the month's bits. A null type is a type of its own."""
+    activity = user_hits(events).select(F.struct("user_id", "device_type").alias("device"), "date")
+    bitmap = bits.activity_bitmap("dates_active", F.col("date"), F.date_sub("date", MONTH - 1))
+    lists = datelist_snapshot(activity, "device", day)
+    return with_text_ids(lists.select("device.*", "dates_active", "date", bitmap.alias("activity_bits")))
+
+
 def days_histogram(snapshot: DataFrame) -> DataFrame:
     """Count a snapshot's users by their active days in the last month and in the last week."""
     bitmap = F.col("activity_bits")

@@ -51,6 +51,11 @@ def activity_bitmap_completed_days(spark: SparkSession, source_dir: str, day: da
     return model.activity_bits(_snapshot(spark, source_dir, day), since=day.replace(day=1), completed_days_only=True)
 
 
+def user_devices_cumulated(spark: SparkSession, source_dir: str, day: date = MONTH_END) -> DataFrame:
+    """Each user's active dates and activity bits per device type, which combine to the user's own by bitwise or."""
+    return model.device_snapshot(scan_table(spark, source_dir, WEB_EVENTS), day)
+
+
 def activity_days_histogram(spark: SparkSession, source_dir: str, day: date = MONTH_END) -> DataFrame:
     """Count users by how many days of the last month and of the last week they were active."""
     return model.days_histogram(_snapshot(spark, source_dir, day))

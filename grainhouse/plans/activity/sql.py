@@ -40,6 +40,12 @@ REPAIRED_SNAPSHOT_ROWS = f"""
            count(*) FILTER (only_late)::INT AS added_dates, bool_and(only_late) AS is_new
     FROM active JOIN calendar ON day <= date GROUP BY user_id, date HAVING bool_or(only_late)"""
 
+DEVICE_SNAPSHOT = """
+    SELECT user_id::VARCHAR AS user_id, device_type, list(day ORDER BY day DESC) AS dates_active,
+           DATE '2023-01-31' AS date, sum(if(day >= '2023-01-01', 2 ** day(day), 0))::BIGINT AS activity_bits
+    FROM (SELECT DISTINCT user_id, device_type, event_time::DATE AS day FROM web_events)
+    WHERE user_id IS NOT NULL AND day <= '2023-01-31' GROUP BY user_id, device_type"""
+
 DAYS_HISTOGRAM = f"""
     WITH {_ACTIVE},
     per_user AS (

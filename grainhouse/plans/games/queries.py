@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainhouse.operators.scd import scd2_defects
 from grainhouse.plans.games import jobs, reports
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, scan_table
 from grainhouse.sources.warehouse import Warehouse
@@ -29,6 +30,12 @@ def player_season_history(spark: SparkSession, source_dir: str) -> DataFrame:
     return reports.season_history(*_box_scores(spark, source_dir))
 
 
+def player_history_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The runs of season history that do not join up with the run before, where lookups by season find nothing."""
+    history = reports.season_history(*_box_scores(spark, source_dir))
+    return scd2_defects(history, reports.SEASON_RUNS).where("defect IS NOT NULL")
+
+
 def player_availability(spark: SparkSession, source_dir: str) -> DataFrame:
     """How often each player sat out per season, and why."""
     return reports.availability(*_box_scores(spark, source_dir))

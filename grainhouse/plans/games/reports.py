@@ -22,6 +22,9 @@ from grainhouse.sources.scratch import materialize
 HEADLINE_STATS = ("pts", "reb", "ast")
 PERCENTS = (25, 50, 75, 90, 99)
 
+STINTS = History(keys=("player_id",), tracked=("team_id",), start="start_date", end="end_date")
+SEASON_RUNS = History(keys=("player_id",), tracked=("team_id", "is_starter"), start="start_season", end="end_season")
+
 ROLLUP_LEVELS = {
     "player_season": ("player_id", "season"),
     "player_team": ("player_id", "team_id"),
@@ -32,9 +35,9 @@ ROLLUP_LEVELS = {
 
 def nested_seasons(details: DataFrame, games: DataFrame) -> DataFrame:
     """One row per player with a time-ordered array of season totals."""
-    lines = _season_lines(details, games, HEADLINE_STATS)
-    per_game = lines.groupBy("player_id", "season", "game_id").agg(*_sums(HEADLINE_STATS))
-    flat = per_game.groupBy("player_id", "season").agg(F.count("*").alias("games"), *_sums(HEADLINE_STATS))
+    per_game = best_lines(details, HEADLINE_STATS).groupBy("game_id", "player_id").agg(*_sums(HEADLINE_STATS))
+    dated = per_game.join(games.where(F.isnotnull("season")), "game_id")
+    flat = dated.groupBy("player_id", "season").agg(F.count("*").alias("games"), *_sums(HEADLINE_STATS))
     return nest_history(flat, ["player_id"], "season", ["games", *HEADLINE_STATS], into="seasons").selectExpr(
         "player_id", "seasons[0].season AS first_season", "element_at(seasons, -1).season AS last_season", "seasons"
     )
@@ -43,13 +46,8 @@ def nested_seasons(details: DataFrame, games: DataFrame) -> DataFrame:
 def team_stints(details: DataFrame, games: DataFrame) -> DataFrame:
     """One row per player and unbroken stretch of games with one team."""
     lines = fact_lines(details, games.where(F.isnotnull("game_date_est")), columns=[])
-    stints = number_runs(
-        lines,
-        History(keys=["player_id"], tracked=["team_id"], start="start_date", end="end_date"),
-        order=["game_date_est", "game_id", "team_id"],
-        block=F.trunc("game_date_est", "month"),
-    )
-    return stints.selectExpr("player_id", "CAST(run AS int) AS stint", "team_id", "start_date", "end_date", "facts AS games")
+    stints = number_runs(lines, STINTS, ["game_date_est", "game_id", "team_id"], block=F.trunc("game_date_est", "week"))
+    return stints.selectExpr("player_id", "int(run) AS stint", "team_id", "start_date", "end_date", "facts AS games")
 
 
 def season_history(details: DataFrame, games: DataFrame) -> DataFrame:
@@ -60,8 +58,7 @@ def season_history(details: DataFrame, games: DataFrame) -> DataFrame:
     states = per_team.groupBy("player_id", "season").agg(
         F.min(F.struct(-F.col("lines"), "team_id"))["team_id"].alias("team_id"), F.bool_or("is_starter").alias("is_starter")
     )
-    runs = History(keys=["player_id"], tracked=["team_id", "is_starter"], start="start_season", end="end_season")
-    return scd2_backfill(states, runs, "season")
+    return scd2_backfill(states, SEASON_RUNS, "season")
 
 
 def availability(details: DataFrame, games: DataFrame) -> DataFrame:

@@ -58,6 +58,12 @@ SEASON_HISTORY = f"""
     SELECT s.player_id, s.team_id, s.is_starter, s.season AS start_season, min(e.season) AS end_season
     FROM starts s JOIN ends e ON e.player_id = s.player_id AND e.season >= s.season GROUP BY ALL"""
 
+HISTORY_BREAKS = f"""
+    WITH runs AS ({SEASON_HISTORY})
+    SELECT r.*, 'gap' AS defect
+    FROM runs r ASOF JOIN runs p ON p.player_id = r.player_id AND r.start_season > p.start_season
+    WHERE r.start_season > p.end_season + 1"""
+
 AVAILABILITY = f"""
     WITH {_SEASON_LINES}
     SELECT player_id, season, count(*) AS listed,

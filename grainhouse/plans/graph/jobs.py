@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.model import EdgeKind, VertexKind, to_edges, type_counts, typed_edges
 from grainhouse.operators.merge import union_all, upsert_sums
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.skew import lacking_keys
 from grainhouse.plans.graph import model
 from grainhouse.plans.graph.model import EDGES, LINES_WITHOUT_PLAYER, PLAYER_PAIR, PLAYS_IN, VERTICES
 from grainhouse.plans.reporting import report
@@ -28,10 +30,16 @@ def load_edges(warehouse: Warehouse, edges: DataFrame, kind: EdgeKind) -> None:
     warehouse.overwrite_partitions(EDGES, edges, kind.types, step=f"load {', '.join(kind.types)}")
 
 
-def load_graph(warehouse: Warehouse, details: DataFrame, games: DataFrame, teams: DataFrame) -> None:
-    """Replace both tables with all vertices, the player-to-game edges and the player-to-player edges."""
+def load_graph(
+    warehouse: Warehouse, details: DataFrame, games: DataFrame, teams: DataFrame, through: date | None = None
+) -> None:
+    """Replace both tables with all vertices and the edges of all games, but for games dated after ``through``."""
     warehouse.overwrite(LINES_WITHOUT_PLAYER, details.where(F.isnull("player_id")), step="set aside")
-    lines = materialize(model.appearances(details))
+    lines = model.appearances(details)
+    if through is not None:
+        is_later = F.coalesce(F.col("game_date_est") > through, F.lit(False))
+        lines, games = lines.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
+    lines = materialize(lines)
     vertices = union_all([model.player_vertices(lines), model.team_vertices(teams), model.game_vertices(games)])
     warehouse.overwrite(VERTICES, vertices, step="load all")
     load_game_edges(warehouse, lines)
@@ -42,8 +50,8 @@ def load_game_edges(warehouse: Warehouse, lines: DataFrame) -> None:
     warehouse.overwrite(EDGES, model.player_pair_edges(lines).unionByName(model.plays_in_edges(lines)), step="load all")
 
 
-def merge_games(warehouse: Warehouse, details: DataFrame, *, step: str) -> DataFrame:
-    """Add whole games to the stored edges without revisiting the box scores of earlier ones.
+def merge_games(warehouse: Warehouse, lines: DataFrame, *, step: str) -> DataFrame:
+    """Add the appearances of whole games to the stored edges without revisiting earlier games.
 
     The stored ``plays_in`` edges say which games the pair totals already include, and both are published
     together. A game that is offered again is therefore recognised and counts only once.
@@ -53,8 +61,8 @@ def merge_games(warehouse: Warehouse, details: DataFrame, *, step: str) -> DataF
     """
     stored = warehouse.read(EDGES, _GAME_EDGE_TYPES)
     played = stored.where(F.col("edge_type").isin(*PLAYS_IN.types))
-    known_games = played.select(F.col("object_identifier").cast("bigint").alias("game_id")).distinct()
-    lines = materialize(model.appearances(join_summary(details, known_games, ["game_id"], "left_anti")))
+    known_games = played.select(F.col("object_identifier").cast("bigint").alias("game_id"))
+    lines = materialize(lacking_keys(lines, known_games, ["game_id"]))
 
     old_pairs = typed_edges(stored, PLAYER_PAIR).selectExpr(
         "CAST(subject_identifier AS bigint) AS subject_id",

@@ -52,10 +52,10 @@ def graph_player_pair_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_edges_season_merge(spark: SparkSession, source_dir: str, season: int = 2022) -> DataFrame:
     """Store the edges of all other games, merge one season in, and return the pair edges with their ``change``."""
-    warehouse, details = Warehouse.scratch(spark), scan_table(spark, source_dir, GAME_DETAILS)
+    warehouse, lines = Warehouse.scratch(spark), _appearances(spark, source_dir)
     new_games = scan_table(spark, source_dir, GAMES).where(F.col("season") == season)
-    jobs.load_game_edges(warehouse, materialize(model.appearances(details.join(new_games, "game_id", "left_anti"))))
-    merged = jobs.merge_games(warehouse, details.join(new_games, "game_id", "left_semi"), step=f"season {season}")
+    jobs.load_game_edges(warehouse, materialize(lines.join(new_games, "game_id", "left_anti")))
+    merged = jobs.merge_games(warehouse, lines.join(new_games, "game_id", "left_semi"), step=f"season {season}")
     ends = (F.col(f"{end}_id").cast("string").alias(f"{end}_identifier") for end in ("subject", "object"))
     return merged.select(*ends, "edge_type", *PLAYER_PAIR.properties, "change")
 

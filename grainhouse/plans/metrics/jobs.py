@@ -53,10 +53,16 @@ def has_day(warehouse: Warehouse, day: date, metrics: Sequence[str] = SITE_HITS)
     return not month.where(F.col("metric_name").isin(*metrics) & (F.size("metric_array") >= day.day)).isEmpty()
 
 
-def repair_arrays(warehouse: Warehouse, events: DataFrame, metrics: Sequence[str] = SITE_HITS) -> None:
-    """Recount each user's days that have a late hit. Setting a recount, unlike adding, is safe to repeat."""
-    recounts, months = materialize_partitions(model.daily_counts(events, metrics).where("has_late_hits"), month_start("date"))
-    arrays = metric_arrays.set_days(warehouse.read(ARRAY_METRICS, months), recounts, ["user_id"], metrics)
+def repair_arrays(
+    warehouse: Warehouse, events: DataFrame, metrics: Sequence[str] = SITE_HITS, through: date | None = None
+) -> None:
+    """Recount each user's days that have a late hit. Setting a recount, unlike adding, is safe to repeat.
+
+    If the newest month is only partly loaded, ``through`` names its last loaded day.
+    """
+    late_days = model.daily_counts(events, metrics).where("has_late_hits")
+    recounts, months = materialize_partitions(late_days, month_start("date"))
+    arrays = metric_arrays.set_days(warehouse.read(ARRAY_METRICS, months), recounts, ["user_id"], metrics, through)
     warehouse.overwrite_partitions(ARRAY_METRICS, arrays, months, step=f"repair {list(metrics)}")
 
 

@@ -90,10 +90,11 @@ def costar_hops(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every actor's degrees of separation from the actor with most films; null if no chain of films links them."""
     credits = scan_table(spark, source_dir, ACTOR_FILMS)
     casts = materialize(model.casts(credits))
-    busiest = materialize(casts.groupBy("member").count().orderBy(F.desc("count"), "member").limit(1).select("member"))
-    hops = hops_from(casts, busiest).withColumnRenamed("member", "actorid")
-    actors = credits.select("actorid").distinct().withColumn("source_actorid", busiest.scalar())
-    return actors.join(hops, "actorid", "left")
+    actors = credits.selectExpr("actorid AS member").distinct()
+    films = actors.join(casts.groupBy("member").count(), "member", "left")
+    busiest = materialize(films.orderBy(F.desc_nulls_last("count"), "member").limit(1).select("member"))
+    hops = actors.withColumn("source", busiest.scalar()).join(hops_from(casts, busiest), "member", "left")
+    return hops.toDF("actorid", "source_actorid", "hops")
 
 
 def _lineups(spark: SparkSession, source_dir: str) -> DataFrame:

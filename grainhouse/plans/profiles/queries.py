@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.merge import label_changes
-from grainhouse.operators.scd import scd0, scd2_lookup, scd3
+from grainhouse.operators.scd import scd0, scd2_lookup, scd2_population, scd3
 from grainhouse.plans.profiles import jobs, model
 from grainhouse.plans.profiles.model import CURRENT_PROFILES, PROFILE_HISTORY, RECORD_ORDER, VERSIONS
-from grainhouse.plans.web import LAST_DAY
+from grainhouse.plans.web import FIRST_DAY, LAST_DAY
 from grainhouse.sources.raw import USER_PROFILES, WEB_EVENTS, scan_table
 from grainhouse.sources.warehouse import Warehouse
 
@@ -58,6 +58,15 @@ def profile_scd3_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return scd3(records.withColumnRenamed("notification_channel", "channel"), ["user_id"], ["channel", "weight_kg"], RECORD_ORDER)
 
 
+def channel_users_daily(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
+    """How many users had each notification channel on each day, which only type-2 history can tell."""
+    history = model.versions(model.daily_records(scan_table(spark, source_dir, USER_PROFILES)))
+    population = scd2_population(history, VERSIONS, ["notification_channel"], F.lit(first), F.lit(last))
+    return population.toDF("date", "notification_channel", "users")
+
+
 def hits_with_profile_version(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every web hit with the version of its user's profile that was valid on the hit's date."""
     hits = scan_table(spark, source_dir, WEB_EVENTS).select("user_id", "event_time", "host")

@@ -56,6 +56,14 @@ ORIGINAL_AND_CURRENT = f"""
                OR original_weight_kg IS DISTINCT FROM current_weight_kg AS differs
     FROM records GROUP BY user_id"""
 
+CHANNEL_USERS = f"""
+    WITH {_RECORDS},
+    states AS (
+        SELECT date, last(notification_channel ORDER BY turn) AS notification_channel
+        FROM records JOIN (SELECT DATE '2022-12-01' + n::INT AS date FROM range(90) offsets(n)) ON day <= date
+        GROUP BY date, user_id)
+    SELECT date, notification_channel, count(*) AS users FROM states GROUP BY ALL"""
+
 HITS_WITH_VERSION = f"""
     SELECT e.user_id, event_time, host, weight_kg, notification_channel, start_date
     FROM web_events e

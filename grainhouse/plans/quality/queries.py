@@ -11,7 +11,7 @@ from grainhouse.operators.merge import union_all
 from grainhouse.plans.games.model import FCT_GAME_DETAILS, IS_IDENTIFIED, fact_lines
 from grainhouse.plans.quality import jobs
 from grainhouse.plans.quality.model import ENTITY_METRIC_REJECTS, ENTITY_METRICS, FEEDS, TABLES_WITH_ENUMS
-from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, scan_table
+from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
 from grainhouse.sources.warehouse import Warehouse
 
 
@@ -22,8 +22,8 @@ def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     facts = fact_lines(scan_table(spark, source_dir, GAME_DETAILS), scan_table(spark, source_dir, GAMES), columns=[])
     keyed.append((FCT_GAME_DETAILS.name, facts, ("game_date_est", "team_id", "player_id")))
     return union_all(
-        quality.check_primary_key(rows, key).select(
-            F.lit(name).alias("table_name"), key_text(*key).alias("key_text"), "row_count", "has_null"
+        _named(quality.check_primary_key(rows, key), name).select(
+            "table_name", key_text(*key).alias("key_text"), "row_count", "has_null"
         )
         for name, rows, key in keyed
     )
@@ -35,7 +35,7 @@ def check_enum_values(spark: SparkSession, source_dir: str, strict: bool = False
     With ``strict``, any such value raises ``DataQualityError``, which makes this a gate to put before a load.
     """
     violations = union_all(
-        quality.check_enums(scan_table(spark, source_dir, table), table.enums).select(F.lit(table.name).alias("table_name"), "*")
+        _named(quality.check_enums(scan_table(spark, source_dir, table), table.enums), table.name)
         for table in TABLES_WITH_ENUMS
     )
     if strict:
@@ -58,8 +58,20 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many days late each feed's rows land, which tells how far back the repair jobs have to reach."""
+    return union_all(
+        _named(quality.arrival_delays(scan_table(spark, source_dir, table), happened, "loaded_on"), table.name)
+        for table, happened in [(WEB_EVENTS, "event_time"), (USER_PROFILES, "changed_at")]
+    )
+
+
 def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store film, game and web rows in one shared schema, and return both the passing and the failing rows."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_feeds(warehouse, source_dir)
     return warehouse.read(ENTITY_METRICS).unionByName(warehouse.read(ENTITY_METRIC_REJECTS), allowMissingColumns=True)
+
+
+def _named(findings: DataFrame, table_name: str) -> DataFrame:
+    return findings.select(F.lit(table_name).alias("table_name"), "*")

@@ -54,6 +54,13 @@ CHECK_FAILURES = """
         ('web', 'late', (SELECT count(*) FROM web_events WHERE loaded_on > event_time::DATE))
     ) checks(source, check_name, rows_failed)"""
 
+ARRIVAL_DELAYS = """
+    SELECT DISTINCT table_name, days_late, count(*) OVER (PARTITION BY table_name, days_late) AS row_count,
+           cume_dist() OVER (PARTITION BY table_name ORDER BY days_late) AS share_arrived
+    FROM (SELECT 'web_events' AS table_name, (loaded_on - event_time::DATE)::INT AS days_late FROM web_events
+          UNION ALL SELECT 'user_profiles', (loaded_on - changed_at::DATE)::INT FROM user_profiles)
+    WHERE days_late IS NOT NULL"""
+
 CONFORMED_ROWS = """
     SELECT 'film' AS source, 'actor' AS entity_type, actorid AS entity_id, year, 'votes' AS metric_name,
            votes::BIGINT AS value,

@@ -1,4 +1,4 @@
-"""One entry point that brings all five models up to an explicit date."""
+"""The scheduled jobs: bring all five models up to an explicit date, and repair them for late events."""
 
 from __future__ import annotations
 
@@ -22,6 +22,7 @@ from grainhouse.plans.graph.jobs import load_graph
 from grainhouse.plans.graph.model import EDGES, VERTICES
 from grainhouse.plans.metrics import jobs as metrics
 from grainhouse.plans.metrics.model import ARRAY_METRICS
+from grainhouse.plans.web import IS_LATE
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, WEB_EVENTS, scan_table
 from grainhouse.sources.warehouse import Warehouse
 
@@ -41,13 +42,12 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
         scan_table(warehouse.spark, source_dir, table) for table in (ACTOR_FILMS, GAMES, GAME_DETAILS, TEAMS, WEB_EVENTS)
     )
     last_full_year = (day + ONE_DAY).year - 1
-    is_later = F.coalesce(F.col("game_date_est") > day, F.lit(False))
-    details, games = details.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
+    games_so_far = games.where(F.isnull("game_date_est") | (F.col("game_date_est") <= day))
 
     loads = [
         partial(_refresh_films, warehouse, credits, last_full_year),
-        partial(load_game_facts, warehouse, details, games),
-        partial(load_graph, warehouse, details, games, teams),
+        partial(load_game_facts, warehouse, details, games_so_far),
+        partial(load_graph, warehouse, details, games, teams, through=day),
         partial(_refresh_metrics, warehouse, events, day),
         partial(activity.load_day, warehouse, events, day),
     ]
@@ -75,6 +75,17 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     )
 
 
+def repair_late_events(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
+    """Work late web events into the loaded date lists and metric arrays, and return the date lists that changed.
+
+    ``first`` is the oldest snapshot worth repairing and ``last`` the newest day that has been loaded.
+    """
+    events = scan_table(warehouse.spark, source_dir, WEB_EVENTS)
+    changed = activity.repair_days(warehouse, events.where(IS_LATE), first, last)
+    metrics.repair_arrays(warehouse, events, through=last)
+    return changed
+
+
 def warehouse_refresh(spark: SparkSession, source_dir: str, day: date = date(2023, 1, 31)) -> DataFrame:
     """Build all five models in a new warehouse and return the row count of each table."""
     return refresh(Warehouse.scratch(spark).for_run(f"refresh {day}"), source_dir, day)

@@ -3,7 +3,10 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark import SparkContext
 
 
@@ -41,9 +44,22 @@ class Folder:
         if not self._files.rename(draft, self._path_type(self._path, name)):
             raise OSError(f"could not add {name} to {self._path}")
 
-    def temporary_child(self, prefix: str) -> str:
+    def child_until_exit(self) -> str:
         """Make a new, uniquely named subfolder that lasts until the application ends."""
-        child = self._path_type(self._path, f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(child)
+        child = self._make_child()
         self._files.deleteOnExit(child)
         return child.toString()
+
+    @contextmanager
+    def temporary_child(self) -> Iterator[str]:
+        """Make a new, uniquely named subfolder that lasts until the block ends."""
+        child = self._make_child()
+        try:
+            yield child.toString()
+        finally:
+            self._files.delete(child, True)
+
+    def _make_child(self) -> JavaObject:
+        child = self._path_type(self._path, f"grainhouse-{uuid.uuid4().hex}")
+        self._files.mkdirs(child)
+        return child

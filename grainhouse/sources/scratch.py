@@ -1,10 +1,13 @@
-"""Working space in the cluster's shared checkpoint folder."""
+"""Working space in the cluster's shared checkpoint folder, freed when the application ends."""
 
 from __future__ import annotations
 
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import cache
 from typing import Any
 
@@ -16,10 +19,23 @@ from grainhouse.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A path that nothing uses yet and that every executor can reach."""
-    return f"{_application_folder(spark.sparkContext, _shared_folder(spark))}/{label}-{uuid.uuid4().hex}"
+    return f"{_working_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends, for applications that never do."""
+    with Folder(spark.sparkContext, _working_folder(spark)).temporary_child() as folder:
+        token = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(token)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -46,6 +62,10 @@ def materialize_partitions(rows: DataFrame, partition: Column) -> tuple[DataFram
     return stored, [value for (value,) in json.loads(measured["values"])]
 
 
+def _working_folder(spark: SparkSession) -> str:
+    return _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+
+
 def _shared_folder(spark: SparkSession) -> str:
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if configured:
@@ -57,4 +77,4 @@ def _shared_folder(spark: SparkSession) -> str:
 
 @cache
 def _application_folder(context: SparkContext, shared_folder: str) -> str:
-    return Folder(context, shared_folder).temporary_child("grainhouse")
+    return Folder(context, shared_folder).child_until_exit()

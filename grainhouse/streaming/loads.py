@@ -14,6 +14,7 @@ from grainhouse.operators.datelist import datelist_merge
 from grainhouse.operators.merge import split_touched, upsert_greatest, upsert_sums
 from grainhouse.operators.metric_arrays import add_days
 from grainhouse.operators.pairs import group_pairs
+from grainhouse.operators.skew import having_keys
 from grainhouse.plans.activity.model import user_activity, with_text_ids
 from grainhouse.plans.games.model import FCT_GAME_DETAILS, PREFERRED_LINE, fact_lines, game_facts
 from grainhouse.plans.metrics.model import ARRAY_METRICS, SITE_HITS, daily_counts
@@ -88,7 +89,7 @@ def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
 
     # A hash also matches anonymous visitors. A collision only brings in more stored hits, which count for nothing.
     visitor = F.xxhash64("date", "host", "user_id").alias("visitor")
-    earlier = warehouse.read(SEEN_HITS, months).select("*", visitor).join(arrived.select(visitor), "visitor", "left_semi")
+    earlier = having_keys(warehouse.read(SEEN_HITS, months).select("*", visitor), arrived.select(visitor), ["visitor"])
     hits = materialize(_mark_new(arrived, earlier.drop("visitor")))
 
     day = ["month_start", "date", "host"]
@@ -118,7 +119,7 @@ def load_profile_history(warehouse: Warehouse, profiles: DataFrame) -> None:
 def load_costar_edges(warehouse: Warehouse, credits: DataFrame) -> None:
     """Pair each credit not seen before with the rest of its film's cast so far, and add those pairs to the edges."""
     arrived = credits.where(F.isnotnull("filmid")).select(*SEEN_CREDITS.columns)
-    earlier = warehouse.read(SEEN_CREDITS).join(arrived, "filmid", "left_semi")
+    earlier = having_keys(warehouse.read(SEEN_CREDITS), arrived, ["filmid"])
     casts = materialize(_mark_new(arrived, earlier))
 
     pairs = group_pairs(casts, "filmid", "actorid", involving="is_new")

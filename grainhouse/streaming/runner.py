@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from grainhouse.sources.raw import scan_table, table_path
-from grainhouse.sources.scratch import scratch_path
+from grainhouse.sources.scratch import scratch_path, scratch_scope
 from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
@@ -18,7 +18,9 @@ BatchLoad = Callable[[Warehouse, DataFrame], None]
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    # By default Spark would skip a late file whose timestamp is a week behind the newest one.
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(folder)
 
 
 def replay_table(spark: SparkSession, source_dir: str, table: Table, batches: int = 3) -> DataFrame:
@@ -42,7 +44,8 @@ def start_stream(warehouse: Warehouse, name: str, rows: DataFrame, load: BatchLo
     """
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
-        load(Warehouse(batch.sparkSession, warehouse.root, f"stream {name}, batch {batch_id}"), batch)
+        with scratch_scope(batch.sparkSession):
+            load(Warehouse(batch.sparkSession, warehouse.root, f"stream {name}, batch {batch_id}"), batch)
 
     writer = rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

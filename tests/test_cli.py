@@ -18,6 +18,18 @@ def test_a_job_loads_the_warehouse_and_shows_its_result(warehouse, awkward_dir,
     assert_matches_sql(warehouse.read(USERS_CUMULATED, [date(2023, 1, 31)]), awkward_dir, MONTH_END_SNAPSHOT)
 
 
+def test_sql_sees_the_latest_load_and_the_replaced_one_is_listed(warehouse, awkward_dir, capsys):
+    places = ["--sources", awkward_dir, "--warehouse", warehouse.root]
+    for _ in range(2):
+        main(["facts", *places])
+    statement = """SELECT concat('lines=', count(*)) FROM fct_game_details JOIN games ON game_id = dim_game_id
+                   WHERE dim_player_id = 53"""
+    main(["sql", statement, *places])
+    assert "lines=1|" in capsys.readouterr().out
+    main(["unused", "--warehouse", warehouse.root])
+    assert capsys.readouterr().out.count("dim_season=2022") == 1
+
+
 def test_a_stream_takes_in_the_landed_files(warehouse, awkward_dir, tmp_path):
     (tmp_path / "web_events.parquet").mkdir()
     shutil.copy(f"{awkward_dir}/web_events.parquet", tmp_path / "web_events.parquet" / "first.parquet")

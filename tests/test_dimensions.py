@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.cumulative import cumulate_backfill, cumulate_step, nest_history, unnest_history
 from grainhouse.operators.runs import number_runs
-from grainhouse.operators.scd import History, scd2_backfill, scd2_from_changes, scd2_lookup, scd2_step
+from grainhouse.operators.scd import History, scd2_backfill, scd2_defects, scd2_from_changes, scd2_lookup, scd2_step
 from grainhouse.plans.actors.model import CAREERS, history_runs
 from grainhouse.sources.raw import ACTOR_FILMS
 from tests.support import bag, frame
@@ -122,6 +122,15 @@ def test_runs_are_stitched_across_blocks(spark, states):
     assert bag(number_runs(rows, SPEC, ["day"], F.trunc("day", "month"))) == bag(expected)
 
 
+def test_broken_history_is_told_from_sound_history(spark):
+    runs = [
+        (1, "a", 1, 2, None), (1, None, 3, 3, None), (1, None, 4, 5, "no_change"), (1, "b", 5, 6, "overlap"),
+        (1, "a", 8, None, "gap"), (1, "b", 9, 9, "overlap"), (2, "a", 3, 2, "inverted"),
+    ]
+    history = frame(spark, "key int, state string, first int, last int", [run[:4] for run in runs])
+    assert bag(scd2_defects(history, SPEC)) == bag(runs)
+
+
 def test_nested_history_unpacks_in_time_order(spark):
     flat = frame(spark, "key int, season int, pts int", [(1, 2021, None), (1, 2019, 5), (2, 2020, 1)])
     nested = nest_history(flat, ["key"], "season", ["pts"], into="seasons")

@@ -6,10 +6,11 @@ from itertools import combinations, permutations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.communities import communities
 from grainhouse.operators.graph.components import connected_components
-from grainhouse.operators.graph.embeddings import embed
+from grainhouse.operators.graph.embeddings import embed, nearest
 from grainhouse.operators.graph.hops import hops_from
 from grainhouse.operators.graph.links import links_of
 from grainhouse.operators.graph.pagerank import pagerank
@@ -171,11 +172,14 @@ def test_embeddings_tell_held_out_links_from_unrelated_pairs(spark):
     held_out = set(draw.sample(related, 100))
     unrelated = draw.sample([(a, b) for a, b in combinations(range(200), 2) if a // 20 != b // 20], 160)
     links = frame(spark, "a bigint, b bigint", [*(pair for pair in related if pair not in held_out), *unrelated[100:]])
-    vector = {row.member: np.array(row.embedding) for row in embed(spark.range(201).toDF("member"), links).collect()}
+    embeddings = embed(spark.range(201).toDF("member"), links)
+    vector = {row.member: np.array(row.embedding) for row in embeddings.collect()}
 
     assert [np.linalg.norm(vector[member]) for member in range(201)] == pytest.approx([1] * 201, abs=1e-5)
     ranked_right = [vector[a] @ vector[b] > vector[c] @ vector[d] for a, b in held_out for c, d in unrelated[:100]]
     assert np.mean(ranked_right) > 0.95
+    closest = sorted(range(1, 201), key=lambda member: -vector[0] @ vector[member])[:5]
+    assert [row.member for row in nearest(embeddings, F.col("member") == 0, 5).collect()] == closest
 
 
 def test_every_vertex_gets_a_vector(spark, awkward_dir):
@@ -190,8 +194,8 @@ def test_a_players_nearest_team_is_one_they_played_for(spark, medium_dir):
     players, teams = ({int(row[0]): np.array(row.embedding) for row in rows if row.type == kind} for kind in ("player", "team"))
     played_for = set(sql_rows(medium_dir, "SELECT player_id, team_id FROM game_details SEMI JOIN teams USING (team_id)"))
     with_team = {player for player, _ in played_for if player is not None}
-    nearest = [(player, max(teams, key=lambda team: teams[team] @ players[player])) for player in with_team]
-    assert np.mean([pair in played_for for pair in nearest]) > 0.9
+    matches = [(player, max(teams, key=lambda team: teams[team] @ players[player])) for player in with_team]
+    assert np.mean([pair in played_for for pair in matches]) > 0.9
 
 
 @pytest.mark.parametrize(

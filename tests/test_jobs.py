@@ -28,7 +28,7 @@ from grainhouse.plans.profiles import jobs as profiles
 from grainhouse.plans.profiles.model import PROFILE_HISTORY
 from grainhouse.plans.quality.jobs import load_feeds
 from grainhouse.plans.quality.model import ENTITY_METRICS, FEEDS
-from grainhouse.plans.refresh import refresh
+from grainhouse.plans.refresh import refresh, repair_late_events
 from grainhouse.plans.web import IS_LATE
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
 from tests.support import Stopped, assert_matches_sql, bag, frame, sql_rows, stop_before_publishing
@@ -85,11 +85,20 @@ def test_repairing_and_reloading_one_metric_counts_nothing_twice_and_spares_the_
     assert_matches_sql(warehouse.read(ARRAY_METRICS), awkward_dir, metrics_sql.ALL_ARRAYS)
 
 
+def test_late_events_are_repaired_only_as_far_as_the_tables_are_loaded(spark, warehouse, awkward_dir):
+    on_time, last = scan_table(spark, awkward_dir, WEB_EVENTS).where(f"NOT ({IS_LATE})"), date(2023, 1, 2)
+    activity.backfill_days(warehouse, on_time, NEW_YEAR, last)
+    metrics.backfill_arrays(warehouse, on_time, through=last)
+    changed = f"FROM ({activity_sql.REPAIRED_SNAPSHOT_ROWS}) WHERE date BETWEEN '{NEW_YEAR}' AND '{last}'"
+    assert_matches_sql(repair_late_events(warehouse, awkward_dir, NEW_YEAR, last), awkward_dir, changed)
+    assert_matches_sql(warehouse.read(ARRAY_METRICS), awkward_dir, metrics_sql.ARRAYS_THROUGH_JANUARY_2)
+
+
 def test_games_that_are_merged_twice_count_once(spark, warehouse, awkward_dir):
-    details = scan_table(spark, awkward_dir, GAME_DETAILS)
-    graph.merge_games(warehouse, details.where("game_id < 12"), step="first")
-    graph.merge_games(warehouse, details.where("game_id > 8"), step="overlapping")
-    again = graph.merge_games(warehouse, details, step="again")
+    lines = graph_model.appearances(scan_table(spark, awkward_dir, GAME_DETAILS))
+    graph.merge_games(warehouse, lines.where("game_id < 12"), step="first")
+    graph.merge_games(warehouse, lines.where("game_id > 8"), step="overlapping")
+    again = graph.merge_games(warehouse, lines, step="again")
     assert {row.change for row in again.collect()} == {"kept"}
     assert_matches_sql(typed_edges(warehouse.read(EDGES), PLAYER_PAIR), awkward_dir, graph_sql.PLAYER_PAIR_EDGES)
 

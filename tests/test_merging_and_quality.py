@@ -32,6 +32,13 @@ def test_upserts(spark):
     assert dict(merge.upsert_greatest(stored, updates, ["key"], ["value"]).collect()) == {1: 5, 2: 5, 3: None, 4: 5, 5: 7}
 
 
+def test_an_upsert_of_named_columns_leaves_the_others_even_when_null(spark):
+    stored = frame(spark, LINES, [(1, None, 1, 1), (2, "b", 2, 2)])
+    updates = frame(spark, LINES, [(1, "x", None, 9), (3, "c", 3, 3)])
+    merged = merge.upsert(stored, updates, ["key"], columns=["pts"])
+    assert bag(merged) == bag([(1, None, None, 1), (2, "b", 2, 2), (3, "c", 3, 3)])
+
+
 @pytest.mark.parametrize("altered", [[("x", None)], [("x", None), (None, "x")], [("x", None)] * 4])
 def test_the_checksum_notices_lost_shifted_and_doubled_rows(spark, altered):
     original = frame(spark, "a string, b string", [("x", None)] * 2)

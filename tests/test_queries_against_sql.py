@@ -37,6 +37,7 @@ EXPECTED = {
     activity.users_cumulated_backfill: activity_sql.ALL_SNAPSHOTS,
     activity.users_cumulated_late_repair: activity_sql.REPAIRED_SNAPSHOT_ROWS,
     activity.activity_bitmap_completed_days: activity_sql.COMPLETED_DAY_BITS,
+    activity.user_devices_cumulated: activity_sql.DEVICE_SNAPSHOT,
     activity.activity_days_histogram: activity_sql.DAYS_HISTOGRAM,
     activity.activity_streaks: activity_sql.STREAKS,
     activity.active_users_daily: activity_sql.ACTIVE_USERS,
@@ -57,6 +58,7 @@ EXPECTED = {
     games.player_seasons_nested: games_sql.NESTED_SEASONS,
     games.player_team_stints: games_sql.TEAM_STINTS,
     games.player_season_history: games_sql.SEASON_HISTORY,
+    games.player_history_breaks: games_sql.HISTORY_BREAKS,
     games.player_availability: games_sql.AVAILABILITY,
     games.fact_metric_rollups: games_sql.METRIC_ROLLUPS,
     games.box_score_reconciliation: games_sql.SCORE_RECONCILIATION,
@@ -83,11 +85,13 @@ EXPECTED = {
     profiles.profile_scd2_history: profiles_sql.HISTORY_THROUGH_FEBRUARY,
     profiles.profile_history_late_merge: profiles_sql.MERGED_HISTORY,
     profiles.profile_scd3_channel: profiles_sql.ORIGINAL_AND_CURRENT,
+    profiles.channel_users_daily: profiles_sql.CHANNEL_USERS,
     profiles.hits_with_profile_version: profiles_sql.HITS_WITH_VERSION,
     quality.check_primary_keys: quality_sql.KEY_VIOLATIONS,
     quality.check_enum_values: quality_sql.ENUM_VIOLATIONS,
     quality.game_details_repeat_report: quality_sql.REPEATED_LINES,
     quality.source_quality_report: quality_sql.CHECK_FAILURES,
+    quality.late_arrival_profile: quality_sql.ARRIVAL_DELAYS,
     quality.conform_sources: quality_sql.CONFORMED_ROWS,
     streaming.stream_users_cumulated: streaming_sql.DATE_LISTS,
     streaming.stream_array_metrics: streaming_sql.HIT_ARRAYS,

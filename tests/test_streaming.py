@@ -1,5 +1,6 @@
 """A stream that is stopped in the middle of a micro-batch must end up where an unbroken one does."""
 
+import os
 import shutil
 
 import pyarrow.parquet as pq
@@ -44,6 +45,7 @@ def test_a_replayed_batch_counts_once(warehouse, awkward_dir, tmp_path, name, lo
     with stop_after_publishing(loads_per_batch + 1), pytest.raises(StreamingQueryException, match="Stopped"):
         run()
     land(1)
+    os.utime(landing / "1.parquet", (1_000_000, 1_000_000))
     run()
 
     stored = warehouse.read(stream.target).select(run_sql(awkward_dir, expected).column_names)
