@@ -23,7 +23,9 @@ from grainhouse.plans.graph import queries as graph_queries
 from grainhouse.plans.metrics import jobs as metrics
 from grainhouse.plans.metrics import queries as metric_queries
 from grainhouse.plans.networks import queries as network_queries
+from grainhouse.plans.profiles import jobs as profiles
 from grainhouse.plans.profiles import queries as profile_queries
+from grainhouse.plans.quality import jobs as quality
 from grainhouse.plans.quality import queries as quality_queries
 from grainhouse.plans.refresh import refresh, repair_late_events
 from grainhouse.session import build_session
@@ -42,6 +44,8 @@ _JOBS = {
     "metrics": (metrics.run_site_metrics, {"first": _DATE, "last": _DATE}),
     "facts": (games.run_game_facts, {}),
     "graph": (graph.run_game_graph, {}),
+    "profiles": (profiles.run_profiles, {"first": _DATE, "last": _DATE}),
+    "conform": (quality.load_feeds, {}),
 }
 
 _QUERY_MODULES = (

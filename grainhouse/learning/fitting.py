@@ -52,7 +52,9 @@ def area_under_roc(rows: DataFrame, label: str, score: str) -> float:
     return BinaryClassificationEvaluator().evaluate(scored)
 
 
-def _training_set(examples: DataFrame, features: Sequence[str], label: str) -> tuple[DataFrame, int, float | None, bool]:
+def _training_set(
+    examples: DataFrame, features: Sequence[str], label: str
+) -> tuple[DataFrame, int, float | None, bool]:
     """The stored examples, their number, their mean label, and whether the label varies."""
     stored, measured = materialize_measured(
         examples.select(*features, F.col(label).cast("double").alias("label")),

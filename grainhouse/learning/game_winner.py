@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.learning.fitting import fit_probability, squared_errors
+from grainhouse.operators.skew import join_summary
 from grainhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -25,16 +26,8 @@ def predict_winners(games: DataFrame, season: int) -> DataFrame:
     Team strength is a table rather than a vector of coefficients, so the number of teams has no limit.
     Training games are described as the predicted ones are, by the seasons before their own.
     """
-    decided = games.where("home_team_id IS NOT NULL AND visitor_team_id IS NOT NULL AND home_team_wins IN (0, 1)").where(
-        F.col("season") <= season
-    )
-    form = materialize(_form_before_each_season(decided))
-    for side in ("home", "visitor"):
-        decided = decided.join(form.toDF(f"{side}_team_id", "season", *(f"{side}_{name}" for name in _FORM)), [f"{side}_team_id", "season"])
-    examples = decided.selectExpr(
-        "game_id", "season", "home_team_wins = 1 AS home_won", *(f"home_{name} - visitor_{name} AS {name}" for name in _FORM)
-    )
-
+    is_decided = "home_team_id IS NOT NULL AND visitor_team_id IS NOT NULL AND home_team_wins IN (0, 1)"
+    examples = materialize(_examples(games.where(is_decided).where(F.col("season") <= season)))
     probability, home_share = fit_probability(examples.where(F.col("season") < season), _FORM, "home_won")
     scored = examples.where(F.col("season") == season).select("game_id", "home_won", probability.alias("probability"))
     predictions = {"model": F.col("probability"), "home_share": F.lit(home_share)}
@@ -42,6 +35,16 @@ def predict_winners(games: DataFrame, season: int) -> DataFrame:
     return scored
 
 
+def _examples(games: DataFrame) -> DataFrame:
+    """Each game's outcome, and how far the home team's form exceeds the visitor's."""
+    form = _form_before_each_season(games)
+    for side in ("home", "visitor"):
+        key = [f"{side}_team_id", "season"]
+        games = join_summary(games, form.toDF(*key, *(f"{side}_{name}" for name in _FORM)), key)
+    differences = (f"home_{name} - visitor_{name} AS {name}" for name in _FORM)
+    return games.selectExpr("game_id", "season", "home_team_wins = 1 AS home_won", *differences)
+
+
 def _form_before_each_season(games: DataFrame) -> DataFrame:
     """Per team and season that it plays in, its net wins and net points per game in the seasons before."""
     margin = f"greatest(-{_GREATEST_MARGIN}, least({_GREATEST_MARGIN}, coalesce(bigint(pts_home) - pts_away, 0)))"
@@ -53,4 +56,5 @@ def _form_before_each_season(games: DataFrame) -> DataFrame:
     )
     before = Window.partitionBy("team_id").orderBy("season").rowsBetween(Window.unboundedPreceding, -1)
     per_game = (F.sum(name).over(before) / (F.sum("games").over(before) + _EVEN_GAMES) for name in ("wins", "margin"))
-    return seasons.select("team_id", "season", *(F.coalesce(value, F.lit(0.0)).alias(name) for name, value in zip(_FORM, per_game)))
+    form = (F.coalesce(value, F.lit(0.0)).alias(name) for name, value in zip(_FORM, per_game))
+    return seasons.select("team_id", "season", *form)

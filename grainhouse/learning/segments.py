@@ -38,8 +38,10 @@ def segment_users(bitmaps: DataFrame, days: int, segments: int = 5) -> DataFrame
 def _fit(patterns: DataFrame, segments: int) -> tuple[KMeansModel, dict[int, list[float]]]:
     """A model and its segments' mean patterns. A start that leaves a segment empty is tried again."""
     for seed in range(_ATTEMPTS):
-        model = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=0.005).fit(patterns)
-        means = model.transform(patterns).groupBy("segment").agg(Summarizer.mean(F.col("features"), F.col("count"))).collect()
+        kmeans = KMeans(k=segments, weightCol="count", predictionCol="segment", seed=seed, maxIter=100, tol=0.005)
+        model = kmeans.fit(patterns)
+        assigned = model.transform(patterns).groupBy("segment")
+        means = assigned.agg(Summarizer.mean(F.col("features"), F.col("count"))).collect()
         if len(means) == segments:
             break
     return model, {segment: mean.toArray().tolist() for segment, mean in means}

@@ -44,11 +44,14 @@ def predict_returns(lists: DataFrame, as_of: date) -> DataFrame:
     lists = materialize(lists.select("user_id", "dates_active"))
     past_weeks = [as_of - timedelta(weeks=weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
     probability, usual_share = fit_probability(_examples(lists, past_weeks), list(_FEATURES), "returned")
-    scored = materialize(_examples(lists, [as_of]).select("user_id", "weekly_active", "returned", probability.alias("probability")))
-
-    predictions = {"model": F.col("probability"), "constant": F.lit(usual_share), "weekly_active": F.col("weekly_active")}
-    areas = {score: area_under_roc(scored, "returned", score) for score in ("probability", "weekly_active")}
-    log.info("User return: squared errors %s, areas under the ROC curve %s", squared_errors(scored, "returned", predictions), areas)
+    predicted = _examples(lists, [as_of]).withColumn("probability", probability)
+    scored = materialize(predicted.select("user_id", "weekly_active", "returned", "probability"))
+
+    scores = ("probability", "weekly_active")
+    predictions = {name: F.col(name) for name in scores} | {"constant": F.lit(usual_share)}
+    errors = squared_errors(scored, "returned", predictions)
+    areas = {name: area_under_roc(scored, "returned", name) for name in scores}
+    log.info("User return: squared errors %s, areas under the ROC curve %s", errors, areas)
     return scored
 
 

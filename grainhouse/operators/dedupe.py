@@ -16,7 +16,7 @@ def dedupe(
     The choice is an aggregate, so copies of a hot key collapse before the shuffle. Pass ``columns`` to
     get only those besides the keys; tie-breakers that rank after all of them are then never read.
     """
-    ranking = [*prefer, *(name for name in rows.columns if name not in (*keys, *prefer))]
+    ranking = ranking_columns(rows, keys, prefer)
     output = rows.columns if columns is None else [*keys, *columns]
     while ranking and ranking[-1] not in output:
         ranking.pop()
@@ -26,6 +26,11 @@ def dedupe(
     return kept.selectExpr(*(f"`{name}`" if name in keys else f"_kept.`{name}`" for name in output))
 
 
+def ranking_columns(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> list[str]:
+    """The columns by which ``dedupe`` compares two rows of a key, most significant first."""
+    return [*prefer, *(name for name in rows.columns if name not in (*keys, *prefer))]
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int) -> DataFrame:
     """The first ``k`` rows of each key, numbered in ``place``. Each task passes on at most ``k`` rows per key."""
     place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))

@@ -80,7 +80,9 @@ def streaks(lists: DataFrame, key: str, as_of: date) -> DataFrame:
     )
 
 
-def _count_visits(lists: DataFrame, conditions: Mapping[str, Column], horizon: int, first: date, last: date) -> DataFrame:
+def _count_visits(
+    lists: DataFrame, conditions: Mapping[str, Column], horizon: int, first: date, last: date
+) -> DataFrame:
     """For each day, count the visits that meet each condition on ``age`` and ``gap``.
 
     ``age`` is the number of days from the visit to the reported day. ``gap`` is the number of days since

@@ -59,7 +59,8 @@ def _move_members(memberships: DataFrame, labels: DataFrame, total: float) -> Da
         .groupBy("member", "label")
         .agg(F.sum("members").alias("weight"), F.count("*").alias("groups"))
     )
-    options = join_summary(weights, _volumes(labels), ["label"]).join(labels.withColumnRenamed("label", "own"), "member")
+    own_labels = labels.withColumnRenamed("label", "own")
+    options = join_summary(weights, _volumes(labels), ["label"]).join(own_labels, "member")
     without_self = {
         "weight": F.expr("weight - IF(label = own, groups, 0)"),
         "volume": F.expr("volume - IF(label = own, strength, 0)"),

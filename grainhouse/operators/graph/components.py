@@ -28,9 +28,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     share, so even a long chain takes only logarithmically many passes.
     """
     centres = memberships.groupBy("group").agg(_first("member", seed=0).alias("centre"))
-    stars = materialize(join_summary(memberships, centres, ["group"]).selectExpr("member AS a", "centre AS b").distinct())
+    stars = join_summary(memberships, centres, ["group"]).selectExpr("member AS a", "centre AS b").distinct()
 
-    links, merges, remaining = stars, [], True
+    links, merges, remaining = materialize(stars), [], True
     while remaining:
         neighbourhoods = links.selectExpr("stack(4, a, a, a, b, b, a, b, b) AS (member, neighbour)")
         label = _first("neighbour", seed=len(merges) // _PASSES_PER_ORDER)

@@ -78,7 +78,8 @@ def dangling_edges(edges: DataFrame, vertices: DataFrame, end: str = "object") -
 
 def type_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``row_count`` of each ``type`` in each of the two tables, named in ``table_name``."""
-    types = vertices.select(F.lit("vertices").alias("table_name"), "type").union(edges.select(F.lit("edges"), "edge_type"))
+    vertex_types = vertices.select(F.lit("vertices").alias("table_name"), "type")
+    types = vertex_types.union(edges.select(F.lit("edges"), "edge_type"))
     return types.groupBy("table_name", "type").agg(F.count("*").alias("row_count"))
 
 

@@ -40,7 +40,8 @@ def suggest_links(links: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> Dat
         shortlisted = _hub_shortlists(circles, overlaps, degree, k, hub_degree).join(
             both_ways(links), ["a", "b"], "left_anti"
         )
-        candidates = both_ways(completed).unionByName(shortlisted).groupBy("a", "b").agg(F.max("common").alias("common"))
+        both = both_ways(completed).unionByName(shortlisted)
+        candidates = both.groupBy("a", "b").agg(F.max("common").alias("common"))
     return top_per_group(candidates, ["a"], [F.desc("common"), F.asc("b")], k)
 
 
@@ -58,9 +59,8 @@ def _open_paths(neighbours: DataFrame, links: DataFrame) -> DataFrame:
 def _circles(hub_neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The ``circle`` of each member that has a hub, and the number of ``hubs`` that two circles share."""
     fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "middle")) for seed in range(2)))
-    circles = materialize(
-        name_parts(hub_neighbours.groupBy("member").agg(fingerprint.alias("label"))).selectExpr("member", "part AS circle")
-    )
+    labels = hub_neighbours.groupBy("member").agg(fingerprint.alias("label"))
+    circles = materialize(name_parts(labels).selectExpr("member", "part AS circle"))
     circle_hubs = hub_neighbours.join(circles.where("member = circle"), "member").select("middle", "circle")
     pairs = group_pairs(circle_hubs, "middle", "circle").selectExpr("a_circle AS a", "b_circle AS b")
     shared = both_ways(pairs).union(circle_hubs.select("circle", "circle")).toDF("a_circle", "b_circle")

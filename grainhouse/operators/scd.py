@@ -147,4 +147,5 @@ def scd2_lookup(facts: DataFrame, history: DataFrame, spec: History, at: Column)
     dated = facts.withColumn("_at", at)
     covers = (F.col("_at") >= F.col(spec.start)) & (F.isnull(spec.end) | (F.col("_at") <= F.col(spec.end)))
     valid = dated.select(*keys, "_at").distinct().join(history.select(*spec.columns), keys).where(covers)
-    return join_summary(dated, valid, [*keys, "_at"], "left").select(*facts.columns, *spec.tracked, spec.start, spec.end)
+    found = join_summary(dated, valid, [*keys, "_at"], "left")
+    return found.select(*facts.columns, *spec.tracked, spec.start, spec.end)

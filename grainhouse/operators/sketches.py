@@ -39,7 +39,8 @@ def trailing_distinct(sketches: DataFrame, key: str, windows: Mapping[str, int],
         F.hll_sketch_estimate(F.hll_union_agg(F.when(age < days, F.col("sketch")))).alias(name)
         for name, days in windows.items()
     )
-    return seen.unionByName(every_day, allowMissingColumns=True).groupBy(key, "date").agg(*estimates).fillna(0, list(windows))
+    days = seen.unionByName(every_day, allowMissingColumns=True).groupBy(key, "date")
+    return days.agg(*estimates).fillna(0, list(windows))
 
 
 def set_sketches(rows: DataFrame, key: str, entity: str) -> DataFrame:

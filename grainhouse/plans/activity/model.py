@@ -47,7 +47,9 @@ def activity_bits(snapshot: DataFrame, since: date | None = None, completed_days
     """
     newest = F.date_sub("date", 1) if completed_days_only else F.col("date")
     oldest = F.lit(since) if since else F.date_sub("date", MONTH - 1)
-    packed = snapshot.select("user_id", "date", bits.activity_bitmap("dates_active", newest, oldest).alias("activity_bits"))
+    packed = snapshot.select(
+        "user_id", "date", bits.activity_bitmap("dates_active", newest, oldest).alias("activity_bits")
+    )
     bitmap = F.col("activity_bits")
     windows = {"dim_is_monthly_active": bits.WIDTH, "dim_is_weekly_active": WEEK, "dim_is_daily_active": DAY}
     return packed.select("*", bits.bit_string(bitmap).alias("bit_string"), *bits.activity_flags(bitmap, windows))

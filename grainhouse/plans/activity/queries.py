@@ -66,7 +66,9 @@ def activity_streaks(spark: SparkSession, source_dir: str, day: date = LAST_DAY)
     return engagement.streaks(_snapshot(spark, source_dir, day), "user_id", day)
 
 
-def active_users_daily(spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def active_users_daily(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day."""
     windows = {"daily_active": DAY, "weekly_active": WEEK, "monthly_active": MONTH}
     return engagement.active_users(_snapshot(spark, source_dir, last), windows, first, last)
@@ -79,7 +81,9 @@ def user_growth_accounting(
     return engagement.growth_accounting(_snapshot(spark, source_dir, last), first, last)
 
 
-def retention_cohorts(spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def retention_cohorts(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """The share of each day's new users that is active on each later day."""
     return engagement.retention(_snapshot(spark, source_dir, last), first, last)
 

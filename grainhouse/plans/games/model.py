@@ -56,9 +56,10 @@ def fact_lines(details: DataFrame, games: DataFrame, columns: Sequence[str] | No
 
 def game_facts(lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Turn fact lines into rows of the fact table, plus any raw columns to ``keep``."""
+    copied = ("game_id", "season", "team_id", "player_id", "player_name", "start_position")
     dimensions = {
+        **{name: F.col(name) for name in copied},
         "game_date": F.col("game_date_est"),
-        **{name: F.col(name) for name in ("game_id", "season", "team_id", "player_id", "player_name", "start_position")},
         "is_playing_at_home": F.col("team_id") == F.col("home_team_id"),
         **{absence: mentions(F.col("comment"), code) for absence, code in ABSENCE_CODES.items()},
     }

@@ -56,7 +56,8 @@ def season_history(details: DataFrame, games: DataFrame) -> DataFrame:
         F.count("*").alias("lines"), F.bool_or(F.isnotnull("start_position")).alias("is_starter")
     )
     states = per_team.groupBy("player_id", "season").agg(
-        F.min(F.struct(-F.col("lines"), "team_id"))["team_id"].alias("team_id"), F.bool_or("is_starter").alias("is_starter")
+        F.min(F.struct(-F.col("lines"), "team_id"))["team_id"].alias("team_id"),
+        F.bool_or("is_starter").alias("is_starter"),
     )
     return scd2_backfill(states, SEASON_RUNS, "season")
 
@@ -100,7 +101,8 @@ def score_reconciliation(details: DataFrame, games: DataFrame) -> DataFrame:
     """For both sides of every game, the reported score against the points of the side's players."""
     sides = games.selectExpr(
         "game_id",
-        "stack(2, 'home', home_team_id, pts_home, 'visitor', visitor_team_id, pts_away) AS (side, team_id, reported_pts)",
+        "stack(2, 'home', home_team_id, pts_home, 'visitor', visitor_team_id, pts_away)"
+        " AS (side, team_id, reported_pts)",
     )
     scored = best_lines(details, ["pts"]).groupBy("game_id", "team_id").agg(F.sum("pts").alias("fact_pts"))
     difference = F.col("reported_pts") - F.col("fact_pts")

@@ -17,7 +17,8 @@ GAME_FACTS = f"""
         SELECT *, regexp_extract(min, '(?s)^({_NUMBER})(?::({_NUMBER})?(?::.*)?)?$', ['minutes', 'seconds']) AS clock
         FROM ({FACT_LINES}))
     SELECT game_id AS dim_game_id, game_date_est AS dim_game_date,
-           {", ".join(f"{name} AS dim_{name}" for name in ("season", "team_id", "player_id", "player_name", "start_position"))},
+           season AS dim_season, team_id AS dim_team_id, player_id AS dim_player_id,
+           player_name AS dim_player_name, start_position AS dim_start_position,
            team_id = home_team_id AS dim_is_playing_at_home,
            (comment LIKE '%DNP%') IS TRUE AS dim_did_not_play,
            (comment LIKE '%DND%') IS TRUE AS dim_did_not_dress,

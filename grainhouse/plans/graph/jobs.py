@@ -40,8 +40,7 @@ def load_graph(
         is_later = F.coalesce(F.col("game_date_est") > through, F.lit(False))
         lines, games = lines.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
     lines = materialize(lines)
-    vertices = union_all([model.player_vertices(lines), model.team_vertices(teams), model.game_vertices(games)])
-    warehouse.overwrite(VERTICES, vertices, step="load all")
+    warehouse.overwrite(VERTICES, model.all_vertices(lines, games, teams), step="load all")
     load_game_edges(warehouse, lines)
 
 

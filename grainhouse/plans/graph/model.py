@@ -11,6 +11,7 @@ from grainhouse.functions.arrays import collect_distinct
 from grainhouse.operators.dedupe import dedupe
 from grainhouse.operators.graph import model as graph
 from grainhouse.operators.graph.model import EdgeKind, VertexKind
+from grainhouse.operators.merge import union_all
 from grainhouse.operators.pairs import group_pairs
 from grainhouse.plans.games.model import PREFERRED_LINE
 from grainhouse.sources.raw import GAME_DETAILS
@@ -31,7 +32,10 @@ PLAYER_PAIR = EdgeKind(
     {"num_games": "bigint", "subject_points": "bigint", "object_points": "bigint"},
 )
 PLAYS_IN = EdgeKind(
-    ("plays_in",), PLAYER, GAME, {"start_position": "string", "pts": "int", "team_id": "bigint", "team_abbreviation": "string"}
+    ("plays_in",),
+    PLAYER,
+    GAME,
+    {"start_position": "string", "pts": "int", "team_id": "bigint", "team_abbreviation": "string"},
 )
 PLAYS_ON = EdgeKind(("plays_on",), PLAYER, TEAM, {"num_games": "bigint"})
 
@@ -76,7 +80,8 @@ def game_vertices(games: DataFrame) -> DataFrame:
 
 def team_vertices(teams: DataFrame) -> DataFrame:
     """A vertex per team, from one whole row of those that list it."""
-    return graph.to_vertices(dedupe(teams, ["team_id"]).withColumnRenamed("yearfounded", "year_founded"), TEAM, "team_id")
+    listed_once = dedupe(teams, ["team_id"]).withColumnRenamed("yearfounded", "year_founded")
+    return graph.to_vertices(listed_once, TEAM, "team_id")
 
 
 def player_vertices(lines: DataFrame) -> DataFrame:
@@ -90,6 +95,11 @@ def player_vertices(lines: DataFrame) -> DataFrame:
     return graph.to_vertices(careers, PLAYER, "player_id")
 
 
+def all_vertices(lines: DataFrame, games: DataFrame, teams: DataFrame) -> DataFrame:
+    """The player, team and game vertices."""
+    return union_all([player_vertices(lines), team_vertices(teams), game_vertices(games)])
+
+
 def plays_in_edges(lines: DataFrame) -> DataFrame:
     """An edge from player to game per appearance."""
     return graph.to_edges(lines, PLAYS_IN, "player_id", "game_id")

@@ -100,7 +100,7 @@ def load_flexible_events(warehouse: Warehouse, events: DataFrame) -> None:
 
     def require_lossless(written: DataFrame) -> None:
         unfolded = written.select(*fixed, *unpack_properties("properties", EVENT_PROPERTIES))
-        require_same_rows(unfolded, events.select(*fixed, *EVENT_PROPERTIES), "the stored maps do not unfold to the events")
+        require_same_rows(unfolded, events.select(*unfolded.columns), "the stored maps do not unfold to the events")
 
     folded = events.select(*fixed, pack_properties(EVENT_PROPERTIES).alias("properties"))
     warehouse.overwrite(FLEXIBLE_EVENTS, folded, step="load", audit=require_lossless)

@@ -101,7 +101,9 @@ def additivity_check(spark: SparkSession, source_dir: str) -> DataFrame:
     return checked.replace({"rows": "hits", "entities": "users"}, subset=["measure"])
 
 
-def approx_active_users(spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY) -> DataFrame:
+def approx_active_users(
+    spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
+) -> DataFrame:
     """Estimate each site's daily, weekly and monthly users from stored daily sketches."""
     warehouse = Warehouse.scratch(spark)
     jobs.load_host_sketches(warehouse, scan_table(spark, source_dir, WEB_EVENTS))

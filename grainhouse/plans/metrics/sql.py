@@ -38,7 +38,8 @@ ARRAY_LENGTHS = f"""
 
 DATED_TOTALS = f"""
     WITH {_cells("2023-01-03")}
-    SELECT 'site_hits' AS metric_name, date AS adjusted_date, sum(site_hits)::BIGINT AS value FROM cells GROUP BY date"""
+    SELECT 'site_hits' AS metric_name, date AS adjusted_date, sum(site_hits)::BIGINT AS value
+    FROM cells GROUP BY date"""
 
 REPAIRED_ARRAYS = f"""
     WITH {_cells()}
@@ -71,7 +72,8 @@ HOST_ARRAYS = """
     cells AS (
         SELECT host, month_start, month_users, date, count(event_time) AS hits, count(DISTINCT user_id) AS users
         FROM positions LEFT JOIN dated USING (host, month_start, date) GROUP BY ALL)
-    SELECT host, month_start, list(hits ORDER BY date) AS hit_array, list(users ORDER BY date) AS user_array, month_users
+    SELECT host, month_start, list(hits ORDER BY date) AS hit_array, list(users ORDER BY date) AS user_array,
+           month_users
     FROM cells GROUP BY host, month_start, month_users"""
 
 DAILY_HITS_AFTER_RERUN = f"""

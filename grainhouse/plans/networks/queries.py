@@ -14,7 +14,6 @@ from grainhouse.operators.graph.pagerank import pagerank
 from grainhouse.operators.graph.similarity import similar_members
 from grainhouse.operators.graph.suggestions import suggest_links
 from grainhouse.operators.graph.triangles import triangle_counts
-from grainhouse.operators.merge import union_all
 from grainhouse.plans.graph import model as game_graph
 from grainhouse.plans.networks import model
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, scan_table
@@ -71,7 +70,7 @@ def graph_vertex_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """A vector of length 1 for each player, team and game vertex, such that related vertices lie near each other."""
     lines = materialize(game_graph.appearances(scan_table(spark, source_dir, GAME_DETAILS)))
     games, teams = scan_table(spark, source_dir, GAMES), scan_table(spark, source_dir, TEAMS)
-    vertices = union_all([game_graph.player_vertices(lines), game_graph.team_vertices(teams), game_graph.game_vertices(games)])
+    vertices = game_graph.all_vertices(lines, games, teams)
     edges = game_graph.plays_in_edges(lines).unionByName(game_graph.plays_on_edges(lines))
 
     members = vertices.selectExpr("concat(type, ' ', identifier) AS member", "identifier", "type")

@@ -37,7 +37,8 @@ TEAMMATE_COMPONENTS = f"""
 
 TEAMMATE_TRIANGLES = f"""
     WITH {_TEAMMATES},
-    sizes AS (SELECT player_id, count(partner_id) AS size FROM players LEFT JOIN teammates USING (player_id) GROUP BY ALL),
+    sizes AS (
+        SELECT player_id, count(partner_id) AS size FROM players LEFT JOIN teammates USING (player_id) GROUP BY ALL),
     closed AS (
         SELECT x.player_id, count(*) AS pairs, count(z.player_id) AS linked
         FROM teammates x
@@ -73,4 +74,5 @@ COSTAR_HOPS = f"""
         SELECT DISTINCT y.actorid, hops + 1
         FROM reached JOIN casts x USING (actorid) JOIN casts y USING (filmid)
         WHERE y.actorid NOT IN (SELECT actorid FROM recurring.reached))
-    SELECT DISTINCT actorid, (FROM busiest) AS source_actorid, hops FROM actor_films LEFT JOIN reached USING (actorid)"""
+    SELECT DISTINCT actorid, (FROM busiest) AS source_actorid, hops
+    FROM actor_films LEFT JOIN reached USING (actorid)"""

@@ -7,24 +7,25 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.functions.dates import month_start
 from grainhouse.operators.merge import upsert, upsert_greatest
 from grainhouse.plans.profiles import model
 from grainhouse.plans.profiles.model import CURRENT_PROFILES, PROFILE_DAYS, PROFILE_HISTORY, RECORD_ORDER
+from grainhouse.sources.raw import USER_PROFILES, scan_table
 from grainhouse.sources.scratch import materialize_partitions
 from grainhouse.sources.warehouse import Warehouse
 
 
 def merge_current(warehouse: Warehouse, profiles: DataFrame, *, step: str) -> None:
     """Upsert records into the type-1 table. A record ordered before the stored one overwrites nothing."""
-    merged = upsert_greatest(warehouse.read(CURRENT_PROFILES), model.latest_records(profiles), ["user_id"], RECORD_ORDER)
+    stored = warehouse.read(CURRENT_PROFILES)
+    merged = upsert_greatest(stored, model.latest_records(profiles), CURRENT_PROFILES.key, RECORD_ORDER)
     warehouse.overwrite(CURRENT_PROFILES, merged, step=step)
 
 
 def load_history(warehouse: Warehouse, profiles: DataFrame, through: date | None) -> None:
     """Replace the type-2 history, and the daily records that later merges need, from all records."""
     step = f"load through {through}"
-    warehouse.overwrite(PROFILE_DAYS, model.daily_records(profiles).select("*", month_start("date")), step=step)
+    warehouse.overwrite(PROFILE_DAYS, model.daily_records(profiles), step=step)
     warehouse.overwrite(PROFILE_HISTORY, model.versions(warehouse.read(PROFILE_DAYS), through), step=step)
 
 
@@ -37,7 +38,7 @@ def merge_history(
         covered: The last date of the stored history, if its last versions are not open.
         through: The last date of the merged history, likewise.
     """
-    arrived, months = materialize_partitions(model.daily_records(profiles).select("*", month_start("date")), F.col("month_start"))
+    arrived, months = materialize_partitions(model.daily_records(profiles), "month_start")
     merged_days = upsert_greatest(warehouse.read(PROFILE_DAYS, months), arrived, PROFILE_DAYS.key, RECORD_ORDER)
     warehouse.overwrite_partitions(PROFILE_DAYS, merged_days, months, step=step)
 
@@ -50,3 +51,12 @@ def merge_history(
         history = history.withColumn("end_date", end)
     rebuilt = model.versions(days.join(affected, "user_id", "left_semi"), through)
     warehouse.overwrite(PROFILE_HISTORY, upsert(history, rebuilt, ["user_id"]), step=step)
+
+
+def run_profiles(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
+    """Merge the records that landed from ``first`` through ``last`` into both dimensions and return the history."""
+    landed = scan_table(warehouse.spark, source_dir, USER_PROFILES).where(F.col("loaded_on").between(first, last))
+    step = f"landed {first} to {last}"
+    merge_current(warehouse, landed, step=step)
+    merge_history(warehouse, landed, step=step)
+    return warehouse.read(PROFILE_HISTORY)

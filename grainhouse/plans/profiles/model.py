@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.functions.dates import month_start
 from grainhouse.operators.scd import History, scd1, scd2_from_changes
 from grainhouse.sources.table import Table
 
@@ -38,7 +39,8 @@ PROFILE_HISTORY = Table(
 
 def usable_records(profiles: DataFrame) -> DataFrame:
     """The records that say whose they are and when they were saved, with that ``date``."""
-    return profiles.where("user_id IS NOT NULL AND changed_at IS NOT NULL").withColumn("date", F.col("changed_at").cast("date"))
+    usable = profiles.where("user_id IS NOT NULL AND changed_at IS NOT NULL")
+    return usable.withColumn("date", F.col("changed_at").cast("date"))
 
 
 def latest_records(profiles: DataFrame) -> DataFrame:
@@ -48,7 +50,8 @@ def latest_records(profiles: DataFrame) -> DataFrame:
 
 def daily_records(profiles: DataFrame) -> DataFrame:
     """Each user's last record of each day, which is the user's state on that day."""
-    return scd1(usable_records(profiles), ["user_id", "date"], VERSIONS.tracked, RECORD_ORDER)
+    days = scd1(usable_records(profiles), ["user_id", "date"], VERSIONS.tracked, RECORD_ORDER)
+    return days.select("*", month_start("date"))
 
 
 def versions(days: DataFrame, through: date | None = None) -> DataFrame:

@@ -55,7 +55,8 @@ def profile_history_late_merge(
 def profile_scd3_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Type 3: each user's original and current channel and weight, side by side."""
     records = model.usable_records(scan_table(spark, source_dir, USER_PROFILES))
-    return scd3(records.withColumnRenamed("notification_channel", "channel"), ["user_id"], ["channel", "weight_kg"], RECORD_ORDER)
+    records = records.withColumnRenamed("notification_channel", "channel")
+    return scd3(records, ["user_id"], ["channel", "weight_kg"], RECORD_ORDER)
 
 
 def channel_users_daily(

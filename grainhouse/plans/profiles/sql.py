@@ -2,7 +2,8 @@
 
 _RECORDS = """
     records AS (
-        SELECT *, changed_at::DATE AS day, row_number() OVER (PARTITION BY user_id ORDER BY changed_at, record_id) AS turn
+        SELECT *, changed_at::DATE AS day,
+               row_number() OVER (PARTITION BY user_id ORDER BY changed_at, record_id) AS turn
         FROM user_profiles WHERE user_id IS NOT NULL AND changed_at IS NOT NULL)"""
 
 

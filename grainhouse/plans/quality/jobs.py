@@ -12,10 +12,17 @@ from grainhouse.plans.quality.model import ENTITY_METRIC_REJECTS, ENTITY_METRICS
 from grainhouse.sources.warehouse import Warehouse
 
 
-def load_feeds(warehouse: Warehouse, source_dir: str, feeds: Sequence[Feed] = FEEDS) -> None:
-    """Replace the given sources in the shared table, and set their failing rows aside with the problem."""
+def load_feeds(warehouse: Warehouse, source_dir: str, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Replace the given sources in the shared table, and set their failing rows aside with the problem.
+
+    Returns:
+        The stored rows of both tables, in which those that passed have no problem.
+    """
     names = [feed.source.name for feed in feeds]
-    rows = union_all(conform_source(feed.read(warehouse.spark, source_dir), feed.source, SHARED_COLUMNS) for feed in feeds)
+    rows = union_all(
+        conform_source(feed.read(warehouse.spark, source_dir), feed.source, SHARED_COLUMNS) for feed in feeds
+    )
     step = f"load {', '.join(names)}"
     warehouse.overwrite_partitions(ENTITY_METRIC_REJECTS, rows.where(F.isnotnull("problem")), names, step=step)
     warehouse.overwrite_partitions(ENTITY_METRICS, rows.where(F.isnull("problem")), names, step=step)
+    return warehouse.read(ENTITY_METRICS).unionByName(warehouse.read(ENTITY_METRIC_REJECTS), allowMissingColumns=True)

@@ -42,7 +42,11 @@ FEEDS = (
             fields={"entity_id": "actorid", "year": "year", "value": "votes"},
             checks={"no_year": "year IS NULL", "bad_value": "value IS NULL OR value < 0"},
         ),
-        warnings={"year_missing": "year IS NULL", "rating_range": "rating < 1 OR rating > 10", "votes_negative": "votes < 0"},
+        warnings={
+            "year_missing": "year IS NULL",
+            "rating_range": "rating < 1 OR rating > 10",
+            "votes_negative": "votes < 0",
+        },
     ),
     Feed(
         GAME_DETAILS,
@@ -74,10 +78,18 @@ FEEDS = (
 
 TABLES_WITH_ENUMS = (GAME_DETAILS, USER_PROFILES, WEB_EVENTS)
 
-SHARED_COLUMNS = {"entity_type": "string", "entity_id": "string", "year": "int", "metric_name": "string", "value": "bigint"}
+SHARED_COLUMNS = {
+    "entity_type": "string",
+    "entity_id": "string",
+    "year": "int",
+    "metric_name": "string",
+    "value": "bigint",
+}
 _SOURCE_ENUM = {"source": tuple(feed.source.name for feed in FEEDS)}
 
-ENTITY_METRICS = Table("entity_metrics", {"source": "string", **SHARED_COLUMNS}, enums=_SOURCE_ENUM, partition_by="source")
+ENTITY_METRICS = Table(
+    "entity_metrics", {"source": "string", **SHARED_COLUMNS}, enums=_SOURCE_ENUM, partition_by="source"
+)
 
 ENTITY_METRIC_REJECTS = Table(
     "entity_metrics_rejects", {**ENTITY_METRICS.columns, "problem": "string"}, enums=_SOURCE_ENUM, partition_by="source"

@@ -10,7 +10,7 @@ from grainhouse.operators import quality
 from grainhouse.operators.merge import union_all
 from grainhouse.plans.games.model import FCT_GAME_DETAILS, IS_IDENTIFIED, fact_lines
 from grainhouse.plans.quality import jobs
-from grainhouse.plans.quality.model import ENTITY_METRIC_REJECTS, ENTITY_METRICS, FEEDS, TABLES_WITH_ENUMS
+from grainhouse.plans.quality.model import FEEDS, TABLES_WITH_ENUMS
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
 from grainhouse.sources.warehouse import Warehouse
 
@@ -68,9 +68,7 @@ def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Store film, game and web rows in one shared schema, and return both the passing and the failing rows."""
-    warehouse = Warehouse.scratch(spark)
-    jobs.load_feeds(warehouse, source_dir)
-    return warehouse.read(ENTITY_METRICS).unionByName(warehouse.read(ENTITY_METRIC_REJECTS), allowMissingColumns=True)
+    return jobs.load_feeds(Warehouse.scratch(spark), source_dir)
 
 
 def _named(findings: DataFrame, table_name: str) -> DataFrame:

@@ -38,9 +38,8 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     Every table is audited before it is published. To resume after a stop, call this again on a warehouse
     with the same ``run_id``: the loads that were published are skipped.
     """
-    credits, games, details, teams, events = (
-        scan_table(warehouse.spark, source_dir, table) for table in (ACTOR_FILMS, GAMES, GAME_DETAILS, TEAMS, WEB_EVENTS)
-    )
+    inputs = (ACTOR_FILMS, GAMES, GAME_DETAILS, TEAMS, WEB_EVENTS)
+    credits, games, details, teams, events = (scan_table(warehouse.spark, source_dir, table) for table in inputs)
     last_full_year = (day + ONE_DAY).year - 1
     games_so_far = games.where(F.isnull("game_date_est") | (F.col("game_date_est") <= day))
 

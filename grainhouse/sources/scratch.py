@@ -56,8 +56,9 @@ def materialize_measured(rows: DataFrame, **measures: Column) -> tuple[DataFrame
     return stored, observation.get
 
 
-def materialize_partitions(rows: DataFrame, partition: Column) -> tuple[DataFrame, list[Any]]:
+def materialize_partitions(rows: DataFrame, partition: Column | str) -> tuple[DataFrame, list[Any]]:
     """Materialize ``rows`` and list the table partitions that they fall into, so that a merge reads only those."""
+    # Wrapping each value in an array keeps a null one, and JSON spells dates as the partition folders do.
     stored, measured = materialize_measured(rows, values=F.to_json(F.collect_set(F.array(partition))))
     return stored, [value for (value,) in json.loads(measured["values"])]
 

@@ -56,10 +56,13 @@ def replay(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return warehouse.read(stream.target)
 
 
-def _start(warehouse: Warehouse, source_dir: str, name: str, rows: DataFrame, every: str | None = None) -> StreamingQuery:
+def _start(
+    warehouse: Warehouse, source_dir: str, name: str, rows: DataFrame, every: str | None = None
+) -> StreamingQuery:
     stream = STREAMS[name]
 
     def load(batch_warehouse: Warehouse, batch: DataFrame) -> None:
-        stream.load(batch_warehouse, batch, *(scan_table(batch.sparkSession, source_dir, table) for table in stream.lookups))
+        lookups = (scan_table(batch.sparkSession, source_dir, table) for table in stream.lookups)
+        stream.load(batch_warehouse, batch, *lookups)
 
     return start_stream(warehouse, name, rows, load, every)

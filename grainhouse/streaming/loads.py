@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import month_start
 from grainhouse.operators.datelist import datelist_merge
+from grainhouse.operators.dedupe import ranking_columns
 from grainhouse.operators.merge import split_touched, upsert_greatest, upsert_sums
 from grainhouse.operators.metric_arrays import add_days
 from grainhouse.operators.pairs import group_pairs
@@ -36,7 +37,9 @@ USER_DATE_LISTS = Table(
 # Rows that agree in these columns are one hit, sent more than once.
 _HIT = {name: kind for name, kind in WEB_EVENTS.columns.items() if name != "loaded_on"}
 
-SEEN_HITS = Table("seen_hits", {**_HIT, "date": "date", "month_start": "date"}, partition_by="month_start", sort_by=("date",))
+SEEN_HITS = Table(
+    "seen_hits", {**_HIT, "date": "date", "month_start": "date"}, partition_by="month_start", sort_by=("date",)
+)
 
 HOST_DAILY_USERS = Table(
     "host_daily_users",
@@ -85,7 +88,7 @@ def load_hit_arrays(warehouse: Warehouse, events: DataFrame) -> None:
 def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
     """Add to each site's daily counts the hits, and the users, that it has not seen on that day before."""
     dated = dated_events(events).where(F.isnotnull("host")).select(*_HIT, "date", month_start("date"))
-    arrived, months = materialize_partitions(dated, F.col("month_start"))
+    arrived, months = materialize_partitions(dated, "month_start")
 
     # A hash also matches anonymous visitors. A collision only brings in more stored hits, which count for nothing.
     visitor = F.xxhash64("date", "host", "user_id").alias("visitor")
@@ -93,8 +96,10 @@ def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
     hits = materialize(_mark_new(arrived, earlier.drop("visitor")))
 
     day = ["month_start", "date", "host"]
-    visitors = hits.groupBy(*day, "user_id").agg(F.count_if("is_new").alias("hits"), F.bool_and("is_new").alias("is_new"))
-    gains = visitors.groupBy(*day).agg(F.sum("hits").alias("hits"), F.expr("count(user_id) FILTER (WHERE is_new) AS users"))
+    visitors = hits.groupBy(*day, "user_id").agg(
+        F.count_if("is_new").alias("hits"), F.when(F.bool_and("is_new"), F.col("user_id")).alias("new_user")
+    )
+    gains = visitors.groupBy(*day).agg(F.sum("hits").alias("hits"), F.count("new_user").alias("users"))
     totals = upsert_sums(warehouse.read(HOST_DAILY_USERS, months), gains, day)
     warehouse.overwrite_partitions(HOST_DAILY_USERS, totals, months, step=_STEP)
     warehouse.append(SEEN_HITS, hits.where("is_new"), step=_STEP)
@@ -102,9 +107,9 @@ def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
 
 def load_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> None:
     """Upsert the batch's lines into the facts, where a repeat replaces a stored line only if it ranks higher."""
-    facts, seasons = materialize_partitions(game_facts(fact_lines(details, games), keep=_TIE_BREAKERS), F.col("dim_season"))
+    facts, seasons = materialize_partitions(game_facts(fact_lines(details, games), keep=_TIE_BREAKERS), "dim_season")
     stored_as = {name.removeprefix("dim_").removeprefix("m_"): name for name in LIVE_GAME_FACTS.columns}
-    ranking = [stored_as[name] for name in dict.fromkeys([*PREFERRED_LINE, *GAME_DETAILS.columns]) if name not in GAME_DETAILS.key]
+    ranking = [stored_as[name] for name in ranking_columns(details, GAME_DETAILS.key, PREFERRED_LINE)]
 
     touched, untouched = split_touched(warehouse.read(LIVE_GAME_FACTS, seasons), facts, LIVE_GAME_FACTS.key)
     merged = upsert_greatest(touched, facts, LIVE_GAME_FACTS.key, ranking)

@@ -24,8 +24,9 @@ def stream_host_daily_users(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_game_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """The headline columns of box-score facts, kept current from lines whose repeats may disagree."""
-    dimensions = ["dim_game_id", "dim_game_date", "dim_season", "dim_team_id", "dim_player_id", "dim_is_playing_at_home"]
-    return replay(spark, source_dir, "game_facts").select(*dimensions, "m_pts", "m_reb", "m_ast")
+    dimensions = ("game_id", "game_date", "season", "team_id", "player_id", "is_playing_at_home")
+    facts = replay(spark, source_dir, "game_facts")
+    return facts.select(*(f"dim_{name}" for name in dimensions), "m_pts", "m_reb", "m_ast")
 
 
 def stream_profile_history(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -36,7 +36,9 @@ def replay_table(spark: SparkSession, source_dir: str, table: Table, batches: in
     return read_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 
 
-def start_stream(warehouse: Warehouse, name: str, rows: DataFrame, load: BatchLoad, every: str | None = None) -> StreamingQuery:
+def start_stream(
+    warehouse: Warehouse, name: str, rows: DataFrame, load: BatchLoad, every: str | None = None
+) -> StreamingQuery:
     """Apply ``load`` to each micro-batch: at an interval such as ``"1 minute"``, or until the input is used up.
 
     Each micro-batch is a warehouse run of its own. When Spark replays one after a stop, the steps that it

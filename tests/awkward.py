@@ -91,7 +91,8 @@ _GAME_DETAILS = _draw(
     {"game_id": 405, "player_id": 50},
     {"game_id": 406, "player_id": 51, "team_id": 5, "team_abbreviation": "ISL"},
     {"game_id": 406, "player_id": 52, "team_id": 5, "team_abbreviation": "ISL"},
-    *({"game_id": 1, "team_id": 9, "player_id": 53, "pts": 3, "min": clock, "reb": reb} for clock, reb in [("9", 1), ("10", 2)]),
+    {"game_id": 1, "team_id": 9, "player_id": 53, "pts": 3, "min": "9", "reb": 1},
+    {"game_id": 1, "team_id": 9, "player_id": 53, "pts": 3, "min": "10", "reb": 2},
 ]
 
 _DAYS = [
@@ -137,7 +138,7 @@ _RECORDS = [
 ] + [
     {"record_id": 900, "user_id": 1, "changed_at": datetime(2023, 1, 5), "loaded_on": date(2023, 1, 5)},
     # Stored before the day on which it takes effect, with nothing arriving for its user afterwards.
-    {"record_id": 901, "user_id": 1, "changed_at": datetime(2023, 2, 9), "weight_kg": Decimal("1.0"), "loaded_on": date(2023, 1, 5)},
+    (901, 1, datetime(2023, 2, 9), None, Decimal("1.0"), None, date(2023, 1, 5)),
 ]
 
 TABLES = {

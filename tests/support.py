@@ -28,7 +28,7 @@ _ARROW_TYPES = {
 def frame(spark, schema, rows):
     """A DataFrame from tuples, or from dicts in which missing columns are null."""
     fields = StructType.fromDDL(schema)
-    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    records = _as_dicts(fields.names, rows)
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)
 
 
@@ -36,7 +36,7 @@ def write_sources(folder, tables):
     """Write every raw table into ``folder``, empty unless ``tables`` has rows under its name."""
     for table in RAW_TABLES:
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
-        records = [row if isinstance(row, dict) else dict(zip(table.columns, row)) for row in tables.get(table.name, [])]
+        records = _as_dicts(table.columns, tables.get(table.name, []))
         pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{table.name}.parquet")
     return str(folder)
 
@@ -111,6 +111,10 @@ def _stop_at(number, published):
     return patch.object(Folder, "add_text", add_receipt)
 
 
+def _as_dicts(names, rows):
+    return [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
+
+
 def _columns(table):
     relation = duckdb.from_arrow(table)
     return list(zip(relation.columns, map(str, relation.types)))

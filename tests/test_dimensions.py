@@ -110,7 +110,11 @@ def test_versions_skip_saves_that_change_nothing_and_lookups_keep_every_fact(spa
     assert bag(found.select("key", "day", "first")) == bag([(*fact, start) for fact, start in zip(facts, starts)])
 
 
-@given(st.dictionaries(st.tuples(st.integers(0, 2), st.integers(0, 150)), st.sampled_from([None, "x", "x", "x"]), min_size=30))
+@given(
+    st.dictionaries(
+        st.tuples(st.integers(0, 2), st.integers(0, 150)), st.sampled_from([None, "x", "x", "x"]), min_size=30
+    )
+)
 def test_runs_are_stitched_across_blocks(spark, states):
     facts = sorted((key, date(2023, 1, 1) + timedelta(offset), state) for (key, offset), state in states.items())
     expected, numbers = [], Counter()

@@ -30,8 +30,9 @@ def test_active_users_per_site(spark, source_dir):
 def test_overlap_of_sites(spark, source_dir):
     exact = sql_rows(
         source_dir,
-        """WITH sites AS (SELECT host, list(DISTINCT user_id) AS users FROM web_events WHERE user_id NOT NULL GROUP BY host)
-           SELECT a.host AS host_a, b.host AS host_b, list_unique(a.users || b.users), len(list_intersect(a.users, b.users))
+        """WITH sites AS (SELECT host, list(user_id) AS users FROM web_events WHERE user_id NOT NULL GROUP BY host)
+           SELECT a.host AS host_a, b.host AS host_b,
+                  list_unique(a.users || b.users), len(list_intersect(a.users, b.users))
            FROM sites a JOIN sites b ON a.host < b.host ORDER BY ALL""",
     )
     expected = [(*row[:2], *(pytest.approx(count, abs=max(0.05 * row[2], 2)) for count in row[2:])) for row in exact]
@@ -40,7 +41,8 @@ def test_overlap_of_sites(spark, source_dir):
 
 def test_sketches_stay_small_and_accurate_beyond_their_capacity(spark):
     first, second = date(2023, 1, 1), date(2023, 1, 2)
-    visits = spark.range(300_000).withColumn("date", F.lit(first)).union(spark.range(200_000, 400_000).withColumn("date", F.lit(second)))
+    visits = spark.range(300_000).withColumn("date", F.lit(first))
+    visits = visits.union(spark.range(200_000, 400_000).withColumn("date", F.lit(second)))
 
     daily = sketches.distinct_sketches(visits.withColumn("site", F.lit("s")), ["site", "date"], "id")
     assert all(len(row.sketch) < 20_000 for row in daily.collect())
@@ -59,7 +61,8 @@ def test_percentiles_keep_their_rank_error(spark, source_dir):
     )
     exact = {(season, measure): values for season, measure, values in listed}
     rows = approx_stat_quantiles(spark, source_dir).collect()
-    assert sorted(row[:3] for row in rows) == sorted((*key, percent) for key in exact for percent in (25, 50, 75, 90, 99))
+    percents = (25, 50, 75, 90, 99)
+    assert sorted(row[:3] for row in rows) == sorted((*key, percent) for key in exact for percent in percents)
     for season, measure, percent, n, value in rows:
         values = exact[season, measure]
         assert n == len(values) and value in values

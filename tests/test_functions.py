@@ -43,14 +43,17 @@ def test_a_mean_barely_above_a_threshold_earns_the_higher_tier(spark):
 
 def test_bitmap_keeps_only_dates_inside_its_window(spark):
     newest = date(2023, 2, 1)
-    lists = [[newest], [newest, newest, date(2023, 1, 30)], [date(2023, 1, 1)], [date(2022, 12, 31), date(2023, 2, 2)], []]
+    too_old, too_new = date(2022, 12, 31), date(2023, 2, 2)
+    lists = [[newest], [newest, newest, date(2023, 1, 30)], [date(2023, 1, 1)], [too_old, too_new], []]
     packed = evaluate(spark, "array<date>", lists, bits.activity_bitmap("x", F.lit(newest), F.lit(date(2000, 1, 1))))
     assert packed == [0x80000000, 0xA0000000, 1, 0, 0]
 
 
 def test_bit_views_agree(spark):
     bitmap = F.col("x")
-    views = F.struct(bits.bit_string(bitmap), bits.days_active(bitmap), bits.days_active(bitmap, 7), bits.bit_array(bitmap, 3))
+    views = F.struct(
+        bits.bit_string(bitmap), bits.days_active(bitmap), bits.days_active(bitmap, 7), bits.bit_array(bitmap, 3)
+    )
     assert bag(evaluate(spark, "bigint", [0x81000001], views)) == bag([("10000001" + "0" * 23 + "1", 3, 1, [1, 0, 0])])
 
 

@@ -36,7 +36,8 @@ ROSTERS = "SELECT list(DISTINCT player_id) FROM game_details WHERE player_id IS
 
 
 def memberships(spark, groups):
-    return frame(spark, "`group` int, member bigint", [(n, member) for n, group in enumerate(groups) for member in group])
+    rows = [(n, member) for n, group in enumerate(groups) for member in group]
+    return frame(spark, "`group` int, member bigint", rows)
 
 
 def weights(groups):
@@ -151,8 +152,8 @@ def test_communities_recover_planted_squads_despite_a_member_of_all(spark):
 def test_player_communities_are_as_modular_as_teams(spark, request, inputs):
     source_dir = request.getfixturevalue(inputs)
     lines = f"WITH {LINES_AND_MEETINGS} FROM lines"
-    sides = sql_rows(source_dir, f"{lines} SELECT list(player_id) WHERE team_abbreviation NOT NULL GROUP BY game_id, team_abbreviation")
-    groups = [side for (side,) in sides]
+    sides = f"{lines} SELECT list(player_id) WHERE team_abbreviation NOT NULL GROUP BY game_id, team_abbreviation"
+    groups = [side for (side,) in sql_rows(source_dir, sides)]
     team = dict(sql_rows(source_dir, f"{lines} SELECT player_id, min(team_id) GROUP BY player_id"))
     component = {player: part for player, part, _ in sql_rows(source_dir, TEAMMATE_COMPONENTS)}
 
@@ -191,8 +192,12 @@ def test_every_vertex_gets_a_vector(spark, awkward_dir):
 
 def test_a_players_nearest_team_is_one_they_played_for(spark, medium_dir):
     rows = queries.graph_vertex_embeddings(spark, medium_dir).collect()
-    players, teams = ({int(row[0]): np.array(row.embedding) for row in rows if row.type == kind} for kind in ("player", "team"))
-    played_for = set(sql_rows(medium_dir, "SELECT player_id, team_id FROM game_details SEMI JOIN teams USING (team_id)"))
+    players, teams = (
+        {int(row.identifier): np.array(row.embedding) for row in rows if row.type == kind}
+        for kind in ("player", "team")
+    )
+    spells = "SELECT player_id, team_id FROM game_details SEMI JOIN teams USING (team_id)"
+    played_for = set(sql_rows(medium_dir, spells))
     with_team = {player for player, _ in played_for if player is not None}
     matches = [(player, max(teams, key=lambda team: teams[team] @ players[player])) for player in with_team]
     assert np.mean([pair in played_for for pair in matches]) > 0.9
@@ -200,7 +205,12 @@ def test_a_players_nearest_team_is_one_they_played_for(spark, medium_dir):
 
 @pytest.mark.parametrize(
     "query",
-    [queries.player_pagerank, queries.player_communities, queries.approx_similar_players, queries.graph_vertex_embeddings],
+    [
+        queries.player_pagerank,
+        queries.player_communities,
+        queries.approx_similar_players,
+        queries.graph_vertex_embeddings,
+    ],
 )
 def test_an_empty_graph_gives_no_rows(spark, empty_dir, query):
     assert query(spark, empty_dir).isEmpty()

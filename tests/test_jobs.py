@@ -26,6 +26,7 @@ from grainhouse.plans.metrics import sql as metrics_sql
 from grainhouse.plans.metrics.model import ARRAY_METRICS
 from grainhouse.plans.profiles import jobs as profiles
 from grainhouse.plans.profiles.model import PROFILE_HISTORY
+from grainhouse.plans.profiles.sql import OPEN_HISTORY
 from grainhouse.plans.quality.jobs import load_feeds
 from grainhouse.plans.quality.model import ENTITY_METRICS, FEEDS
 from grainhouse.plans.refresh import refresh, repair_late_events
@@ -47,7 +48,7 @@ NEW_YEAR = date(2023, 1, 1)
     ],
     ids=["actors", "activity", "metrics", "facts", "graph"],
 )
-def test_a_job_resumes_after_a_stop_at_every_load_and_can_be_repeated(warehouse, awkward_dir, job, arguments, loads, sql):
+def test_a_job_resumes_after_every_stop_and_can_be_repeated(warehouse, awkward_dir, job, arguments, loads, sql):
     run = warehouse.for_run("nightly")
     for _ in range(loads - 1):
         with stop_before_publishing(2), pytest.raises(Stopped):
@@ -132,6 +133,12 @@ def test_a_back_dated_record_is_ended_by_a_save_that_had_changed_nothing(spark,
         assert bag(versions) == bag([(70, 1, 9), (80, 10, 19), (70, 20, 25), (60, 26, 31)])
 
 
+def test_profiles_merged_in_overlapping_ranges_and_out_of_order_equal_a_rebuild(warehouse, awkward_dir):
+    profiles.run_profiles(warehouse, awkward_dir, date(2023, 1, 31), date(2023, 2, 1))
+    history = profiles.run_profiles(warehouse, awkward_dir, NEW_YEAR, date(2023, 1, 31))
+    assert_matches_sql(history, awkward_dir, OPEN_HISTORY)
+
+
 def test_daily_refreshes_across_a_year_end_and_a_stop_equal_a_rebuild(warehouse, awkward_dir):
     for day in (date(2022, 12, 30), date(2022, 12, 31), NEW_YEAR):
         refresh(warehouse, awkward_dir, day)

@@ -15,7 +15,12 @@ from grainhouse.plans.activity.model import user_activity
 from grainhouse.sources.raw import ACTOR_FILMS, GAMES, WEB_EVENTS, scan_table
 from tests.support import sql_rows
 
-MODELS = [queries.user_return_model, queries.actor_rating_model, queries.game_winner_model, queries.user_activity_segments]
+MODELS = [
+    queries.user_return_model,
+    queries.actor_rating_model,
+    queries.game_winner_model,
+    queries.user_activity_segments,
+]
 
 
 def squared_error(predicted, actual):
@@ -36,7 +41,8 @@ def test_return_probabilities_beat_the_baselines(spark, medium_dir):
     users = queries.user_return_model(spark, medium_dir).toPandas()
     facts = """SELECT user_id::VARCHAR, bool_or(event_time::DATE BETWEEN '2023-01-25' AND '2023-01-31') AS weekly,
                       bool_or(event_time::DATE BETWEEN '2023-02-01' AND '2023-02-07') AS returned
-               FROM web_events WHERE user_id NOT NULL GROUP BY user_id HAVING min(event_time) < '2023-02-01' ORDER BY 1"""
+               FROM web_events WHERE user_id NOT NULL
+               GROUP BY user_id HAVING min(event_time) < '2023-02-01' ORDER BY 1"""
     assert sorted(zip(users.user_id, users.weekly_active, users.returned)) == sql_rows(medium_dir, facts)
     assert users.probability.between(0, 1).all()
     assert squared_error(users.probability, users.returned) < squared_error(users.returned.mean(), users.returned)
@@ -45,15 +51,18 @@ def test_return_probabilities_beat_the_baselines(spark, medium_dir):
 
 def test_later_events_do_not_influence_return_probabilities(spark, small_dir):
     activity, as_of = user_activity(scan_table(spark, small_dir, WEB_EVENTS)), date(2023, 1, 31)
-    full, cut = (predict_returns(date_lists(rows, "user_id"), as_of) for rows in (activity, activity.where(F.col("date") <= as_of)))
+    full = predict_returns(date_lists(activity, "user_id"), as_of)
+    cut = predict_returns(date_lists(activity.where(F.col("date") <= as_of), "user_id"), as_of)
     assert_same_predictions(full, cut, "user_id", "probability")
 
 
 def test_predicted_ratings_beat_the_previous_ones(spark, medium_dir):
     actors = queries.actor_rating_model(spark, medium_dir).toPandas().sort_values("actorid")
-    means = """WITH means AS (SELECT actorid, year, avg(rating) AS mean FROM actor_films WHERE rating NOT NULL GROUP BY ALL)
+    means = """WITH means AS (
+                   SELECT actorid, year, avg(rating) AS mean FROM actor_films WHERE rating NOT NULL GROUP BY ALL)
                SELECT a.actorid, b.mean AS previous, a.mean AS actual
-               FROM means a ASOF JOIN means b ON a.actorid = b.actorid AND a.year > b.year WHERE a.year = 2022 ORDER BY 1"""
+               FROM means a ASOF JOIN means b ON a.actorid = b.actorid AND a.year > b.year
+               WHERE a.year = 2022 ORDER BY 1"""
     expected = [pytest.approx(row) for row in sql_rows(medium_dir, means)]
     assert list(zip(actors.actorid, actors.previous_rating, actors.actual_rating)) == expected
     errors = [squared_error(actors[column], actors.actual_rating) for column in ("predicted_rating", "previous_rating")]
@@ -65,7 +74,8 @@ def test_predicted_ratings_beat_the_previous_ones(spark, medium_dir):
 def test_the_predicted_years_ratings_do_not_influence_predictions(spark, small_dir):
     credits = scan_table(spark, small_dir, ACTOR_FILMS)
     altered = credits.withColumn("rating", F.expr("IF(year >= 2022, 10 - rating, rating)"))
-    assert_same_predictions(predict_ratings(credits, 2022), predict_ratings(altered, 2022), "actorid", "predicted_rating")
+    predictions = predict_ratings(credits, 2022), predict_ratings(altered, 2022)
+    assert_same_predictions(*predictions, "actorid", "predicted_rating")
 
 
 def test_win_probabilities_beat_the_share_of_home_wins(spark, large_dir):

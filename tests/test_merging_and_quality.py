@@ -29,7 +29,8 @@ def test_upserts(spark):
         [(1, 5, "kept"), (2, 1, "updated"), (3, None, "kept"), (4, None, "updated"), (5, 7, "inserted")]
     )
     assert dict(merge.upsert_sums(stored, updates, ["key"]).collect()) == {1: 5, 2: 6, 3: None, 4: 5, 5: 7}
-    assert dict(merge.upsert_greatest(stored, updates, ["key"], ["value"]).collect()) == {1: 5, 2: 5, 3: None, 4: 5, 5: 7}
+    greatest = merge.upsert_greatest(stored, updates, ["key"], ["value"])
+    assert dict(greatest.collect()) == {1: 5, 2: 5, 3: None, 4: 5, 5: 7}
 
 
 def test_an_upsert_of_named_columns_leaves_the_others_even_when_null(spark):
@@ -54,7 +55,8 @@ def test_strict_enum_checking_refuses_dirty_inputs_only(spark, awkward_dir, empt
 
 
 def test_a_conformed_row_names_the_first_check_that_it_fails(spark):
-    source = Source("shop", {"unit": "kg"}, {"amount": "grams / 1000"}, {"negative": "amount < 0", "small": "amount < 1"})
+    checks = {"negative": "amount < 0", "small": "amount < 1"}
+    source = Source("shop", {"unit": "kg"}, {"amount": "grams / 1000"}, checks)
     rows = frame(spark, "grams int", [(-1000,), (0,), (2000,), (None,)])
     conformed = conform_source(rows, source, {"unit": "string", "amount": "int"})
     expected = [(-1, "negative"), (0, "small"), (2, None), (None, None)]

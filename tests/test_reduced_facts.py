@@ -19,7 +19,8 @@ visits = st.lists(st.tuples(st.sampled_from("abcdef"), st.dates(date(2022, 12, 2
 
 
 def load_day(spark, stored, daily, day):
-    arrays = metric_arrays.metric_array_step(frame(spark, ARRAYS, stored), frame(spark, DAILY, daily), ["user"], ["hits"], day)
+    stored, daily = frame(spark, ARRAYS, stored), frame(spark, DAILY, daily)
+    arrays = metric_arrays.metric_array_step(stored, daily, ["user"], ["hits"], day)
     return [tuple(row) for row in arrays.collect()]
 
 
@@ -41,7 +42,8 @@ def test_bits_and_flags_move_with_the_snapshot_date(spark):
 @given(visits)
 def test_a_date_list_step_equals_the_backfill(spark, rows):
     activity = frame(spark, ACTIVITY, rows)
-    stepped = datelist.datelist_step(datelist.datelist_snapshot(activity, "user_id", JANUARY[1]), activity, "user_id", JANUARY[2])
+    previous = datelist.datelist_snapshot(activity, "user_id", JANUARY[1])
+    stepped = datelist.datelist_step(previous, activity, "user_id", JANUARY[2])
     assert bag(stepped) == bag(datelist.datelist_backfill(activity, "user_id", JANUARY[2], JANUARY[2]))
 
 
@@ -61,7 +63,8 @@ def test_days_can_be_loaded_in_any_order_and_twice(spark):
         stored = load_day(spark, stored, daily, JANUARY[day])
         assert {len(row[3]) for row in stored} == {3}
     assert {row[0]: row[3] for row in stored} == {1: [2, 0, 1], 2: [0, 1, 0], 3: [0, 0, 3]}
-    assert bag(stored) == bag(metric_arrays.metric_array_backfill(frame(spark, DAILY, daily), ["user"], ["hits"], JANUARY[3]))
+    rebuilt = metric_arrays.metric_array_backfill(frame(spark, DAILY, daily), ["user"], ["hits"], JANUARY[3])
+    assert bag(stored) == bag(rebuilt)
 
 
 def test_a_reload_clears_a_withdrawn_value_and_leaves_other_metrics_alone(spark):
@@ -76,10 +79,15 @@ def test_arrays_of_unequal_length_are_measured_and_summed(spark):
     assert bag(metric_arrays.sum_arrays(rows, ["k"], "a")) == bag([(1, [11, 2, 3], 3), (2, [], 1)])
 
 
-@given(st.dictionaries(st.tuples(st.integers(0, 3), st.dates(date(2024, 1, 25), date(2024, 3, 2))), st.integers(1, 9), min_size=10))
+@given(
+    st.dictionaries(
+        st.tuples(st.integers(0, 3), st.dates(date(2024, 1, 25), date(2024, 3, 2))), st.integers(1, 9), min_size=10
+    )
+)
 def test_summed_arrays_expand_to_plain_daily_counts(spark, counts):
     daily = frame(spark, DAILY, [(*cell, hits) for cell, hits in counts.items()])
-    sums = metric_arrays.sum_arrays(metric_arrays.metric_array_backfill(daily, ["user"], ["hits"]), ["month_start"], "metric_array")
+    arrays = metric_arrays.metric_array_backfill(daily, ["user"], ["hits"])
+    sums = metric_arrays.sum_arrays(arrays, ["month_start"], "metric_array")
     expected = Counter()
     for (_, day), hits in counts.items():
         expected[day] += hits
