@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import ONE_DAY, days_between
 from grainhouse.operators import datelist
-from grainhouse.operators.skew import spread
 from grainhouse.plans.activity.model import USERS_CUMULATED, activity_bits, snapshot_of, user_activity, with_text_ids
 from grainhouse.sources.raw import WEB_EVENTS, scan_table
 from grainhouse.sources.scratch import materialize_measured
@@ -19,8 +18,7 @@ from grainhouse.sources.warehouse import Warehouse
 def backfill_days(warehouse: Warehouse, events: DataFrame, first: date, last: date) -> None:
     """Write the snapshots from ``first`` through ``last`` in one job, from all events up to them."""
     snapshots = datelist.datelist_backfill(user_activity(events), "user_id", first, last)
-    days = days_between(first, last)
-    warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days, step=f"backfill {first} to {last}")
+    _replace_days(warehouse, snapshots, first, last, step=f"backfill {first} to {last}")
 
 
 def load_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
@@ -51,9 +49,8 @@ def repair_days(warehouse: Warehouse, late_events: DataFrame, first: date, last:
     )
     if gained["earliest"]:
         start = max(first, date.fromisoformat(gained["earliest"]))
-        snapshots = datelist.expand_snapshots(spread(merged, "user_id"), F.lit(start), last)
-        days = days_between(start, last)
-        warehouse.overwrite_partitions(USERS_CUMULATED, snapshots, days, step=f"repair {first} to {last}")
+        snapshots = datelist.expand_snapshots(merged, F.lit(start), last)
+        _replace_days(warehouse, snapshots, start, last, step=f"repair {first} to {last}")
     return datelist.changed_snapshots(merged, "user_id", first, last)
 
 
@@ -61,3 +58,9 @@ def run_user_activity(warehouse: Warehouse, source_dir: str, day: date) -> DataF
     """Load the snapshot of ``day`` and return the activity bits and flags derived from it."""
     load_day(warehouse, scan_table(warehouse.spark, source_dir, WEB_EVENTS), day)
     return activity_bits(warehouse.read(USERS_CUMULATED, [day]))
+
+
+def _replace_days(warehouse: Warehouse, snapshots: DataFrame, first: date, last: date, step: str) -> None:
+    # Without the rebalance, every task would write a small file for every day.
+    by_day = snapshots.hint("rebalance", "date")
+    warehouse.overwrite_partitions(USERS_CUMULATED, by_day, days_between(first, last), step=step)

@@ -14,9 +14,12 @@ from grainhouse.sources.warehouse import Warehouse
 
 def backfill_actors(warehouse: Warehouse, credits: DataFrame, last: int, first: int | None = None) -> None:
     """Write the snapshots from ``first``, or from the earliest film, through ``last`` in one job."""
+
+    def is_backfilled(year: str) -> bool:
+        return int(year) <= last and (first is None or int(year) >= first)
+
     snapshots = cumulate_backfill(credits, CAREERS, last, first)
-    years = None if first is None else range(first, last + 1)
-    warehouse.overwrite_partitions(ACTORS, snapshots, years, step=f"backfill {first or 'start'} to {last}")
+    warehouse.overwrite_where(ACTORS, snapshots, is_backfilled, step=f"backfill {first or 'start'} to {last}")
 
 
 def load_year(warehouse: Warehouse, credits: DataFrame, year: int) -> None:

@@ -89,9 +89,9 @@ def reload_daily_hits(warehouse: Warehouse, events: DataFrame, first: date, last
 
 
 def load_host_sketches(warehouse: Warehouse, events: DataFrame) -> None:
-    """Store a sketch of the distinct users per site and day, replacing the months that ``events`` cover."""
+    """Replace the table of one sketch of the distinct users per site and day."""
     sketches = distinct_sketches(user_hits(events).where(F.isnotnull("host")), ["host", "date"], "user_id")
-    warehouse.overwrite_partitions(HOST_DAY_SKETCHES, sketches.select("*", month_start("date")), step="load")
+    warehouse.overwrite(HOST_DAY_SKETCHES, sketches, step="load")
 
 
 def load_flexible_events(warehouse: Warehouse, events: DataFrame) -> None:

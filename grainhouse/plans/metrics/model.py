@@ -32,10 +32,7 @@ DAILY_HITS = Table(
 )
 
 HOST_DAY_SKETCHES = Table(
-    "host_day_sketches",
-    {"host": "string", "date": "date", "sketch": "binary", "month_start": "date"},
-    key=("host", "date"),
-    partition_by="month_start",
+    "host_day_sketches", {"host": "string", "date": "date", "sketch": "binary"}, key=("host", "date")
 )
 
 FLEXIBLE_EVENTS = Table(

@@ -18,7 +18,7 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -34,6 +34,8 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 Audit = Callable[[DataFrame], None]
+# The folders that hold each partition. A table without partitions has a single, unnamed one.
+Contents = dict[str, list[str]]
 
 
 @dataclasses.dataclass(frozen=True)
@@ -61,7 +63,7 @@ class Warehouse:
         """The published rows of the table, or of the given partitions. A table never loaded is empty."""
         contents = self._contents(table)
         wanted = contents.keys() if partitions is None else _partition_names(partitions)
-        return self._scan(table, [folder for name in sorted(wanted) for folder in contents.get(name, ())])
+        return self._scan(table, [folder for name in wanted for folder in contents.get(name, ())])
 
     def has_partition(self, table: Table, partition: object) -> bool:
         """Whether this partition has been loaded, even if with no rows."""
@@ -69,39 +71,40 @@ class Warehouse:
 
     def overwrite(self, table: Table, rows: DataFrame, *, step: str, audit: Audit | None = None) -> None:
         """Replace the whole table. ``audit`` sees the written rows and can refuse them by raising."""
-        self._load(table, rows, step, keeps=lambda name, written: False, audit=audit)
+        self._load(table, rows, step, lambda stored, written: written, audit)
 
-    def overwrite_partitions(
-        self, table: Table, rows: DataFrame, partitions: Iterable[object] | None = None, *, step: str
-    ) -> None:
-        """Replace exactly the given partitions, including those for which ``rows`` has nothing.
+    def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[object], *, step: str) -> None:
+        """Replace exactly the given partitions, including those for which ``rows`` has nothing."""
+        emptied = {name: [] for name in _partition_names(partitions)}
+
+        def replace(stored: Contents, written: Contents) -> Contents:
+            return _replacing(stored, emptied | written, lambda name: name in emptied)
+
+        self._load(table, rows, step, replace)
 
-        Without ``partitions``, replace the ones that ``rows`` fall into.
-        """
-        if partitions is None:
-            self._load(table, rows, step, keeps=lambda name, written: name not in written)
-        else:
-            named = _partition_names(partitions)
-            self._load(table, rows, step, keeps=lambda name, written: name not in named, allowed=named)
+    def overwrite_where(self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool], *, step: str) -> None:
+        """Replace exactly the partitions whose value, as text, passes ``is_replaced``."""
+        self._load(table, rows, step, lambda stored, written: _replacing(stored, written, is_replaced))
 
     def append(self, table: Table, rows: DataFrame, *, step: str) -> None:
         """Add rows. Keys are audited within the load; the caller leaves out those already stored."""
-        self._load(table, rows, step, keeps=lambda name, written: True)
+
+        def add(stored: Contents, written: Contents) -> Contents:
+            return stored | {name: stored.get(name, []) + folders for name, folders in written.items()}
+
+        self._load(table, rows, step, add)
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced, refused and stopped loads, for a retention policy to reclaim."""
-        used = {folder for folders in self._contents(table).values() for folder in folders}
-        loads = self._folder(table).names()
-        written = (folder for load in loads for folder in self._written(table, load).values())
-        return [self._path(table, folder) for folder in written if folder not in used]
+        written = {folder for load in self._folder(table).names() for folder in _folders(self._written(table, load))}
+        return [self._path(table, folder) for folder in sorted(written - _folders(self._contents(table)))]
 
     def _load(
         self,
         table: Table,
         rows: DataFrame,
         step: str,
-        keeps: Callable[[str, dict[str, str]], bool],
-        allowed: set[str] | None = None,
+        combine: Callable[[Contents, Contents], Contents],
         audit: Audit | None = None,
     ) -> None:
         receipts = self._folder(table, "_receipts")
@@ -114,20 +117,15 @@ class Warehouse:
         load = f"load={uuid.uuid4().hex}"
         self._write(table, rows, load)
         written = self._written(table, load)
+        contents = combine(self._contents(table), written)
 
-        if allowed is not None and (strays := written.keys() - allowed):
-            raise ValueError(f"{table.name}: '{step}' has rows outside its partitions, in {sorted(strays)}")
-        staged = self._scan(table, [load] if written else [])
+        staged = self._scan(table, _folders(written))
         require_constraints(staged, table.name, table.key, table.enums)
         if audit:
             audit(staged)
 
         if receipts.names() != earlier:
             raise RuntimeError(f"{table.name}: another writer published during '{step}'")
-        contents = {name: folders for name, folders in self._contents(table).items() if keeps(name, written)}
-        contents |= {name: [] for name in allowed or ()}
-        for name, folder in written.items():
-            contents.setdefault(name, []).append(folder)
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         receipt = {"run_id": self.run_id, "step": step, "contents": contents}
         receipts.add_text(f"{number:010d}-{step_id}.json", json.dumps(receipt, indent=1))
@@ -140,23 +138,23 @@ class Warehouse:
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         rows.write.partitionBy(*partitioning).parquet(self._path(table, load))
 
-    def _written(self, table: Table, load: str) -> dict[str, str]:
-        """The folder of each partition of a load. A table without partitions has a single, unnamed one."""
+    def _written(self, table: Table, load: str) -> Contents:
+        """What one load has written."""
         if not table.partition_by:
-            return {"": load}
-        return {unquote(name.partition("=")[2]): f"{load}/{name}" for name in self._folder(table, load).names()}
+            return {"": [load]}
+        return {unquote(name.partition("=")[2]): [f"{load}/{name}"] for name in self._folder(table, load).names()}
 
-    def _contents(self, table: Table) -> dict[str, list[str]]:
-        """The folders of each partition, according to the newest receipt."""
+    def _contents(self, table: Table) -> Contents:
+        """What the table consists of, according to the newest receipt."""
         receipts = self._folder(table, "_receipts")
         names = receipts.names()
         return json.loads(receipts.read_text(names[-1]))["contents"] if names else {}
 
-    def _scan(self, table: Table, folders: list[str]) -> DataFrame:
+    def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
         reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", self._path(table))
-        return reader.parquet(*(self._path(table, folder) for folder in folders)).selectExpr(*table.columns)
+        return reader.parquet(*(self._path(table, folder) for folder in sorted(folders))).selectExpr(*table.columns)
 
     def _path(self, table: Table, *parts: str) -> str:
         return "/".join([self.root, table.name, *parts])
@@ -165,5 +163,15 @@ class Warehouse:
         return Folder(self.spark.sparkContext, self._path(table, *parts))
 
 
+def _replacing(stored: Contents, written: Contents, is_replaced: Callable[[str], bool]) -> Contents:
+    if strays := sorted(name for name in written if not is_replaced(name)):
+        raise ValueError(f"the load has rows outside its partitions, in {strays}")
+    return {name: folders for name, folders in stored.items() if not is_replaced(name)} | written
+
+
+def _folders(contents: Contents) -> set[str]:
+    return {folder for folders in contents.values() for folder in folders}
+
+
 def _partition_names(values: Iterable[object]) -> set[str]:
     return {_NULL_PARTITION if value is None else str(value) for value in values}

@@ -114,6 +114,8 @@ _WEB_EVENTS = _draw(
     loaded_on=_DAYS,
 ) + [
     {"loaded_on": date(2023, 1, 1)},
+    {"user_id": 6, "event_time": datetime.min, "host": "", "loaded_on": date(2023, 1, 1)},
+    {"user_id": 6, "event_time": datetime.max, "host": "", "loaded_on": date(2023, 1, 1)},
     {"user_id": 7, "host": "untimed.example", "loaded_on": date(2023, 1, 1)},
     {"user_id": 7, "event_time": datetime(2019, 1, 1), "host": "closed.example", "loaded_on": date(2023, 1, 1)},
     *(
@@ -137,6 +139,8 @@ _RECORDS = [
     )
 ] + [
     {"record_id": 900, "user_id": 1, "changed_at": datetime(2023, 1, 5), "loaded_on": date(2023, 1, 5)},
+    {"record_id": 898, "user_id": 6, "changed_at": datetime.min, "loaded_on": date(2023, 2, 1)},
+    {"record_id": 899, "user_id": 7, "changed_at": datetime.max, "loaded_on": date(2023, 2, 1)},
     # Stored before the day on which it takes effect, with nothing arriving for its user afterwards.
     (901, 1, datetime(2023, 2, 9), None, Decimal("1.0"), None, date(2023, 1, 5)),
 ]

@@ -59,9 +59,9 @@ def test_a_named_partition_without_new_rows_is_emptied(loaded, sales):
     assert bag(loaded.read(SALES)) == bag([(MONDAY, 9, None), FIRST_LOAD[2]])
 
 
-def test_unnamed_partitions_are_those_of_the_rows(loaded, sales):
-    loaded.overwrite_partitions(SALES, sales((MONDAY, 9, None)), step="rerun")
-    assert bag(loaded.read(SALES)) == bag([(MONDAY, 9, None), *FIRST_LOAD[1:]])
+def test_partitions_can_be_chosen_by_a_condition(loaded, sales):
+    loaded.overwrite_where(SALES, sales((MONDAY, 9, None)), lambda day: day.startswith("2023-01"), step="rerun")
+    assert bag(loaded.read(SALES)) == bag([(MONDAY, 9, None), FIRST_LOAD[2]])
 
 
 def test_append_adds_to_a_partition(loaded, sales):
@@ -120,7 +120,7 @@ def test_a_second_writer_is_noticed(loaded, sales):
 
 
 def test_replaced_folders_are_listed_but_stay(loaded, sales):
-    loaded.overwrite_partitions(SALES, sales((MONDAY, 9, None)), step="rerun")
+    loaded.overwrite_partitions(SALES, sales((MONDAY, 9, None)), [MONDAY], step="rerun")
     (unused,) = loaded.unused_folders(SALES)
     assert unused.endswith("day=2023-01-02")
     assert list(Path(unused).glob("*.parquet"))
