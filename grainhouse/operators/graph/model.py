@@ -76,11 +76,14 @@ def dangling_edges(edges: DataFrame, vertices: DataFrame, end: str = "object") -
     return join_end(edges, vertices, end, "left_anti")
 
 
-def type_counts(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``row_count`` of each ``type`` in each of the two tables, named in ``table_name``."""
-    vertex_types = vertices.select(F.lit("vertices").alias("table_name"), "type")
-    types = vertex_types.union(edges.select(F.lit("edges"), "edge_type"))
-    return types.groupBy("table_name", "type").agg(F.count("*").alias("row_count"))
+def vertex_counts(vertices: DataFrame) -> DataFrame:
+    """The ``row_count`` of each vertex ``type``."""
+    return vertices.groupBy("type").agg(F.count("*").alias("row_count"))
+
+
+def edge_counts(edges: DataFrame) -> DataFrame:
+    """The ``row_count`` of each edge ``type``."""
+    return edges.groupBy(F.col("edge_type").alias("type")).agg(F.count("*").alias("row_count"))
 
 
 def top_by_edge_property(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -16,6 +16,11 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def union_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
+    """Concatenate DataFrames, with the name of each row's origin in a leading ``column``."""
+    return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
+
+
 def split_touched(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     """The stored rows whose key occurs in ``updates``, and all the others.
 

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import collect_records, running_totals
+from grainhouse.functions.digests import digest
 from grainhouse.operators.skew import join_summary
 
 _EXAMPLES_SHOWN = 5
@@ -54,7 +55,8 @@ def count_failures(rows: DataFrame, checks: Mapping[str, str]) -> DataFrame:
 def repeat_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """For each key that repeats: its ``row_count``, its distinct ``versions`` and their ``differing_columns``.
 
-    Few keys repeat, so they are found from the key columns alone before whole rows are compared.
+    Keys with a null part are left out. Few keys repeat, so they are found from the key columns alone
+    before whole rows are compared.
     """
     repeated = join_summary(rows, rows.groupBy(*key).count().where("count > 1"), key, "left_semi")
     versions = repeated.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
@@ -95,8 +97,7 @@ def require_constraints(rows: DataFrame, name: str, key: Sequence[str], enums: M
     """
     if key:
         suspect = (F.count("*") > 1) | F.bool_or(_has_null(key) | _breaks_enums(enums))
-        digest = (F.xxhash64(F.lit(seed), *key) for seed in range(2))
-        if rows.groupBy(*digest).agg(suspect.alias("_suspect")).where("_suspect").isEmpty():
+        if rows.groupBy(*digest(key)).agg(suspect.alias("_suspect")).where("_suspect").isEmpty():
             return
         require_none(check_primary_key(rows, key), f"{name} has repeated or null keys")
     if enums:
@@ -107,9 +108,8 @@ def require_same_rows(actual: DataFrame, expected: DataFrame, problem: str) -> N
     """Raise ``DataQualityError`` unless both sides have the same row count and checksum, which needs no join."""
 
     def signed_digests(rows: DataFrame, sign: int) -> DataFrame:
-        # Hashing skips nulls, so the null flags keep a value from passing for its neighbour's.
-        digest = F.xxhash64(*expected.columns, *(F.isnull(name) for name in expected.columns))
-        return rows.select(F.lit(sign).alias("rows"), (digest.cast("decimal(20,0)") * sign).alias("checksum"))
+        checksum = digest(expected.columns)[0].cast("decimal(20,0)")
+        return rows.select(F.lit(sign).alias("rows"), (checksum * sign).alias("checksum"))
 
     both = signed_digests(actual, 1).unionByName(signed_digests(expected, -1))
     surplus = both.agg(F.sum("rows").alias("surplus_rows"), F.sum("checksum").alias("checksum_difference"))

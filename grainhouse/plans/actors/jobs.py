@@ -23,7 +23,12 @@ def backfill_actors(warehouse: Warehouse, credits: DataFrame, last: int, first:
 
 
 def load_year(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
-    """Write one snapshot from the stored one before it and that year's credits."""
+    """Write one snapshot from the stored one before it and that year's credits.
+
+    If the year before was never loaded it is rebuilt first, so a gap in the schedule loses no history.
+    """
+    if not warehouse.has_partition(ACTORS, year - 1):
+        backfill_actors(warehouse, credits, year - 1, first=year - 1)
     snapshot = cumulate_step(warehouse.read(ACTORS, [year - 1]), credits, CAREERS, year)
     warehouse.overwrite_partitions(ACTORS, snapshot, [year], step=f"load {year}")
 
@@ -37,6 +42,8 @@ def backfill_history(warehouse: Warehouse, snapshots: DataFrame, year: int) -> N
 
 def advance_history(warehouse: Warehouse, snapshot: DataFrame, year: int) -> DataFrame:
     """Write the history as of ``year`` from last year's and one snapshot. Returns it with each run's ``change``."""
+    if not warehouse.has_partition(ACTORS_HISTORY, year - 1):
+        raise ValueError(f"cannot advance the history of {year - 1}, which has not been loaded")
     runs = scd2_step(warehouse.read(ACTORS_HISTORY, [year - 1]), snapshot, RUNS, year)
     history = runs.withColumn("snapshot_year", F.lit(year)).select(*ACTORS_HISTORY.columns, "change")
     warehouse.overwrite_partitions(ACTORS_HISTORY, history, [year], step=f"advance to {year}")

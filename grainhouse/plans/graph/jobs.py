@@ -7,8 +7,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.model import EdgeKind, VertexKind, to_edges, type_counts, typed_edges
-from grainhouse.operators.merge import union_all, upsert_sums
+from grainhouse.operators.graph.model import EdgeKind, VertexKind, edge_counts, to_edges, typed_edges, vertex_counts
+from grainhouse.operators.merge import union_all, union_named, upsert_sums
 from grainhouse.operators.skew import lacking_keys
 from grainhouse.plans.graph import model
 from grainhouse.plans.graph.model import EDGES, LINES_WITHOUT_PLAYER, PLAYER_PAIR, PLAYS_IN, VERTICES
@@ -85,4 +85,5 @@ def run_game_graph(warehouse: Warehouse, source_dir: str) -> DataFrame:
     load_graph(warehouse, *(scan_table(warehouse.spark, source_dir, table) for table in (GAME_DETAILS, GAMES, TEAMS)))
     vertices, edges = warehouse.read(VERTICES), warehouse.read(EDGES)
     report("Most points in one game", model.top_scorers(vertices, edges))
-    return type_counts(vertices, edges)
+    counts = {VERTICES.name: vertex_counts(vertices), EDGES.name: edge_counts(edges)}
+    return union_named(counts, "table_name")

@@ -5,7 +5,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.model import EdgeKind, VertexKind, dangling_edges, typed_edges, typed_vertices
+from grainhouse.operators.graph.model import (
+    EdgeKind,
+    VertexKind,
+    dangling_edges,
+    typed_edges,
+    typed_vertices,
+    vertex_counts,
+)
 from grainhouse.plans.graph import jobs, model
 from grainhouse.plans.graph.model import EDGES, PLAYER_PAIR, VERTICES
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, scan_table
@@ -60,6 +67,12 @@ def graph_edges_season_merge(spark: SparkSession, source_dir: str, season: int =
     return merged.select(*ends, "edge_type", *PLAYER_PAIR.properties, "change")
 
 
+def graph_vertex_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How many vertices of each type the raw inputs give, without storing any."""
+    games, teams = scan_table(spark, source_dir, GAMES), scan_table(spark, source_dir, TEAMS)
+    return vertex_counts(model.all_vertices(_appearances(spark, source_dir), games, teams))
+
+
 def graph_top_scorers(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten player names with most points in a single game."""
     lines = _appearances(spark, source_dir)

@@ -69,6 +69,8 @@ TYPE_COUNTS = f"""
           UNION ALL SELECT 'edges', edge_type FROM ({PLAYER_PAIR_EDGES}))
     GROUP BY ALL"""
 
+VERTEX_COUNTS = f"SELECT type, row_count FROM ({TYPE_COUNTS}) WHERE table_name = 'vertices'"
+
 TOP_SCORERS = f"""
     WITH {LINES_AND_MEETINGS},
     players AS (SELECT max(player_name) AS player_name, max(pts) AS best FROM lines GROUP BY player_id)

@@ -54,14 +54,23 @@ def has_day(warehouse: Warehouse, day: date, metrics: Sequence[str] = SITE_HITS)
 
 
 def repair_arrays(
-    warehouse: Warehouse, events: DataFrame, metrics: Sequence[str] = SITE_HITS, through: date | None = None
+    warehouse: Warehouse,
+    events: DataFrame,
+    late_events: DataFrame,
+    metrics: Sequence[str] = SITE_HITS,
+    through: date | None = None,
 ) -> None:
-    """Recount each user's days that have a late hit. Setting a recount, unlike adding, is safe to repeat.
+    """Recount from ``events`` each user's days that have a late one. Unlike adding, this is safe to repeat.
 
-    If the newest month is only partly loaded, ``through`` names its last loaded day.
+    Only the months with late events are rewritten. If the newest month is only partly loaded,
+    ``through`` names its last loaded day.
     """
-    late_days = model.daily_counts(events, metrics).where("has_late_hits")
-    recounts, months = materialize_partitions(late_days, month_start("date"))
+    cell = ["user_id", "date"]
+    late_days, months = materialize_partitions(user_hits(late_events).select(*cell).distinct(), month_start("date"))
+    if not months:
+        return
+    is_recent = F.col("date") >= F.lit(min(months)).cast("date")
+    recounts = model.daily_counts(events, metrics).where(is_recent).join(late_days, cell, "left_semi")
     arrays = metric_arrays.set_days(warehouse.read(ARRAY_METRICS, months), recounts, ["user_id"], metrics, through)
     warehouse.overwrite_partitions(ARRAY_METRICS, arrays, months, step=f"repair {list(metrics)}")
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.arrays import array_total, running_totals
 from grainhouse.functions.dates import month_start
 from grainhouse.operators.metric_arrays import array_to_daily, month_arrays, sum_arrays
-from grainhouse.plans.web import IS_LATE, dated_events, user_hits
+from grainhouse.plans.web import dated_events, user_hits
 from grainhouse.sources.table import Table
 
 # Which hits each metric counts.
@@ -41,14 +41,14 @@ FLEXIBLE_EVENTS = Table(
 
 
 def daily_counts(events: DataFrame, metrics: Sequence[str]) -> DataFrame:
-    """Per user and date, a count for each metric, and whether the date ``has_late_hits``."""
+    """Per user and date, a count for each metric."""
     counts = (F.expr(f"count_if({METRICS[name]}) AS {name}") for name in metrics)
-    return user_hits(events).groupBy("user_id", "date").agg(*counts, F.expr(f"bool_or({IS_LATE}) AS has_late_hits"))
+    return user_hits(events).groupBy("user_id", "date").agg(*counts)
 
 
 def daily_hits(events: DataFrame) -> DataFrame:
     """The number of ``hits`` per date and user."""
-    return user_hits(events).groupBy("date", "user_id").agg(F.count("*").alias("hits"))
+    return daily_counts(events, SITE_HITS).withColumnRenamed("site_hits", "hits")
 
 
 def month_sums(arrays: DataFrame) -> DataFrame:

@@ -49,7 +49,7 @@ def array_metrics_late_repair(spark: SparkSession, source_dir: str) -> DataFrame
     warehouse, events = Warehouse.scratch(spark), scan_table(spark, source_dir, WEB_EVENTS)
     jobs.backfill_arrays(warehouse, events.where(f"NOT ({IS_LATE})"))
     before = warehouse.read(ARRAY_METRICS).select(*ARRAY_METRICS.key, array_total("metric_array").alias("hits_before"))
-    jobs.repair_arrays(warehouse, events)
+    jobs.repair_arrays(warehouse, events, events.where(IS_LATE))
     return warehouse.read(ARRAY_METRICS).join(before, list(ARRAY_METRICS.key), "left").select(
         *ARRAY_METRICS.columns,
         (array_total("metric_array") - F.coalesce("hits_before", F.lit(0))).alias("late_hits"),

@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from grainhouse.functions.text import key_text
 from grainhouse.operators import quality
-from grainhouse.operators.merge import union_all
-from grainhouse.plans.games.model import FCT_GAME_DETAILS, IS_IDENTIFIED, fact_lines
+from grainhouse.operators.merge import union_named
+from grainhouse.plans.games.model import FCT_GAME_DETAILS, fact_lines
 from grainhouse.plans.quality import jobs
 from grainhouse.plans.quality.model import FEEDS, TABLES_WITH_ENUMS
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
@@ -17,16 +18,13 @@ from grainhouse.sources.warehouse import Warehouse
 
 def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """The repeated or null keys of the raw tables, and those that the fact table would have if keyed by date."""
-    tables = (ACTOR_FILMS, TEAMS, GAMES, GAME_DETAILS)
-    keyed = [(table.name, scan_table(spark, source_dir, table), table.key) for table in tables]
+    violations = {
+        table.name: _key_violations(scan_table(spark, source_dir, table), table.key)
+        for table in (ACTOR_FILMS, TEAMS, GAMES, GAME_DETAILS)
+    }
     facts = fact_lines(scan_table(spark, source_dir, GAME_DETAILS), scan_table(spark, source_dir, GAMES), columns=[])
-    keyed.append((FCT_GAME_DETAILS.name, facts, ("game_date_est", "team_id", "player_id")))
-    return union_all(
-        _named(quality.check_primary_key(rows, key), name).select(
-            "table_name", key_text(*key).alias("key_text"), "row_count", "has_null"
-        )
-        for name, rows, key in keyed
-    )
+    violations[FCT_GAME_DETAILS.name] = _key_violations(facts, ["game_date_est", "team_id", "player_id"])
+    return union_named(violations, "table_name")
 
 
 def check_enum_values(spark: SparkSession, source_dir: str, strict: bool = False) -> DataFrame:
@@ -34,10 +32,11 @@ def check_enum_values(spark: SparkSession, source_dir: str, strict: bool = False
 
     With ``strict``, any such value raises ``DataQualityError``, which makes this a gate to put before a load.
     """
-    violations = union_all(
-        _named(quality.check_enums(scan_table(spark, source_dir, table), table.enums), table.name)
+    found = {
+        table.name: quality.check_enums(scan_table(spark, source_dir, table), table.enums)
         for table in TABLES_WITH_ENUMS
-    )
+    }
+    violations = union_named(found, "table_name")
     if strict:
         quality.require_none(violations, "the raw inputs have values outside their enums")
     return violations
@@ -45,25 +44,25 @@ def check_enum_values(spark: SparkSession, source_dir: str, strict: bool = False
 
 def game_details_repeat_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """What deduplicating the box scores discards: the keys that repeat and the columns in which they disagree."""
-    return quality.repeat_report(scan_table(spark, source_dir, GAME_DETAILS).where(IS_IDENTIFIED), GAME_DETAILS.key)
+    return quality.repeat_report(scan_table(spark, source_dir, GAME_DETAILS), GAME_DETAILS.key)
 
 
 def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many rows of each source fail each of its declared checks."""
-    return union_all(
-        quality.count_failures(scan_table(spark, source_dir, feed.table), feed.warnings).select(
-            F.lit(feed.source.name).alias("source"), "*"
-        )
+    failures = {
+        feed.source.name: quality.count_failures(scan_table(spark, source_dir, feed.table), feed.warnings)
         for feed in FEEDS
-    )
+    }
+    return union_named(failures, "source")
 
 
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many days late each feed's rows land, which tells how far back the repair jobs have to reach."""
-    return union_all(
-        _named(quality.arrival_delays(scan_table(spark, source_dir, table), happened, "loaded_on"), table.name)
+    delays = {
+        table.name: quality.arrival_delays(scan_table(spark, source_dir, table), happened, "loaded_on")
         for table, happened in [(WEB_EVENTS, "event_time"), (USER_PROFILES, "changed_at")]
-    )
+    }
+    return union_named(delays, "table_name")
 
 
 def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -71,5 +70,5 @@ def conform_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return jobs.load_feeds(Warehouse.scratch(spark), source_dir)
 
 
-def _named(findings: DataFrame, table_name: str) -> DataFrame:
-    return findings.select(F.lit(table_name).alias("table_name"), "*")
+def _key_violations(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return quality.check_primary_key(rows, key).select(key_text(*key).alias("key_text"), "row_count", "has_null")

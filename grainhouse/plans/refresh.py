@@ -74,14 +74,18 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     )
 
 
-def repair_late_events(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
+def repair_late_events(warehouse: Warehouse, source_dir: str, landed_since: date, first: date, last: date) -> DataFrame:
     """Work late web events into the loaded date lists and metric arrays, and return the date lists that changed.
 
-    ``first`` is the oldest snapshot worth repairing and ``last`` the newest day that has been loaded.
+    Args:
+        landed_since: Rows that landed before this day are taken to be repaired already.
+        first: The oldest snapshot of the date lists that is worth repairing.
+        last: The newest day that has been loaded.
     """
     events = scan_table(warehouse.spark, source_dir, WEB_EVENTS)
-    changed = activity.repair_days(warehouse, events.where(IS_LATE), first, last)
-    metrics.repair_arrays(warehouse, events, through=last)
+    late_events = events.where(IS_LATE).where(F.col("loaded_on") >= landed_since)
+    changed = activity.repair_days(warehouse, late_events, first, last)
+    metrics.repair_arrays(warehouse, events, late_events, through=last)
     return changed
 
 

@@ -96,8 +96,11 @@ class Warehouse:
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced, refused and stopped loads, for a retention policy to reclaim."""
-        written = {folder for load in self._folder(table).names() for folder in _folders(self._written(table, load))}
-        return [self._path(table, folder) for folder in sorted(written - _folders(self._contents(table)))]
+        used, unused = _folders(self._contents(table)), []
+        for load in self._folder(table).names():
+            written = _folders(self._written(table, load))
+            unused += sorted(written - used) if written & used else [load]
+        return [self._path(table, folder) for folder in unused]
 
     def _load(
         self,

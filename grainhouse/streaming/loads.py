@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import month_start
+from grainhouse.functions.digests import digest
 from grainhouse.operators.datelist import datelist_merge
 from grainhouse.operators.dedupe import ranking_columns
 from grainhouse.operators.merge import split_touched, upsert_greatest, upsert_sums
@@ -17,7 +18,7 @@ from grainhouse.operators.metric_arrays import add_days
 from grainhouse.operators.pairs import group_pairs
 from grainhouse.operators.skew import having_keys
 from grainhouse.plans.activity.model import user_activity, with_text_ids
-from grainhouse.plans.games.model import FCT_GAME_DETAILS, PREFERRED_LINE, fact_lines, game_facts
+from grainhouse.plans.games.model import FCT_GAME_DETAILS, IS_IDENTIFIED, PREFERRED_LINE, game_facts
 from grainhouse.plans.metrics.model import ARRAY_METRICS, SITE_HITS, daily_counts
 from grainhouse.plans.profiles.jobs import merge_history
 from grainhouse.plans.web import dated_events
@@ -35,10 +36,19 @@ USER_DATE_LISTS = Table(
 )
 
 # Rows that agree in these columns are one hit, sent more than once.
-_HIT = {name: kind for name, kind in WEB_EVENTS.columns.items() if name != "loaded_on"}
+_HIT = [name for name in WEB_EVENTS.columns if name != "loaded_on"]
 
 SEEN_HITS = Table(
-    "seen_hits", {**_HIT, "date": "date", "month_start": "date"}, partition_by="month_start", sort_by=("date",)
+    "seen_hits",
+    {
+        "month_start": "date",
+        "date": "date",
+        "host": "string",
+        "user_id": "bigint",
+        "digest_0": "bigint",
+        "digest_1": "bigint",
+    },
+    partition_by="month_start",
 )
 
 HOST_DAILY_USERS = Table(
@@ -87,8 +97,8 @@ def load_hit_arrays(warehouse: Warehouse, events: DataFrame) -> None:
 
 def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
     """Add to each site's daily counts the hits, and the users, that it has not seen on that day before."""
-    dated = dated_events(events).where(F.isnotnull("host")).select(*_HIT, "date", month_start("date"))
-    arrived, months = materialize_partitions(dated, "month_start")
+    dated = dated_events(events).where(F.isnotnull("host")).select("*", month_start("date"), *digest(_HIT))
+    arrived, months = materialize_partitions(SEEN_HITS.bind(dated), "month_start")
 
     # A hash also matches anonymous visitors. A collision only brings in more stored hits, which count for nothing.
     visitor = F.xxhash64("date", "host", "user_id").alias("visitor")
@@ -106,12 +116,16 @@ def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
 
 
 def load_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> None:
-    """Upsert the batch's lines into the facts, where a repeat replaces a stored line only if it ranks higher."""
-    facts, seasons = materialize_partitions(game_facts(fact_lines(details, games), keep=_TIE_BREAKERS), "dim_season")
+    """Upsert the batch's lines into the facts, where a repeat replaces a stored line only if it ranks higher.
+
+    A game has to be in ``games``, under its final season, by the time that its lines arrive.
+    """
+    facts = game_facts(details.where(IS_IDENTIFIED).join(games, "game_id"), keep=_TIE_BREAKERS)
+    keys, seasons = materialize_partitions(facts.select(*LIVE_GAME_FACTS.key, "dim_season").distinct(), "dim_season")
     stored_as = {name.removeprefix("dim_").removeprefix("m_"): name for name in LIVE_GAME_FACTS.columns}
     ranking = [stored_as[name] for name in ranking_columns(details, GAME_DETAILS.key, PREFERRED_LINE)]
 
-    touched, untouched = split_touched(warehouse.read(LIVE_GAME_FACTS, seasons), facts, LIVE_GAME_FACTS.key)
+    touched, untouched = split_touched(warehouse.read(LIVE_GAME_FACTS, seasons), keys, LIVE_GAME_FACTS.key)
     merged = upsert_greatest(touched, facts, LIVE_GAME_FACTS.key, ranking)
     warehouse.overwrite_partitions(LIVE_GAME_FACTS, untouched.unionByName(merged), seasons, step=_STEP)
 

@@ -15,6 +15,9 @@ from grainhouse.sources.warehouse import Warehouse
 
 BatchLoad = Callable[[Warehouse, DataFrame], None]
 
+# Small enough for a large micro-batch to have a file for each of many tasks.
+_MOST_ROWS_PER_FILE = 125_000
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in ``folder``, as a stream with the table's declared schema."""
@@ -31,7 +34,8 @@ def replay_table(spark: SparkSession, source_dir: str, table: Table, batches: in
     rows, folder = scan_table(spark, source_dir, table), table_path(source_dir, table)
     if len(rows.inputFiles()) < batches:
         folder = scratch_path(spark, table.name)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        rows_per_file = min(math.ceil(rows.count() / batches), _MOST_ROWS_PER_FILE)
+        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
         rows = spark.read.schema(table.schema).parquet(folder)
     return read_stream(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
 

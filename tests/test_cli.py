@@ -27,7 +27,7 @@ def test_sql_sees_the_latest_load_and_the_replaced_one_is_listed(warehouse, awkw
     main(["sql", statement, *places])
     assert "lines=1|" in capsys.readouterr().out
     main(["unused", "--warehouse", warehouse.root])
-    assert capsys.readouterr().out.count("dim_season=2022") == 1
+    assert capsys.readouterr().out.count("/fct_game_details/load=") == 1
 
 
 def test_a_stream_takes_in_the_landed_files(warehouse, awkward_dir, tmp_path):

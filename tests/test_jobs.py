@@ -31,7 +31,7 @@ from grainhouse.plans.quality.jobs import load_feeds
 from grainhouse.plans.quality.model import ENTITY_METRICS, FEEDS
 from grainhouse.plans.refresh import refresh, repair_late_events
 from grainhouse.plans.web import IS_LATE
-from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
+from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
 from tests.support import Stopped, assert_matches_sql, bag, frame, sql_rows, stop_before_publishing
 
 NEW_YEAR = date(2023, 1, 1)
@@ -59,6 +59,13 @@ def test_a_job_resumes_after_every_stop_and_can_be_repeated(warehouse, awkward_d
     assert_matches_sql(job(warehouse, awkward_dir, *arguments), awkward_dir, sql)
 
 
+def test_a_step_never_mistakes_a_missing_period_for_an_empty_one(spark, warehouse, awkward_dir):
+    actors.load_year(warehouse, scan_table(spark, awkward_dir, ACTOR_FILMS), 2020)
+    assert_matches_sql(warehouse.read(ACTORS, [2020]), awkward_dir, actors_sql.SNAPSHOT_OF_2020)
+    with pytest.raises(ValueError, match="has not been loaded"):
+        actors.advance_history(warehouse, warehouse.read(ACTORS, [2020]), 2020)
+
+
 def test_lines_without_team_or_player_are_set_aside(warehouse, awkward_dir):
     games.run_game_facts(warehouse, awkward_dir)
     sql = "FROM game_details WHERE team_id IS NULL OR player_id IS NULL"
@@ -81,7 +88,7 @@ def test_repairing_and_reloading_one_metric_counts_nothing_twice_and_spares_the_
     metrics.backfill_arrays(warehouse, events, ["referred_hits"])
     metrics.backfill_arrays(warehouse, events.where(f"NOT ({IS_LATE})"))
     for _ in range(2):
-        metrics.repair_arrays(warehouse, events)
+        metrics.repair_arrays(warehouse, events, events.where(IS_LATE))
     metrics.upsert_day(warehouse, events, NEW_YEAR)
     assert_matches_sql(warehouse.read(ARRAY_METRICS), awkward_dir, metrics_sql.ALL_ARRAYS)
 
@@ -91,7 +98,9 @@ def test_late_events_are_repaired_only_as_far_as_the_tables_are_loaded(spark, wa
     activity.backfill_days(warehouse, on_time, NEW_YEAR, last)
     metrics.backfill_arrays(warehouse, on_time, through=last)
     changed = f"FROM ({activity_sql.REPAIRED_SNAPSHOT_ROWS}) WHERE date BETWEEN '{NEW_YEAR}' AND '{last}'"
-    assert_matches_sql(repair_late_events(warehouse, awkward_dir, NEW_YEAR, last), awkward_dir, changed)
+    before_any_load = date(2020, 1, 1)
+    repaired = repair_late_events(warehouse, awkward_dir, before_any_load, NEW_YEAR, last)
+    assert_matches_sql(repaired, awkward_dir, changed)
     assert_matches_sql(warehouse.read(ARRAY_METRICS), awkward_dir, metrics_sql.ARRAYS_THROUGH_JANUARY_2)
 
 

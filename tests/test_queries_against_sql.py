@@ -70,6 +70,7 @@ EXPECTED = {
     graph.graph_plays_on_edges: graph_sql.PLAYS_ON_EDGES,
     graph.graph_player_pair_edges: graph_sql.PLAYER_PAIR_EDGES,
     graph.graph_edges_season_merge: graph_sql.MERGED_PAIR_EDGES,
+    graph.graph_vertex_counts: graph_sql.VERTEX_COUNTS,
     graph.graph_top_scorers: graph_sql.TOP_SCORERS,
     graph.graph_player_wins: graph_sql.WIN_RECORDS,
     graph.graph_dangling_edges: graph_sql.DANGLING_EDGES,

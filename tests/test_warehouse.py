@@ -96,6 +96,7 @@ def test_a_load_that_fails_midway_leaves_the_table_as_it_was(loaded):
     with pytest.raises(PySparkException, match="task lost"):
         loaded.overwrite(SALES, failing, step="bad")
     assert bag(loaded.read(SALES)) == bag(FIRST_LOAD)
+    assert len(loaded.unused_folders(SALES)) == 1
 
 
 def test_a_table_can_be_rewritten_from_itself_while_earlier_readers_keep_their_rows(loaded):
