@@ -33,20 +33,19 @@ from grainhouse.sources.warehouse import Warehouse
 from grainhouse.streaming import queries as stream_queries
 from grainhouse.streaming.jobs import STREAMS, follow_folder
 
-_DATE = date.fromisoformat
-
-# Each job takes a warehouse, the source folder and these arguments, and returns rows to show.
+# Each job takes a warehouse and the source folder. Its other required parameters become options.
 _JOBS = {
-    "refresh": (refresh, {"day": _DATE}),
-    "repair": (repair_late_events, {"first": _DATE, "last": _DATE}),
-    "actors": (actors.run_actor_history, {"backfill_through": int, "advance_to": int}),
-    "activity": (activity.run_user_activity, {"day": _DATE}),
-    "metrics": (metrics.run_site_metrics, {"first": _DATE, "last": _DATE}),
-    "facts": (games.run_game_facts, {}),
-    "graph": (graph.run_game_graph, {}),
-    "profiles": (profiles.run_profiles, {"first": _DATE, "last": _DATE}),
-    "conform": (quality.load_feeds, {}),
+    "refresh": refresh,
+    "repair": repair_late_events,
+    "actors": actors.run_actor_history,
+    "activity": activity.run_user_activity,
+    "metrics": metrics.run_site_metrics,
+    "facts": games.run_game_facts,
+    "graph": graph.run_game_graph,
+    "profiles": profiles.run_profiles,
+    "conform": quality.load_feeds,
 }
+_PARSERS = {"date": date.fromisoformat, "int": int}
 
 _QUERY_MODULES = (
     actor_queries,
@@ -71,9 +70,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job, options = _JOBS[arguments.command]
-    warehouse = Warehouse(spark, arguments.warehouse, arguments.run_id)
-    job(warehouse, arguments.sources, **{name: getattr(arguments, name) for name in options}).show(truncate=40)
+    job = _JOBS[arguments.command]
+    options = {name: getattr(arguments, name) for name in _options(job)}
+    _deliver(job(Warehouse(spark, arguments.warehouse, arguments.run_id), arguments.sources, **options))
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -97,7 +96,7 @@ def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
             print(folder)
 
 
-def _deliver(result: DataFrame, output: str | None) -> None:
+def _deliver(result: DataFrame, output: str | None = None) -> None:
     if output:
         result.write.parquet(output)
     else:
@@ -113,6 +112,11 @@ def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def _options(job: Callable) -> dict[str, Callable[[str], object]]:
+    parameters = list(inspect.signature(job).parameters.values())[2:]
+    return {each.name: _PARSERS[each.annotation] for each in parameters if each.default is each.empty}
+
+
 def _summary(function: Callable) -> str:
     return inspect.getdoc(function).splitlines()[0].replace("``", "")
 
@@ -125,10 +129,10 @@ def _parser() -> argparse.ArgumentParser:
     warehouse.add_argument("--warehouse", required=True, help="folder of the modelled tables")
     output.add_argument("--output", help="new folder to write the result to, instead of showing it")
 
-    for name, (job, options) in _JOBS.items():
+    for name, job in _JOBS.items():
         command = commands.add_parser(name, parents=[sources, warehouse], help=_summary(job))
         command.add_argument("--run-id", help="name of this run; give it again to resume after a stop")
-        for option, parse in options.items():
+        for option, parse in _options(job).items():
             command.add_argument(f"--{option.replace('_', '-')}", type=parse, required=True)
         command.set_defaults(run=_run_job)
 

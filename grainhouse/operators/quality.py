@@ -6,10 +6,9 @@ from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.functions.arrays import collect_records, running_totals
 from grainhouse.functions.digests import digest
 from grainhouse.operators.skew import join_summary
 
@@ -28,13 +27,12 @@ def check_primary_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def check_enums(rows: DataFrame, enums: Mapping[str, Sequence[str]]) -> DataFrame:
     """The non-null values outside each column's closed set: ``column_name``, ``value`` and ``row_count``."""
-    offences = (
-        F.when(~F.col(name).isin(*allowed), F.struct(F.lit(name).alias("column_name"), F.col(name).alias("value")))
-        for name, allowed in enums.items()
-    )
+    offences = {name: F.when(~F.col(name).isin(*enums[name]), F.col(name).cast("string")) for name in enums}
     return (
         rows.where(_breaks_enums(enums))
-        .select(F.inline(F.array_compact(F.array(*offences))))
+        .withColumns(offences)
+        .unpivot([], list(enums), "column_name", "value")
+        .where(F.isnotnull("value"))
         .groupBy("column_name", "value")
         .agg(F.count("*").alias("row_count"))
     )
@@ -69,17 +67,15 @@ def repeat_report(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     )
 
 
-def arrival_delays(rows: DataFrame, happened: str, arrived: str) -> DataFrame:
-    """The ``row_count`` for each number of ``days_late``, and the ``share_arrived`` by the end of that many days.
+def arrival_delays(rows: DataFrame, feed: str, happened: str, arrived: str) -> DataFrame:
+    """Per feed, the ``row_count`` for each number of ``days_late`` and the ``share_arrived`` within that many days.
 
-    Rows without a time are left out. The running share is taken over one row per number of days.
+    Rows without a time are left out.
     """
-    counts = rows.where(F.isnotnull(happened)).groupBy(F.datediff(arrived, happened).alias("days_late")).count()
-    listed = counts.agg(collect_records(["days_late", "count"]).alias("delays"))
-    totals = listed.withColumn("arrived", running_totals("delays.count"))
-    return totals.selectExpr("arrived", "posexplode(delays) AS (place, delay)").selectExpr(
-        "delay.days_late", "delay.count AS row_count", "arrived[place] / element_at(arrived, -1) AS share_arrived"
-    )
+    days_late = F.datediff(arrived, happened).alias("days_late")
+    counts = rows.where(F.isnotnull(happened)).groupBy(feed, days_late).agg(F.count("*").alias("row_count"))
+    in_feed, total = Window.partitionBy(feed), F.sum("row_count")
+    return counts.withColumn("share_arrived", total.over(in_feed.orderBy("days_late")) / total.over(in_feed))
 
 
 def require_none(violations: DataFrame, problem: str) -> None:

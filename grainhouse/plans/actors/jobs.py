@@ -50,12 +50,22 @@ def advance_history(warehouse: Warehouse, snapshot: DataFrame, year: int) -> Dat
     return history
 
 
+def backfill_model(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
+    """Write all snapshots through ``year``, and from the stored ones the history as of that year."""
+    backfill_actors(warehouse, credits, year)
+    backfill_history(warehouse, warehouse.read(ACTORS), year)
+
+
+def advance_model(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
+    """Advance first the snapshots and then the history from the year before to ``year``."""
+    load_year(warehouse, credits, year)
+    advance_history(warehouse, warehouse.read(ACTORS, [year]), year)
+
+
 def run_actor_history(warehouse: Warehouse, source_dir: str, backfill_through: int, advance_to: int) -> DataFrame:
     """Backfill snapshots and history, then advance both year by year. Returns the histories that were written."""
     credits = scan_table(warehouse.spark, source_dir, ACTOR_FILMS)
-    backfill_actors(warehouse, credits, backfill_through)
-    backfill_history(warehouse, warehouse.read(ACTORS), backfill_through)
+    backfill_model(warehouse, credits, backfill_through)
     for year in range(backfill_through + 1, advance_to + 1):
-        load_year(warehouse, credits, year)
-        advance_history(warehouse, warehouse.read(ACTORS, [year]), year)
+        advance_model(warehouse, credits, year)
     return warehouse.read(ACTORS_HISTORY, range(backfill_through, advance_to + 1))

@@ -34,9 +34,14 @@ def backfill_arrays(
 ) -> None:
     """Rebuild the given metrics for all months, or for all up to ``through``, in one job. Other metrics stay."""
     arrays = metric_arrays.metric_array_backfill(model.daily_counts(events, metrics), ["user_id"], metrics, through)
-    is_rebuilt = F.col("metric_name").isin(*metrics) & (F.col("month_start") <= (through or date.max))
-    others = warehouse.read(ARRAY_METRICS).where(~is_rebuilt)
-    warehouse.overwrite(ARRAY_METRICS, arrays.unionByName(others), step=f"backfill {list(metrics)} through {through}")
+    last = through or date.max
+    others = warehouse.read(ARRAY_METRICS).where((F.col("month_start") <= last) & ~F.col("metric_name").isin(*metrics))
+    warehouse.overwrite_where(
+        ARRAY_METRICS,
+        arrays.unionByName(others),
+        lambda month: month <= str(last),
+        step=f"backfill {', '.join(metrics)} through {last}",
+    )
 
 
 def upsert_day(warehouse: Warehouse, events: DataFrame, day: date, metrics: Sequence[str] = SITE_HITS) -> None:
@@ -44,13 +49,20 @@ def upsert_day(warehouse: Warehouse, events: DataFrame, day: date, metrics: Sequ
     month = [day.replace(day=1)]
     stored = warehouse.read(ARRAY_METRICS, month)
     arrays = metric_arrays.metric_array_step(stored, model.daily_counts(events, metrics), ["user_id"], metrics, day)
-    warehouse.overwrite_partitions(ARRAY_METRICS, arrays, month, step=f"upsert {list(metrics)} for {day}")
+    warehouse.overwrite_partitions(ARRAY_METRICS, arrays, month, step=f"upsert {', '.join(metrics)} for {day}")
 
 
-def has_day(warehouse: Warehouse, day: date, metrics: Sequence[str] = SITE_HITS) -> bool:
-    """Whether the stored arrays of the day's month reach as far as that day."""
-    month = warehouse.read(ARRAY_METRICS, [day.replace(day=1)])
-    return not month.where(F.col("metric_name").isin(*metrics) & (F.size("metric_array") >= day.day)).isEmpty()
+def load_days(warehouse: Warehouse, events: DataFrame, first: date, last: date) -> None:
+    """Upsert the site hits of each day from ``first`` through ``last``.
+
+    If the stored arrays do not reach the day before, they are backfilled up to it first.
+    """
+    before = first - ONE_DAY
+    month = warehouse.read(ARRAY_METRICS, [before.replace(day=1)]).where(F.col("metric_name").isin(*SITE_HITS))
+    if month.where(F.size("metric_array") >= before.day).isEmpty():
+        backfill_arrays(warehouse, events, through=before)
+    for day in days_between(first, last):
+        upsert_day(warehouse, events, day)
 
 
 def repair_arrays(
@@ -72,15 +84,12 @@ def repair_arrays(
     is_recent = F.col("date") >= F.lit(min(months)).cast("date")
     recounts = model.daily_counts(events, metrics).where(is_recent).join(late_days, cell, "left_semi")
     arrays = metric_arrays.set_days(warehouse.read(ARRAY_METRICS, months), recounts, ["user_id"], metrics, through)
-    warehouse.overwrite_partitions(ARRAY_METRICS, arrays, months, step=f"repair {list(metrics)}")
+    warehouse.overwrite_partitions(ARRAY_METRICS, arrays, months, step=f"repair {', '.join(metrics)}")
 
 
 def run_site_metrics(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
-    """Backfill the days before ``first``, load the rest day by day, and return the dated totals of the table."""
-    events = scan_table(warehouse.spark, source_dir, WEB_EVENTS)
-    backfill_arrays(warehouse, events, through=first - ONE_DAY)
-    for day in days_between(first, last):
-        upsert_day(warehouse, events, day)
+    """Load a range of days into the monthly arrays, log their lengths, and return the dated totals of the table."""
+    load_days(warehouse, scan_table(warehouse.spark, source_dir, WEB_EVENTS), first, last)
     arrays = warehouse.read(ARRAY_METRICS)
     report("Stored arrays by length", metric_arrays.array_length_histogram(arrays, "metric_array"))
     return model.dated_totals(arrays)

@@ -31,7 +31,7 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     """Refresh every model as of ``day`` and return the ``row_count`` that each table holds for that date.
 
     Films count through the last full year, and games unless they are dated later. Cumulative models
-    advance by one period if the period before is stored, and are backfilled otherwise. The models share
+    advance by one period, after a backfill if the period before is not stored. The models share
     no table, so they load side by side, each writing its own tables in the order in which they depend
     on one another.
 
@@ -47,7 +47,7 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
         partial(_refresh_films, warehouse, credits, last_full_year),
         partial(load_game_facts, warehouse, details, games_so_far),
         partial(load_graph, warehouse, details, games, teams, through=day),
-        partial(_refresh_metrics, warehouse, events, day),
+        partial(metrics.load_days, warehouse, events, day, day),
         partial(activity.load_day, warehouse, events, day),
     ]
     with ThreadPoolExecutor(len(loads)) as pool:
@@ -95,16 +95,6 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, day: date = date(202
 
 
 def _refresh_films(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
-    if warehouse.has_partition(ACTORS, year - 1) and warehouse.has_partition(ACTORS_HISTORY, year - 1):
-        actors.load_year(warehouse, credits, year)
-        actors.advance_history(warehouse, warehouse.read(ACTORS, [year]), year)
-    else:
-        actors.backfill_actors(warehouse, credits, year)
-        actors.backfill_history(warehouse, warehouse.read(ACTORS), year)
-
-
-def _refresh_metrics(warehouse: Warehouse, events: DataFrame, day: date) -> None:
-    if metrics.has_day(warehouse, day - ONE_DAY):
-        metrics.upsert_day(warehouse, events, day)
-    else:
-        metrics.backfill_arrays(warehouse, events, through=day)
+    if not warehouse.has_partition(ACTORS_HISTORY, year - 1):
+        actors.backfill_model(warehouse, credits, year - 1)
+    actors.advance_model(warehouse, credits, year)

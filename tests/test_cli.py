@@ -13,8 +13,11 @@ from tests.support import assert_matches_sql
 
 
 def test_a_job_loads_the_warehouse_and_shows_its_result(warehouse, awkward_dir, capsys):
-    main(["activity", "--sources", awkward_dir, "--warehouse", warehouse.root, "--day", "2023-01-31"])
+    places = ["--sources", awkward_dir, "--warehouse", warehouse.root]
+    main(["activity", *places, "--day", "2023-01-31"])
     assert "dim_is_weekly_active" in capsys.readouterr().out
+    main(["repair", *places, "--landed-since", "2023-01-25", "--first", "2023-01-30", "--last", "2023-01-31"])
+    assert "added_dates" in capsys.readouterr().out
     assert_matches_sql(warehouse.read(USERS_CUMULATED, [date(2023, 1, 31)]), awkward_dir, MONTH_END_SNAPSHOT)
 
 

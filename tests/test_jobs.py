@@ -93,6 +93,12 @@ def test_repairing_and_reloading_one_metric_counts_nothing_twice_and_spares_the_
     assert_matches_sql(warehouse.read(ARRAY_METRICS), awkward_dir, metrics_sql.ALL_ARRAYS)
 
 
+def test_rerunning_an_earlier_day_keeps_the_later_ones(warehouse, awkward_dir):
+    metrics.run_site_metrics(warehouse, awkward_dir, date(2023, 1, 3), date(2023, 1, 3))
+    totals = metrics.run_site_metrics(warehouse, awkward_dir, date(2023, 1, 2), date(2023, 1, 2))
+    assert_matches_sql(totals, awkward_dir, metrics_sql.DATED_TOTALS)
+
+
 def test_late_events_are_repaired_only_as_far_as_the_tables_are_loaded(spark, warehouse, awkward_dir):
     on_time, last = scan_table(spark, awkward_dir, WEB_EVENTS).where(f"NOT ({IS_LATE})"), date(2023, 1, 2)
     activity.backfill_days(warehouse, on_time, NEW_YEAR, last)
