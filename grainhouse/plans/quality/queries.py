@@ -59,7 +59,7 @@ def source_quality_report(spark: SparkSession, source_dir: str) -> DataFrame:
 def late_arrival_profile(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many days late each feed's rows land, which tells how far back the repair jobs have to reach."""
     arrivals = {
-        table.name: scan_table(spark, source_dir, table).select(F.col(time).alias("happened"), "loaded_on")
+        table.name: scan_table(spark, source_dir, table).selectExpr(f"{time} AS happened", "loaded_on")
         for table, time in [(WEB_EVENTS, "event_time"), (USER_PROFILES, "changed_at")]
     }
     return quality.arrival_delays(union_named(arrivals, "table_name"), "table_name", "happened", "loaded_on")
