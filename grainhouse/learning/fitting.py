@@ -1,4 +1,4 @@
-"""Fitting and judging linear models over a handful of feature columns.
+"""Fitting and evaluating linear models over a handful of feature columns.
 
 A fitted model comes back as a column expression, so scoring is part of the query plan.
 """

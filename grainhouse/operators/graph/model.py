@@ -87,13 +87,17 @@ def edge_counts(edges: DataFrame) -> DataFrame:
 
 
 def top_by_edge_property(
-    vertices: DataFrame, edges: DataFrame, kind: EdgeKind, label: str, measure: str, k: int
+    vertices: DataFrame, edges: DataFrame, kind: EdgeKind, label: str, measure: str, k: int, nulls_first: bool = False
 ) -> DataFrame:
-    """Rank a vertex property by the greatest ``measure`` on outgoing edges. Vertices with one label merge."""
+    """Rank a vertex property by the greatest ``measure`` on outgoing edges. Vertices with one label merge.
+
+    Ties go to the smaller label. Labels without any measure rank last, unless ``nulls_first``.
+    """
     best = typed_edges(edges, kind).groupBy("subject_identifier", "subject_type").agg(F.max(measure).alias(measure))
     labelled = join_end(best, typed_vertices(vertices, kind.subject), "subject")
     by_label = labelled.groupBy(label).agg(F.max(measure).alias(measure))
-    return top_k(by_label, [F.desc_nulls_last(measure), F.asc_nulls_last(label)], k)
+    greatest_first = F.desc_nulls_first(measure) if nulls_first else F.desc_nulls_last(measure)
+    return top_k(by_label, [greatest_first, F.asc_nulls_last(label)], k)
 
 
 def _with_properties(rows: DataFrame, properties: Mapping[str, str]) -> DataFrame:

@@ -67,7 +67,10 @@ def approx_similar_players(spark: SparkSession, source_dir: str, threshold: floa
 
 
 def graph_vertex_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """A vector of length 1 for each player, team and game vertex, such that related vertices lie near each other."""
+    """A vector of length 1 for each player, team and game vertex, such that related vertices lie near each other.
+
+    ``grainhouse.operators.graph.embeddings.nearest`` searches the result.
+    """
     lines = materialize(game_graph.appearances(scan_table(spark, source_dir, GAME_DETAILS)))
     games, teams = scan_table(spark, source_dir, GAMES), scan_table(spark, source_dir, TEAMS)
     vertices = game_graph.all_vertices(lines, games, teams)

@@ -61,8 +61,8 @@ def bag(rows):
 
 def assert_matches_sql(result, source_dir, sql):
     actual, expected = result.toArrow(), run_sql(source_dir, sql)
-    assert _columns(actual) == _columns(expected)
-    assert bag(actual.to_pylist()) == bag(expected.to_pylist())
+    assert _columns(actual) == _columns(expected), source_dir
+    assert bag(actual.to_pylist()) == bag(expected.to_pylist()), source_dir
 
 
 def final_plan(rows):
@@ -116,8 +116,9 @@ def _as_dicts(names, rows):
 
 
 def _columns(table):
-    relation = duckdb.from_arrow(table)
-    return list(zip(relation.columns, map(str, relation.types)))
+    with duckdb.connect() as connection:
+        relation = connection.from_arrow(table)
+        return list(zip(relation.columns, map(str, relation.types)))
 
 
 def _plain(value):

@@ -1,5 +1,7 @@
 """Every exact query must agree with its independent statement in SQL, in columns, types and rows."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from grainhouse.plans.activity import queries as activity
@@ -103,8 +105,11 @@ EXPECTED = {
 }
 
 
-@pytest.mark.parametrize("inputs", ["small_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("query", EXPECTED, ids=lambda query: query.__name__)
-def test_query_matches_sql(spark, request, query, inputs):
-    source_dir = request.getfixturevalue(inputs)
-    assert_matches_sql(query(spark, source_dir), source_dir, EXPECTED[query])
+def test_query_matches_sql(spark, small_dir, awkward_dir, empty_dir, query):
+    def compare(source_dir):
+        assert_matches_sql(query(spark, source_dir), source_dir, EXPECTED[query])
+
+    # Each input keeps only one core busy, so the three run side by side.
+    with ThreadPoolExecutor() as pool:
+        list(pool.map(compare, [small_dir, awkward_dir, empty_dir]))
