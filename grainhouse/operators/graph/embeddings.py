@@ -35,6 +35,13 @@ def embed(members: DataFrame, links: DataFrame, dimensions: int = 32, passes: in
     return combined.selectExpr("member", f"CAST(array({', '.join(axes)}) AS array<float>) AS embedding")
 
 
+def embed_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
+    """The ``identifier``, ``type`` and ``embedding`` of each vertex of a property graph."""
+    members = vertices.select(F.xxhash64("type", "identifier").alias("member"), "identifier", "type")
+    ends = (F.xxhash64(f"{end}_type", f"{end}_identifier") for end in ("subject", "object"))
+    return members.join(embed(members, edges.select(*ends).toDF("a", "b")), "member").drop("member")
+
+
 def nearest(embeddings: DataFrame, is_probe: Column, k: int) -> DataFrame:
     """The ``k`` other rows with the greatest ``similarity`` to the one row for which ``is_probe`` holds."""
     others = embeddings.where(~is_probe).withColumn("_probe", embeddings.where(is_probe).select("embedding").scalar())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.communities import communities
 from grainhouse.operators.graph.components import connected_components
-from grainhouse.operators.graph.embeddings import embed
+from grainhouse.operators.graph.embeddings import embed_vertices
 from grainhouse.operators.graph.hops import hops_from
 from grainhouse.operators.graph.links import links_of
 from grainhouse.operators.graph.pagerank import pagerank
@@ -75,12 +75,7 @@ def graph_vertex_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     games, teams = scan_table(spark, source_dir, GAMES), scan_table(spark, source_dir, TEAMS)
     vertices = game_graph.all_vertices(lines, games, teams)
     edges = game_graph.plays_in_edges(lines).unionByName(game_graph.plays_on_edges(lines))
-
-    members = vertices.selectExpr("concat(type, ' ', identifier) AS member", "identifier", "type")
-    links = edges.selectExpr(
-        "concat(subject_type, ' ', subject_identifier) AS a", "concat(object_type, ' ', object_identifier) AS b"
-    )
-    return members.join(embed(members, links), "member").drop("member")
+    return embed_vertices(vertices, edges)
 
 
 def costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:
