@@ -6,16 +6,26 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 
+_MORE_THAN_ANY = 2**31 - 1
+
 
 def join_summary(rows: DataFrame, summary: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a summary that was just aggregated by that key.
+    """Join rows that may crowd on one key to a summary that has few rows per key.
 
-    Adaptive execution splits a hot join partition only if both inputs come straight from a shuffle.
-    A fresh aggregate is already partitioned by the key and would be joined in place, leaving the hot
-    key to one task. ``coalesce`` makes Spark forget that partitioning, so the small side is shuffled
-    again and the join can be split, or broadcast if its measured size allows.
+    Adaptive execution splits a hot join partition only if both inputs come straight from a shuffle and
+    nothing afterwards relies on the join's partitioning. An aggregate by the same key, just before or
+    just after, would share the join's tasks and leave the hot key to one of them. This join stands alone.
     """
-    return rows.join(summary.coalesce(_shuffle_partitions(summary)), list(keys), how)
+    return forget_partitioning(rows.join(forget_partitioning(summary), list(keys), how))
+
+
+def forget_partitioning(rows: DataFrame) -> DataFrame:
+    """Make the next join or aggregate shuffle for itself.
+
+    Coalescing to more partitions than there are moves no row and merges no task. It only hides from the
+    planner how the rows are distributed.
+    """
+    return rows.coalesce(_MORE_THAN_ANY)
 
 
 def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -33,8 +43,6 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would otherwise merge them just before they grow.
     """
-    return rows.repartition(_shuffle_partitions(rows), *keys)
-
-
-def _shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    settings = rows.sparkSession.conf
+    adaptive_start = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return rows.repartition(int(adaptive_start or settings.get("spark.sql.shuffle.partitions")), *keys)

@@ -16,9 +16,9 @@ from grainhouse.operators.dedupe import ranking_columns
 from grainhouse.operators.merge import split_touched, upsert_greatest, upsert_sums
 from grainhouse.operators.metric_arrays import add_days
 from grainhouse.operators.pairs import group_pairs
-from grainhouse.operators.skew import having_keys
+from grainhouse.operators.skew import forget_partitioning, having_keys
 from grainhouse.plans.activity.model import user_activity, with_text_ids
-from grainhouse.plans.games.model import FCT_GAME_DETAILS, IS_IDENTIFIED, PREFERRED_LINE, game_facts
+from grainhouse.plans.games.model import FCT_GAME_DETAILS, PREFERRED_LINE, fact_lines, game_facts
 from grainhouse.plans.metrics.model import ARRAY_METRICS, SITE_HITS, daily_counts
 from grainhouse.plans.profiles.jobs import merge_history
 from grainhouse.plans.web import dated_events
@@ -120,8 +120,8 @@ def load_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame)
 
     A game has to be in ``games``, under its final season, by the time that its lines arrive.
     """
-    facts = game_facts(details.where(IS_IDENTIFIED).join(games, "game_id"), keep=_TIE_BREAKERS)
-    keys, seasons = materialize_partitions(facts.select(*LIVE_GAME_FACTS.key, "dim_season").distinct(), "dim_season")
+    facts = forget_partitioning(game_facts(fact_lines(details, games), keep=_TIE_BREAKERS))
+    keys, seasons = materialize_partitions(facts.select(*LIVE_GAME_FACTS.key, "dim_season"), "dim_season")
     stored_as = {name.removeprefix("dim_").removeprefix("m_"): name for name in LIVE_GAME_FACTS.columns}
     ranking = [stored_as[name] for name in ranking_columns(details, GAME_DETAILS.key, PREFERRED_LINE)]
 

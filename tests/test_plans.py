@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.datelist import datelist_step
 from grainhouse.operators.pairs import group_pairs
+from grainhouse.operators.quality import repeat_report
 from grainhouse.operators.runs import number_runs
 from grainhouse.operators.scd import History, scd2_backfill, scd2_lookup
 from grainhouse.operators.skew import join_summary
@@ -47,6 +48,10 @@ def test_a_hot_key_is_split_when_joined_to_its_own_summary(hot_rows, as_if_large
     assert "skew=true" in final_plan(join_summary(hot_rows, hot_rows.groupBy("key").count(), ["key"]))
 
 
+def test_a_hot_key_is_split_even_when_rows_are_grouped_by_it_next(hot_rows, as_if_large):
+    assert "skew=true" in final_plan(repeat_report(hot_rows, ["key"]))
+
+
 def test_a_hot_key_is_split_in_a_history_lookup(spark, hot_rows, as_if_large):
     history = frame(spark, "key bigint, state string, first int, last int", [(0, "a", 1, 5)])
     assert "skew=true" in final_plan(scd2_lookup(hot_rows, history, SPEC, F.expr("int(sign(abs(payload)))")))
