@@ -4,7 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from grainhouse.session import shuffle_partitions
 
 _MORE_THAN_ANY = 2**31 - 1
 
@@ -43,6 +46,23 @@ def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
 
     Adaptive execution sizes tasks by their input, so it would otherwise merge them just before they grow.
     """
-    settings = rows.sparkSession.conf
-    adaptive_start = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(adaptive_start or settings.get("spark.sql.shuffle.partitions")), *keys)
+    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+
+
+def with_offsets(rows: DataFrame, group: Sequence[str], identity: Sequence[str], size: str) -> DataFrame:
+    """Lay each group's rows end to end and add ``offset``, the total ``size`` of the rows before each.
+
+    The order is that of a hash of ``identity``, and does not depend on how the rows are partitioned. Hash
+    ranges are summed apart, so no task sees all of a large group. The ``group`` columns must not be null.
+    """
+    rank = F.xxhash64(*identity)
+    hash_range = F.shiftright(F.shiftright(rank, 32) * shuffle_partitions(rows.sparkSession), 32)
+    ranged, cell = rows.withColumn("_range", hash_range), [*group, "_range"]
+
+    def before(window: WindowSpec) -> Column:
+        return F.sum(size).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col(size)
+
+    totals = ranged.groupBy(*cell).agg(F.sum(size).alias(size))
+    bases = totals.select(*cell, before(Window.partitionBy(*group).orderBy("_range")).alias("_base"))
+    offset = F.col("_base") + before(Window.partitionBy(*cell).orderBy(rank, *identity))
+    return ranged.join(bases, cell).select(*rows.columns, offset.alias("offset"))

@@ -34,11 +34,15 @@ class Folder:
             stream.close()
 
     def add_text(self, name: str, text: str) -> None:
+        """Add a new text file, which readers see whole or not at all."""
+        self.add_bytes(name, text.encode())
+
+    def add_bytes(self, name: str, content: bytes) -> None:
         """Add a new file, which readers see whole or not at all."""
         draft = self._path_type(self._path, f".{uuid.uuid4().hex}")
         stream = self._files.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._files.rename(draft, self._path_type(self._path, name)):

@@ -5,19 +5,22 @@ from __future__ import annotations
 import json
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
-from functools import cache
+from functools import cache, wraps
 from typing import Any
 
 from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from grainhouse.session import configured
 from grainhouse.sources.folder import Folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+# Without this, the shuffle files of a finished query stay until its plan happens to be garbage-collected.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scope_folder: ContextVar[str | None] = ContextVar("scope_folder", default=None)
 
@@ -38,14 +41,36 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
             _scope_folder.reset(token)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+@contextmanager
+def frugal_scope(spark: SparkSession) -> Iterator[None]:
+    """A scratch scope in which Spark also frees the shuffle files of each query as soon as it has finished."""
+    with scratch_scope(spark), configured(spark, _FREE_SHUFFLES):
+        yield
+
+
+def staged(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a job of several passes over a DataFrame store its result and free all the space that led to it."""
+
+    @wraps(job)
+    def run(rows: DataFrame, *arguments: Any, **options: Any) -> DataFrame:
+        spark = rows.sparkSession
+        path = scratch_path(spark, "result")
+        with frugal_scope(spark):
+            result = job(rows, *arguments, **options)
+            result.write.parquet(path)
+        return spark.read.schema(result.schema).parquet(path)
+
+    return run
+
+
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Cut the lineage of ``rows`` by writing them to shared storage.
 
     The copy survives the loss of executors, and its file sizes give the optimizer true statistics
     where estimates would grow without bound from one pass of an iteration to the next.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,8 +88,13 @@ def materialize_partitions(rows: DataFrame, partition: Column | str) -> tuple[Da
     return stored, [value for (value,) in json.loads(measured["values"])]
 
 
+def application_folder(spark: SparkSession) -> str:
+    """The shared folder that outlives every scope and is freed when the application ends."""
+    return _application_folder(spark.sparkContext, _shared_folder(spark))
+
+
 def _working_folder(spark: SparkSession) -> str:
-    return _scope_folder.get() or _application_folder(spark.sparkContext, _shared_folder(spark))
+    return _scope_folder.get() or application_folder(spark)
 
 
 def _shared_folder(spark: SparkSession) -> str:
