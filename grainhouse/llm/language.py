@@ -49,6 +49,9 @@ class ContextTree:
         parent, has_parent = find(self._grams, grams >> 8)
         self._totals_in_parent = np.bincount(node, self._counts[parent] * has_parent)
 
+    def __len__(self) -> int:
+        return len(self._grams)
+
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
         """The bits that the last byte of each gram costs after its ``order`` bytes of context."""
         bits, waiting = np.zeros(len(grams)), np.arange(len(grams))
