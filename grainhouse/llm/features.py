@@ -11,8 +11,20 @@ from grainhouse.llm.batches import byte_content
 from grainhouse.llm.vectors import distinct, mix, owners, window_hashes
 from grainhouse.llm.words import ALPHANUMERIC, Words
 
+# The beginning of a longer word is a feature too, so that what is learned carries over to its other endings.
+_STEM_BYTES = 6
 # The kinds of byte whose share of a text is measured. All remaining bytes are one more kind.
-_BYTE_KINDS = (string.ascii_lowercase, string.ascii_uppercase, string.digits, " ", "\n", *string.punctuation)
+_BYTE_KINDS = (
+    string.ascii_lowercase,
+    string.ascii_uppercase,
+    string.digits,
+    " ",
+    "\n",
+    ".,:;",
+    "!?",
+    "\"'()-",
+    "#$%&*+/<=>@[\\]^_`{|}~",
+)
 # A measure sets one feature for each of these levels that it reaches.
 _SHARE_LEVELS = 0.5 ** np.arange(1, 7)
 _LENGTH_LEVELS = 2.0 ** np.arange(3, 9)
@@ -30,8 +42,10 @@ def text_features(texts: pa.Array, hash_bits: int) -> tuple[np.ndarray, np.ndarr
     words = Words(texts, ALPHANUMERIC)
     hashes, text_of_word = words.hashes(), owners(words.counts)
     text_of_trait, trait = np.nonzero(_traits(texts, words, hashes))
-    features = mix(np.concatenate([hashes, trait.astype(np.uint64)])) >> (64 - hash_bits)
-    pairs = distinct(np.concatenate([text_of_word, text_of_trait]) << hash_bits | features.astype(np.int64))
+    stems = words.hashes(_STEM_BYTES)
+    features = mix(np.concatenate([hashes, stems, trait.astype(np.uint64)])) >> (64 - hash_bits)
+    text = np.concatenate([text_of_word, text_of_word, text_of_trait])
+    pairs = distinct(text << hash_bits | features.astype(np.int64))
     return pairs >> hash_bits, pairs & ((1 << hash_bits) - 1)
 
 
@@ -42,10 +56,21 @@ def _traits(texts: pa.Array, words: Words, hashes: np.ndarray) -> np.ndarray:
     cells = np.repeat(np.arange(len(texts)) * n_kinds, sizes) + _kind_of_byte()[content]
     byte_counts = np.bincount(cells, minlength=len(texts) * n_kinds).reshape(len(texts), n_kinds)
 
-    starts, n_windows = words.windows(3), np.maximum(words.counts - 2, 0)
-    different = distinct(owners(n_windows) << 40 | (window_hashes(hashes, 3)[starts] >> 24).astype(np.int64))
-    repeats = n_windows - np.bincount(different >> 40, minlength=len(texts))
-
-    shares = np.column_stack([byte_counts / np.maximum(sizes, 1)[:, None], repeats / np.maximum(n_windows, 1)])
+    repeats = _repeated_share(words, hashes, width=3), _stuttered_share(words, hashes)
+    shares = np.column_stack([byte_counts / np.maximum(sizes, 1)[:, None], *repeats])
     levels = (shares[:, :, None] >= _SHARE_LEVELS).reshape(len(texts), -1)
     return np.hstack([levels, words.counts[:, None] < _LENGTH_LEVELS])
+
+
+def _repeated_share(words: Words, hashes: np.ndarray, width: int) -> np.ndarray:
+    """The share of each text's windows of ``width`` words that it has had before."""
+    starts, n_windows = words.windows(width), np.maximum(words.counts - width + 1, 0)
+    different = distinct(owners(n_windows) << 40 | (window_hashes(hashes, width)[starts] >> 24).astype(np.int64))
+    return (n_windows - np.bincount(different >> 40, minlength=len(n_windows))) / np.maximum(n_windows, 1)
+
+
+def _stuttered_share(words: Words, hashes: np.ndarray) -> np.ndarray:
+    """The share of each text's words that the next word repeats."""
+    firsts = words.windows(2)
+    text, _ = words.locate(firsts[hashes[firsts] == hashes[firsts + 1]])
+    return np.bincount(text, minlength=len(words.counts)) / np.maximum(words.counts, 1)

@@ -8,6 +8,8 @@ the sum of the weights of its hashed features, and ordered thresholds cut the sc
 
 from __future__ import annotations
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -34,15 +36,15 @@ class Training:
         hash_bits: The model has ``2 ** hash_bits`` weights of four bytes, and a text has at most as many features.
         epochs: Passes over the sample; small samples get more, to make ``min_steps`` updates.
         learning_rate: The size of a weight's first step. Later steps shrink with the gradients seen.
-        sparsity: A weight stays 0 until its summed gradient exceeds this, so long texts gather little noise.
+        sparsity: The L1 penalty on the summed loss. It keeps most weights 0, so long texts gather little noise.
     """
 
     max_rows: int = 20_000
     hash_bits: int = 22
-    epochs: int = 4
-    min_steps: int = 600
-    learning_rate: float = 1.0
-    sparsity: float = 1.5
+    epochs: int = 5
+    min_steps: int = 1500
+    learning_rate: float = 3.0
+    sparsity: float = 2.0
     seed: int = 0
 
 
@@ -114,7 +116,7 @@ def _fit(features: pa.ListArray, grades: np.ndarray, n_grades: int, training: Tr
     thresholds = np.log(below / (1 - below))
     spacing, spacing_squares = np.append(thresholds[0], np.log(np.diff(thresholds))), np.ones(n_grades - 1)
 
-    for batch in _batches(len(grades), training):
+    for epoch, batch in _batches(len(grades), training):
         lengths = bounds[batch + 1] - bounds[batch]
         row, feature = owners(lengths), columns[ranges(bounds[batch], lengths)]
         by_score, by_threshold = loss_gradients(np.bincount(row, weights[feature], len(batch)), grades[batch], thresholds)
@@ -124,7 +126,7 @@ def _fit(features: pa.ListArray, grades: np.ndarray, n_grades: int, training: Tr
         squares[touched] += gradient**2
         after = np.sqrt(squares[touched])
         pulls[touched] += gradient - (after - before) / training.learning_rate * weights[touched]
-        excess = pulls[touched] - np.clip(pulls[touched], -training.sparsity, training.sparsity)
+        excess = pulls[touched] - np.clip(pulls[touched], -epoch * training.sparsity, epoch * training.sparsity)
         weights[touched] = -excess * training.learning_rate / (1 + after)
 
         by_spacing = np.cumsum(by_threshold[::-1])[::-1] * np.append(1, np.exp(spacing[1:]))
@@ -134,12 +136,13 @@ def _fit(features: pa.ListArray, grades: np.ndarray, n_grades: int, training: Tr
     return OrdinalModel(weights.copy(), thresholds)
 
 
-def _batches(rows: int, training: Training) -> list[np.ndarray]:
-    if not rows:
-        return []
-    per_epoch, random = -(-rows // _BATCH_ROWS), np.random.default_rng(training.seed)
-    epochs = max(training.epochs, -(-training.min_steps // per_epoch))
-    return [batch for _ in range(epochs) for batch in np.array_split(random.permutation(rows), per_epoch)]
+def _batches(rows: int, training: Training) -> Iterator[tuple[int, np.ndarray]]:
+    """The rows of each mini-batch, with the number of its epoch from 1."""
+    per_epoch, random = math.ceil(rows / _BATCH_ROWS), np.random.default_rng(training.seed)
+    epochs = max(training.epochs, math.ceil(training.min_steps / per_epoch)) if rows else 0
+    for epoch in range(1, epochs + 1):
+        for batch in np.array_split(random.permutation(rows), per_epoch):
+            yield epoch, batch
 
 
 def _describe(piece: pa.RecordBatch, hash_bits: int) -> Columns:

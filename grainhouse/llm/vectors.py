@@ -82,6 +82,21 @@ def find(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return index, ordered[index] == values
 
 
+def slice_hashes(content: bytes, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of each slice. None may be empty, and ``content`` must go on for seven bytes after the last."""
+    eights, left = np.ndarray(len(content) - 7, "<u8", content, strides=(1,)), stops - starts
+
+    def hashed(at: np.ndarray, left: np.ndarray) -> np.ndarray:
+        left = left.astype(np.uint64)
+        return mix((eights[at] << 64 - 8 * np.minimum(left, 8)) + left * GOLDEN)
+
+    hashes, longer = hashed(starts, left), np.flatnonzero(left > 8)
+    further = (left[longer] - 1) >> 3
+    owner, skipped = np.repeat(longer, further), 8 * ranges(np.ones_like(further), further)
+    np.add.at(hashes, owner, hashed(starts[owner] + skipped, left[owner] - skipped))
+    return hashes
+
+
 def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     """For each position, a hash of the ``width`` hashes that start there, or of as many as are left."""
     combined = hashes.copy()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.llm.batches import Columns, binaries, byte_content, computed, padded
-from grainhouse.llm.vectors import GOLDEN, bounds_of, mix, ranges
+from grainhouse.llm.vectors import bounds_of, ranges, slice_hashes
 
 _SPACE = ord(" ")
 
@@ -47,21 +47,16 @@ class Words:
         self.bounds = np.searchsorted(self._edges, self.text_bounds) // 2
         self.counts = np.diff(self.bounds)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash of each word."""
-        lengths = self.stops - self.starts
-        chunks = (lengths + 7) >> 3
-        at = np.repeat(self.starts, chunks) + 8 * ranges(np.zeros_like(chunks), chunks)
-        left = (np.repeat(self.stops, chunks) - at).astype(np.uint64)
-        eights = np.ndarray(len(self.content) - 7, "<u8", self.content, strides=(1,))
-        own_bytes = eights[at] << 8 * (8 - np.minimum(left, 8))
-        totals = np.cumsum(mix(own_bytes + left * GOLDEN))
-        return np.diff(totals[bounds_of(chunks)[1:] - 1], prepend=np.uint64(0))
-
-    def coded(self) -> tuple[np.ndarray, pa.Array]:
-        """Each word's place in the list of distinct words, and that list."""
-        words_and_gaps = binaries(np.frombuffer(self.content, np.uint8), np.append(self._edges, len(self.content)))
-        encoded = words_and_gaps.take(np.arange(0, len(self._edges), 2)).dictionary_encode()
+    def hashes(self, max_bytes: int | None = None) -> np.ndarray:
+        """A 64-bit hash of each word, or of its first ``max_bytes``."""
+        stops = self.stops if max_bytes is None else np.minimum(self.stops, self.starts + max_bytes)
+        return slice_hashes(self.content, self.starts, stops)
+
+    def coded(self, numbers: np.ndarray | None = None) -> tuple[np.ndarray, pa.Array]:
+        """The place of each word, or of each of the given ones, in the list of the distinct ones, and that list."""
+        numbers = np.arange(len(self.starts)) if numbers is None else numbers
+        words_and_gaps = binaries(np.frombuffer(self.content, np.uint8), self._edges if len(self._edges) else [0])
+        encoded = words_and_gaps.take(2 * numbers).dictionary_encode()
         return encoded.indices.to_numpy(), encoded.dictionary
 
     def windows(self, width: int) -> np.ndarray:
