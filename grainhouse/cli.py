@@ -7,6 +7,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import date
+from types import ModuleType
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,8 +20,13 @@ from grainhouse.plans.actors import jobs as actors
 from grainhouse.plans.actors import queries as actor_queries
 from grainhouse.plans.games import jobs as games
 from grainhouse.plans.games import queries as game_queries
+from grainhouse.plans.graph import increments
 from grainhouse.plans.graph import jobs as graph
 from grainhouse.plans.graph import queries as graph_queries
+from grainhouse.plans.marts import analyses
+from grainhouse.plans.marts import queries as mart_queries
+from grainhouse.plans.marts.reports import run_reports
+from grainhouse.plans.marts.user_months import load_user_months
 from grainhouse.plans.metrics import jobs as metrics
 from grainhouse.plans.metrics import queries as metric_queries
 from grainhouse.plans.networks import queries as network_queries
@@ -27,25 +34,43 @@ from grainhouse.plans.profiles import jobs as profiles
 from grainhouse.plans.profiles import queries as profile_queries
 from grainhouse.plans.quality import jobs as quality
 from grainhouse.plans.quality import queries as quality_queries
-from grainhouse.plans.refresh import refresh, repair_late_events
+from grainhouse.plans.refresh import backfill_web, refresh, repair_late_events
 from grainhouse.session import build_session
 from grainhouse.sources.warehouse import Warehouse
 from grainhouse.streaming import queries as stream_queries
 from grainhouse.streaming.jobs import STREAMS, follow_folder
 
-# Each job takes a warehouse and the source folder. Its other required parameters become options.
+# A job's parameters, besides the warehouse and the source folder, become the options of its command.
 _JOBS = {
     "refresh": refresh,
     "repair": repair_late_events,
+    "backfill": backfill_web,
     "actors": actors.run_actor_history,
+    "repair-actors": actors.run_credit_repair,
     "activity": activity.run_user_activity,
     "metrics": metrics.run_site_metrics,
     "facts": games.run_game_facts,
+    "add-facts": games.run_fact_increment,
+    "seasons": games.run_season_history,
     "graph": graph.run_game_graph,
+    "add-graph": increments.run_graph_increment,
     "profiles": profiles.run_profiles,
     "conform": quality.load_feeds,
+    "user-months": load_user_months,
+    "reports": run_reports,
 }
-_PARSERS = {"date": date.fromisoformat, "int": int}
+
+# How the parameters of each type are read from the command line.
+_OPTION_TYPES = {
+    "date": {"type": date.fromisoformat},
+    "int": {"type": int},
+    "float": {"type": float},
+    "bool": {"action": "store_true"},
+    "str | None": {},
+    "Sequence[str]": {"nargs": "+"},
+}
+
+_ROWS_SHOWN = 60
 
 _QUERY_MODULES = (
     actor_queries,
@@ -56,6 +81,7 @@ _QUERY_MODULES = (
     network_queries,
     profile_queries,
     quality_queries,
+    mart_queries,
     stream_queries,
     learning_queries,
 )
@@ -70,19 +96,27 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 
 def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    job = _JOBS[arguments.command]
-    options = {name: getattr(arguments, name) for name in _options(job)}
-    _deliver(job(Warehouse(spark, arguments.warehouse, arguments.run_id), arguments.sources, **options))
+    job, warehouse = _JOBS[arguments.command], Warehouse(spark, arguments.warehouse, arguments.run_id)
+    inputs = [arguments.sources] if "sources" in arguments else []
+    _deliver(job(warehouse, *inputs, **_given(job, arguments)), arguments.output)
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
     warehouse = Warehouse(spark, arguments.warehouse)
-    query = follow_folder(warehouse, arguments.sources, arguments.name, arguments.files_per_batch, arguments.every)
-    query.awaitTermination()
+    follow_folder(warehouse, arguments.sources, arguments.name, **_given(follow_folder, arguments)).awaitTermination()
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    _deliver(_queries()[arguments.name](spark, arguments.sources), arguments.output)
+    query = _queries()[arguments.name]
+    options = _given(query, arguments)
+    if arguments.sources:
+        _deliver(query(spark, arguments.sources, **options), arguments.output)
+        return
+    analysis = _functions(analyses)[arguments.name]
+    if options.keys() != _options(analysis).keys():
+        wanted = " and ".join(map(_flag, _options(analysis))) or "no dates"
+        raise SystemExit(f"on a warehouse, {arguments.name} takes {wanted}")
+    _deliver(analysis(Warehouse(spark, arguments.warehouse), **options), arguments.output)
 
 
 def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -90,72 +124,94 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
     _deliver(spark.sql(arguments.statement), arguments.output)
 
 
+def _fold(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    for table in WAREHOUSE_TABLES:
+        if not arguments.tables or table.name in arguments.tables:
+            Warehouse(spark, arguments.warehouse).fold(table)
+
+
 def _list_unused(spark: SparkSession, arguments: argparse.Namespace) -> None:
     for table in WAREHOUSE_TABLES:
         for folder in Warehouse(spark, arguments.warehouse).unused_folders(table):
             print(folder)
 
 
-def _deliver(result: DataFrame, output: str | None = None) -> None:
+def _deliver(result: DataFrame, output: str | None) -> None:
     if output:
         result.write.parquet(output)
     else:
-        result.show(truncate=40)
+        result.show(_ROWS_SHOWN, truncate=40)
+
 
+def _queries() -> dict[str, Callable[..., DataFrame]]:
+    return {name: function for module in _QUERY_MODULES for name, function in _functions(module).items()}
 
-def _queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
-    return {
-        name: function
-        for module in _QUERY_MODULES
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
 
+def _functions(module: ModuleType) -> dict[str, Callable[..., DataFrame]]:
+    members = inspect.getmembers(module, inspect.isfunction)
+    return {name: each for name, each in members if each.__module__ == module.__name__ and not name.startswith("_")}
 
-def _options(job: Callable) -> dict[str, Callable[[str], object]]:
-    parameters = list(inspect.signature(job).parameters.values())[2:]
-    return {each.name: _PARSERS[each.annotation] for each in parameters if each.default is each.empty}
 
+def _options(function: Callable) -> dict[str, inspect.Parameter]:
+    parameters = inspect.signature(function).parameters
+    return {name: parameter for name, parameter in parameters.items() if parameter.annotation in _OPTION_TYPES}
 
-def _summary(function: Callable) -> str:
-    return inspect.getdoc(function).splitlines()[0].replace("``", "")
+
+def _given(function: Callable, arguments: argparse.Namespace) -> dict[str, Any]:
+    return {name: getattr(arguments, name) for name in _options(function) if name in arguments}
+
+
+def _flag(parameter: str) -> str:
+    return f"--{parameter.replace('_', '-')}"
+
+
+def _add_command(commands: Any, name: str, function: Callable, *parents: argparse.ArgumentParser) -> Any:
+    """A command that is described by the first line of the function's docstring and has its options."""
+    summary = inspect.getdoc(function).splitlines()[0].replace("``", "").replace("%", "%%")
+    command = commands.add_parser(name, parents=parents, help=summary, description=summary)
+    for option, parameter in _options(function).items():
+        is_required = parameter.default is parameter.empty
+        settings = {"required": is_required, "help": None if is_required else f"default: {parameter.default}"}
+        command.add_argument(_flag(option), default=argparse.SUPPRESS, **settings, **_OPTION_TYPES[parameter.annotation])
+    return command
 
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("grainhouse", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     sources, warehouse, output = (argparse.ArgumentParser(add_help=False) for _ in range(3))
     sources.add_argument("--sources", required=True, help="folder of the raw tables")
     warehouse.add_argument("--warehouse", required=True, help="folder of the modelled tables")
     output.add_argument("--output", help="new folder to write the result to, instead of showing it")
 
     for name, job in _JOBS.items():
-        command = commands.add_parser(name, parents=[sources, warehouse], help=_summary(job))
+        inputs = [sources] if "source_dir" in inspect.signature(job).parameters else []
+        command = _add_command(commands, name, job, *inputs, warehouse, output)
         command.add_argument("--run-id", help="name of this run; give it again to resume after a stop")
-        for option, parse in _options(job).items():
-            command.add_argument(f"--{option.replace('_', '-')}", type=parse, required=True)
         command.set_defaults(run=_run_job)
 
-    stream = commands.add_parser("stream", parents=[sources, warehouse], help=_summary(follow_folder))
+    stream = _add_command(commands, "stream", follow_folder, sources, warehouse)
     stream.add_argument("name", choices=STREAMS)
-    stream.add_argument("--files-per-batch", type=int, default=1000)
-    stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.set_defaults(run=_run_stream)
 
-    query = commands.add_parser(
-        "query",
-        parents=[sources, output],
-        help="Run a ready-made query.",
-        epilog="\n".join(f"{name}: {_summary(function)}" for name, function in _queries().items()),
-        formatter_class=argparse.RawDescriptionHelpFormatter,
-    )
-    query.add_argument("name", choices=_queries(), metavar="name")
+    query = commands.add_parser("query", help="Run a ready-made query on the raw tables or on a warehouse.")
     query.set_defaults(run=_run_query)
-
-    sql = commands.add_parser("sql", parents=[sources, warehouse, output], help="Run Spark SQL over all tables.")
+    queries = query.add_subparsers(dest="name", required=True, metavar="name")
+    for name, function in _queries().items():
+        origin = _add_command(queries, name, function, output).add_mutually_exclusive_group(required=True)
+        origin.add_argument("--sources", help="folder of the raw tables")
+        if name in _functions(analyses):
+            origin.add_argument("--warehouse", help="folder of the modelled tables, to answer from those instead")
+
+    sql = commands.add_parser("sql", parents=[warehouse, output], help="Run Spark SQL over all tables.")
+    sql.add_argument("--sources", help="folder of the raw tables, if the statement needs them")
     sql.add_argument("statement")
     sql.set_defaults(run=_run_sql)
 
+    fold = commands.add_parser("fold", parents=[warehouse], help="Rewrite merged tables, so that they read faster.")
+    fold.add_argument("--tables", nargs="+", choices=[table.name for table in WAREHOUSE_TABLES], metavar="TABLE")
+    fold.set_defaults(run=_fold)
+
     unused = commands.add_parser("unused", parents=[warehouse], help="List the folders that no table reads any more.")
     unused.set_defaults(run=_list_unused)
     return parser

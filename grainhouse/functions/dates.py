@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import calendar
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -15,6 +16,11 @@ def month_start(day: Column | str) -> Column:
     return F.trunc(day, "month").alias("month_start")
 
 
+def month_end(day: date) -> date:
+    """The last day of the month."""
+    return day.replace(day=calendar.monthrange(day.year, day.month)[1])
+
+
 def days_between(first: date, last: date) -> list[date]:
     """The days from ``first`` through ``last``."""
     return [first + timedelta(days=offset) for offset in range((last - first).days + 1)]

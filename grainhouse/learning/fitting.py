@@ -49,7 +49,7 @@ def squared_errors(rows: DataFrame, label: str, predictions: Mapping[str, Column
 def area_under_roc(rows: DataFrame, label: str, score: str) -> float:
     """The chance that a true example scores above a false one, with ties counting half."""
     scored = rows.select(F.col(label).cast("double").alias("label"), F.col(score).cast("double").alias("rawPrediction"))
-    return BinaryClassificationEvaluator().evaluate(scored)
+    return BinaryClassificationEvaluator(numBins=0).evaluate(scored)
 
 
 def _training_set(

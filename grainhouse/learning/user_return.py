@@ -3,19 +3,18 @@
 from __future__ import annotations
 
 import logging
-from datetime import date, timedelta
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.functions.arrays import span
 from grainhouse.learning.fitting import area_under_roc, fit_probability, squared_errors
 from grainhouse.plans.activity.model import WEEK
 from grainhouse.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
-TRAINING_WEEKS = 3
-
 
 def _recent_rate(half_life: int) -> str:
     """The log of the share of days on which the user was active, with older days fading."""
@@ -38,13 +37,14 @@ _FEATURES = {
 def predict_returns(lists: DataFrame, as_of: date) -> DataFrame:
     """For each user known on ``as_of``, the ``probability`` of being active in the next seven days.
 
-    The model learns from earlier weeks whose outcome was known by ``as_of``. Later dates in the lists
+    The model learns from every earlier week of every user, up to ``as_of``. Later dates in the lists
     serve only to fill in ``returned`` and to log how the model compares with the baselines.
     """
     lists = materialize(lists.select("user_id", "dates_active"))
-    past_weeks = [as_of - timedelta(weeks=weeks) for weeks in range(1, TRAINING_WEEKS + 1)]
+    weeks_known = F.floor(F.datediff(F.lit(as_of), F.array_min("dates_active")) / WEEK).cast("int")
+    past_weeks = F.transform(span(F.lit(1), weeks_known), lambda weeks: F.date_sub(F.lit(as_of), weeks * WEEK))
     probability, usual_share = fit_probability(_examples(lists, past_weeks), list(_FEATURES), "returned")
-    predicted = _examples(lists, [as_of]).withColumn("probability", probability)
+    predicted = _examples(lists, F.lit([as_of])).withColumn("probability", probability)
     scored = materialize(predicted.select("user_id", "weekly_active", "returned", "probability"))
 
     scores = ("probability", "weekly_active")
@@ -55,10 +55,10 @@ def predict_returns(lists: DataFrame, as_of: date) -> DataFrame:
     return scored
 
 
-def _examples(lists: DataFrame, days: list[date]) -> DataFrame:
+def _examples(lists: DataFrame, days: Column) -> DataFrame:
     """Features and outcome of each user as seen from each of ``days`` on which the user was already known."""
     return (
-        lists.withColumn("day", F.explode(F.lit(days)))
+        lists.withColumn("day", F.explode(days))
         .withColumn("offsets", F.expr("transform(dates_active, active -> datediff(day, active))"))
         .withColumn("ages", F.expr("filter(offsets, age -> age >= 0)"))
         .where("array_min(dates_active) <= day")

@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 
 from grainhouse.llm.batches import Columns, binaries, byte_content, map_groups, map_pieces, numbers
 from grainhouse.llm.vectors import component_labels, mix, owners, random_keys, ranges
-from grainhouse.operators.skew import having_keys, join_summary
+from grainhouse.operators.skew import join_summary
 from grainhouse.sources.scratch import materialize, materialize_measured
 
 # How many levels the recursion descends in each pass over the cluster. Most sets are alone after the first.
-_LEVELS_PER_PASS = (1, 2, 3)
+_LEVELS_PER_PASS = (2, 4)
 
 
 @dataclass(frozen=True)
@@ -86,29 +86,30 @@ def embedding(signatures: np.ndarray) -> Columns:
     }
 
 
-def candidate_groups(sets: DataFrame, search: ChosenPath) -> DataFrame:
-    """Overlapping groups (``group``, ``member``) of the sets that the search could not tell apart.
+def candidate_labels(sets: DataFrame, search: ChosenPath) -> DataFrame:
+    """Rows of ``member`` and ``label``, where sets that some bucket could not tell apart have the same label.
 
-    ``sets`` has a numeric ``member`` and an :func:`embedding`. A bucket gives one row for each of its sets
-    that resembles another, and never one for each pair.
+    ``sets`` has a numeric ``member`` and an :func:`embedding`. A bucket gives rows for each of its sets that
+    resembles another, and never for each pair. One that is still large at the greatest depth is labelled as a
+    whole, so that no link in it is lost.
     """
     frontier = sets.withColumn("paths", F.lit(random_keys(search.seed + 1, search.runs).view(np.int64).tolist()))
     found = []
     for levels in _LEVELS_PER_PASS:
         descend = partial(_descend, levels=levels, search=search)
         placed = map_pieces(frontier.select("member", "signature", "paths"), descend, "bucket bigint, member bigint")
-        compared, measured = materialize_measured(
-            _compare_buckets(materialize(placed), sets, search), unsettled=F.count_if("unsettled")
-        )
-        found.append(compared.where("label <> member").select(F.col("label").alias("group"), "member"))
-        if not measured["unsettled"]:
+        compared = materialize(_compare_buckets(materialize(placed), sets, search))
+        found.append(compared.where("label <> member").select("label", "member"))
+
+        unsettled = compared.where("unsettled").select("bucket").distinct()
+        unsettled, measured = materialize_measured(unsettled, buckets=F.count("*"))
+        if not measured["buckets"]:
             break
-        still_large = having_keys(compared, compared.where("unsettled"), ["bucket"])
+        still_large = compared.join(unsettled, "bucket")
         frontier = still_large.groupBy("member").agg(F.collect_set("bucket").alias("paths")).join(sets, "member")
     else:
-        found.append(still_large.select(F.col("pivot").alias("group"), "member"))
-    stars = reduce(DataFrame.union, found).select("group", F.explode(F.array("group", "member")).alias("member"))
-    return stars.distinct()
+        found.append(still_large.select("pivot", "member"))
+    return reduce(DataFrame.union, found).select("label", F.explode(F.array("label", "member")).alias("member"))
 
 
 def _descend(piece: pa.RecordBatch, levels: int, search: ChosenPath) -> Columns:

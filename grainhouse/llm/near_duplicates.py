@@ -11,19 +11,21 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.llm.batches import Columns, map_groups, map_pieces, numbers
-from grainhouse.llm.chosen_path import ChosenPath, candidate_groups, embedding
+from grainhouse.llm.chosen_path import ChosenPath, candidate_labels, embedding
 from grainhouse.llm.corpus import KEY, TEXT, unwrap, wrap, wrap_distinct
 from grainhouse.llm.expressions import WORD
 from grainhouse.llm.shingles import Shingles
 from grainhouse.llm.vectors import component_labels, random_keys
 from grainhouse.operators.graph.components import connected_components
-from grainhouse.operators.skew import join_summary, with_offsets
+from grainhouse.operators.skew import join_summary
 from grainhouse.sources.scratch import materialize, staged
 
+BLOCK_BYTES = 2 << 20
+
 # Pieces this small keep their shingles in the processor's cache while every token of the signature is taken.
 _SIGNING_BYTES = 256 << 10
 # What a text counts towards a block besides its bytes, so that a block of short texts has few rows too.
@@ -31,7 +33,7 @@ _TEXT_OVERHEAD = 1024
 
 
 def similarity_classes(
-    docs: DataFrame, shingle_words: int = 5, search: ChosenPath = ChosenPath(), block_bytes: int = 2 << 20
+    docs: DataFrame, shingle_words: int = 5, search: ChosenPath = ChosenPath(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Link documents whose sets of ``shingle_words``-word shingles have a Jaccard similarity of the threshold or more.
 
@@ -41,60 +43,77 @@ def similarity_classes(
     A text without words has no links. No link is false, and each is found with the search's recall or more.
 
     Exact copies are compared once. Different texts that are near each other take quadratic work, which is
-    shared out in tiles of two blocks of ``block_bytes``.
+    shared out in tiles of two blocks of about ``block_bytes``.
     """
-    classes = wrap(docs).join(_classes(docs, shingle_words, search, block_bytes), list(KEY), "left")
+    classes = _classes(docs, shingle_words, search, block_bytes)
     return unwrap(
-        classes,
-        class_id=F.coalesce("first.doc_id", F.col("document.doc_id").cast("bigint")),
+        wrap(docs).withColumn("digest", _digest()).join(_shuffled(classes), "digest", "left"),
+        class_id=F.when(F.isnull("first"), F.col("document.doc_id").cast("bigint")).otherwise(F.col("first.doc_id")),
         class_size=F.coalesce("class_size", F.lit(1)),
         n_links=F.coalesce("n_links", F.lit(0)),
     )
 
 
 def drop_near_duplicates(
-    docs: DataFrame, shingle_words: int = 5, search: ChosenPath = ChosenPath(), block_bytes: int = 2 << 20
+    docs: DataFrame, shingle_words: int = 5, search: ChosenPath = ChosenPath(), block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """One row of the first document of each of the :func:`similarity_classes`."""
     classes = _classes(docs, shingle_words, search, block_bytes)
-    later = classes.where("id <> first.id OR version <> first.version")
+    linked = wrap(docs).select(*KEY, _digest().alias("digest")).join(classes, "digest")
+    later = linked.where("id <> first.id OR version <> first.version").select(*KEY).distinct()
     return unwrap(wrap_distinct(docs).join(later, list(KEY), "left_anti"))
 
 
+def _digest() -> Column:
+    """Two hashes that identify a text. The search uses only one, as a clash there merely joins neighbourhoods."""
+    return F.struct(F.col("version").alias("member"), F.xxhash64(F.lit(1), TEXT).alias("check"))
+
+
+def _shuffled(rows: DataFrame) -> DataFrame:
+    """Rule out broadcasting a table that grows with the corpus, so that the plan is the same at every size."""
+    return rows.hint("merge")
+
+
 @staged
 def _classes(docs: DataFrame, width: int, search: ChosenPath, block_bytes: int) -> DataFrame:
-    """The key of each linked document, its ``n_links``, and the ``first`` document and the size of its class."""
-    # The two hashes together identify a text. The search uses one, as a clash there only joins neighbourhoods.
-    digest = F.struct(F.col("version").alias("member"), F.xxhash64(F.lit(1), TEXT).alias("check")).alias("digest")
+    """The ``digest`` of each linked text, its ``n_links``, and the ``first`` document and the size of its class."""
     worded = wrap(docs).where(F.col(TEXT).rlike(WORD))
-    worded = worded.select(*KEY, F.col("document.doc_id").cast("bigint").alias("doc_id"), digest, TEXT)
-    documents = materialize(worded.drop("text").distinct())
-    copies = documents.groupBy("digest").agg(F.count("*").alias("copies"))
-
-    neighbourhoods = _neighbourhoods(worded.select("digest", "text"), width, search)
-    candidates = worded.select("digest.member", "digest", "text").join(neighbourhoods, "member")
-    verified = _verify(candidates.dropDuplicates(["digest"]).join(copies, "digest"), width, search, block_bytes)
-    parts = connected_components(verified.selectExpr("label AS group", "digest AS member"))
-    linked = verified.groupBy("digest").agg(F.sum("links").alias("links"))
-
-    per_text = (
-        copies.join(linked, "digest", "left")
-        .join(parts.selectExpr("member AS digest", "part"), "digest", "left")
-        .selectExpr("digest", "coalesce(part, digest) AS part", "copies - 1 + coalesce(links, 0) AS n_links")
-    )
-    members = materialize(join_summary(documents, per_text.where("n_links > 0"), ["digest"]))
-    first = F.min(F.struct(*KEY, "doc_id")).alias("first")
-    classes = members.groupBy("part").agg(first, F.count("*").alias("class_size"))
-    return join_summary(members, classes, ["part"]).select(*KEY, "n_links", "first", "class_size")
+    worded = worded.select(*KEY, F.col("document.doc_id").cast("bigint").alias("doc_id"), _digest().alias("digest"), TEXT)
+    size = F.octet_length("text") + F.lit(_TEXT_OVERHEAD).cast("bigint")
+    documents = worded.select("digest", size.alias("size"), F.struct(*KEY, "doc_id").alias("first")).distinct()
+    texts = materialize(documents.groupBy("digest", "size").agg(F.min("first").alias("first"), F.count("*").alias("copies")))
+
+    verified = _verify(worded.select(*KEY, "text"), _candidates(texts, worded, width, search), width, search, block_bytes)
+    linked = texts.join(_merge_labels(verified, F.sum("links").alias("links")), F.col("digest") == F.col("member"), "left")
+    n_links = F.col("copies") - 1 + F.coalesce("links", F.lit(0))
+    linked = linked.select("digest", "first", "copies", F.coalesce("part", "digest").alias("part"), n_links.alias("n_links"))
+    linked = materialize(linked.where("n_links > 0"))
+    classes = linked.groupBy("part").agg(F.min("first").alias("first"), F.sum("copies").alias("class_size"))
+    return join_summary(linked.select("digest", "part", "n_links"), classes, ["part"]).drop("part")
 
 
 @staged
-def _neighbourhoods(texts: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+def _candidates(texts: DataFrame, worded: DataFrame, width: int, search: ChosenPath) -> DataFrame:
+    """The ``texts`` that the search could not tell from some other, each with its ``neighbourhood``."""
     sign = partial(_sign, width=width, keys=random_keys(search.seed, search.tokens))
-    signed = map_pieces(texts, sign, "member bigint, check bigint, signature binary, sketch binary", _SIGNING_BYTES)
+    schema = "member bigint, check bigint, signature binary, sketch binary"
+    signed = map_pieces(worded.select("digest", "text"), sign, schema, _SIGNING_BYTES)
     sets = materialize(signed.dropDuplicates(["member", "check"]).drop("check"))
-    groups = materialize(candidate_groups(sets, search))
-    return connected_components(groups).selectExpr("member", "part AS neighbourhood")
+    neighbourhoods = _merge_labels(candidate_labels(sets, search)).withColumnRenamed("part", "neighbourhood")
+    return texts.join(neighbourhoods, F.col("digest.member") == F.col("member")).drop("member")
+
+
+def _merge_labels(labelled: DataFrame, *totals: Column) -> DataFrame:
+    """One row for each ``member``, with a ``part`` that all have whom shared values of ``label`` connect.
+
+    A member has one label at most for each of its buckets or tiles, and they nearly always agree. Components
+    are therefore computed only among the labels that disagree.
+    """
+    members = materialize(labelled.groupBy("member").agg(F.collect_set("label").alias("labels"), *totals))
+    disputed = members.where(F.size("labels") > 1).selectExpr("array_min(labels) AS group", "explode(labels) AS member")
+    parts = connected_components(materialize(disputed.distinct())).selectExpr("member AS label", "part")
+    merged = members.withColumn("label", F.array_min("labels")).join(parts, "label", "left")
+    return merged.withColumn("part", F.coalesce("part", "label")).drop("label", "labels")
 
 
 def _sign(piece: pa.RecordBatch, width: int, keys: np.ndarray) -> Columns:
@@ -102,21 +121,21 @@ def _sign(piece: pa.RecordBatch, width: int, keys: np.ndarray) -> Columns:
     return {"member": member, "check": check, **embedding(Shingles(piece["text"], width).signatures(keys))}
 
 
-@staged
-def _verify(texts: DataFrame, width: int, search: ChosenPath, block_bytes: int) -> DataFrame:
-    """For each text and tile in which it has ``links``, their number and a ``label`` that linked texts share."""
-    sized = materialize(texts.withColumn("size", F.octet_length("text") + F.lit(_TEXT_OVERHEAD).cast("bigint")))
-    placed = with_offsets(sized.select("neighbourhood", "digest", "size"), ["neighbourhood"], ["digest"], "size")
-    placed = materialize(placed.select("neighbourhood", "digest", F.expr(f"offset DIV {block_bytes}").alias("block")))
-    extents = placed.groupBy("neighbourhood").agg(F.max("block").alias("last_block"))
+def _verify(docs: DataFrame, candidates: DataFrame, width: int, search: ChosenPath, block_bytes: int) -> DataFrame:
+    """For each text (``member``) and tile in which it has ``links``, their number and a ``label`` that they share."""
+    extents = candidates.groupBy("neighbourhood").agg(F.ceil(F.sum("size") / block_bytes).alias("blocks"))
+    placed = join_summary(candidates, extents, ["neighbourhood"]).select("*", "first.id", "first.version")
     tiles = (
-        sized.join(join_summary(placed, extents, ["neighbourhood"]).drop("neighbourhood"), "digest")
-        .withColumn("other", F.explode(F.sequence(F.lit(0), "last_block")))
+        docs.join(_shuffled(placed), list(KEY))
+        .dropDuplicates(list(KEY))
+        .withColumn("block", F.pmod("digest.check", "blocks"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
+        .select("neighbourhood", "low", "high", "block", "digest", "copies", "text")
     )
     compare = partial(_compare_tiles, width=width, threshold=search.threshold)
     digest = "struct<member:bigint,check:bigint>"
-    schema = f"digest {digest}, label {digest}, links bigint"
+    schema = f"member {digest}, label {digest}, links bigint"
     return map_groups(tiles, ["neighbourhood", "low", "high"], compare, schema, order=["block"]).where("links > 0")
 
 
@@ -127,7 +146,7 @@ def _compare_tiles(piece: pa.RecordBatch, bounds: np.ndarray, width: int, thresh
     is_diagonal = numbers(piece, "low") == numbers(piece, "high")
     for start, stop in pairwise(bounds.tolist()):
         split = start + is_low[start:stop].sum()
-        # A text longer than a block leaves the blocks after it empty.
+        # Where a few long texts make up a neighbourhood, some of its blocks are empty.
         if not is_diagonal[start] and split in (start, stop):
             continue
         similar = shingles.similarities(start, split, stop) >= threshold
@@ -136,4 +155,4 @@ def _compare_tiles(piece: pa.RecordBatch, bounds: np.ndarray, width: int, thresh
         for one, other in ((left, right), (right, left)):
             np.add.at(links[start:stop], one, copies[start:stop][other])
         labels[start:stop] = start + component_labels(stop - start, left, right)
-    return {"digest": piece["digest"], "label": piece["digest"].take(labels), "links": links}
+    return {"member": piece["digest"], "label": piece["digest"].take(labels), "links": links}

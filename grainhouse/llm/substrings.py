@@ -118,26 +118,31 @@ def choose_prefixes(passages: DataFrame, depth: int, groups: int, max_suffixes:
 
 
 class Subtree:
-    """The tree of the suffixes of some passages, grown from the root down to ``depth`` words."""
+    """The tree of the suffixes of some passages, grown from the root down to ``depth`` words.
+
+    Each step splits the nodes whose suffixes differ in their next word. A suffix left alone is a leaf, and drops out.
+    """
 
     def __init__(self, passages: pa.RecordBatch, depth: int):
         self._passages, self._depth = passages, depth
         self.words = Words(passages["text"], VERBATIM)
         suffixes = self.words.windows(depth)
+        self._codes = self.words.coded()[0] if len(suffixes) > len(passages) else None
         places = self._spans(suffixes, suffixes)
         leaves = suffixes[np.lexsort((places["start"], places["version"], places["id"]))]
 
-        # Each step splits every node by the next word. A suffix left alone is a leaf, and drops out.
-        symbols, vocabulary = self.words.coded()
-        nodes = np.zeros(len(leaves), np.int64)
+        # The suffixes of a node lie together, and ``opens`` marks the first. Most nodes just go on along their edge.
+        opens = np.arange(len(leaves)) == 0
         for offset in range(depth):
-            edges = nodes * len(vocabulary) + symbols[leaves + offset]
-            order = stable_order(edges)
-            branches = changes(edges[order])
-            internal = in_longer_run(branches)
-            leaves, nodes = leaves[order][internal], np.cumsum(branches)[internal]
-
-        self._later = leaves[~changes(nodes)]
+            symbols, node = self._symbols(leaves + offset), np.cumsum(opens)
+            forking = np.flatnonzero(np.isin(node, node[changes(symbols) & ~opens], kind="table"))
+            order = forking[stable_order(node[forking] * (int(symbols.max(initial=0)) + 1) + symbols[forking])]
+            leaves[forking] = leaves[order]
+            opens[forking] |= changes(symbols[order])
+            if not (internal := in_longer_run(opens)).all():
+                leaves, opens = leaves[internal], opens[internal]
+
+        self._later = leaves[~opens]
         self.earliest = suffixes[~np.isin(suffixes, self._later, kind="table")]
 
     def repeats(self) -> Columns:
@@ -149,6 +154,10 @@ class Subtree:
         stops = self.earliest + self._depth
         return {**self._spans(self.earliest, stops), "text": self.words.passages(self.earliest, stops)}
 
+    def _symbols(self, positions: np.ndarray) -> np.ndarray:
+        """Equal numbers for equal words. Suffixes that came on their own are read only as far as the tree needs."""
+        return self.words.coded(positions)[0] if self._codes is None else self._codes[positions]
+
     def _spans(self, starts: np.ndarray, stops: np.ndarray) -> Columns:
         passage, position = self.words.locate(starts)
         start = numbers(self._passages, "start")[passage] + position

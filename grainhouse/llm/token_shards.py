@@ -27,7 +27,8 @@ from pyspark.sql import functions as F
 from grainhouse.llm.batches import Columns, binaries, computed, map_stream, numbers, split_by
 from grainhouse.llm.permutations import feistel
 from grainhouse.llm.tokenizer import Tokenizer
-from grainhouse.operators.skew import spread, with_offsets
+from grainhouse.operators.skew import with_offsets
+from grainhouse.session import shuffle_partitions
 from grainhouse.sources.folder import Folder
 from grainhouse.sources.scratch import frugal_scope, materialize, materialize_measured
 
@@ -145,15 +146,17 @@ def _pack(docs: DataFrame, tokenizer: Tokenizer, layout: Layout, run_documents:
     ranked = texts.withColumn("rank", F.xxhash64("doc_id", "text")).withColumn("run", F.pmod("rank", F.lit(runs)))
     pack = partial(_pack_runs, tokenizer=tokenizer, layout=layout)
     schema = "run bigint, position bigint, n_tokens int, doc_ids array<bigint>, ids binary"
-    return map_stream(spread(ranked, "run").sortWithinPartitions("run", "rank", "doc_id"), pack, schema)
+    dealt = ranked.repartitionById(min(runs, shuffle_partitions(docs.sparkSession)), F.col("run").cast("int"))
+    return map_stream(dealt.sortWithinPartitions("run", "rank", "doc_id"), pack, schema)
 
 
 def _pack_runs(stream: Iterator[pa.RecordBatch], tokenizer: Tokenizer, layout: Layout) -> Iterator[Columns]:
     for run, pieces in split_by(stream, "run"):
         packer = _Packer(run, layout)
         for piece in pieces:
-            for doc_id, text in zip(piece["doc_id"].to_pylist(), piece["text"].cast(pa.binary()).to_pylist()):
-                packer.add(doc_id, tokenizer.encode(text.decode(errors="replace")))
+            ids, bounds = tokenizer.encode_all(piece["text"])
+            for doc_id, own_ids in zip(piece["doc_id"].to_pylist(), np.split(ids, bounds[1:-1])):
+                packer.add(doc_id, own_ids)
             yield packer.take(pad=False)
         yield packer.take(pad=True)
 

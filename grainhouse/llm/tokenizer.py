@@ -7,16 +7,25 @@ import os
 from dataclasses import dataclass, field
 from functools import cached_property, lru_cache
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 import tiktoken
 
+from grainhouse.llm.batches import binaries, byte_content
+from grainhouse.llm.vectors import bounds_of, distinct, ranges, slice_hashes
+
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
-# How the GPT-2 family of vocabularies cuts a text before merging bytes.
-SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# How the GPT-2 family of vocabularies cuts a text before merging bytes.
+_SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # The pattern matcher fails on enormous runs of one kind of character, so longer texts are encoded in stretches.
 _STRETCH = 100_000
+# Parts chunks that are encoded in one call. It has a place to cut in its middle, so no chunk contains it.
+_SEPARATOR = "<| |>"
+_REMEMBERED_BYTES = 6 << 20
 
 
 @dataclass(frozen=True)
@@ -24,42 +33,114 @@ class Tokenizer:
     """Encodes any text losslessly. It has no special tokens: callers use ids from ``size`` on, which no text has."""
 
     ranks: bytes = field(repr=False)
-    pattern: str = SPLIT_PATTERN
 
     @classmethod
-    def load(cls, path: str | None = None, pattern: str = SPLIT_PATTERN) -> Tokenizer:
+    def load(cls, path: str | None = None) -> Tokenizer:
         """Read a file of base64 tokens and their ranks; by default the multilingual one in ``TOKENIZER_DIR``."""
-        return cls(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes(), pattern)
+        return cls(Path(path or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes())
 
     @property
     def size(self) -> int:
         """The first id that is not in the vocabulary."""
-        return self._encoding.n_vocab
+        return self._coder.size
 
     def encode(self, text: str) -> np.ndarray:
         """The ids of a whole text."""
-        stretches, start = [], 0
-        while len(text) - start > _STRETCH:
-            space = text.rfind(" ", start + 1, start + _STRETCH)
-            stop = space if space > 0 else start + _STRETCH
-            stretches.append(text[start:stop])
-            start = stop
-        stretches.append(text[start:])
-        return np.concatenate([self._encoding.encode_to_numpy(each, disallowed_special=()) for each in stretches])
+        return self._coder.encode(text)
+
+    def encode_all(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of many texts end to end, and the bounds of each. Every distinct word is encoded only once."""
+        content, text_bounds = byte_content(texts)
+        cuts = distinct(np.concatenate([text_bounds, _safe_cuts(content)]))
+        ids, lengths = self._coder.encode_chunks(content, cuts)
+        return ids, bounds_of(lengths)[np.searchsorted(cuts, text_bounds)]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of some ids."""
-        return self._encoding.decode(ids.tolist())
+        return self._coder.encoding.decode(ids.tolist())
 
     @cached_property
-    def _encoding(self) -> tiktoken.Encoding:
-        return _build_encoding(self.ranks, self.pattern)
+    def _coder(self) -> _Coder:
+        return _shared_coder(self.ranks)
 
     def __reduce__(self) -> tuple:
-        return Tokenizer, (self.ranks, self.pattern)
+        return Tokenizer, (self.ranks,)
+
 
+class _Chunks(NamedTuple):
+    """Distinct chunks of text with their hashes, and where the ids of each lie in ``ids``."""
 
-@lru_cache(maxsize=2)
-def _build_encoding(rank_file: bytes, pattern: str) -> tiktoken.Encoding:
-    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-    return tiktoken.Encoding("corpus", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+    chunks: pa.Array
+    hashes: pd.Index
+    ids: np.ndarray
+    bounds: np.ndarray
+
+
+class _Coder:
+    """The loaded vocabulary, with the ids of the first chunks that it has met. The frequent ones are among them."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self.size = max(ranks.values()) + 1
+        self.encoding = tiktoken.Encoding(
+            "corpus", pat_str=_SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={_SEPARATOR: self.size}
+        )
+        none = pa.array([], pa.large_binary())
+        self._remembered = _Chunks(none, pd.Index([], np.uint64), np.zeros(0, np.uint32), np.zeros(1, np.int64))
+
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of one text."""
+        stretches, start = [], 0
+        while len(text) - start > _STRETCH:
+            space = text.rfind(" ", start + 1, start + _STRETCH)
+            stop = space if space > 0 else start + _STRETCH
+            stretches.append(text[start:stop])
+            start = stop
+        stretches.append(text[start:])
+        return np.concatenate([self.encoding.encode_to_numpy(each, disallowed_special=()) for each in stretches])
+
+    def encode_chunks(self, content: np.ndarray, cuts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the chunks between the cuts, end to end, and the number of each one's.
+
+        Chunks are matched by hash and then compared. Should two hashes ever clash, all are encoded afresh.
+        """
+        known, chunks = self._remembered, binaries(content, cuts)
+        hashes = pd.Index(slice_hashes(content.tobytes() + bytes(8), cuts[:-1], cuts[1:]))
+        which = known.hashes.get_indexer(hashes)
+        missing = np.flatnonzero(which < 0)
+        codes, new_hashes = hashes[missing].factorize()
+        which[missing] = len(known.hashes) + codes
+        examples = np.zeros(len(new_hashes), np.int64)
+        examples[codes] = missing
+        seen = pa.concat_arrays([known.chunks, chunks.take(examples)])
+        if not seen.take(which).equals(chunks):
+            return self._encode_new(chunks)
+
+        new_ids, new_lengths = self._encode_new(seen[len(known.chunks) :])
+        ids, bounds = np.append(known.ids, new_ids), np.append(known.bounds, len(known.ids) + np.cumsum(new_lengths))
+        if seen.nbytes <= _REMEMBERED_BYTES:
+            self._remembered = _Chunks(seen, known.hashes.append(new_hashes), ids, bounds)
+        lengths = bounds[which + 1] - bounds[which]
+        return ids[ranges(bounds[which], lengths)], lengths
+
+    def _encode_new(self, chunks: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        chunks = chunks.to_numpy(zero_copy_only=False)
+        if max(map(len, chunks), default=0) > _STRETCH:
+            encoded = [self.encode(chunk.decode(errors="replace")) for chunk in chunks]
+            return np.concatenate(encoded), np.array([len(ids) for ids in encoded])
+        joined = _SEPARATOR.encode().join([*chunks, b""]).decode(errors="replace")
+        ids = self.encoding.encode_to_numpy(joined, allowed_special="all")
+        return ids[ids != self.size], np.diff(np.flatnonzero(ids == self.size), prepend=-1) - 1
+
+
+_shared_coder = lru_cache(maxsize=2)(_Coder)
+
+
+def _safe_cuts(content: np.ndarray) -> np.ndarray:
+    """Places that no token spans: before the space or punctuation after a word, and after a single line break."""
+    at = np.flatnonzero(content[1:-1] < ord("0")) + 1
+    lead, last, mark, following = (content[at + step] for step in (-2, -1, 0, 1))
+    is_visible = ((last > 0x20) & (last < 0x7F)) | ((lead >= 0xC3) & (lead <= 0xDF))
+    is_letter = (last | 0x20) - ord("a") < 26
+    ends_line = is_visible & (mark == ord("\n")) & (following > 0x20) & (following < 0x7F)
+    return np.concatenate([at[is_letter | (is_visible & (mark == ord(" ")))], at[ends_line] + 1])

@@ -56,28 +56,37 @@ def cumulate_step(previous: DataFrame, facts: DataFrame, spec: Cumulation, perio
 def cumulate_backfill(facts: DataFrame, spec: Cumulation, last: int, first: int | None = None) -> DataFrame:
     """Every snapshot from ``first``, or from each entity's debut, through ``last``, in one job.
 
-    The state is worked out once per period with facts and then copied to the idle periods that follow,
-    after the last shuffle. A caller that drops the item column never pays for collecting it.
+    Each period's summary is sent to the snapshots that include it. The snapshots of a busy entity are thus
+    built by different tasks, and no array is built for a snapshot that is not wanted.
+    """
+    period = F.col("_period")
+    summaries = _period_summaries(facts.where(F.col(spec.period) <= last), spec)
+    sent = summaries.withColumn(spec.snapshot, F.explode(span(F.greatest(period, F.lit(first)), F.lit(last))))
+    snapshots = sent.repartition(spec.key, spec.snapshot).groupBy(spec.key, spec.snapshot).agg(
+        F.min_by("_label", F.when(F.isnotnull("_label"), period)).alias(spec.label),
+        F.flatten(F.sort_array(F.collect_list(F.struct(period, "_items")))["_items"]).alias(spec.items),
+        F.max_by("_tier", F.when(F.isnotnull("_tier"), period)).alias(spec.tier),
+        (F.max(period) == F.col(spec.snapshot)).alias(spec.active),
+    )
+    return snapshots.select(spec.key, spec.label, spec.items, spec.tier, spec.active, spec.snapshot)
+
+
+def cumulate_states(facts: DataFrame, spec: Cumulation, last: int, first: int | None = None) -> DataFrame:
+    """The snapshots of :func:`cumulate_backfill` without labels and items, which needs far less work.
+
+    The state is worked out once per period with facts and copied to the idle periods after the last shuffle.
     """
     in_order = Window.partitionBy(spec.key).orderBy("_period")
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     states = _period_summaries(facts.where(F.col(spec.period) <= last), spec).select(
         spec.key,
         "_period",
-        F.first("_label", ignorenulls=True).over(so_far).alias(spec.label),
-        F.collect_list("_items").over(so_far).alias("_items"),
         F.last("_tier", ignorenulls=True).over(so_far).alias(spec.tier),
         F.coalesce(F.lead("_period").over(in_order) - 1, F.lit(last)).alias("_holds_until"),
     )
     periods = span(F.greatest("_period", F.lit(first)), F.col("_holds_until"))
-    return states.withColumn(spec.snapshot, F.explode(periods)).select(
-        spec.key,
-        spec.label,
-        F.flatten("_items").alias(spec.items),
-        spec.tier,
-        (F.col(spec.snapshot) == F.col("_period")).alias(spec.active),
-        spec.snapshot,
-    )
+    is_active = (F.col(spec.snapshot) == F.col("_period")).alias(spec.active)
+    return states.withColumn(spec.snapshot, F.explode(periods)).select(spec.key, spec.tier, is_active, spec.snapshot)
 
 
 def nest_history(rows: DataFrame, keys: Sequence[str], time: str, fields: Sequence[str], into: str) -> DataFrame:

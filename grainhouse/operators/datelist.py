@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import array_concat, or_empty, span
+from grainhouse.functions.dates import ONE_DAY
 
 
 def date_lists(activity: DataFrame, key: str) -> DataFrame:
@@ -25,11 +26,13 @@ def datelist_snapshot(activity: DataFrame, key: str, day: date) -> DataFrame:
     return date_lists(activity.where(F.col("date") <= day), key).withColumn("date", F.lit(day))
 
 
-def datelist_step(previous: DataFrame, activity: DataFrame, key: str, day: date) -> DataFrame:
-    """The snapshot of ``day``, from the snapshot before it and that day's activity alone."""
-    seen = activity.where(F.col("date") == day).select(key).distinct().withColumn("_day", F.array(F.lit(day)))
-    return previous.join(seen, key, "full").select(
-        key, array_concat("_day", "dates_active").alias("dates_active"), F.lit(day).alias("date")
+def datelist_step(
+    previous: DataFrame, activity: DataFrame, key: str, day: date, previous_day: date | None = None
+) -> DataFrame:
+    """The snapshot of ``day``, from an earlier one, by default of the day before, and the activity since alone."""
+    since = activity.where((F.col("date") > (previous_day or day - ONE_DAY)) & (F.col("date") <= day))
+    return previous.join(date_lists(since, key).withColumnRenamed("dates_active", "_new"), key, "full").select(
+        key, array_concat("_new", "dates_active").alias("dates_active"), F.lit(day).alias("date")
     )
 
 

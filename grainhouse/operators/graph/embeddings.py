@@ -10,6 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.functions.digests import digest
 from grainhouse.operators.dedupe import top_k
 from grainhouse.operators.graph.links import both_ways
 from grainhouse.operators.merge import union_all
@@ -37,8 +38,8 @@ def embed(members: DataFrame, links: DataFrame, dimensions: int = 32, passes: in
 
 def embed_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
     """The ``identifier``, ``type`` and ``embedding`` of each vertex of a property graph."""
-    members = vertices.select(F.xxhash64("type", "identifier").alias("member"), "identifier", "type")
-    ends = (F.xxhash64(f"{end}_type", f"{end}_identifier") for end in ("subject", "object"))
+    members = vertices.select(F.struct(*digest(["type", "identifier"])).alias("member"), "identifier", "type")
+    ends = (F.struct(*digest([f"{end}_type", f"{end}_identifier"])) for end in ("subject", "object"))
     return members.join(embed(members, edges.select(*ends).toDF("a", "b")), "member").drop("member")
 
 

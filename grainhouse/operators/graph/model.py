@@ -57,12 +57,12 @@ def to_edges(rows: DataFrame, kind: EdgeKind, subject_id: str, object_id: str) -
 
 def typed_vertices(vertices: DataFrame, kind: VertexKind) -> DataFrame:
     """The vertices of one kind, with a typed column per property."""
-    return _with_properties(vertices.where(F.col("type") == kind.type), kind.properties)
+    return with_properties(vertices.where(F.col("type") == kind.type), kind.properties)
 
 
 def typed_edges(edges: DataFrame, kind: EdgeKind) -> DataFrame:
     """The edges of one kind, with a typed column per property."""
-    return _with_properties(edges.where(F.col("edge_type").isin(*kind.types)), kind.properties)
+    return with_properties(edges.where(F.col("edge_type").isin(*kind.types)), kind.properties)
 
 
 def join_end(edges: DataFrame, vertices: DataFrame, end: str, how: str = "inner") -> DataFrame:
@@ -100,7 +100,8 @@ def top_by_edge_property(
     return top_k(by_label, [greatest_first, F.asc_nulls_last(label)], k)
 
 
-def _with_properties(rows: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+def with_properties(rows: DataFrame, properties: Mapping[str, str]) -> DataFrame:
+    """Vertices or edges with a typed column for each of the given properties, null where a row lacks it."""
     schema = ", ".join(f"`{name}` {kind}" for name, kind in properties.items())
     others = [name for name in rows.columns if name != "properties"]
     return rows.withColumn("properties", F.from_json("properties", schema)).select(*others, "properties.*")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,13 +14,16 @@ from grainhouse.sources.scratch import materialize
 _BANDS_PER_ROW = 5
 
 
-def similar_members(memberships: DataFrame, threshold: float, bands: int = 20, band_width: int = 4) -> DataFrame:
+def similar_members(memberships: DataFrame, threshold: float, recall: float = 0.9995, band_width: int = 4) -> DataFrame:
     """Pairs ``a > b`` whose sets of groups have a Jaccard ``similarity`` of at least ``threshold``.
 
     Only members that agree on a whole band of their signatures are compared, and those exactly: ``common``
-    and ``similarity`` are true values and no pair is returned wrongly. A pair of similarity s is missed with
-    probability ``(1 - s ** band_width) ** bands``, which by default is 0.05% at 0.75.
+    and ``similarity`` are true values and no pair is returned wrongly. There are as many bands as it takes
+    to find a pair right on the threshold with probability ``recall``, so a low threshold costs more.
     """
+    if not (0 < threshold <= 1 and 0 < recall < 1):
+        raise ValueError("threshold must be in (0, 1] and recall in (0, 1)")
+    bands = 1 if threshold == 1 else math.ceil(math.log1p(-recall) / math.log1p(-(threshold**band_width)))
     candidates = (
         group_pairs(materialize(_buckets(memberships, bands, band_width)), "bucket", "member")
         .where(F.least("a_size", "b_size") / F.greatest("a_size", "b_size") >= threshold)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.dedupe import top_per_group
-from grainhouse.operators.graph.links import at_both_ends, both_ways, degrees, name_parts
+from grainhouse.operators.graph.links import at_both_ends, both_ways, degrees
 from grainhouse.operators.pairs import group_pairs
 from grainhouse.operators.skew import join_summary, spread
 from grainhouse.sources.scratch import materialize, materialize_measured
@@ -31,15 +31,11 @@ def suggest_links(links: DataFrame, k: int, hub_degree: int = HUB_DEGREE) -> Dat
         candidates = both_ways(_open_paths(neighbours, links))
     else:
         listed = _open_paths(neighbours.join(hubs, "middle", "left_anti"), links)
-        circles, overlaps = _circles(neighbours.join(hubs, "middle", "left_semi"))
-        completed = (
-            at_both_ends(listed, circles, "circle", "left")
-            .join(overlaps, ["a_circle", "b_circle"], "left")
-            .selectExpr("a", "b", "common + coalesce(hubs, 0) AS common")
-        )
-        shortlisted = _hub_shortlists(circles, overlaps, degree, k, hub_degree).join(
-            both_ways(links), ["a", "b"], "left_anti"
+        circles = _circles(neighbours.join(hubs, "middle", "left_semi"))
+        completed = at_both_ends(listed, circles, "hubs", "left").selectExpr(
+            "a", "b", "common + coalesce(array_size(array_intersect(a_hubs, b_hubs)), 0) AS common"
         )
+        shortlisted = _hub_shortlists(circles, degree, k, hub_degree).join(both_ways(links), ["a", "b"], "left_anti")
         both = both_ways(completed).unionByName(shortlisted)
         candidates = both.groupBy("a", "b").agg(F.max("common").alias("common"))
     return top_per_group(candidates, ["a"], [F.desc("common"), F.asc("b")], k)
@@ -56,36 +52,45 @@ def _open_paths(neighbours: DataFrame, links: DataFrame) -> DataFrame:
     return counted.where("NOT linked").drop("linked")
 
 
-def _circles(hub_neighbours: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The ``circle`` of each member that has a hub, and the number of ``hubs`` that two circles share."""
-    fingerprint = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "middle")) for seed in range(2)))
-    labels = hub_neighbours.groupBy("member").agg(fingerprint.alias("label"))
-    circles = materialize(name_parts(labels).selectExpr("member", "part AS circle"))
-    circle_hubs = hub_neighbours.join(circles.where("member = circle"), "member").select("middle", "circle")
-    pairs = group_pairs(circle_hubs, "middle", "circle").selectExpr("a_circle AS a", "b_circle AS b")
-    shared = both_ways(pairs).union(circle_hubs.select("circle", "circle")).toDF("a_circle", "b_circle")
-    return circles, materialize(shared.groupBy("a_circle", "b_circle").agg(F.count("*").alias("hubs")))
+def _circles(hub_neighbours: DataFrame) -> DataFrame:
+    """The sorted ``hubs`` of each member that has any, and its ``circle``, named after its smallest member."""
+    hubs = materialize(hub_neighbours.groupBy("member").agg(F.sort_array(F.collect_list("middle")).alias("hubs")))
+    return materialize(join_summary(hubs, hubs.groupBy("hubs").agg(F.min("member").alias("circle")), ["hubs"]))
+
+
+def _nearest_circles(circles: DataFrame, length: int) -> DataFrame:
+    """For each circle ``a``, the ``length`` circles ``b`` with most ``common`` hubs, itself among them.
+
+    Two circles meet at every hub that they share and count at the first. Their pairs thus need no shuffle:
+    each task cuts them to the head of the ranking, and only that moves on.
+    """
+    named = circles.where("member = circle").select("circle", "hubs")
+    pairs = (
+        group_pairs(named.withColumn("middle", F.explode("hubs")), "middle", "circle")
+        .withColumn("shared", F.array_intersect("a_hubs", "b_hubs"))
+        .where("array_min(shared) = middle")
+        .selectExpr("a_circle AS a", "b_circle AS b", "bigint(size(shared)) AS common")
+    )
+    with_own = both_ways(pairs).union(named.selectExpr("circle", "circle", "size(hubs)"))
+    return top_per_group(with_own, ["a"], [F.desc("common"), F.asc("b")], length).drop("place")
 
 
-def _hub_shortlists(circles: DataFrame, overlaps: DataFrame, degree: DataFrame, k: int, hub_degree: int) -> DataFrame:
+def _hub_shortlists(circles: DataFrame, degree: DataFrame, k: int, hub_degree: int) -> DataFrame:
     """Enough of each member's best candidates by common hubs alone to include its ``k`` best unlinked ones.
 
     The members of a circle share one ranking, from which a member strikes only itself and its neighbours.
-    The first ``k + degree + 1`` therefore suffice. Hubs can strike more than the shared ranking holds and
-    get all their candidates.
+    The first ``k + degree + 1`` therefore suffice, and those lie within as many of the nearest circles. Hubs can
+    strike more than the shared ranking holds and get all their candidates.
     """
     length = k + hub_degree + 1
-    targets = circles.toDF("b", "b_circle")
-    heads = top_per_group(targets, ["b_circle"], [F.asc("b")], length).drop("place")
-    rankings = top_per_group(
-        join_summary(overlaps, heads, ["b_circle"]), ["a_circle"], [F.desc("hubs"), F.asc("b")], length
-    )
+    heads = top_per_group(circles.selectExpr("member AS b", "circle AS near"), ["near"], [F.asc("b")], length)
+    nearest = _nearest_circles(circles, length).toDF("circle", "near", "common")
+    reachable = join_summary(nearest, heads.drop("place"), ["near"])
+    rankings = top_per_group(reachable, ["circle"], [F.desc("common"), F.asc("b")], length)
 
-    members = circles.join(degree, "member").toDF("a", "a_circle", "degree")
+    members = circles.join(degree, "member").withColumnRenamed("member", "a")
     is_hub = F.col("degree") > hub_degree
-    for_others = join_summary(members.where(~is_hub), rankings, ["a_circle"]).where(
-        F.col("place") <= F.col("degree") + k + 1
-    )
-    for_hubs = members.where(is_hub).join(overlaps, "a_circle").join(targets, "b_circle")
-    columns = ["a", "b", "hubs AS common"]
-    return for_others.selectExpr(*columns).union(for_hubs.selectExpr(*columns)).where("a <> b")
+    for_others = join_summary(members.where(~is_hub), rankings, ["circle"]).where(f"place <= degree + {k + 1}")
+    through_hubs = circles.selectExpr("explode(hubs) AS middle", "member AS b")
+    for_hubs = members.where(is_hub).selectExpr("a", "explode(hubs) AS middle").join(through_hubs, "middle")
+    return for_others.select("a", "b", "common").union(for_hubs.groupBy("a", "b").count()).where("a <> b")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.dedupe import dedupe
@@ -21,15 +21,6 @@ def union_named(frames: Mapping[str, DataFrame], column: str) -> DataFrame:
     return union_all(rows.select(F.lit(name).alias(column), "*") for name, rows in frames.items())
 
 
-def split_touched(stored: DataFrame, updates: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
-    """The stored rows whose key occurs in ``updates``, and all the others.
-
-    Merging only the first part spares the rest a shuffle whenever Spark finds the updates small enough to broadcast.
-    """
-    touched_keys = updates.select(*keys)
-    return stored.join(touched_keys, list(keys), "left_semi"), stored.join(touched_keys, list(keys), "left_anti")
-
-
 def upsert(
     stored: DataFrame, updates: DataFrame, keys: Sequence[str], columns: Sequence[str] | None = None
 ) -> DataFrame:
@@ -62,3 +53,23 @@ def label_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> D
     earlier = before.select(*keys, values.alias("_before"))
     change = F.when(F.isnull("_before"), "inserted").when(F.col("_before") == values, "kept").otherwise("updated")
     return after.join(earlier, list(keys), "left").select(*after.columns, change.alias("change"))
+
+
+def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that differ, with a ``change`` of inserted, updated or deleted. A deleted row has its old values."""
+    # The aliases shed the hidden key columns of earlier joins, which Spark confuses when one side derives from the other.
+    old = before.alias("before").select(F.struct(*after.columns).alias("old"))
+    new = after.alias("after").select(F.struct(*after.columns).alias("new"))
+    differing = old.join(new, _same_key("old", "new", keys), "full").where("NOT old <=> new")
+    change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+    return differing.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
+
+
+def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
+    """The rows after several sets of :func:`row_changes`, of which the last by ``order`` counts for each key."""
+    unchanged = rows.alias("row").join(changes.alias("changed"), _same_key("row", "changed", keys), "left_anti")
+    return unchanged.union(dedupe(changes, keys, [order]).where("change <> 'deleted'").select(*rows.columns))
+
+
+def _same_key(left: str, right: str, keys: Sequence[str]) -> Column:
+    return F.expr(" AND ".join(f"{left}.`{key}` <=> {right}.`{key}`" for key in keys))

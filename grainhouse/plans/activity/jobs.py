@@ -21,16 +21,22 @@ def backfill_days(warehouse: Warehouse, events: DataFrame, first: date, last: da
     _replace_days(warehouse, snapshots, first, last, step=f"backfill {first} to {last}")
 
 
+def start_table(warehouse: Warehouse, events: DataFrame, day: date) -> None:
+    """Give a table that has never been loaded its first snapshot, from all events through ``day``."""
+    if not warehouse.is_loaded(USERS_CUMULATED):
+        warehouse.overwrite_partitions(USERS_CUMULATED, snapshot_of(events, day), [day], step=f"start on {day}")
+
+
 def load_day(warehouse: Warehouse, events: DataFrame, day: date) -> None:
-    """Write one snapshot from the stored one before it and that day's events.
+    """Write one snapshot from the newest stored one before it and the events since.
 
-    If the day before was never loaded it is rebuilt first, so a gap in the schedule loses no history.
+    A gap in the schedule therefore loses no history, even if the older events have expired.
     """
-    before = day - ONE_DAY
-    if not warehouse.has_partition(USERS_CUMULATED, before):
-        warehouse.overwrite_partitions(USERS_CUMULATED, snapshot_of(events, before), [before], step=f"rebuild {before}")
-    activity = with_text_ids(user_activity(events))
-    snapshot = datelist.datelist_step(warehouse.read(USERS_CUMULATED, [before]), activity, "user_id", day)
+    earlier = [stored for stored in map(date.fromisoformat, warehouse.partitions(USERS_CUMULATED)) if stored < day]
+    if not earlier:
+        raise ValueError(f"{USERS_CUMULATED.name} has no day before {day} to carry on from; backfill one first")
+    previous, activity = warehouse.read(USERS_CUMULATED, [max(earlier)]), with_text_ids(user_activity(events))
+    snapshot = datelist.datelist_step(previous, activity, "user_id", day, max(earlier))
     warehouse.overwrite_partitions(USERS_CUMULATED, snapshot, [day], step=f"load {day}")
 
 
@@ -40,9 +46,7 @@ def repair_days(warehouse: Warehouse, late_events: DataFrame, first: date, last:
     The snapshot of ``last`` holds all earlier ones, so it is the only one read, and the snapshots before
     the earliest new date are not rewritten. Events that are already listed change nothing.
     """
-    if not warehouse.has_partition(USERS_CUMULATED, last):
-        raise ValueError(f"cannot repair through {last}, which has not been loaded")
-    lists = warehouse.read(USERS_CUMULATED, [last])
+    lists = warehouse.read_partition(USERS_CUMULATED, last)
     late = with_text_ids(user_activity(late_events)).where(F.col("date") <= last)
     merged, gained = materialize_measured(
         datelist.datelist_merge(lists, late, "user_id"), earliest=F.min(F.array_min("dates_gained")).cast("string")
@@ -56,7 +60,9 @@ def repair_days(warehouse: Warehouse, late_events: DataFrame, first: date, last:
 
 def run_user_activity(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     """Load the snapshot of ``day`` and return the activity bits and flags derived from it."""
-    load_day(warehouse, scan_table(warehouse.spark, source_dir, WEB_EVENTS), day)
+    events = scan_table(warehouse.spark, source_dir, WEB_EVENTS)
+    start_table(warehouse, events, day - ONE_DAY)
+    load_day(warehouse, events, day)
     return activity_bits(warehouse.read(USERS_CUMULATED, [day]))
 
 

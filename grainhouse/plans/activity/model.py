@@ -14,6 +14,7 @@ from grainhouse.sources.table import Table
 
 # The length in days of each activity window.
 DAY, WEEK, MONTH = 1, 7, 31
+ACTIVE_WINDOWS = {"daily_active": DAY, "weekly_active": WEEK, "monthly_active": MONTH}
 
 USERS_CUMULATED = Table(
     "users_cumulated",

@@ -6,9 +6,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainhouse.functions.dates import ONE_DAY
 from grainhouse.operators import engagement
 from grainhouse.plans.activity import jobs, model
-from grainhouse.plans.activity.model import DAY, MONTH, USERS_CUMULATED, WEEK
+from grainhouse.plans.activity.model import ACTIVE_WINDOWS, USERS_CUMULATED
 from grainhouse.plans.web import FIRST_DAY, IS_LATE, LAST_DAY
 from grainhouse.sources.raw import WEB_EVENTS, scan_table
 from grainhouse.sources.warehouse import Warehouse
@@ -23,8 +24,9 @@ def user_activity_job(spark: SparkSession, source_dir: str, day: date = MONTH_EN
 
 def users_cumulated_day_load(spark: SparkSession, source_dir: str, day: date = MONTH_END) -> DataFrame:
     """Store the snapshot of the day before, advance it by one day and return the new snapshot."""
-    warehouse = Warehouse.scratch(spark)
-    jobs.load_day(warehouse, scan_table(spark, source_dir, WEB_EVENTS), day)
+    warehouse, events = Warehouse.scratch(spark), scan_table(spark, source_dir, WEB_EVENTS)
+    jobs.start_table(warehouse, events, day - ONE_DAY)
+    jobs.load_day(warehouse, events, day)
     return warehouse.read(USERS_CUMULATED, [day])
 
 
@@ -70,8 +72,7 @@ def active_users_daily(
     spark: SparkSession, source_dir: str, first: date = FIRST_DAY, last: date = LAST_DAY
 ) -> DataFrame:
     """Exact daily, weekly and monthly active users for every day."""
-    windows = {"daily_active": DAY, "weekly_active": WEEK, "monthly_active": MONTH}
-    return engagement.active_users(_snapshot(spark, source_dir, last), windows, first, last)
+    return engagement.active_users(_snapshot(spark, source_dir, last), ACTIVE_WINDOWS, first, last)
 
 
 def user_growth_accounting(

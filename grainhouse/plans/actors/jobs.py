@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.cumulative import cumulate_backfill, cumulate_step
+from grainhouse.operators.merge import union_all
+from grainhouse.operators.quality import require_none
 from grainhouse.operators.scd import scd2_step
-from grainhouse.plans.actors.model import ACTORS, ACTORS_HISTORY, CAREERS, RUNS, history_runs
-from grainhouse.sources.raw import ACTOR_FILMS, scan_table
+from grainhouse.operators.skew import having_keys, join_summary
+from grainhouse.plans.actors.model import ACTORS, ACTORS_HISTORY, CAREERS, IS_LATE_CREDIT, RUNS, history_runs
+from grainhouse.sources.raw import ACTOR_FILMS, ACTOR_FILMS_FEED, scan_table
+from grainhouse.sources.scratch import materialize
+from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
 
@@ -19,33 +26,30 @@ def backfill_actors(warehouse: Warehouse, credits: DataFrame, last: int, first:
         return int(year) <= last and (first is None or int(year) >= first)
 
     snapshots = cumulate_backfill(credits, CAREERS, last, first)
-    warehouse.overwrite_where(ACTORS, snapshots, is_backfilled, step=f"backfill {first or 'start'} to {last}")
+    step = f"backfill {first or 'start'} to {last}"
+    warehouse.overwrite_where(ACTORS, snapshots, is_backfilled, step=step, at_least=[last])
 
 
 def load_year(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
     """Write one snapshot from the stored one before it and that year's credits.
 
-    If the year before was never loaded it is rebuilt first, so a gap in the schedule loses no history.
+    After a gap in the schedule, the missed years are loaded in turn from the newest stored snapshot, so older
+    credits are never needed. The first snapshot has to come from a backfill.
     """
-    if not warehouse.has_partition(ACTORS, year - 1):
-        backfill_actors(warehouse, credits, year - 1, first=year - 1)
-    snapshot = cumulate_step(warehouse.read(ACTORS, [year - 1]), credits, CAREERS, year)
-    warehouse.overwrite_partitions(ACTORS, snapshot, [year], step=f"load {year}")
+    for due in _years_due(warehouse, ACTORS, year):
+        snapshot = cumulate_step(warehouse.read(ACTORS, [due - 1]), credits, CAREERS, due)
+        warehouse.overwrite_partitions(ACTORS, snapshot, [due], step=f"load {due}")
 
 
 def backfill_history(warehouse: Warehouse, snapshots: DataFrame, year: int) -> None:
     """Write the history as of ``year`` from all yearly snapshots up to it."""
-    runs = history_runs(snapshots.where(F.col("current_year") <= year))
-    history = runs.withColumn("snapshot_year", F.lit(year))
-    warehouse.overwrite_partitions(ACTORS_HISTORY, history, [year], step=f"backfill {year}")
+    warehouse.overwrite_partitions(ACTORS_HISTORY, _history_as_of(snapshots, year), [year], step=f"backfill {year}")
 
 
 def advance_history(warehouse: Warehouse, snapshot: DataFrame, year: int) -> DataFrame:
     """Write the history as of ``year`` from last year's and one snapshot. Returns it with each run's ``change``."""
-    if not warehouse.has_partition(ACTORS_HISTORY, year - 1):
-        raise ValueError(f"cannot advance the history of {year - 1}, which has not been loaded")
-    runs = scd2_step(warehouse.read(ACTORS_HISTORY, [year - 1]), snapshot, RUNS, year)
-    history = runs.withColumn("snapshot_year", F.lit(year)).select(*ACTORS_HISTORY.columns, "change")
+    runs = scd2_step(warehouse.read_partition(ACTORS_HISTORY, year - 1), snapshot, RUNS, year)
+    history = materialize(runs.withColumn("snapshot_year", F.lit(year)).select(*ACTORS_HISTORY.columns, "change"))
     warehouse.overwrite_partitions(ACTORS_HISTORY, history, [year], step=f"advance to {year}")
     return history
 
@@ -57,9 +61,35 @@ def backfill_model(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
 
 
 def advance_model(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
-    """Advance first the snapshots and then the history from the year before to ``year``."""
-    load_year(warehouse, credits, year)
-    advance_history(warehouse, warehouse.read(ACTORS, [year]), year)
+    """Advance first the snapshots and then the history to ``year``, by way of any years that were missed."""
+    for due in _years_due(warehouse, ACTORS_HISTORY, year):
+        load_year(warehouse, credits, due)
+        advance_history(warehouse, warehouse.read(ACTORS, [due]), due)
+
+
+def repair_actors(warehouse: Warehouse, credits: DataFrame, late_credits: DataFrame, through: int) -> None:
+    """Rebuild the snapshots and every stored history of the actors who have a late credit, and of nobody else.
+
+    Unlike adding the late credits, this is safe to repeat. It needs all ``credits`` of those actors, and is
+    refused if a stored film is no longer among them. ``through`` is the newest year that has been loaded.
+    """
+    if max(map(int, warehouse.partitions(ACTORS)), default=None) != through:
+        raise ValueError(f"cannot repair through {through}, which is not the newest year that has been loaded")
+    affected = materialize(late_credits.where(F.col("year") <= through).select("actorid").distinct())
+
+    def theirs(rows: DataFrame) -> DataFrame:
+        return join_summary(rows, affected, ["actorid"], "left_semi")
+
+    snapshots = materialize(cumulate_backfill(theirs(credits), CAREERS, through))
+    newest = snapshots.where(F.col("current_year") == through).select("actorid", F.col("films").alias("rebuilt"))
+    compared = theirs(warehouse.read(ACTORS, [through])).join(newest, "actorid")
+    require_none(compared.where("size(array_except(films, rebuilt)) > 0").select("actorid"), "films would be lost")
+
+    step = f"repair through {through}"
+    warehouse.merge(ACTORS, theirs(warehouse.read(ACTORS)), snapshots, step=step)
+    if years := warehouse.partitions(ACTORS_HISTORY):
+        histories = union_all(_history_as_of(snapshots, int(year)) for year in years)
+        warehouse.merge(ACTORS_HISTORY, theirs(warehouse.read(ACTORS_HISTORY)), histories, step=step)
 
 
 def run_actor_history(warehouse: Warehouse, source_dir: str, backfill_through: int, advance_to: int) -> DataFrame:
@@ -69,3 +99,37 @@ def run_actor_history(warehouse: Warehouse, source_dir: str, backfill_through: i
     for year in range(backfill_through + 1, advance_to + 1):
         advance_model(warehouse, credits, year)
     return warehouse.read(ACTORS_HISTORY, range(backfill_through, advance_to + 1))
+
+
+def run_credit_repair(warehouse: Warehouse, source_dir: str, landed_since: date, through: int) -> DataFrame:
+    """Repair both actor tables for the credits that have landed, since a day, after their year was over.
+
+    Returns:
+        The stored snapshots of the repaired actors, with the number of late films in each (``added_films``)
+        and the bounds of the run of history that it belongs to.
+    """
+    feed = scan_table(warehouse.spark, source_dir, ACTOR_FILMS_FEED).where(F.col("year") <= through)
+    late = feed.where(IS_LATE_CREDIT).where(f"loaded_on >= DATE '{landed_since.isoformat()}'")
+    repair_actors(warehouse, feed, late, through)
+
+    years = F.explode(F.sequence("year", F.lit(through))).alias("current_year")
+    by_year = late.groupBy("actorid", "year").count().select("actorid", "count", years)
+    added = by_year.groupBy(*ACTORS.key).agg(F.sum("count").cast("int").alias("added_films"))
+    runs = warehouse.read(ACTORS_HISTORY, [through]).selectExpr(
+        "actorid", "explode(sequence(start_year, end_year)) AS current_year", "start_year", "end_year"
+    )
+    snapshots, key = having_keys(warehouse.read(ACTORS), late, ["actorid"]), list(ACTORS.key)
+    repaired = snapshots.join(added, key, "left").join(runs, key, "left").fillna({"added_films": 0})
+    return repaired.select(*ACTORS.columns, "added_films", "start_year", "end_year")
+
+
+def _history_as_of(snapshots: DataFrame, year: int) -> DataFrame:
+    return history_runs(snapshots.where(F.col("current_year") <= year)).withColumn("snapshot_year", F.lit(year))
+
+
+def _years_due(warehouse: Warehouse, table: Table, year: int) -> range:
+    """The years after the newest stored one before ``year``, through ``year``."""
+    earlier = [stored for stored in map(int, warehouse.partitions(table)) if stored < year]
+    if not earlier:
+        raise ValueError(f"{table.name} has no year before {year} to carry on from; backfill one first")
+    return range(max(earlier) + 1, year + 1)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from grainhouse.functions.tiers import Tiers
-from grainhouse.operators.cumulative import Cumulation, cumulate_backfill
+from grainhouse.operators.cumulative import Cumulation, cumulate_states
 from grainhouse.operators.scd import History, scd2_backfill
 from grainhouse.sources.table import Table
 
@@ -26,6 +26,9 @@ CAREERS = Cumulation(
     snapshot="current_year",
 )
 
+# A credit that reached the warehouse after its year was loaded.
+IS_LATE_CREDIT = "year(loaded_on) > year"
+
 RUNS = History(keys=("actorid",), tracked=("is_active", "quality_class"), start="start_year", end="end_year")
 
 ACTORS = Table(
@@ -62,7 +65,7 @@ ACTORS_HISTORY = Table(
 
 def yearly_states(credits: DataFrame, last: int, first: int | None = None) -> DataFrame:
     """The yearly snapshots without names and films: each actor's activity and class in each year."""
-    return cumulate_backfill(credits, CAREERS, last, first).drop("actor", "films")
+    return cumulate_states(credits, CAREERS, last, first)
 
 
 def history_runs(snapshots: DataFrame) -> DataFrame:

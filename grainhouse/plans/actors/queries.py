@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from grainhouse.operators.cumulative import cumulate_backfill, unnest_history
 from grainhouse.operators.scd import scd2_lookup
 from grainhouse.plans.actors import jobs, model
 from grainhouse.plans.actors.model import ACTORS, ACTORS_HISTORY, CAREERS, RUNS
-from grainhouse.sources.raw import ACTOR_FILMS, scan_table
+from grainhouse.sources.raw import ACTOR_FILMS, ACTOR_FILMS_FEED, scan_table
 from grainhouse.sources.warehouse import Warehouse
 
 LATEST_YEAR = 2022
@@ -49,6 +51,14 @@ def actors_history_increment(spark: SparkSession, source_dir: str, year: int = L
     return jobs.advance_history(warehouse, model.yearly_states(credits, year, first=year), year)
 
 
+def actors_late_credit_repair(spark: SparkSession, source_dir: str, year: int = LATEST_YEAR) -> DataFrame:
+    """Store the model as the yearly loads saw it, repair it for late credits, and return the repaired actors."""
+    warehouse = Warehouse.scratch(spark)
+    on_time = scan_table(spark, source_dir, ACTOR_FILMS_FEED).where(f"NOT ({model.IS_LATE_CREDIT})")
+    jobs.backfill_model(warehouse, on_time, year)
+    return jobs.run_credit_repair(warehouse, source_dir, date.min, year)
+
+
 def actors_films_unnested(spark: SparkSession, source_dir: str, year: int = LATEST_YEAR) -> DataFrame:
     """Flatten one snapshot's film arrays for analysts, keeping each film's position."""
     snapshot = cumulate_backfill(scan_table(spark, source_dir, ACTOR_FILMS), CAREERS, year, first=year)

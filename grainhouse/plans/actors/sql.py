@@ -90,3 +90,12 @@ CAREER_SUMMARY = f"""
            max(s.quality_class) FILTER (s.current_year = 2022) AS current_class
     FROM states s LEFT JOIN states p ON p.actorid = s.actorid AND p.current_year = s.current_year - 1
     GROUP BY s.actorid"""
+
+REPAIRED_ACTORS = f"""
+    WITH actor_films AS (FROM actor_films_feed),
+    late AS (FROM actor_films_feed WHERE year <= 2022 AND year(loaded_on) > year)
+    SELECT s.*, (SELECT count(*)::INT FROM late l WHERE l.actorid = s.actorid AND year <= current_year) AS added_films,
+           start_year, end_year
+    FROM ({_snapshots(2022)}) s
+    JOIN ({_history(2022)}) h ON h.actorid = s.actorid AND current_year BETWEEN start_year AND end_year
+    WHERE s.actorid IN (SELECT actorid FROM late)"""

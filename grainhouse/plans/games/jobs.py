@@ -1,19 +1,75 @@
-"""The load of the ``fct_game_details`` table."""
+"""Loads of the ``fct_game_details`` table: whole, or increment by increment.
+
+Increments are merged against the stored games and best lines, and each step can be repeated without effect.
+The two kinds of load do not mix, since a whole load does not keep that state.
+"""
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from grainhouse.plans.games.model import FCT_GAME_DETAILS, IS_IDENTIFIED, UNIDENTIFIED_LINES, fact_lines, game_facts
+from grainhouse.operators.merge import upsert, upsert_greatest
+from grainhouse.operators.skew import having_keys
+from grainhouse.plans.games import model, reports
+from grainhouse.plans.games.model import (
+    FCT_GAME_DETAILS,
+    IS_IDENTIFIED,
+    KEPT_LINES,
+    KNOWN_GAMES,
+    SEASON_HISTORY,
+    UNIDENTIFIED_LINES,
+)
 from grainhouse.plans.reporting import report
-from grainhouse.sources.raw import GAME_DETAILS, GAMES, scan_table
+from grainhouse.sources.raw import GAME_DETAILS, GAME_DETAILS_FEED, GAMES, GAMES_FEED, scan_landed, scan_table
+from grainhouse.sources.scratch import materialize
+from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
+_GAME = ["game_id"]
+
 
 def load_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> None:
     """Replace the fact table, and set aside the lines that lack a team or a player."""
+    if warehouse.is_loaded(KEPT_LINES):
+        raise ValueError(f"{FCT_GAME_DETAILS.name} is loaded by increments here, and cannot be replaced whole")
     warehouse.overwrite(UNIDENTIFIED_LINES, details.where(f"NOT ({IS_IDENTIFIED})"), step="set aside")
-    warehouse.overwrite(FCT_GAME_DETAILS, game_facts(fact_lines(details, games)), step="load")
+    warehouse.overwrite(FCT_GAME_DETAILS, model.game_facts(model.fact_lines(details, games)), step="load")
+
+
+def add_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame, *, step: str) -> None:
+    """Merge new lines and games into the facts, in whichever order they arrive.
+
+    A line replaces the stored one of its key only if it ranks higher. One whose game is not known waits
+    among the kept lines, and becomes a fact when the game is added.
+    """
+    _begin_increment(warehouse, details, step)
+    arrived = materialize(model.best_lines(details))
+    stored = having_keys(warehouse.read(KEPT_LINES), arrived, KEPT_LINES.key)
+    best = upsert_greatest(stored, arrived, KEPT_LINES.key, model.PREFERRED_LINE)
+    warehouse.merge(KEPT_LINES, stored, best, step=step)
+
+    # The games are recorded last, so that a run after a stop still finds them new and releases their lines.
+    known = warehouse.read(KNOWN_GAMES)
+    new_games = materialize(KNOWN_GAMES.bind(games).subtract(known))
+    touched = arrived.select(*_GAME).union(new_games.select(*_GAME))
+    _derive_facts(warehouse, touched, upsert(known, new_games, _GAME), step)
+    warehouse.merge(KNOWN_GAMES, having_keys(known, new_games, _GAME), new_games, step=step)
+
+
+def replace_games(warehouse: Warehouse, ids: DataFrame, details: DataFrame, games: DataFrame, *, step: str) -> None:
+    """Make ``details`` and ``games`` all that is stored about each ``game_id`` in ``ids``."""
+    _begin_increment(warehouse, details, step)
+    for table, rows in ((KEPT_LINES, model.best_lines(details)), (KNOWN_GAMES, games)):
+        warehouse.merge(table, having_keys(warehouse.read(table), ids, _GAME), rows, step=step)
+    _derive_facts(warehouse, ids, games, step)
+
+
+def set_aside(warehouse: Warehouse, table: Table, lines: DataFrame, *, step: str) -> None:
+    """Add unusable lines to a table of such, except for as many copies of each as it already has."""
+    warehouse.append(table, table.bind(lines).exceptAll(warehouse.read(table)), step=step)
 
 
 def run_game_facts(warehouse: Warehouse, source_dir: str) -> DataFrame:
@@ -23,3 +79,57 @@ def run_game_facts(warehouse: Warehouse, source_dir: str) -> DataFrame:
     facts = warehouse.read(FCT_GAME_DETAILS)
     report(f"Preview of {FCT_GAME_DETAILS.name}", facts)
     return facts
+
+
+def run_fact_increment(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
+    """Add the lines and games that landed from ``first`` through ``last`` to the fact table.
+
+    Returns:
+        The stored facts and the waiting lines, each with its ``change``: waiting, inserted (its key is new),
+        released (it had been waiting), updated (a better line has come) or kept.
+    """
+    key = list(FCT_GAME_DETAILS.key)
+
+    def lines_as(name: str) -> DataFrame:
+        return warehouse.read(KEPT_LINES).select(*KEPT_LINES.key, F.struct("*")).toDF(*key, name)
+
+    lines_before, facts_before = lines_as("line_before"), warehouse.read(FCT_GAME_DETAILS)
+    feeds = (scan_landed(warehouse.spark, source_dir, feed, first, last) for feed in (GAME_DETAILS_FEED, GAMES_FEED))
+    add_game_facts(warehouse, *feeds, step=f"landed {first} to {last}")
+
+    change = (
+        F.when(F.isnull("line_before"), "inserted")
+        .when(F.isnull("was_fact"), "released")
+        .when(F.col("line_before") != F.col("line"), "updated")
+        .otherwise("kept")
+    )
+    facts = (
+        warehouse.read(FCT_GAME_DETAILS)
+        .join(lines_as("line"), key)
+        .join(lines_before, key, "left")
+        .join(facts_before.select(*key, F.lit(True).alias("was_fact")), key, "left")
+        .select(*FCT_GAME_DETAILS.columns, change.alias("change"))
+    )
+    waiting = warehouse.read(KEPT_LINES).join(warehouse.read(KNOWN_GAMES), _GAME, "left_anti")
+    unknown = {name: F.lit(None) for name in KNOWN_GAMES.columns if name not in _GAME}
+    waiting = FCT_GAME_DETAILS.bind(model.game_facts(waiting.withColumns(unknown)))
+    return facts.union(waiting.withColumn("change", F.lit("waiting")))
+
+
+def run_season_history(warehouse: Warehouse, source_dir: str) -> DataFrame:
+    """Replace the type-2 history of each player's main team and starter status by season, and return it."""
+    details, games = (scan_table(warehouse.spark, source_dir, table) for table in (GAME_DETAILS, GAMES))
+    warehouse.overwrite(SEASON_HISTORY, reports.season_history(details, games), step="load")
+    return warehouse.read(SEASON_HISTORY)
+
+
+def _begin_increment(warehouse: Warehouse, details: DataFrame, step: str) -> None:
+    if warehouse.is_loaded(FCT_GAME_DETAILS) and not warehouse.is_loaded(KEPT_LINES):
+        raise ValueError(f"{FCT_GAME_DETAILS.name} was loaded whole here, and cannot take increments")
+    set_aside(warehouse, UNIDENTIFIED_LINES, details.where(f"NOT ({IS_IDENTIFIED})"), step=step)
+
+
+def _derive_facts(warehouse: Warehouse, ids: DataFrame, games: DataFrame, step: str) -> None:
+    stored = having_keys(warehouse.read(FCT_GAME_DETAILS), ids.selectExpr("game_id AS dim_game_id"), ["dim_game_id"])
+    lines = having_keys(warehouse.read(KEPT_LINES), ids, _GAME).join(games, _GAME)
+    warehouse.merge(FCT_GAME_DETAILS, stored, model.game_facts(lines), step=step)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.text import clock_minutes, mentions
 from grainhouse.operators.dedupe import dedupe
 from grainhouse.operators.facts import build_fact
-from grainhouse.sources.raw import BOX_SCORE_STATS, GAME_DETAILS
+from grainhouse.sources.raw import BOX_SCORE_STATS, GAME_DETAILS, GAMES
 from grainhouse.sources.table import Table
 
 # The code that a line's comment uses for each kind of absence.
@@ -43,6 +43,16 @@ FCT_GAME_DETAILS = Table(
 
 UNIDENTIFIED_LINES = Table("fct_game_details_rejects", GAME_DETAILS.columns)
 
+# What incremental loads remember: the games so far, and the best line of each key, whether or not it is a fact yet.
+KNOWN_GAMES = Table("known_games", GAMES.columns, key=GAMES.key, sort_by=GAMES.key)
+KEPT_LINES = Table("kept_lines", GAME_DETAILS.columns, key=GAME_DETAILS.key, sort_by=("game_id",))
+
+SEASON_HISTORY = Table(
+    "player_season_history",
+    {"player_id": "bigint", "team_id": "bigint", "is_starter": "boolean", "start_season": "int", "end_season": "int"},
+    key=("player_id", "start_season"),
+)
+
 
 def best_lines(details: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One line per game, team and player. Naming the ``columns`` needed lets the scan skip later ones."""

@@ -2,19 +2,34 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
-from grainhouse.operators.scd import scd2_defects
+from grainhouse.functions.dates import ONE_DAY
 from grainhouse.plans.games import jobs, reports
+from grainhouse.plans.games.model import ABSENCE_CODES
+from grainhouse.plans.marts import analyses
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, scan_table
 from grainhouse.sources.warehouse import Warehouse
 
+# The landing day that divides the feeds into a first load and an increment.
+STORED_THROUGH = date(2023, 1, 31)
+
 
 def game_fact_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Build, store and return the deduplicated box-score fact table."""
     return jobs.run_game_facts(Warehouse.scratch(spark), source_dir)
 
 
+def game_fact_increment(spark: SparkSession, source_dir: str, stored_through: date = STORED_THROUGH) -> DataFrame:
+    """Store the facts as landed through a day, add all later rows, and say what became of every kept line."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.run_fact_increment(warehouse, source_dir, date.min, stored_through)
+    lines = jobs.run_fact_increment(warehouse, source_dir, stored_through + ONE_DAY, date.max)
+    return lines.drop(*(f"dim_{absence}" for absence in ABSENCE_CODES), "m_minutes")
+
+
 def player_seasons_nested(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's seasons, packed into one time-ordered array."""
     return reports.nested_seasons(*_box_scores(spark, source_dir))
@@ -31,9 +46,10 @@ def player_season_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def player_history_breaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The runs of season history that do not join up with the run before, where lookups by season find nothing."""
-    history = reports.season_history(*_box_scores(spark, source_dir))
-    return scd2_defects(history, reports.SEASON_RUNS).where("defect IS NOT NULL")
+    """Store the season history and audit it for runs that are inverted, overlap, repeat or follow a gap."""
+    warehouse = Warehouse.scratch(spark)
+    jobs.run_season_history(warehouse, source_dir)
+    return analyses.player_history_breaks(warehouse)
 
 
 def player_availability(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -27,6 +27,34 @@ GAME_FACTS = f"""
            {", ".join(f"{stat} AS m_{stat}" for stat in BOX_SCORE_STATS)}
     FROM lines"""
 
+
+def as_landed(sql: str, through: str) -> str:
+    """A query over the game tables, run on what their feeds held on a day instead."""
+    landed = (
+        f"{name} AS (SELECT * EXCLUDE (loaded_on) FROM {name}_feed WHERE loaded_on <= '{through}')"
+        for name in ("game_details", "games", "teams")
+    )
+    return f"(WITH {', '.join(landed)} FROM ({sql}))"
+
+
+FIRST_LOAD, LAST_LOAD = "2023-01-31", "infinity"
+
+_KEPT_LINES = f"""
+    SELECT *, game_id IN (SELECT game_id FROM games) AS is_fact, game_details AS line
+    FROM game_details LEFT JOIN games USING (game_id) WHERE team_id IS NOT NULL AND player_id IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY game_id, team_id, player_id ORDER BY {BEST_LINE_FIRST}) = 1"""
+
+INCREMENTED_FACTS = f"""
+    SELECT game_id AS dim_game_id, n.game_date_est AS dim_game_date, n.season AS dim_season, team_id AS dim_team_id,
+           player_id AS dim_player_id, n.player_name AS dim_player_name, n.start_position AS dim_start_position,
+           team_id = n.home_team_id AS dim_is_playing_at_home,
+           {", ".join(f"n.{stat} AS m_{stat}" for stat in BOX_SCORE_STATS)},
+           CASE WHEN NOT n.is_fact THEN 'waiting' WHEN o.is_fact IS NULL THEN 'inserted'
+                WHEN NOT o.is_fact THEN 'released' WHEN n.line IS DISTINCT FROM o.line THEN 'updated'
+                ELSE 'kept' END AS change
+    FROM {as_landed(_KEPT_LINES, LAST_LOAD)} n
+    LEFT JOIN {as_landed(_KEPT_LINES, FIRST_LOAD)} o USING (game_id, team_id, player_id)"""
+
 NESTED_SEASONS = f"""
     WITH {_SEASON_LINES},
     flat AS (
@@ -61,9 +89,12 @@ SEASON_HISTORY = f"""
 
 HISTORY_BREAKS = f"""
     WITH runs AS ({SEASON_HISTORY})
-    SELECT r.*, 'gap' AS defect
-    FROM runs r ASOF JOIN runs p ON p.player_id = r.player_id AND r.start_season > p.start_season
-    WHERE r.start_season > p.end_season + 1"""
+    SELECT r.*, CASE WHEN r.start_season > r.end_season THEN 'inverted'
+                     WHEN r.start_season <= p.end_season THEN 'overlap'
+                     WHEN r.start_season - 1 > p.end_season THEN 'gap'
+                     WHEN r.team_id = p.team_id AND r.is_starter = p.is_starter THEN 'no_change' END AS defect
+    FROM runs r ASOF LEFT JOIN runs p ON p.player_id = r.player_id AND r.start_season > p.start_season
+    WHERE defect IS NOT NULL"""
 
 AVAILABILITY = f"""
     WITH {_SEASON_LINES}

@@ -1,24 +1,19 @@
-"""Loads of the ``vertices`` and ``edges`` tables."""
+"""Whole loads of the ``vertices`` and ``edges`` tables, or of one kind in them."""
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.model import EdgeKind, VertexKind, edge_counts, to_edges, typed_edges, vertex_counts
-from grainhouse.operators.merge import union_all, union_named, upsert_sums
-from grainhouse.operators.skew import lacking_keys
+from grainhouse.operators.graph.model import EdgeKind, VertexKind, edge_counts, vertex_counts
+from grainhouse.operators.merge import union_named
 from grainhouse.plans.graph import model
-from grainhouse.plans.graph.model import EDGES, LINES_WITHOUT_PLAYER, PLAYER_PAIR, PLAYS_IN, VERTICES
+from grainhouse.plans.graph.model import EDGES, LINES_WITHOUT_PLAYER, LINEUPS, VERTICES
 from grainhouse.plans.reporting import report
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, scan_table
 from grainhouse.sources.scratch import materialize
 from grainhouse.sources.warehouse import Warehouse
 
-_GAME_EDGE_TYPES = (*PLAYER_PAIR.types, *PLAYS_IN.types)
-
 
 def load_vertices(warehouse: Warehouse, vertices: DataFrame, kind: VertexKind) -> None:
     """Replace the vertices of one kind and leave the others as they are."""
@@ -27,57 +22,18 @@ def load_vertices(warehouse: Warehouse, vertices: DataFrame, kind: VertexKind) -
 
 def load_edges(warehouse: Warehouse, edges: DataFrame, kind: EdgeKind) -> None:
     """Replace the edges of one kind and leave the others as they are."""
+    _require_no_increments(warehouse)
     warehouse.overwrite_partitions(EDGES, edges, kind.types, step=f"load {', '.join(kind.types)}")
 
 
-def load_graph(
-    warehouse: Warehouse, details: DataFrame, games: DataFrame, teams: DataFrame, through: date | None = None
-) -> None:
-    """Replace both tables with all vertices and the edges of all games, but for games dated after ``through``."""
+def load_graph(warehouse: Warehouse, details: DataFrame, games: DataFrame, teams: DataFrame) -> None:
+    """Replace all vertices, and the edges from players to games and to one another."""
+    _require_no_increments(warehouse)
     warehouse.overwrite(LINES_WITHOUT_PLAYER, details.where(F.isnull("player_id")), step="set aside")
-    lines = model.appearances(details)
-    if through is not None:
-        is_later = F.coalesce(F.col("game_date_est") > through, F.lit(False))
-        lines, games = lines.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
-    lines = materialize(lines)
+    lines = materialize(model.appearances(details))
     warehouse.overwrite(VERTICES, model.all_vertices(lines, games, teams), step="load all")
-    load_game_edges(warehouse, lines)
-
-
-def load_game_edges(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Replace all edges with the player-to-player and player-to-game edges of these appearances."""
-    warehouse.overwrite(EDGES, model.player_pair_edges(lines).unionByName(model.plays_in_edges(lines)), step="load all")
-
-
-def merge_games(warehouse: Warehouse, lines: DataFrame, *, step: str) -> DataFrame:
-    """Add the appearances of whole games to the stored edges without revisiting earlier games.
-
-    The stored ``plays_in`` edges say which games the pair totals already include, and both are published
-    together. A game that is offered again is therefore recognised and counts only once.
-
-    Returns:
-        The merged pair totals, with a ``change`` of inserted, updated or kept.
-    """
-    stored = warehouse.read(EDGES, _GAME_EDGE_TYPES)
-    played = stored.where(F.col("edge_type").isin(*PLAYS_IN.types))
-    known_games = played.select(F.col("object_identifier").cast("bigint").alias("game_id"))
-    lines = materialize(lacking_keys(lines, known_games, ["game_id"]))
-
-    old_pairs = typed_edges(stored, PLAYER_PAIR).selectExpr(
-        "CAST(subject_identifier AS bigint) AS subject_id",
-        "CAST(object_identifier AS bigint) AS object_id",
-        "edge_type",
-        *PLAYER_PAIR.properties,
-        "0 AS new_games",
-    )
-    new_pairs = model.player_pairs(lines).withColumn("new_games", F.col("num_games"))
-    pairs = upsert_sums(old_pairs, new_pairs, ["subject_id", "object_id", "edge_type"])
-    change = F.expr("CASE new_games WHEN 0 THEN 'kept' WHEN num_games THEN 'inserted' ELSE 'updated' END")
-    pairs = materialize(pairs.withColumn("change", change).drop("new_games"))
-
-    merged = union_all([to_edges(pairs, PLAYER_PAIR, "subject_id", "object_id"), played, model.plays_in_edges(lines)])
-    warehouse.overwrite_partitions(EDGES, merged, _GAME_EDGE_TYPES, step=step)
-    return pairs
+    edges = model.player_pair_edges(lines).unionByName(model.plays_in_edges(lines))
+    warehouse.overwrite_partitions(EDGES, edges, [*model.PLAYER_PAIR.types, *model.PLAYS_IN.types], step="load all")
 
 
 def run_game_graph(warehouse: Warehouse, source_dir: str) -> DataFrame:
@@ -87,3 +43,8 @@ def run_game_graph(warehouse: Warehouse, source_dir: str) -> DataFrame:
     report("Most points in one game", model.top_scorers(vertices, edges))
     counts = {VERTICES.name: vertex_counts(vertices), EDGES.name: edge_counts(edges)}
     return union_named(counts, "table_name")
+
+
+def _require_no_increments(warehouse: Warehouse) -> None:
+    if warehouse.is_loaded(LINEUPS):
+        raise ValueError(f"{EDGES.name} is loaded by increments here, and cannot be replaced whole")

@@ -61,15 +61,23 @@ EDGES = Table(
 
 LINES_WITHOUT_PLAYER = Table("graph_rejects", GAME_DETAILS.columns)
 
+# Every version of each game's appearances. A game that has lost them all has one row without a player.
+LINEUPS = Table("lineups", {**GAME_DETAILS.columns, "revision": "int"}, partition_by="revision", sort_by=("game_id",))
+
+# The properties of a vertex that stands in for a game or team that has not arrived.
+INFERRED = '{"inferred":true}'
+
+APPEARANCE_KEY = ("game_id", "player_id")
+PAIR_KEY = ("subject_id", "object_id", "edge_type")
 _APPEARANCE_COLUMNS = ("pts", "team_id", "team_abbreviation", "player_name", "start_position")
 
 
-def appearances(details: DataFrame, columns: Sequence[str] = _APPEARANCE_COLUMNS) -> DataFrame:
+def appearances(details: DataFrame, columns: Sequence[str] | None = _APPEARANCE_COLUMNS) -> DataFrame:
     """One line per game and player, even if the player is listed under both teams.
 
     Vertices and edges are all built from these lines, so their totals agree.
     """
-    return dedupe(details.where(F.isnotnull("player_id")), ["game_id", "player_id"], PREFERRED_LINE, columns)
+    return dedupe(details.where(F.isnotnull("player_id")), APPEARANCE_KEY, PREFERRED_LINE, columns)
 
 
 def game_vertices(games: DataFrame) -> DataFrame:

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from grainhouse.functions.dates import ONE_DAY
 from grainhouse.operators.graph.model import (
     EdgeKind,
     VertexKind,
@@ -12,13 +15,17 @@ from grainhouse.operators.graph.model import (
     typed_edges,
     typed_vertices,
     vertex_counts,
+    with_properties,
 )
-from grainhouse.plans.graph import jobs, model
+from grainhouse.plans.games.queries import STORED_THROUGH
+from grainhouse.plans.graph import increments, jobs, model
+from grainhouse.plans.graph.lineups import record_lines
 from grainhouse.plans.graph.model import EDGES, PLAYER_PAIR, VERTICES
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, scan_table
-from grainhouse.sources.scratch import materialize
 from grainhouse.sources.warehouse import Warehouse
 
+_EDGE_ENDS = ["subject_identifier", "object_identifier", "edge_type"]
+
 
 def game_graph_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """Run the whole graph model and count the stored vertices and edges by type."""
@@ -59,12 +66,42 @@ def graph_player_pair_edges(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def graph_edges_season_merge(spark: SparkSession, source_dir: str, season: int = 2022) -> DataFrame:
     """Store the edges of all other games, merge one season in, and return the pair edges with their ``change``."""
-    warehouse, lines = Warehouse.scratch(spark), _appearances(spark, source_dir)
+    warehouse, details = Warehouse.scratch(spark), scan_table(spark, source_dir, GAME_DETAILS)
     new_games = scan_table(spark, source_dir, GAMES).where(F.col("season") == season)
-    jobs.load_game_edges(warehouse, materialize(lines.join(new_games, "game_id", "left_anti")))
-    merged = jobs.merge_games(warehouse, lines.join(new_games, "game_id", "left_semi"), step=f"season {season}")
-    ends = (F.col(f"{end}_id").cast("string").alias(f"{end}_identifier") for end in ("subject", "object"))
-    return merged.select(*ends, "edge_type", *PLAYER_PAIR.properties, "change")
+    record_lines(warehouse, details.join(new_games, "game_id", "left_anti"), step="earlier games")
+    increments.catch_up(warehouse, PLAYER_PAIR.types)
+    record_lines(warehouse, details.join(new_games, "game_id", "left_semi"), step=f"season {season}")
+    changes = increments.catch_up(warehouse, PLAYER_PAIR.types).select(*_EDGE_ENDS, "change")
+    merged = typed_edges(warehouse.read(EDGES), PLAYER_PAIR).join(changes, _EDGE_ENDS, "left")
+    return merged.select(*_EDGE_ENDS, *PLAYER_PAIR.properties, F.coalesce("change", F.lit("kept")).alias("change"))
+
+
+def game_graph_increment(spark: SparkSession, source_dir: str, stored_through: date = STORED_THROUGH) -> DataFrame:
+    """Store the graph as landed through a day, merge all later rows, and return the edges that changed."""
+    warehouse = Warehouse.scratch(spark)
+    increments.run_graph_increment(warehouse, source_dir, date.min, stored_through)
+    changes = increments.run_graph_increment(warehouse, source_dir, stored_through + ONE_DAY, date.max)
+    properties = {**model.PLAYS_IN.properties, **PLAYER_PAIR.properties}
+    return with_properties(changes, properties).select(*_EDGE_ENDS, *properties, "change")
+
+
+def graph_inferred_vertices(spark: SparkSession, source_dir: str, stored_through: date = STORED_THROUGH) -> DataFrame:
+    """Load the feeds in two parts with placeholders, and return each game and team with its state after each."""
+    warehouse, key = Warehouse.scratch(spark), list(VERTICES.key)
+    memberships = (*model.PLAYS_IN.types, *model.PLAYS_ON.types)
+
+    def load(first: date, last: date) -> DataFrame:
+        increments.run_graph_increment(warehouse, source_dir, first, last, model.VERTEX_TYPES + memberships, infer=True)
+        state = F.when(F.col("properties") == model.INFERRED, "inferred").otherwise("real")
+        return warehouse.read(VERTICES, [model.GAME.type, model.TEAM.type]).withColumn("state", state)
+
+    before = load(date.min, stored_through).select(*key, F.col("state").alias("state_before"))
+    properties = {**model.GAME.properties, "abbreviation": "string"}
+    after = with_properties(load(stored_through + ONE_DAY, date.max), properties)
+    linked = warehouse.read(EDGES).groupBy("object_identifier", "object_type").count().toDF(*key, "players")
+    described = after.join(before, key, "left").join(linked, key, "left")
+    described = described.fillna({"state_before": "absent", "players": 0})
+    return described.select(*key, "state", "state_before", *properties, "players")
 
 
 def graph_vertex_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The graph queries, with their default arguments, stated independently in DuckDB SQL."""
 
-from grainhouse.plans.games.sql import BEST_LINE_FIRST
+from grainhouse.plans.games.sql import BEST_LINE_FIRST, FIRST_LOAD, LAST_LOAD, as_landed
 
 # One line per game and player, and every ordered pair of those within a game.
 LINES_AND_MEETINGS = f"""
@@ -95,3 +95,33 @@ DANGLING_EDGES = f"""
     UNION
     SELECT player_id::VARCHAR, team_id::VARCHAR, 'team', 'plays_on'
     FROM lines ANTI JOIN teams USING (team_id) WHERE team_id IS NOT NULL"""
+
+_ALL_EDGES = f"""
+    SELECT subject_identifier, object_identifier, edge_type, start_position, pts, team_id, team_abbreviation,
+           num_games, subject_points, object_points
+    FROM (FROM ({PLAYS_IN_EDGES}) UNION ALL BY NAME FROM ({PLAYS_ON_EDGES})
+          UNION ALL BY NAME FROM ({PLAYER_PAIR_EDGES}))"""
+
+CHANGED_EDGES = f"""
+    WITH earlier AS {as_landed(_ALL_EDGES, FIRST_LOAD)}, later AS {as_landed(_ALL_EDGES, LAST_LOAD)}
+    SELECT n.*, if(o.edge_type IS NULL, 'inserted', 'updated') AS change
+    FROM (FROM later EXCEPT FROM earlier) n LEFT JOIN earlier o USING (subject_identifier, object_identifier, edge_type)
+    UNION ALL
+    SELECT *, 'deleted' FROM earlier ANTI JOIN later USING (subject_identifier, object_identifier, edge_type)"""
+
+_GAMES_AND_TEAMS = f"""
+    WITH {LINES_AND_MEETINGS},
+    linked AS (
+        SELECT game_id::VARCHAR AS identifier, 'game' AS type, count(*) AS players FROM lines GROUP BY game_id
+        UNION ALL
+        SELECT team_id::VARCHAR, 'team', count(DISTINCT player_id) FROM lines WHERE team_id NOTNULL GROUP BY team_id),
+    arrived AS (FROM ({GAME_VERTICES}) UNION ALL BY NAME FROM ({TEAM_VERTICES}))
+    SELECT identifier, type, if(arrived.type IS NULL, 'inferred', 'real') AS state,
+           pts_home, pts_away, winning_team, abbreviation, coalesce(players, 0) AS players
+    FROM arrived FULL JOIN linked USING (identifier, type)"""
+
+INFERRED_VERTICES = f"""
+    SELECT identifier, type, n.state, coalesce(o.state, 'absent') AS state_before,
+           n.* EXCLUDE (identifier, type, state)
+    FROM {as_landed(_GAMES_AND_TEAMS, LAST_LOAD)} n
+    LEFT JOIN {as_landed(_GAMES_AND_TEAMS, FIRST_LOAD)} o USING (identifier, type)"""

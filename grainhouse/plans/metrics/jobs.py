@@ -52,15 +52,23 @@ def upsert_day(warehouse: Warehouse, events: DataFrame, day: date, metrics: Sequ
     warehouse.overwrite_partitions(ARRAY_METRICS, arrays, month, step=f"upsert {', '.join(metrics)} for {day}")
 
 
-def load_days(warehouse: Warehouse, events: DataFrame, first: date, last: date) -> None:
-    """Upsert the site hits of each day from ``first`` through ``last``.
+def start_table(warehouse: Warehouse, events: DataFrame, through: date) -> None:
+    """Give a table that has never been loaded its first arrays, from all events through a day."""
+    if not warehouse.is_loaded(ARRAY_METRICS):
+        backfill_arrays(warehouse, events, through=through)
 
-    If the stored arrays do not reach the day before, they are backfilled up to it first.
-    """
-    before = first - ONE_DAY
-    month = warehouse.read(ARRAY_METRICS, [before.replace(day=1)]).where(F.col("metric_name").isin(*SITE_HITS))
-    if month.where(F.size("metric_array") >= before.day).isEmpty():
-        backfill_arrays(warehouse, events, through=before)
+
+def loaded_through(warehouse: Warehouse) -> date | None:
+    """The last day that the stored hit arrays have a position for, if there are any."""
+    for month in reversed(warehouse.partitions(ARRAY_METRICS)):
+        arrays = warehouse.read(ARRAY_METRICS, [month]).where(F.col("metric_name").isin(*SITE_HITS))
+        if length := arrays.agg(F.max(F.size("metric_array"))).first()[0]:
+            return date.fromisoformat(month).replace(day=length)
+    return None
+
+
+def load_days(warehouse: Warehouse, events: DataFrame, first: date, last: date) -> None:
+    """Upsert the site hits of each day from ``first`` through ``last``. A day that was skipped stays 0."""
     for day in days_between(first, last):
         upsert_day(warehouse, events, day)
 
@@ -89,7 +97,9 @@ def repair_arrays(
 
 def run_site_metrics(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
     """Load a range of days into the monthly arrays, log their lengths, and return the dated totals of the table."""
-    load_days(warehouse, scan_table(warehouse.spark, source_dir, WEB_EVENTS), first, last)
+    events = scan_table(warehouse.spark, source_dir, WEB_EVENTS)
+    start_table(warehouse, events, first - ONE_DAY)
+    load_days(warehouse, events, first, last)
     arrays = warehouse.read(ARRAY_METRICS)
     report("Stored arrays by length", metric_arrays.array_length_histogram(arrays, "metric_array"))
     return model.dated_totals(arrays)

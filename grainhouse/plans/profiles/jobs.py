@@ -8,18 +8,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.merge import upsert, upsert_greatest
+from grainhouse.operators.skew import having_keys
 from grainhouse.plans.profiles import model
 from grainhouse.plans.profiles.model import CURRENT_PROFILES, PROFILE_DAYS, PROFILE_HISTORY, RECORD_ORDER
 from grainhouse.sources.raw import USER_PROFILES, scan_table
-from grainhouse.sources.scratch import materialize_partitions
+from grainhouse.sources.scratch import materialize, materialize_partitions
 from grainhouse.sources.warehouse import Warehouse
 
 
 def merge_current(warehouse: Warehouse, profiles: DataFrame, *, step: str) -> None:
     """Upsert records into the type-1 table. A record ordered before the stored one overwrites nothing."""
-    stored = warehouse.read(CURRENT_PROFILES)
-    merged = upsert_greatest(stored, model.latest_records(profiles), CURRENT_PROFILES.key, RECORD_ORDER)
-    warehouse.overwrite(CURRENT_PROFILES, merged, step=step)
+    arrived = materialize(model.latest_records(profiles))
+    stored = having_keys(warehouse.read(CURRENT_PROFILES), arrived, CURRENT_PROFILES.key)
+    warehouse.merge(CURRENT_PROFILES, stored, upsert_greatest(stored, arrived, ["user_id"], RECORD_ORDER), step=step)
 
 
 def load_history(warehouse: Warehouse, profiles: DataFrame, through: date | None) -> None:
@@ -39,18 +40,20 @@ def merge_history(
         through: The last date of the merged history, likewise.
     """
     arrived, months = materialize_partitions(model.daily_records(profiles), "month_start")
-    merged_days = upsert_greatest(warehouse.read(PROFILE_DAYS, months), arrived, PROFILE_DAYS.key, RECORD_ORDER)
-    warehouse.overwrite_partitions(PROFILE_DAYS, merged_days, months, step=step)
-
-    days, history, affected = warehouse.read(PROFILE_DAYS), warehouse.read(PROFILE_HISTORY), arrived.select("user_id")
-    if covered is not None:
-        # Records that were stored ahead of their date take effect now as well.
-        ahead = days.where((F.col("month_start") >= covered.replace(day=1)) & (F.col("date") > covered))
-        affected = affected.union(ahead.select("user_id"))
-        end = F.when(F.col("end_date") == covered, F.lit(through)).otherwise(F.col("end_date"))
-        history = history.withColumn("end_date", end)
-    rebuilt = model.versions(days.join(affected, "user_id", "left_semi"), through)
-    warehouse.overwrite(PROFILE_HISTORY, upsert(history, rebuilt, ["user_id"]), step=step)
+    stored = having_keys(warehouse.read(PROFILE_DAYS, months), arrived, PROFILE_DAYS.key)
+    warehouse.merge(PROFILE_DAYS, stored, upsert_greatest(stored, arrived, PROFILE_DAYS.key, RECORD_ORDER), step=step)
+
+    days, history = warehouse.read(PROFILE_DAYS), warehouse.read(PROFILE_HISTORY)
+    if covered is None:
+        rebuilt = model.versions(having_keys(days, arrived, ["user_id"]), through)
+        warehouse.merge(PROFILE_HISTORY, having_keys(history, arrived, ["user_id"]), rebuilt, step=step)
+        return
+
+    # Every user's last version is extended, and records that were stored ahead of their date take effect.
+    ahead = days.where((F.col("month_start") >= covered.replace(day=1)) & (F.col("date") > covered))
+    rebuilt = model.versions(having_keys(days, arrived.unionByName(ahead), ["user_id"]), through)
+    end = F.when(F.col("end_date") == covered, F.lit(through)).otherwise(F.col("end_date"))
+    warehouse.overwrite(PROFILE_HISTORY, upsert(history.withColumn("end_date", end), rebuilt, ["user_id"]), step=step)
 
 
 def run_profiles(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 from functools import partial
@@ -11,48 +12,62 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.functions.dates import ONE_DAY
-from grainhouse.operators.merge import union_all
+from grainhouse.functions.digests import digest
+from grainhouse.operators.merge import row_changes, union_all
+from grainhouse.operators.skew import join_summary
 from grainhouse.plans.activity import jobs as activity
 from grainhouse.plans.activity.model import USERS_CUMULATED
 from grainhouse.plans.actors import jobs as actors
 from grainhouse.plans.actors.model import ACTORS, ACTORS_HISTORY
-from grainhouse.plans.games.jobs import load_game_facts
+from grainhouse.plans.games import jobs as facts
 from grainhouse.plans.games.model import FCT_GAME_DETAILS
-from grainhouse.plans.graph.jobs import load_graph
-from grainhouse.plans.graph.model import EDGES, VERTICES
+from grainhouse.plans.graph import increments as graph
+from grainhouse.plans.graph.lineups import record_lines
+from grainhouse.plans.graph.model import EDGES, TEAM, VERTICES, team_vertices
 from grainhouse.plans.metrics import jobs as metrics
 from grainhouse.plans.metrics.model import ARRAY_METRICS
 from grainhouse.plans.web import IS_LATE
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, WEB_EVENTS, scan_table
+from grainhouse.sources.scratch import materialize, materialize_measured
+from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
+# The outcome of every refresh that has finished.
+REFRESHES = Table(
+    "refreshes",
+    {"refresh_date": "date", "model": "string", "table_name": "string", "row_count": "bigint"},
+    partition_by="refresh_date",
+)
+
+# A checksum of the raw rows of each game that has been loaded, by which the next refresh finds what has changed.
+GAME_CHECKSUMS = Table("game_checksums", {"game_id": "bigint", "checksum": "decimal(38,0)"}, key=("game_id",))
+
 
 def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
     """Refresh every model as of ``day`` and return the ``row_count`` that each table holds for that date.
 
-    Films count through the last full year, and games unless they are dated later. Cumulative models
-    advance by one period, after a backfill if the period before is not stored. The models share
-    no table, so they load side by side, each writing its own tables in the order in which they depend
-    on one another.
+    Each model takes the periods that have ended by then: days for web events and games, and years for films.
+    Games without a date always count. Only what is new is loaded, including any days that were missed, and
+    only new or changed games are deduplicated and paired. The same date can be refreshed again, but an earlier
+    one is refused, since the tables would then disagree about their date.
 
-    Every table is audited before it is published. To resume after a stop, call this again on a warehouse
-    with the same ``run_id``: the loads that were published are skipped.
+    The models share no table, so they load side by side. Every table is audited before it is published.
+    To resume after a stop, call this again; under the same ``run_id`` even the published days are skipped.
     """
-    inputs = (ACTOR_FILMS, GAMES, GAME_DETAILS, TEAMS, WEB_EVENTS)
-    credits, games, details, teams, events = (scan_table(warehouse.spark, source_dir, table) for table in inputs)
+    refreshed = [date.fromisoformat(name) for name in warehouse.partitions(REFRESHES)]
+    if refreshed and day < max(refreshed):
+        raise ValueError(f"cannot go back to {day}: the warehouse has been refreshed through {max(refreshed)}")
     last_full_year = (day + ONE_DAY).year - 1
-    games_so_far = games.where(F.isnull("game_date_est") | (F.col("game_date_est") <= day))
 
-    loads = [
+    inputs = (ACTOR_FILMS, GAMES, GAME_DETAILS, TEAMS, WEB_EVENTS)
+    credits, games, details, teams, events = (scan_table(warehouse.spark, source_dir, table) for table in inputs)
+    _side_by_side(
+        warehouse.spark,
         partial(_refresh_films, warehouse, credits, last_full_year),
-        partial(load_game_facts, warehouse, details, games_so_far),
-        partial(load_graph, warehouse, details, games, teams, through=day),
-        partial(metrics.load_days, warehouse, events, day, day),
-        partial(activity.load_day, warehouse, events, day),
-    ]
-    with ThreadPoolExecutor(len(loads)) as pool:
-        for outcome in [pool.submit(inheritable_thread_target(warehouse.spark)(load)) for load in loads]:
-            outcome.result()
+        partial(_refresh_games, warehouse, details, games, teams, day),
+        partial(_refresh_metrics, warehouse, events, day),
+        partial(activity.run_user_activity, warehouse, source_dir, day),
+    )
 
     current = [
         ("films", ACTORS, [last_full_year]),
@@ -63,15 +78,25 @@ def refresh(warehouse: Warehouse, source_dir: str, day: date) -> DataFrame:
         ("site_metrics", ARRAY_METRICS, None),
         ("activity", USERS_CUMULATED, [day]),
     ]
-    return union_all(
-        warehouse.read(table, partitions).select(
-            F.lit(day).alias("refresh_date"),
-            F.lit(model).alias("model"),
-            F.lit(table.name).alias("table_name"),
-            F.count("*").alias("row_count"),
-        )
+    counts = union_all(
+        warehouse.read(table, partitions)
+        .select(F.lit(day), F.lit(model), F.lit(table.name), F.count("*"))
+        .toDF(*REFRESHES.columns)
         for model, table, partitions in current
     )
+    warehouse.overwrite_partitions(REFRESHES, counts, [day], step=f"refresh {day}")
+    return warehouse.read(REFRESHES, [day])
+
+
+def backfill_web(warehouse: Warehouse, source_dir: str, first: date, last: date) -> DataFrame:
+    """Rebuild the date lists from ``first`` through ``last``, and all hit arrays up to then, from the raw events.
+
+    This replaces stored history, so the events must go back to the very beginning. Returns the last date lists.
+    """
+    events = scan_table(warehouse.spark, source_dir, WEB_EVENTS)
+    activity.backfill_days(warehouse, events, first, last)
+    metrics.backfill_arrays(warehouse, events, through=max(last, metrics.loaded_through(warehouse) or last))
+    return warehouse.read(USERS_CUMULATED, [last])
 
 
 def repair_late_events(warehouse: Warehouse, source_dir: str, landed_since: date, first: date, last: date) -> DataFrame:
@@ -95,6 +120,49 @@ def warehouse_refresh(spark: SparkSession, source_dir: str, day: date = date(202
 
 
 def _refresh_films(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
-    if not warehouse.has_partition(ACTORS_HISTORY, year - 1):
-        actors.backfill_model(warehouse, credits, year - 1)
-    actors.advance_model(warehouse, credits, year)
+    if not warehouse.is_loaded(ACTORS):
+        actors.backfill_actors(warehouse, credits, year)
+    if not warehouse.is_loaded(ACTORS_HISTORY):
+        stored = max(map(int, warehouse.partitions(ACTORS)))
+        actors.backfill_history(warehouse, warehouse.read(ACTORS), min(stored, year))
+    if not warehouse.has_partition(ACTORS_HISTORY, year):
+        actors.advance_model(warehouse, credits, year)
+
+
+def _refresh_metrics(warehouse: Warehouse, events: DataFrame, day: date) -> None:
+    metrics.start_table(warehouse, events, day - ONE_DAY)
+    loaded = metrics.loaded_through(warehouse)
+    metrics.load_days(warehouse, events, loaded + ONE_DAY if loaded and loaded < day else day, day)
+
+
+def _refresh_games(warehouse: Warehouse, details: DataFrame, games: DataFrame, teams: DataFrame, day: date) -> None:
+    # These merges are safe to repeat. Skipping one would not be, if the raw tables have changed since a stop.
+    warehouse, step = warehouse.for_run(None), f"refresh {day}"
+    is_later = F.coalesce(F.col("game_date_est") > day, F.lit(False))
+    details, games = details.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
+
+    hashes = union_all(rows.select("game_id", digest(rows.columns)[0]) for rows in (details, games))
+    checksums = materialize(hashes.groupBy("game_id").agg(F.expr("sum(CAST(digest_0 AS decimal(28,0))) AS checksum")))
+    loaded = warehouse.read(GAME_CHECKSUMS)
+    ids, changed = materialize_measured(row_changes(loaded, checksums, ["game_id"]).select("game_id"), n=F.count("*"))
+    if changed["n"]:
+        details, games = (materialize(join_summary(rows, ids, ["game_id"], "left_semi")) for rows in (details, games))
+        _side_by_side(
+            warehouse.spark,
+            partial(facts.replace_games, warehouse, ids, details, games, step=step),
+            partial(_replace_in_graph, warehouse, ids, details, games, step),
+        )
+        warehouse.merge(GAME_CHECKSUMS, loaded, checksums, step=step)
+    warehouse.merge(VERTICES, warehouse.read(VERTICES, [TEAM.type]), team_vertices(teams), step=step)
+
+
+def _replace_in_graph(warehouse: Warehouse, ids: DataFrame, details: DataFrame, games: DataFrame, step: str) -> None:
+    record_lines(warehouse, details, step=step, replacing=ids)
+    graph.replace_game_vertices(warehouse, ids, games, step=step)
+    graph.catch_up(warehouse)
+
+
+def _side_by_side(spark: SparkSession, *loads: Callable[[], object]) -> None:
+    with ThreadPoolExecutor(len(loads)) as pool:
+        for outcome in [pool.submit(inheritable_thread_target(spark)(load)) for load in loads]:
+            outcome.result()

@@ -14,7 +14,8 @@ class Folder:
     """A folder on HDFS, an object store or a local disk."""
 
     def __init__(self, context: SparkContext, path: str):
-        self._path_type = context._jvm.org.apache.hadoop.fs.Path
+        self._jvm = context._jvm
+        self._path_type = self._jvm.org.apache.hadoop.fs.Path
         self._path = self._path_type(path)
         self._files = self._path.getFileSystem(context._jsc.hadoopConfiguration())
 
@@ -22,7 +23,12 @@ class Folder:
         """The sorted names of the entries that are not hidden; none if the folder does not exist."""
         if not self._files.exists(self._path):
             return []
-        names = (status.getPath().getName() for status in self._files.listStatus(self._path))
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(self._files.listStatus(self._path))
+        if not len(paths):
+            return []
+        # Each call into the JVM takes a while, so the paths are fetched as one text and not one by one.
+        listing = "," + self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        names = listing.split(f",{paths[0].getParent().toString()}/")[1:]
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:

@@ -6,6 +6,8 @@ enforces nothing: the quality reports measure the violations and the models clea
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from grainhouse.sources.table import Table
@@ -106,6 +108,13 @@ USER_PROFILES = Table(
 
 RAW_TABLES = (ACTOR_FILMS, TEAMS, GAMES, GAME_DETAILS, WEB_EVENTS, USER_PROFILES)
 
+# The same rows with the day on which each reached the warehouse, for loads that take only what is new.
+FEED_TABLES = tuple(
+    Table(f"{table.name}_feed", {**table.columns, "loaded_on": "date"}, table.key, table.enums)
+    for table in (ACTOR_FILMS, TEAMS, GAMES, GAME_DETAILS)
+)
+ACTOR_FILMS_FEED, TEAMS_FEED, GAMES_FEED, GAME_DETAILS_FEED = FEED_TABLES
+
 
 def table_path(source_dir: str, table: Table) -> str:
     """Where a raw table lies, as a Parquet file or a folder of them."""
@@ -115,3 +124,9 @@ def table_path(source_dir: str, table: Table) -> str:
 def scan_table(spark: SparkSession, source_dir: str, table: Table) -> DataFrame:
     """Read a raw table with its declared schema."""
     return spark.read.schema(table.schema).parquet(table_path(source_dir, table))
+
+
+def scan_landed(spark: SparkSession, source_dir: str, feed: Table, first: date, last: date) -> DataFrame:
+    """The rows of a feed that landed from ``first`` through ``last``, without that date."""
+    landed = f"loaded_on BETWEEN DATE '{first.isoformat()}' AND DATE '{last.isoformat()}'"
+    return scan_table(spark, source_dir, feed).where(landed).drop("loaded_on")

@@ -33,6 +33,11 @@ class Table:
         """The columns as a DDL string."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def placed_key(self) -> list[str]:
+        """The key and the partition column. A row that moves to another partition counts as removed and added."""
+        return list(dict.fromkeys([*self.key, *filter(None, [self.partition_by])]))
+
     def bind(self, rows: DataFrame) -> DataFrame:
         """Pick the table's columns from ``rows`` by name and cast them to the declared types."""
         return rows.selectExpr(*(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in self.columns.items()))

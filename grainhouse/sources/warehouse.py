@@ -3,12 +3,15 @@
 Each load is written to a folder of its own and audited there. It is published by adding one small
 receipt, which names the folders that now make up the table::
 
-    <root>/<table>/load=<id>/<partition column>=<value>/*.parquet
+    <root>/<table>/_loads/load=<id>/<partition column>=<value>/*.parquet
     <root>/<table>/_receipts/<number>-<step>.json
 
 A load that stops or is refused has no receipt, so readers keep seeing the table as it was. Published
 files are never changed or removed: a job can read the partition that it replaces, and a DataFrame
 keeps its rows when executors are lost after a later load. Each table must have one writer at a time.
+
+The folder names are hidden ones, so reading a table's folder as plain Parquet fails, instead of mixing
+current loads with replaced ones.
 """
 
 from __future__ import annotations
@@ -18,11 +21,12 @@ import hashlib
 import json
 import logging
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from grainhouse.operators.merge import apply_changes, row_changes
 from grainhouse.operators.quality import require_constraints
 from grainhouse.sources.folder import Folder
 from grainhouse.sources.scratch import scratch_path
@@ -32,6 +36,8 @@ log = logging.getLogger(__name__)
 
 # How Spark names the partition folder of a null value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# How the folder of a load begins if it holds the changes of a merge.
+_CHANGES = "load=changes"
 
 Audit = Callable[[DataFrame], None]
 # The folders that hold each partition. A table without partitions has a single, unnamed one.
@@ -55,7 +61,7 @@ class Warehouse:
         """An empty warehouse that lasts until the application ends."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
-    def for_run(self, run_id: str) -> Warehouse:
+    def for_run(self, run_id: str | None) -> Warehouse:
         """The same tables, written to under ``run_id``."""
         return dataclasses.replace(self, run_id=run_id)
 
@@ -63,41 +69,87 @@ class Warehouse:
         """The published rows of the table, or of the given partitions. A table never loaded is empty."""
         contents = self._contents(table)
         wanted = contents.keys() if partitions is None else _partition_names(partitions)
-        return self._scan(table, [folder for name in wanted for folder in contents.get(name, ())])
+        chosen = {name: contents.get(name, []) for name in wanted}
+        # Changes to an empty partition are all insertions, and are read as they are.
+        changes = {folder for folders in chosen.values() for folder in folders[1:] if folder.startswith(_CHANGES)}
+        rows = self._scan(table, _folders(chosen) - changes)
+        if not changes:
+            return rows
+        return apply_changes(rows, self._scan(_extended(table, "change", "load"), changes), table.placed_key, "load")
+
+    def is_loaded(self, table: Table) -> bool:
+        """Whether anything has ever been published to the table."""
+        return bool(self._receipts(table).names())
+
+    def partitions(self, table: Table) -> list[str]:
+        """The values, as text, of the partitions that have been loaded, even if with no rows."""
+        return sorted(self._contents(table))
 
     def has_partition(self, table: Table, partition: object) -> bool:
         """Whether this partition has been loaded, even if with no rows."""
         return _partition_names([partition]) <= self._contents(table).keys()
 
+    def read_partition(self, table: Table, partition: object) -> DataFrame:
+        """One partition, which must have been loaded. A missing period is thus never taken for an empty one."""
+        if not self.has_partition(table, partition):
+            raise ValueError(f"{partition} of {table.name} has not been loaded")
+        return self.read(table, [partition])
+
+    def published_steps(self, table: Table, steps: Sequence[str]) -> list[str]:
+        """Those of the steps that this run has published to the table."""
+        published = {name.partition("-")[2] for name in self._receipts(table).names()}
+        return [step for step in steps if self._receipt_name(step) in published]
+
     def overwrite(self, table: Table, rows: DataFrame, *, step: str, audit: Audit | None = None) -> None:
         """Replace the whole table. ``audit`` sees the written rows and can refuse them by raising."""
         self._load(table, rows, step, lambda stored, written: written, audit)
 
     def overwrite_partitions(self, table: Table, rows: DataFrame, partitions: Iterable[object], *, step: str) -> None:
         """Replace exactly the given partitions, including those for which ``rows`` has nothing."""
-        emptied = {name: [] for name in _partition_names(partitions)}
+        names = _partition_names(partitions)
+        self.overwrite_where(table, rows, names.__contains__, step=step, at_least=names)
 
-        def replace(stored: Contents, written: Contents) -> Contents:
-            return _replacing(stored, emptied | written, lambda name: name in emptied)
-
-        self._load(table, rows, step, replace)
+    def overwrite_where(
+        self,
+        table: Table,
+        rows: DataFrame,
+        is_replaced: Callable[[str], bool],
+        *,
+        step: str,
+        at_least: Iterable[object] = (),
+    ) -> None:
+        """Replace exactly the partitions whose value, as text, passes ``is_replaced``.
 
-    def overwrite_where(self, table: Table, rows: DataFrame, is_replaced: Callable[[str], bool], *, step: str) -> None:
-        """Replace exactly the partitions whose value, as text, passes ``is_replaced``."""
-        self._load(table, rows, step, lambda stored, written: _replacing(stored, written, is_replaced))
+        Those in ``at_least`` count as loaded afterwards, even if ``rows`` has nothing for them.
+        """
+        emptied = {name: [] for name in _partition_names(at_least)}
+        self._load(table, rows, step, lambda stored, written: _replacing(stored, emptied | written, is_replaced))
 
     def append(self, table: Table, rows: DataFrame, *, step: str) -> None:
         """Add rows. Keys are audited within the load; the caller leaves out those already stored."""
+        self._load(table, rows, step, _adding)
 
-        def add(stored: Contents, written: Contents) -> Contents:
-            return stored | {name: stored.get(name, []) + folders for name, folders in written.items()}
+    def merge(self, table: Table, before: DataFrame, after: DataFrame, *, step: str) -> DataFrame:
+        """Replace the stored rows ``before`` by the rows ``after``, writing only those that differ.
 
-        self._load(table, rows, step, add)
+        Reading applies the changes to the rest, until :meth:`fold` rewrites both together.
+
+        Returns:
+            The rows that this call has written, each with a ``change`` of inserted, updated or deleted.
+        """
+        changes = row_changes(table.bind(before), table.bind(after), table.placed_key)
+        return self._load(_extended(table, "change"), changes, step, _adding, is_merge=True)
+
+    def fold(self, table: Table) -> None:
+        """Rewrite the partitions that merges and appends have added to, so that each is one plain load again."""
+        if grown := [name for name, folders in self._contents(table).items() if len(folders) > 1]:
+            rows = self.read(table, grown).hint("rebalance", *filter(None, [table.partition_by]))
+            self.overwrite_partitions(table, rows, grown, step="fold")
 
     def unused_folders(self, table: Table) -> list[str]:
         """Folders of replaced, refused and stopped loads, for a retention policy to reclaim."""
         used, unused = _folders(self._contents(table)), []
-        for load in self._folder(table).names():
+        for load in self._loads(table).names():
             written = _folders(self._written(table, load))
             unused += sorted(written - used) if written & used else [load]
         return [self._path(table, folder) for folder in unused]
@@ -109,30 +161,35 @@ class Warehouse:
         step: str,
         combine: Callable[[Contents, Contents], Contents],
         audit: Audit | None = None,
-    ) -> None:
-        receipts = self._folder(table, "_receipts")
+        is_merge: bool = False,
+    ) -> DataFrame:
+        receipts, name = self._receipts(table), self._receipt_name(step)
         earlier = receipts.names()
-        step_id = hashlib.sha256(json.dumps([self.run_id, step]).encode()).hexdigest()[:24]
-        if self.run_id is not None and any(step_id in name for name in earlier):
+        if self.run_id is not None and any(receipt.endswith(name) for receipt in earlier):
             log.info("%s: '%s' was already published by run %s", table.name, step, self.run_id)
-            return
+            return table.empty(self.spark)
 
-        load = f"load={uuid.uuid4().hex}"
+        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
+        load = f"{_CHANGES if is_merge else 'load=rows'}-{number:010d}-{uuid.uuid4().hex}"
         self._write(table, rows, load)
         written = self._written(table, load)
-        contents = combine(self._contents(table), written)
+        contents = combine(_newest_contents(receipts, earlier), written)
 
         staged = self._scan(table, _folders(written))
-        require_constraints(staged, table.name, table.key, table.enums)
+        if combine is _adding and staged.isEmpty():
+            log.info("%s: '%s' changes nothing", table.name, step)
+            return staged
+        present = staged.where("change <> 'deleted'") if is_merge else staged
+        require_constraints(present, table.name, table.key, table.enums)
         if audit:
             audit(staged)
 
         if receipts.names() != earlier:
             raise RuntimeError(f"{table.name}: another writer published during '{step}'")
-        number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         receipt = {"run_id": self.run_id, "step": step, "contents": contents}
-        receipts.add_text(f"{number:010d}-{step_id}.json", json.dumps(receipt, indent=1))
+        receipts.add_text(f"{number:010d}-{name}", json.dumps(receipt, indent=1))
         log.info("%s: published '%s'", table.name, step)
+        return staged
 
     def _write(self, table: Table, rows: DataFrame, load: str) -> None:
         partitioning = [table.partition_by] if table.partition_by else []
@@ -145,26 +202,43 @@ class Warehouse:
         """What one load has written."""
         if not table.partition_by:
             return {"": [load]}
-        return {unquote(name.partition("=")[2]): [f"{load}/{name}"] for name in self._folder(table, load).names()}
+        return {unquote(name.partition("=")[2]): [f"{load}/{name}"] for name in self._loads(table, load).names()}
 
     def _contents(self, table: Table) -> Contents:
-        """What the table consists of, according to the newest receipt."""
-        receipts = self._folder(table, "_receipts")
-        names = receipts.names()
-        return json.loads(receipts.read_text(names[-1]))["contents"] if names else {}
+        """What the table consists of."""
+        receipts = self._receipts(table)
+        return _newest_contents(receipts, receipts.names())
 
     def _scan(self, table: Table, folders: Collection[str]) -> DataFrame:
         if not folders:
             return table.empty(self.spark)
-        reader = self.spark.read.schema(f"{table.schema}, load string").option("basePath", self._path(table))
+        reader = self.spark.read.schema(_extended(table, "load").schema).option("basePath", self._path(table))
         return reader.parquet(*(self._path(table, folder) for folder in sorted(folders))).selectExpr(*table.columns)
 
+    def _receipt_name(self, step: str) -> str:
+        return f"{hashlib.sha256(json.dumps([self.run_id, step]).encode()).hexdigest()[:24]}.json"
+
     def _path(self, table: Table, *parts: str) -> str:
-        return "/".join([self.root, table.name, *parts])
+        return "/".join([self.root, table.name, "_loads", *parts])
 
-    def _folder(self, table: Table, *parts: str) -> Folder:
+    def _loads(self, table: Table, *parts: str) -> Folder:
         return Folder(self.spark.sparkContext, self._path(table, *parts))
 
+    def _receipts(self, table: Table) -> Folder:
+        return Folder(self.spark.sparkContext, f"{self.root}/{table.name}/_receipts")
+
+
+def _newest_contents(receipts: Folder, names: Sequence[str]) -> Contents:
+    return json.loads(receipts.read_text(names[-1]))["contents"] if names else {}
+
+
+def _extended(table: Table, *text_columns: str) -> Table:
+    return dataclasses.replace(table, columns={**table.columns, **dict.fromkeys(text_columns, "string")})
+
+
+def _adding(stored: Contents, written: Contents) -> Contents:
+    return stored | {name: stored.get(name, []) + folders for name, folders in written.items()}
+
 
 def _replacing(stored: Contents, written: Contents, is_replaced: Callable[[str], bool]) -> Contents:
     if strays := sorted(name for name in written if not is_replaced(name)):

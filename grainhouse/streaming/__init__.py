@@ -1,5 +1,5 @@
 """Warehouse tables kept current by Structured Streaming.
 
 No row may be dropped for being late, so no watermark could ever expire state. The state therefore
-lives in warehouse tables, where a micro-batch reads only the partitions that it touches.
+lives in warehouse tables, where a micro-batch reads the partitions that it touches and adds its changes.
 """

@@ -8,18 +8,22 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from grainhouse.plans.games.model import FCT_GAME_DETAILS, KEPT_LINES, KNOWN_GAMES, UNIDENTIFIED_LINES
 from grainhouse.plans.metrics.model import ARRAY_METRICS
-from grainhouse.plans.profiles.model import PROFILE_HISTORY
+from grainhouse.plans.profiles.model import PROFILE_DAYS, PROFILE_HISTORY
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, USER_PROFILES, WEB_EVENTS, scan_table, table_path
 from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 from grainhouse.streaming import loads
 from grainhouse.streaming.runner import read_stream, replay_table, start_stream
 
+# A day of batches, at one every five minutes.
+FOLD_EVERY = 288
+
 
 @dataclass(frozen=True)
 class Stream:
-    """A raw table, the table that it keeps current, and the load that does so.
+    """A raw table, the table that it keeps current, the load that does so, and the ``state`` that it keeps besides.
 
     The load is called with a warehouse, a micro-batch and each of the ``lookups``, read afresh for the batch.
     """
@@ -27,26 +31,39 @@ class Stream:
     source: Table
     target: Table
     load: Callable[..., None]
+    state: tuple[Table, ...] = ()
     lookups: tuple[Table, ...] = ()
 
 
 STREAMS = {
     "date_lists": Stream(WEB_EVENTS, loads.USER_DATE_LISTS, loads.load_date_lists),
     "hit_arrays": Stream(WEB_EVENTS, ARRAY_METRICS, loads.load_hit_arrays),
-    "host_days": Stream(WEB_EVENTS, loads.HOST_DAILY_USERS, loads.load_host_days),
-    "game_facts": Stream(GAME_DETAILS, loads.LIVE_GAME_FACTS, loads.load_game_facts, lookups=(GAMES,)),
-    "profile_history": Stream(USER_PROFILES, PROFILE_HISTORY, loads.load_profile_history),
-    "costar_edges": Stream(ACTOR_FILMS, loads.COSTAR_EDGES, loads.load_costar_edges),
+    "host_days": Stream(WEB_EVENTS, loads.HOST_DAILY_USERS, loads.load_host_days, (loads.SEEN_HITS,)),
+    "game_facts": Stream(
+        GAME_DETAILS, FCT_GAME_DETAILS, loads.load_game_facts, (KEPT_LINES, KNOWN_GAMES, UNIDENTIFIED_LINES), (GAMES,)
+    ),
+    "profile_history": Stream(USER_PROFILES, PROFILE_HISTORY, loads.load_profile_history, (PROFILE_DAYS,)),
+    "costar_edges": Stream(ACTOR_FILMS, loads.COSTAR_EDGES, loads.load_costar_edges, (loads.SEEN_CREDITS,)),
 }
 
 
 def follow_folder(
-    warehouse: Warehouse, source_dir: str, name: str, files_per_batch: int, every: str | None = None
+    warehouse: Warehouse,
+    source_dir: str,
+    name: str,
+    files_per_batch: int = 1000,
+    every: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
-    """Keep a table current from the files that land in its raw table's folder, carrying on from the last stop."""
+    """Keep a table current from the files that land in its raw table's folder, carrying on from the last stop.
+
+    Args:
+        every: An interval such as ``"5 minutes"``. Without it, the stream ends when the files are used up.
+        fold_every: After so many batches their changes are folded into the tables, which keeps reading cheap.
+    """
     source = STREAMS[name].source
     rows = read_stream(warehouse.spark, table_path(source_dir, source), source, files_per_batch)
-    return _start(warehouse, source_dir, name, rows, every)
+    return _start(warehouse, source_dir, name, rows, every, fold_every)
 
 
 def replay(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -57,12 +74,20 @@ def replay(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def _start(
-    warehouse: Warehouse, source_dir: str, name: str, rows: DataFrame, every: str | None = None
+    warehouse: Warehouse,
+    source_dir: str,
+    name: str,
+    rows: DataFrame,
+    every: str | None = None,
+    fold_every: int = FOLD_EVERY,
 ) -> StreamingQuery:
     stream = STREAMS[name]
 
-    def load(batch_warehouse: Warehouse, batch: DataFrame) -> None:
+    def load(batch_warehouse: Warehouse, batch: DataFrame, number: int) -> None:
         lookups = (scan_table(batch.sparkSession, source_dir, table) for table in stream.lookups)
         stream.load(batch_warehouse, batch, *lookups)
+        if number % fold_every == 0:
+            for table in (stream.target, *stream.state):
+                batch_warehouse.fold(table)
 
     return start_stream(warehouse, name, rows, load, every)

@@ -1,4 +1,4 @@
-"""What one micro-batch does to each streamed table.
+"""What one micro-batch does to each streamed table. It writes only the rows that it changes.
 
 Where a table of rows already seen guards running totals, the totals are published first. A batch that
 is replayed after a stop between the two then still finds its rows unseen, and completes the second step.
@@ -12,18 +12,17 @@ from pyspark.sql import functions as F
 from grainhouse.functions.dates import month_start
 from grainhouse.functions.digests import digest
 from grainhouse.operators.datelist import datelist_merge
-from grainhouse.operators.dedupe import ranking_columns
-from grainhouse.operators.merge import split_touched, upsert_greatest, upsert_sums
+from grainhouse.operators.merge import upsert_sums
 from grainhouse.operators.metric_arrays import add_days
 from grainhouse.operators.pairs import group_pairs
-from grainhouse.operators.skew import forget_partitioning, having_keys
+from grainhouse.operators.skew import having_keys
 from grainhouse.plans.activity.model import user_activity, with_text_ids
-from grainhouse.plans.games.model import FCT_GAME_DETAILS, PREFERRED_LINE, fact_lines, game_facts
+from grainhouse.plans.games.jobs import add_game_facts
 from grainhouse.plans.metrics.model import ARRAY_METRICS, SITE_HITS, daily_counts
 from grainhouse.plans.profiles.jobs import merge_history
 from grainhouse.plans.web import dated_events
-from grainhouse.sources.raw import GAME_DETAILS, WEB_EVENTS
-from grainhouse.sources.scratch import materialize, materialize_partitions
+from grainhouse.sources.raw import WEB_EVENTS
+from grainhouse.sources.scratch import materialize, materialize_measured, materialize_partitions
 from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
@@ -40,32 +39,15 @@ _HIT = [name for name in WEB_EVENTS.columns if name != "loaded_on"]
 
 SEEN_HITS = Table(
     "seen_hits",
-    {
-        "month_start": "date",
-        "date": "date",
-        "host": "string",
-        "user_id": "bigint",
-        "digest_0": "bigint",
-        "digest_1": "bigint",
-    },
-    partition_by="month_start",
+    {"date": "date", "host": "string", "user_id": "bigint", "digest_0": "bigint", "digest_1": "bigint"},
+    partition_by="date",
 )
 
 HOST_DAILY_USERS = Table(
     "host_daily_users",
-    {"date": "date", "host": "string", "hits": "bigint", "users": "bigint", "month_start": "date"},
+    {"date": "date", "host": "string", "hits": "bigint", "users": "bigint"},
     key=("date", "host"),
-    partition_by="month_start",
-)
-
-# The fact table drops or reinterprets these columns, but a later repeat of a line is still ranked by them.
-_TIE_BREAKERS = ("team_abbreviation", "comment", "min")
-
-LIVE_GAME_FACTS = Table(
-    "fct_game_details_live",
-    {**FCT_GAME_DETAILS.columns, **{name: GAME_DETAILS.columns[name] for name in _TIE_BREAKERS}},
-    key=FCT_GAME_DETAILS.key,
-    partition_by=FCT_GAME_DETAILS.partition_by,
+    sort_by=("date",),
 )
 
 SEEN_CREDITS = Table("seen_credits", {"filmid": "bigint", "actorid": "string"}, sort_by=("filmid",))
@@ -80,54 +62,44 @@ COSTAR_EDGES = Table(
 def load_date_lists(warehouse: Warehouse, events: DataFrame) -> None:
     """Add the batch's dates to their users' lists, each in its proper place."""
     activity = materialize(with_text_ids(user_activity(events).distinct()))
-    touched, untouched = split_touched(warehouse.read(USER_DATE_LISTS), activity, USER_DATE_LISTS.key)
-    merged = datelist_merge(touched, activity, "user_id").selectExpr(
+    stored = having_keys(warehouse.read(USER_DATE_LISTS), activity, USER_DATE_LISTS.key)
+    merged = datelist_merge(stored, activity, "user_id").selectExpr(
         "user_id", "dates_active", "array_min(dates_active) AS first_active", "array_max(dates_active) AS last_active"
     )
-    warehouse.overwrite(USER_DATE_LISTS, untouched.unionByName(merged), step=_STEP)
+    warehouse.merge(USER_DATE_LISTS, stored, merged, step=_STEP)
 
 
 def load_hit_arrays(warehouse: Warehouse, events: DataFrame) -> None:
-    """Add the batch's hits to the monthly arrays, rewriting only the months that it touches."""
+    """Add the batch's hits to their users' arrays, reading only the months that it touches."""
     daily, months = materialize_partitions(daily_counts(events, SITE_HITS), month_start("date"))
-    touched, untouched = split_touched(warehouse.read(ARRAY_METRICS, months), daily, ["user_id"])
-    merged = add_days(touched, daily, ["user_id"], SITE_HITS)
-    warehouse.overwrite_partitions(ARRAY_METRICS, untouched.unionByName(merged), months, step=_STEP)
+    touched = daily.select("user_id", month_start("date"))
+    stored = having_keys(warehouse.read(ARRAY_METRICS, months), touched, touched.columns)
+    warehouse.merge(ARRAY_METRICS, stored, add_days(stored, daily, ["user_id"], SITE_HITS), step=_STEP)
 
 
 def load_host_days(warehouse: Warehouse, events: DataFrame) -> None:
     """Add to each site's daily counts the hits, and the users, that it has not seen on that day before."""
-    dated = dated_events(events).where(F.isnotnull("host")).select("*", month_start("date"), *digest(_HIT))
-    arrived, months = materialize_partitions(SEEN_HITS.bind(dated), "month_start")
+    dated = dated_events(events).where(F.isnotnull("host")).select("*", *digest(_HIT))
+    arrived, dates = materialize_partitions(SEEN_HITS.bind(dated), "date")
 
     # A hash also matches anonymous visitors. A collision only brings in more stored hits, which count for nothing.
     visitor = F.xxhash64("date", "host", "user_id").alias("visitor")
-    earlier = having_keys(warehouse.read(SEEN_HITS, months).select("*", visitor), arrived.select(visitor), ["visitor"])
+    earlier = having_keys(warehouse.read(SEEN_HITS, dates).select("*", visitor), arrived.select(visitor), ["visitor"])
     hits = materialize(_mark_new(arrived, earlier.drop("visitor")))
 
-    day = ["month_start", "date", "host"]
+    day = HOST_DAILY_USERS.key
     visitors = hits.groupBy(*day, "user_id").agg(
         F.count_if("is_new").alias("hits"), F.when(F.bool_and("is_new"), F.col("user_id")).alias("new_user")
     )
     gains = visitors.groupBy(*day).agg(F.sum("hits").alias("hits"), F.count("new_user").alias("users"))
-    totals = upsert_sums(warehouse.read(HOST_DAILY_USERS, months), gains, day)
-    warehouse.overwrite_partitions(HOST_DAILY_USERS, totals, months, step=_STEP)
-    warehouse.append(SEEN_HITS, hits.where("is_new"), step=_STEP)
+    stored = warehouse.read(HOST_DAILY_USERS).where(F.col("date").isin(dates))
+    warehouse.merge(HOST_DAILY_USERS, stored, upsert_sums(stored, gains, day), step=_STEP)
+    warehouse.append(SEEN_HITS, hits.where("is_new").hint("rebalance", "date"), step=_STEP)
 
 
 def load_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame) -> None:
-    """Upsert the batch's lines into the facts, where a repeat replaces a stored line only if it ranks higher.
-
-    A game has to be in ``games``, under its final season, by the time that its lines arrive.
-    """
-    facts = forget_partitioning(game_facts(fact_lines(details, games), keep=_TIE_BREAKERS))
-    keys, seasons = materialize_partitions(facts.select(*LIVE_GAME_FACTS.key, "dim_season"), "dim_season")
-    stored_as = {name.removeprefix("dim_").removeprefix("m_"): name for name in LIVE_GAME_FACTS.columns}
-    ranking = [stored_as[name] for name in ranking_columns(details, GAME_DETAILS.key, PREFERRED_LINE)]
-
-    touched, untouched = split_touched(warehouse.read(LIVE_GAME_FACTS, seasons), keys, LIVE_GAME_FACTS.key)
-    merged = upsert_greatest(touched, facts, LIVE_GAME_FACTS.key, ranking)
-    warehouse.overwrite_partitions(LIVE_GAME_FACTS, untouched.unionByName(merged), seasons, step=_STEP)
+    """Upsert the batch's lines into the facts. A line without a game waits for the first batch that finds it."""
+    add_game_facts(warehouse, details, games, step=_STEP)
 
 
 def load_profile_history(warehouse: Warehouse, profiles: DataFrame) -> None:
@@ -137,15 +109,18 @@ def load_profile_history(warehouse: Warehouse, profiles: DataFrame) -> None:
 
 def load_costar_edges(warehouse: Warehouse, credits: DataFrame) -> None:
     """Pair each credit not seen before with the rest of its film's cast so far, and add those pairs to the edges."""
-    arrived = credits.where(F.isnotnull("filmid")).select(*SEEN_CREDITS.columns)
-    earlier = having_keys(warehouse.read(SEEN_CREDITS), arrived, ["filmid"])
+    filmed = credits.where(F.isnotnull("filmid")).select(*SEEN_CREDITS.columns)
+    arrived, ids = materialize_measured(filmed, least=F.min("filmid"), greatest=F.max("filmid"))
+    # The files are sorted by film, so the range lets the scan skip those of much older and newer films.
+    nearby = warehouse.read(SEEN_CREDITS).where(F.col("filmid").between(ids["least"], ids["greatest"]))
+    earlier = having_keys(nearby, arrived, ["filmid"])
     casts = materialize(_mark_new(arrived, earlier))
 
     pairs = group_pairs(casts, "filmid", "actorid", involving="is_new")
     ends = F.greatest("a_actorid", "b_actorid"), F.least("a_actorid", "b_actorid")
     gains = materialize(pairs.groupBy(*ends).count().toDF(*COSTAR_EDGES.columns))
-    touched, untouched = split_touched(warehouse.read(COSTAR_EDGES), gains, COSTAR_EDGES.key)
-    warehouse.overwrite(COSTAR_EDGES, untouched.unionByName(upsert_sums(touched, gains, COSTAR_EDGES.key)), step=_STEP)
+    stored = warehouse.read(COSTAR_EDGES).join(gains, list(COSTAR_EDGES.key), "left_semi")
+    warehouse.merge(COSTAR_EDGES, stored, upsert_sums(stored, gains, COSTAR_EDGES.key), step=_STEP)
     warehouse.append(SEEN_CREDITS, casts.where("is_new"), step=_STEP)
 
 

@@ -19,7 +19,7 @@ def stream_array_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def stream_host_daily_users(spark: SparkSession, source_dir: str) -> DataFrame:
     """Daily hits and distinct users per site, kept current without the hits that were sent twice."""
-    return replay(spark, source_dir, "host_days").drop("month_start")
+    return replay(spark, source_dir, "host_days")
 
 
 def stream_game_fact(spark: SparkSession, source_dir: str) -> DataFrame:

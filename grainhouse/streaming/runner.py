@@ -13,7 +13,8 @@ from grainhouse.sources.scratch import scratch_path, scratch_scope
 from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
-BatchLoad = Callable[[Warehouse, DataFrame], None]
+# Called with a warehouse, a micro-batch and its number, counted from 1.
+BatchLoad = Callable[[Warehouse, DataFrame, int], None]
 
 # Small enough for a large micro-batch to have a file for each of many tasks.
 _MOST_ROWS_PER_FILE = 125_000
@@ -51,7 +52,7 @@ def start_stream(
 
     def load_batch(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(batch.sparkSession):
-            load(Warehouse(batch.sparkSession, warehouse.root, f"stream {name}, batch {batch_id}"), batch)
+            load(Warehouse(batch.sparkSession, warehouse.root, f"stream {name}, batch {batch_id}"), batch, batch_id + 1)
 
     writer = rows.writeStream.foreachBatch(load_batch).option("checkpointLocation", f"{warehouse.root}/_streams/{name}")
     return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()

@@ -153,3 +153,21 @@ TABLES = {
     "web_events": _WEB_EVENTS,
     "user_profiles": _RECORDS + _RECORDS[::5],
 }
+
+_LANDING_DAYS = [date(2018, 12, 31), date(2021, 1, 1), date(2023, 1, 31), date(2023, 2, 1), date(2023, 6, 30)]
+TABLES |= {
+    f"{name}_feed": [{**row, "loaded_on": _random.choice(_LANDING_DAYS)} for row in TABLES[name]]
+    for name in ("actor_films", "teams", "games", "game_details")
+}
+
+# A correction moves a player's only game with points to the other side, and with it the only line of team 6.
+TABLES["game_details_feed"] += [
+    dict(zip(("game_id", "player_id", "team_id", "team_abbreviation", "pts", "loaded_on"), line))
+    for line in [
+        (500, 61, 6, "OLD", 0, date(2023, 1, 1)),
+        (500, 60, 7, "OLD", None, date(2023, 1, 1)),
+        (501, 61, 7, "OLD", None, date(2023, 1, 1)),
+        (501, 60, 7, "OLD", 0, date(2023, 1, 1)),
+        (500, 61, 8, "NEW", 2, date(2023, 2, 1)),
+    ]
+]

@@ -35,6 +35,9 @@ def spark(tmp_path_factory):
             # The inputs are tiny, so building and compiling plans is most of the work.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.codegen.cache.maxEntries": "3000",
+            # Without native libraries, Hadoop starts a process for every local file that it makes.
+            "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+            "spark.hadoop.mapreduce.fileoutputcommitter.marksuccessfuljobs": "false",
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -1,8 +1,12 @@
 from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from grainhouse.llm import queries
 from grainhouse.llm.permutations import feistel
@@ -44,6 +48,14 @@ def test_the_permutation_scatters_and_depends_on_its_key():
 @pytest.mark.parametrize("text", [" " * 2_000_000 + "x", "é" * 300_000, prose(1, 60_000)], ids=["blank", "word", "prose"])
 def test_very_long_texts_survive_tokenizing(tokenizer, text):
     assert tokenizer.decode(tokenizer.encode(text)) == text
+    assert tokenizer.decode(tokenizer.encode_all(pa.array([text]))[0]) == text
+
+
+@settings(max_examples=300)
+@given(st.lists(st.lists(st.sampled_from([*"a 1.\né語\xa0\u2028", " ", "'s", "<|", "|>", "the"])).map("".join), max_size=4))
+def test_encoding_each_distinct_word_once_changes_no_id(tokenizer, texts):
+    ids, bounds = tokenizer.encode_all(pa.array(texts, pa.string()))
+    assert [ids[start:stop].tolist() for start, stop in pairwise(bounds)] == [tokenizer.encode(text).tolist() for text in texts]
 
 
 def test_undoing_the_permutation_gives_back_every_text(spark, tokenizer, written):

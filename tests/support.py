@@ -1,8 +1,8 @@
 """Helpers to build small inputs and to compare results."""
 
 from collections import Counter
-from contextlib import contextmanager
 from itertools import count
+from pathlib import Path
 from unittest.mock import patch
 
 import duckdb
@@ -11,8 +11,11 @@ import pyarrow.parquet as pq
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from grainhouse.operators.graph.model import typed_edges, typed_vertices
+from grainhouse.plans.graph import sql as graph_sql
+from grainhouse.plans.graph.model import EDGES, GAME, PLAYER, PLAYER_PAIR, PLAYS_IN, PLAYS_ON, TEAM, VERTICES
 from grainhouse.sources.folder import Folder
-from grainhouse.sources.raw import RAW_TABLES
+from grainhouse.sources.raw import FEED_TABLES, RAW_TABLES
 
 _ARROW_TYPES = {
     "string": pa.string(),
@@ -34,7 +37,7 @@ def frame(spark, schema, rows):
 
 def write_sources(folder, tables):
     """Write every raw table into ``folder``, empty unless ``tables`` has rows under its name."""
-    for table in RAW_TABLES:
+    for table in (*RAW_TABLES, *FEED_TABLES):
         schema = pa.schema({name: _ARROW_TYPES[kind] for name, kind in table.columns.items()})
         records = _as_dicts(table.columns, tables.get(table.name, []))
         pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{table.name}.parquet")
@@ -44,7 +47,7 @@ def write_sources(folder, tables):
 def run_sql(source_dir, sql):
     """The result of DuckDB SQL over the raw tables, as an Arrow table."""
     with duckdb.connect() as connection:
-        for table in RAW_TABLES:
+        for table in (*RAW_TABLES, *FEED_TABLES):
             connection.execute(f"CREATE VIEW {table.name} AS FROM '{source_dir}/{table.name}.parquet'")
         return connection.sql(sql).to_arrow_table()
 
@@ -65,25 +68,26 @@ def assert_matches_sql(result, source_dir, sql):
     assert bag(actual.to_pylist()) == bag(expected.to_pylist()), source_dir
 
 
+def assert_graph_matches_sql(warehouse, source_dir, inputs):
+    """Compare each kind of stored vertex and edge with its SQL, which ``inputs`` turns to the rows loaded so far."""
+    for kind, sql in ((PLAYER, graph_sql.PLAYER_VERTICES), (TEAM, graph_sql.TEAM_VERTICES), (GAME, graph_sql.GAME_VERTICES)):
+        assert_matches_sql(typed_vertices(warehouse.read(VERTICES, [kind.type]), kind), source_dir, inputs(sql))
+    edges = (PLAYS_IN, graph_sql.PLAYS_IN_EDGES), (PLAYS_ON, graph_sql.PLAYS_ON_EDGES)
+    for kind, sql in (*edges, (PLAYER_PAIR, graph_sql.PLAYER_PAIR_EDGES)):
+        assert_matches_sql(typed_edges(warehouse.read(EDGES, kind.types), kind), source_dir, inputs(sql))
+
+
+def rows_on_disk(folder):
+    """The number of rows in all Parquet files under a folder, whether or not a table still reads them."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("part-*.parquet"))
+
+
 def final_plan(rows):
     """Run a query and return the physical plan that adaptive execution ended up with."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def configured(spark, settings):
-    """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 class Stopped(Exception):
     """Stands in for a job being killed."""
 

@@ -6,10 +6,11 @@ import pytest
 from grainhouse.cli import main
 from grainhouse.plans.activity.model import USERS_CUMULATED
 from grainhouse.plans.activity.sql import MONTH_END_SNAPSHOT
+from grainhouse.plans.graph.model import EDGES, VERTICES
 from grainhouse.plans.quality.sql import CHECK_FAILURES
 from grainhouse.streaming.loads import USER_DATE_LISTS
 from grainhouse.streaming.sql import DATE_LISTS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, bag
 
 
 def test_a_job_loads_the_warehouse_and_shows_its_result(warehouse, awkward_dir, capsys):
@@ -30,7 +31,7 @@ def test_sql_sees_the_latest_load_and_the_replaced_one_is_listed(warehouse, awkw
     main(["sql", statement, *places])
     assert "lines=1|" in capsys.readouterr().out
     main(["unused", "--warehouse", warehouse.root])
-    assert capsys.readouterr().out.count("/fct_game_details/load=") == 1
+    assert capsys.readouterr().out.count("/fct_game_details/_loads/") == 1
 
 
 def test_a_stream_takes_in_the_landed_files(warehouse, awkward_dir, tmp_path):
@@ -45,7 +46,29 @@ def test_a_query_is_written_to_its_output(spark, awkward_dir, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "report")), awkward_dir, CHECK_FAILURES)
 
 
+def test_a_query_takes_dates_and_can_answer_from_a_warehouse_alone(spark, warehouse, awkward_dir, tmp_path):
+    main(["activity", "--sources", awkward_dir, "--warehouse", warehouse.root, "--day", "2023-01-04"])
+    query = ["query", "retention_cohorts", "--first", "2023-01-01", "--last", "2023-01-04", "--output"]
+    main([*query, str(tmp_path / "raw"), "--sources", awkward_dir])
+    main([*query, str(tmp_path / "stored"), "--warehouse", warehouse.root])
+    raw, stored = (bag(spark.read.parquet(str(tmp_path / name))) for name in ("raw", "stored"))
+    assert raw == stored
+    assert 0 < len(stored) <= 10
+    with pytest.raises(SystemExit, match="--first and --last"):
+        main(["query", "retention_cohorts", "--warehouse", warehouse.root])
+
+
+def test_chosen_graph_types_are_loaded_and_reported(warehouse, awkward_dir, capsys):
+    landed = ["--sources", awkward_dir, "--first", "2000-01-01", "--last", "2030-01-01"]
+    main(["add-graph", "--warehouse", warehouse.root, *landed, "--types", "team", "plays_on"])
+    assert (warehouse.partitions(VERTICES), warehouse.partitions(EDGES)) == (["team"], ["plays_on"])
+    main(["fold", "--warehouse", warehouse.root])
+    main(["reports", "--warehouse", warehouse.root, "--day", "2023-01-31", "--reports", "vertices"])
+    assert "|vertices|team|3|" in capsys.readouterr().out.replace(" ", "")
+
+
 def test_the_help_describes_each_query(capsys):
     with pytest.raises(SystemExit):
         main(["query", "--help"])
-    assert "costar_edges: The co-occurrence graph of actors who share films." in capsys.readouterr().out
+    described = " ".join(capsys.readouterr().out.split())
+    assert "costar_edges The co-occurrence graph of actors who share films." in described

@@ -3,6 +3,7 @@
 import random
 from collections import Counter, defaultdict
 from itertools import combinations, permutations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,13 +15,15 @@ from grainhouse.operators.graph.embeddings import embed, nearest
 from grainhouse.operators.graph.hops import hops_from
 from grainhouse.operators.graph.links import links_of
 from grainhouse.operators.graph.pagerank import pagerank
+from grainhouse.operators.graph.similarity import similar_members
 from grainhouse.operators.graph.suggestions import suggest_links
 from grainhouse.operators.graph.triangles import triangle_counts
 from grainhouse.operators.pairs import group_pairs
 from grainhouse.plans.graph.sql import LINES_AND_MEETINGS
 from grainhouse.plans.networks import queries
 from grainhouse.plans.networks.sql import TEAMMATE_COMPONENTS
-from tests.support import bag, frame, sql_rows
+from grainhouse.sources.scratch import scratch_path, scratch_scope
+from tests.support import bag, frame, rows_on_disk, sql_rows
 
 _random = random.Random(3)
 # Small random groups, three hubs, one large group, a separate pair and a loner.
@@ -118,6 +121,21 @@ def test_suggestions_are_exact_wherever_the_hub_threshold_lies(spark, hub_degree
     assert bag(suggest_links(links_of(memberships(spark, GROUPS)), 5, hub_degree)) == bag(expected)
 
 
+def test_overlapping_hubs_give_exact_suggestions_without_storing_all_pairs(spark):
+    def stored_rows(size):
+        draw = random.Random(size)
+        groups = [[hub, member] for member in range(100, 100 + size) for hub in draw.sample(range(24), 6)]
+        linked, expected = neighbours(groups), []
+        for a, own in linked.items():
+            ranked = sorted((-len(own & linked[b]), b) for b in linked if b != a and b not in own and own & linked[b])
+            expected += [(a, b, -common, place) for place, (common, b) in enumerate(ranked[:5], start=1)]
+        with scratch_scope(spark):
+            assert bag(suggest_links(frame(spark, "a bigint, b bigint", groups), 5, hub_degree=20)) == bag(expected)
+            return rows_on_disk(Path(scratch_path(spark, "rows")).parent)
+
+    assert 0 < stored_rows(600) <= 3.2 * stored_rows(200)
+
+
 @pytest.mark.parametrize("groups", [GROUPS, [[1, 2], [3]], [[1], [2]]], ids=["hubs", "pair", "loners"])
 def test_pagerank_is_within_its_tolerance(spark, groups):
     assert_exact_pagerank(pagerank(memberships(spark, groups)), groups)
@@ -139,6 +157,11 @@ def test_similar_players_are_exact_and_nearly_all_found(spark, source_dir):
     assert len(found) >= 0.9 * len(expected) > 0
 
 
+def test_pairs_right_on_a_low_threshold_are_found(spark):
+    rows = [(10 * pair + side + offset, 2 * pair + side) for pair in range(300) for side in (0, 1) for offset in range(3)]
+    assert similar_members(frame(spark, "group bigint, member bigint", rows), 0.5).count() >= 297
+
+
 def test_communities_recover_planted_squads_despite_a_member_of_all(spark):
     draw = random.Random(5)
     squads = [range(start, start + 12) for start in range(0, 72, 12)]

@@ -7,7 +7,6 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from grainhouse.operators.graph.model import typed_edges
 from grainhouse.plans.activity import jobs as activity
 from grainhouse.plans.activity import sql as activity_sql
 from grainhouse.plans.activity.model import USERS_CUMULATED
@@ -16,11 +15,12 @@ from grainhouse.plans.actors import sql as actors_sql
 from grainhouse.plans.actors.model import ACTORS, ACTORS_HISTORY
 from grainhouse.plans.games import jobs as games
 from grainhouse.plans.games import sql as games_sql
-from grainhouse.plans.games.model import FCT_GAME_DETAILS, UNIDENTIFIED_LINES
+from grainhouse.plans.games.model import SEASON_HISTORY, UNIDENTIFIED_LINES
 from grainhouse.plans.graph import jobs as graph
 from grainhouse.plans.graph import model as graph_model
 from grainhouse.plans.graph import sql as graph_sql
-from grainhouse.plans.graph.model import EDGES, PLAYER_PAIR, VERTICES
+from grainhouse.plans.graph.model import LINES_WITHOUT_PLAYER, VERTICES
+from grainhouse.plans.marts.analyses import player_history_breaks
 from grainhouse.plans.metrics import jobs as metrics
 from grainhouse.plans.metrics import sql as metrics_sql
 from grainhouse.plans.metrics.model import ARRAY_METRICS
@@ -29,7 +29,7 @@ from grainhouse.plans.profiles.model import PROFILE_HISTORY
 from grainhouse.plans.profiles.sql import OPEN_HISTORY
 from grainhouse.plans.quality.jobs import load_feeds
 from grainhouse.plans.quality.model import ENTITY_METRICS, FEEDS
-from grainhouse.plans.refresh import refresh, repair_late_events
+from grainhouse.plans.refresh import repair_late_events
 from grainhouse.plans.web import IS_LATE
 from grainhouse.sources.raw import ACTOR_FILMS, GAME_DETAILS, GAMES, TEAMS, USER_PROFILES, WEB_EVENTS, scan_table
 from tests.support import Stopped, assert_matches_sql, bag, frame, sql_rows, stop_before_publishing
@@ -60,16 +60,70 @@ def test_a_job_resumes_after_every_stop_and_can_be_repeated(warehouse, awkward_d
 
 
 def test_a_step_never_mistakes_a_missing_period_for_an_empty_one(spark, warehouse, awkward_dir):
-    actors.load_year(warehouse, scan_table(spark, awkward_dir, ACTOR_FILMS), 2020)
-    assert_matches_sql(warehouse.read(ACTORS, [2020]), awkward_dir, actors_sql.SNAPSHOT_OF_2020)
+    with pytest.raises(ValueError, match="backfill one first"):
+        actors.load_year(warehouse, scan_table(spark, awkward_dir, ACTOR_FILMS), 2020)
+    with pytest.raises(ValueError, match="backfill one first"):
+        activity.load_day(warehouse, scan_table(spark, awkward_dir, WEB_EVENTS), NEW_YEAR)
     with pytest.raises(ValueError, match="has not been loaded"):
         actors.advance_history(warehouse, warehouse.read(ACTORS, [2020]), 2020)
 
 
+def test_a_missed_year_loses_no_film_after_the_old_credits_have_expired(spark, warehouse, awkward_dir):
+    credits = scan_table(spark, awkward_dir, ACTOR_FILMS)
+    actors.backfill_model(warehouse, credits, 2019)
+    # Rows from before the last load are altered, and would show up if they were read again.
+    recent = credits.withColumn("actorid", F.expr("IF(year > 2019, actorid, 'must not be read')"))
+    actors.advance_model(warehouse, recent, 2022)
+    assert_matches_sql(warehouse.read(ACTORS), awkward_dir, actors_sql.ALL_SNAPSHOTS)
+    assert_matches_sql(warehouse.read(ACTORS_HISTORY, [2021, 2022]), awkward_dir, actors_sql.BOTH_HISTORIES)
+
+
+def test_a_missed_day_loses_no_user_and_no_month_after_the_old_events_have_expired(spark, warehouse, awkward_dir, tmp_path):
+    day, later_dir = date(2023, 1, 3), str(tmp_path / "later")
+    activity.run_user_activity(warehouse, awkward_dir, NEW_YEAR)
+    metrics.run_site_metrics(warehouse, awkward_dir, NEW_YEAR, NEW_YEAR)
+    # Rows from before the last load are altered, and would show up if they were read again.
+    altered = F.expr("IF(event_time >= '2023-01-02', user_id, 777)")
+    scan_table(spark, awkward_dir, WEB_EVENTS).withColumn("user_id", altered).write.parquet(f"{later_dir}/web_events.parquet")
+
+    activity.run_user_activity(warehouse, later_dir, day)
+    snapshot = f"FROM ({activity_sql.ALL_SNAPSHOTS}) WHERE date = '{day}'"
+    assert_matches_sql(warehouse.read(USERS_CUMULATED, [day]), awkward_dir, snapshot)
+    totals = f"SELECT * REPLACE (if(adjusted_date = '2023-01-02', 0, value) AS value) FROM ({metrics_sql.DATED_TOTALS})"
+    assert_matches_sql(metrics.run_site_metrics(warehouse, later_dir, day, day), awkward_dir, totals)
+
+
+def test_jobs_log_their_reports(warehouse, small_dir, caplog):
+    def logged(title):
+        (message,) = [message for message in caplog.messages if message.startswith(title)]
+        return [tuple(line.split("\t")) for line in message.split("\n")[2:]]
+
+    def as_text(sql):
+        return [tuple(map(str, row)) for row in sql_rows(small_dir, sql)]
+
+    with caplog.at_level("INFO", "grainhouse"):
+        games.run_game_facts(warehouse, small_dir)
+        graph.run_game_graph(warehouse, small_dir)
+        metrics.run_site_metrics(warehouse, small_dir, date(2023, 1, 3), date(2023, 1, 3))
+    assert len(logged("Preview of fct_game_details")) == 100
+    assert bag(logged("Most points in one game")) == bag(as_text(graph_sql.TOP_SCORERS))
+    assert bag(logged("Stored arrays by length")) == bag(as_text(metrics_sql.ARRAY_LENGTHS))
+
+
+def test_the_audit_finds_each_kind_of_damage_in_a_stored_history(spark, warehouse):
+    runs = [(1, 9, True, 2018, 2020), (1, 8, True, 2020, 2020), (1, 8, True, 2021, 2021), (1, 8, True, 2023, 2023)]
+    runs += [(2, 9, False, 2019, 2018), (3, 9, False, 2018, 2018), (3, 9, True, 2019, 2019)]
+    warehouse.overwrite(SEASON_HISTORY, frame(spark, SEASON_HISTORY.schema, runs), step="damaged")
+    found = player_history_breaks(warehouse).select("player_id", "start_season", "defect")
+    assert bag(found) == bag([(1, 2020, "overlap"), (1, 2021, "no_change"), (1, 2023, "gap"), (2, 2019, "inverted")])
+
+
 def test_lines_without_team_or_player_are_set_aside(warehouse, awkward_dir):
     games.run_game_facts(warehouse, awkward_dir)
     sql = "FROM game_details WHERE team_id IS NULL OR player_id IS NULL"
     assert_matches_sql(warehouse.read(UNIDENTIFIED_LINES), awkward_dir, sql)
+    graph.run_game_graph(warehouse, awkward_dir)
+    assert_matches_sql(warehouse.read(LINES_WITHOUT_PLAYER), awkward_dir, "FROM game_details WHERE player_id IS NULL")
 
 
 def test_repaired_date_lists_equal_a_rebuild_and_a_second_repair_finds_nothing(spark, warehouse, awkward_dir):
@@ -110,15 +164,6 @@ def test_late_events_are_repaired_only_as_far_as_the_tables_are_loaded(spark, wa
     assert_matches_sql(warehouse.read(ARRAY_METRICS), awkward_dir, metrics_sql.ARRAYS_THROUGH_JANUARY_2)
 
 
-def test_games_that_are_merged_twice_count_once(spark, warehouse, awkward_dir):
-    lines = graph_model.appearances(scan_table(spark, awkward_dir, GAME_DETAILS))
-    graph.merge_games(warehouse, lines.where("game_id < 12"), step="first")
-    graph.merge_games(warehouse, lines.where("game_id > 8"), step="overlapping")
-    again = graph.merge_games(warehouse, lines, step="again")
-    assert {row.change for row in again.collect()} == {"kept"}
-    assert_matches_sql(typed_edges(warehouse.read(EDGES), PLAYER_PAIR), awkward_dir, graph_sql.PLAYER_PAIR_EDGES)
-
-
 def test_reloading_one_vertex_type_leaves_the_others(spark, warehouse, awkward_dir):
     teams = graph_model.team_vertices(scan_table(spark, awkward_dir, TEAMS))
     all_games = graph_model.game_vertices(scan_table(spark, awkward_dir, GAMES))
@@ -152,24 +197,3 @@ def test_profiles_merged_in_overlapping_ranges_and_out_of_order_equal_a_rebuild(
     profiles.run_profiles(warehouse, awkward_dir, date(2023, 1, 31), date(2023, 2, 1))
     history = profiles.run_profiles(warehouse, awkward_dir, NEW_YEAR, date(2023, 1, 31))
     assert_matches_sql(history, awkward_dir, OPEN_HISTORY)
-
-
-def test_daily_refreshes_across_a_year_end_and_a_stop_equal_a_rebuild(warehouse, awkward_dir):
-    for day in (date(2022, 12, 30), date(2022, 12, 31), NEW_YEAR):
-        refresh(warehouse, awkward_dir, day)
-    day, run = date(2023, 1, 2), warehouse.for_run("nightly")
-    with stop_before_publishing(4), pytest.raises(Stopped):
-        refresh(run, awkward_dir, day)
-    counts = {row.table_name: row.row_count for row in refresh(run, awkward_dir, day).collect()}
-
-    expected = [
-        (ACTORS, [2022], f"FROM ({actors_sql.ALL_SNAPSHOTS}) WHERE current_year = 2022"),
-        (ACTORS_HISTORY, [2022], f"FROM ({actors_sql.BOTH_HISTORIES}) WHERE snapshot_year = 2022"),
-        (USERS_CUMULATED, [day], f"FROM ({activity_sql.ALL_SNAPSHOTS}) WHERE date = '{day}'"),
-        (ARRAY_METRICS, None, metrics_sql.ARRAYS_THROUGH_JANUARY_2),
-        (FCT_GAME_DETAILS, None, f"FROM ({games_sql.GAME_FACTS}) WHERE (dim_game_date > '{day}') IS NOT TRUE"),
-    ]
-    for table, partitions, sql in expected:
-        assert_matches_sql(warehouse.read(table, partitions), awkward_dir, sql)
-        assert counts[table.name] == len(sql_rows(awkward_dir, sql))
-    assert counts[VERTICES.name] and counts[EDGES.name]

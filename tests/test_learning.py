@@ -1,12 +1,13 @@
 """The models must beat their baselines on held-out outcomes, and must not see those outcomes."""
 
+import re
 from datetime import date
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from grainhouse.learning import queries
+from grainhouse.learning import fitting, queries
 from grainhouse.learning.actor_rating import predict_ratings
 from grainhouse.learning.game_winner import predict_winners
 from grainhouse.learning.user_return import predict_returns
@@ -49,6 +50,20 @@ def test_return_probabilities_beat_the_baselines(spark, medium_dir):
     assert area_under_roc(users.probability, users.returned) >= area_under_roc(users.weekly_active, users.returned)
 
 
+def test_the_area_under_the_curve_is_exact_on_many_distinct_scores(spark):
+    rows = spark.range(4000).selectExpr("double(id) AS score", "pmod(xxhash64(id), 4000) < id AS outcome")
+    local = rows.toPandas()
+    expected = area_under_roc(local.score, local.outcome)
+    assert fitting.area_under_roc(rows, "outcome", "score") == pytest.approx(expected, abs=1e-12)
+
+
+@pytest.mark.parametrize("model", MODELS[:3])
+def test_a_model_logs_its_quality(spark, small_dir, caplog, model):
+    with caplog.at_level("INFO", "grainhouse.learning"):
+        model(spark, small_dir)
+    assert re.search(r"error.*\d\.\d", caplog.text)
+
+
 def test_later_events_do_not_influence_return_probabilities(spark, small_dir):
     activity, as_of = user_activity(scan_table(spark, small_dir, WEB_EVENTS)), date(2023, 1, 31)
     full = predict_returns(date_lists(activity, "user_id"), as_of)

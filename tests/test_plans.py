@@ -6,19 +6,22 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
+from grainhouse.operators.cumulative import cumulate_backfill
 from grainhouse.operators.datelist import datelist_step
 from grainhouse.operators.pairs import group_pairs
 from grainhouse.operators.quality import repeat_report
 from grainhouse.operators.runs import number_runs
 from grainhouse.operators.scd import History, scd2_backfill, scd2_lookup
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.skew import join_summary, with_offsets
 from grainhouse.plans.activity.model import USERS_CUMULATED, activity_bits, snapshot_of, user_activity, with_text_ids
+from grainhouse.plans.actors.model import CAREERS
 from grainhouse.plans.actors.queries import actor_career_summary
 from grainhouse.plans.games.queries import box_score_reconciliation
 from grainhouse.plans.networks.queries import graph_top_partners
+from grainhouse.session import configured
 from grainhouse.sources.raw import WEB_EVENTS, scan_table
 from grainhouse.sources.scratch import materialize
-from tests.support import configured, final_plan, frame
+from tests.support import final_plan, frame
 
 SPEC = History(keys=["key"], tracked=["state"], start="first", end="last")
 DAY = date(2023, 1, 31)
@@ -89,6 +92,25 @@ def test_a_daily_load_pushes_its_day_into_a_scan_of_two_columns(spark, small_dir
     assert "ReadSchema: struct<user_id:bigint,event_time:timestamp_ntz>" in plan
 
 
+def test_the_snapshots_of_a_busy_actor_are_built_by_several_tasks(hot_rows, as_if_large):
+    credits = hot_rows.where("key < 3000").selectExpr(
+        "string(key) AS actorid", "'' AS actor", "'' AS film", "int(2003 + pmod(payload, 20)) AS year",
+        "1 AS votes", "7.0 AS rating", "payload AS filmid",
+    )
+    snapshots = cumulate_backfill(credits, CAREERS, 2022)
+    shares = snapshots.select("actorid", F.size("films").alias("films"), F.spark_partition_id().alias("task"))
+    films = [row[1] for row in shares.where("actorid = '0'").groupBy("task").sum("films").collect()]
+    assert max(films) < sum(films) / 2
+    assert "Window" not in final_plan(cumulate_backfill(credits.where("key > 0"), CAREERS, 2022, first=2022))
+
+
+def test_offsets_run_through_a_hot_group_that_no_task_sees_whole(hot_rows, as_if_large):
+    placed = with_offsets(hot_rows.withColumn("size", F.lit(2)), ["key"], ["payload"], "size")
+    rows = placed.select("key", "offset", F.spark_partition_id().alias("task")).where("key = 0").collect()
+    assert sorted(row.offset for row in rows) == list(range(0, 60_000, 2))
+    assert len({row.task for row in rows}) > 1
+
+
 def test_actor_states_do_not_collect_films(spark, small_dir):
     plan = final_plan(actor_career_summary(spark, small_dir))
     assert "collect_list" not in plan

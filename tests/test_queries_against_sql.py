@@ -12,6 +12,8 @@ from grainhouse.plans.games import queries as games
 from grainhouse.plans.games import sql as games_sql
 from grainhouse.plans.graph import queries as graph
 from grainhouse.plans.graph import sql as graph_sql
+from grainhouse.plans.marts import queries as marts
+from grainhouse.plans.marts import sql as marts_sql
 from grainhouse.plans.metrics import queries as metrics
 from grainhouse.plans.metrics import sql as metrics_sql
 from grainhouse.plans.networks import queries as networks
@@ -30,6 +32,7 @@ EXPECTED = {
     actors.actors_backfill: actors_sql.ALL_SNAPSHOTS,
     actors.actors_history_backfill: actors_sql.HISTORY_AS_OF_2021,
     actors.actors_history_increment: actors_sql.ADVANCED_HISTORY,
+    actors.actors_late_credit_repair: actors_sql.REPAIRED_ACTORS,
     actors.actors_films_unnested: actors_sql.FILM_POSITIONS,
     actors.credits_with_prior_version: actors_sql.CREDITS_WITH_PRIOR_RUN,
     actors.actor_class_transitions: actors_sql.CLASS_TRANSITIONS,
@@ -57,6 +60,7 @@ EXPECTED = {
     metrics.event_properties_map: metrics_sql.PROPERTY_ENTRIES,
     metrics.additivity_check: metrics_sql.ADDITIVITY,
     games.game_fact_job: games_sql.GAME_FACTS,
+    games.game_fact_increment: games_sql.INCREMENTED_FACTS,
     games.player_seasons_nested: games_sql.NESTED_SEASONS,
     games.player_team_stints: games_sql.TEAM_STINTS,
     games.player_season_history: games_sql.SEASON_HISTORY,
@@ -72,6 +76,8 @@ EXPECTED = {
     graph.graph_plays_on_edges: graph_sql.PLAYS_ON_EDGES,
     graph.graph_player_pair_edges: graph_sql.PLAYER_PAIR_EDGES,
     graph.graph_edges_season_merge: graph_sql.MERGED_PAIR_EDGES,
+    graph.game_graph_increment: graph_sql.CHANGED_EDGES,
+    graph.graph_inferred_vertices: graph_sql.INFERRED_VERTICES,
     graph.graph_vertex_counts: graph_sql.VERTEX_COUNTS,
     graph.graph_top_scorers: graph_sql.TOP_SCORERS,
     graph.graph_player_wins: graph_sql.WIN_RECORDS,
@@ -96,6 +102,8 @@ EXPECTED = {
     quality.source_quality_report: quality_sql.CHECK_FAILURES,
     quality.late_arrival_profile: quality_sql.ARRIVAL_DELAYS,
     quality.conform_sources: quality_sql.CONFORMED_ROWS,
+    marts.warehouse_reports: marts_sql.HEADLINE_FIGURES,
+    marts.user_month_mart: marts_sql.USER_MONTHS,
     streaming.stream_users_cumulated: streaming_sql.DATE_LISTS,
     streaming.stream_array_metrics: streaming_sql.HIT_ARRAYS,
     streaming.stream_host_daily_users: streaming_sql.HOST_DAYS,

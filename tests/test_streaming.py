@@ -3,14 +3,16 @@
 import os
 import shutil
 
+import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from grainhouse.plans.games.sql import GAME_FACTS
 from grainhouse.streaming import sql
 from grainhouse.streaming.jobs import STREAMS, follow_folder
 from grainhouse.streaming.runner import replay_table, start_stream
-from tests.support import assert_matches_sql, run_sql, stop_after_publishing
+from tests.support import assert_matches_sql, final_plan, rows_on_disk, run_sql, stop_after_publishing
 
 
 @pytest.mark.parametrize(
@@ -19,7 +21,7 @@ from tests.support import assert_matches_sql, run_sql, stop_after_publishing
         ("date_lists", 1, sql.DATE_LISTS),
         ("hit_arrays", 1, sql.HIT_ARRAYS),
         ("host_days", 2, sql.HOST_DAYS),
-        ("game_facts", 1, sql.HEADLINE_FACTS),
+        ("game_facts", 4, sql.HEADLINE_FACTS),
         ("profile_history", 2, sql.PROFILE_VERSIONS),
         ("costar_edges", 2, sql.COSTAR_COUNTS),
     ],
@@ -52,9 +54,49 @@ def test_a_replayed_batch_counts_once(warehouse, awkward_dir, tmp_path, name, lo
     assert_matches_sql(stored, awkward_dir, expected)
 
 
+@pytest.mark.parametrize("name", STREAMS)
+def test_one_row_after_a_large_batch_writes_only_a_few(warehouse, small_dir, tmp_path, name):
+    stream = STREAMS[name]
+    rows = pq.read_table(f"{small_dir}/{stream.source.name}.parquet")
+    landing = tmp_path / f"{stream.source.name}.parquet"
+    landing.mkdir()
+    for table in stream.lookups:
+        shutil.copy(f"{small_dir}/{table.name}.parquet", tmp_path)
+
+    def written_for(batch, number):
+        before = rows_on_disk(warehouse.root)
+        pq.write_table(batch, landing / f"{number}.parquet")
+        follow_folder(warehouse, str(tmp_path), name).awaitTermination()
+        return rows_on_disk(warehouse.root) - before
+
+    assert written_for(rows[1:], 0) >= 50
+    assert written_for(rows[:1], 1) <= 12
+
+
+def test_lines_wait_for_games_that_land_a_batch_later_even_across_a_stop(warehouse, awkward_dir, tmp_path):
+    lines, games = (pq.read_table(f"{awkward_dir}/{name}.parquet") for name in ("game_details", "games"))
+    (tmp_path / "game_details.parquet").mkdir()
+
+    def run():
+        follow_folder(warehouse, str(tmp_path), "game_facts", fold_every=2).awaitTermination()
+
+    pq.write_table(games.filter(pc.field("game_id") < 11), tmp_path / "games.parquet")
+    pq.write_table(lines[:-2], tmp_path / "game_details.parquet" / "0.parquet")
+    run()
+    pq.write_table(games, tmp_path / "games.parquet")
+    pq.write_table(lines[-2:], tmp_path / "game_details.parquet" / "1.parquet")
+    with stop_after_publishing(2), pytest.raises(StreamingQueryException, match="Stopped"):
+        run()
+    run()
+
+    facts = warehouse.read(STREAMS["game_facts"].target)
+    assert_matches_sql(facts, awkward_dir, GAME_FACTS)
+    assert "Join" not in final_plan(facts)
+
+
 def test_a_single_file_is_replayed_whole_in_several_batches(spark, warehouse, awkward_dir):
     table, sizes = STREAMS["date_lists"].source, []
     rows = replay_table(spark, awkward_dir, table, batches=4)
-    start_stream(warehouse, "sizes", rows, lambda _, batch: sizes.append(batch.count())).awaitTermination()
+    start_stream(warehouse, "sizes", rows, lambda _, batch, number: sizes.append(batch.count())).awaitTermination()
     assert len(sizes) == 4
     assert sum(sizes) == pq.read_metadata(f"{awkward_dir}/{table.name}.parquet").num_rows

@@ -1,3 +1,4 @@
+import time
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -7,7 +8,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from grainhouse.operators.quality import DataQualityError
-from grainhouse.sources.scratch import materialize, materialize_partitions, scratch_path
+from grainhouse.sources.scratch import materialize, materialize_partitions, scratch_path, staged
 from grainhouse.sources.table import Table
 from tests.support import bag, frame
 
@@ -127,6 +128,60 @@ def test_replaced_folders_are_listed_but_stay(loaded, sales):
     assert list(Path(unused).glob("*.parquet"))
 
 
+def test_a_merge_writes_only_what_differs_and_folding_keeps_the_result(loaded, sales):
+    moved, added = (MONDAY, 2, None), (None, 4, "small")
+    changes = loaded.merge(SALES, loaded.read(SALES), sales(FIRST_LOAD[0], moved, (None, 3, None), added), step="a")
+    expected = [(*FIRST_LOAD[1], "deleted"), (*moved, "inserted"), (None, 3, None, "updated"), (*added, "inserted")]
+    assert bag(changes) == bag(expected)
+    loaded.merge(SALES, loaded.read(SALES).where("shop IN (2, 4)"), sales(FIRST_LOAD[1]), step="b")
+    assert loaded.merge(SALES, loaded.read(SALES), loaded.read(SALES), step="c").isEmpty()
+
+    merged = [*FIRST_LOAD[:2], (None, 3, None)]
+    assert bag(loaded.read(SALES)) == bag(merged)
+    assert bag(loaded.read(SALES, [MONDAY])) == bag(merged[:1])
+    loaded.fold(SALES)
+    assert bag(loaded.read(SALES)) == bag(merged)
+    assert len({Path(file).parents[1] for file in loaded.read(SALES).inputFiles()}) == 1
+
+
+def test_a_merge_is_audited_like_any_load(loaded, sales):
+    with pytest.raises(DataQualityError, match="repeated or null keys"):
+        loaded.merge(SALES, sales(), sales((MONDAY, 7, None), (TUESDAY, 7, None)), step="bad")
+    assert bag(loaded.read(SALES)) == bag(FIRST_LOAD)
+
+
+def test_reading_a_table_as_plain_parquet_fails_instead_of_mixing_loads(spark, loaded, sales):
+    loaded.overwrite(SALES, sales(*FIRST_LOAD), step="again")
+    with pytest.raises(PySparkException):
+        spark.read.parquet(f"{loaded.root}/{SALES.name}").count()
+
+
+def test_ten_thousand_receipts_are_listed_in_well_under_a_second(loaded):
+    (first,) = Path(loaded.root, SALES.name, "_receipts").glob("*.json")
+    for number in range(2, 10_001):
+        first.with_name(f"{number:010d}-old, step.json").write_bytes(first.read_bytes())
+
+    def seconds():
+        started = time.perf_counter()
+        assert loaded.has_partition(SALES, MONDAY)
+        return time.perf_counter() - started
+
+    assert min(seconds() for _ in range(5)) < 0.5
+
+
+def test_a_staged_job_keeps_its_result_and_frees_its_working_space(sales):
+    working_files = []
+
+    @staged
+    def job(rows):
+        copy = materialize(rows)
+        working_files.extend(copy.inputFiles())
+        return copy.where("shop > 1")
+
+    assert bag(job(sales(*FIRST_LOAD))) == bag(FIRST_LOAD[1:])
+    assert working_files and not any(Path(file.removeprefix("file:")).exists() for file in working_files)
+
+
 def test_intermediate_results_go_to_the_configured_folder(spark, sales):
     files = materialize(sales(*FIRST_LOAD)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
