@@ -91,8 +91,7 @@ def text_measures(text: Column) -> Column:
 
 def _words_in_repeats(its_words: Column) -> Column:
     """Sorting the windows, each followed by its position, brings equal ones together without a shuffle."""
-    firsts = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
-    tagged = F.transform(firsts, lambda word, i: F.concat_ws(" ", word, its_words[i + 1], its_words[i + 2], i))
+    tagged = F.transform(_suspected_repeats(its_words), lambda i: F.concat_ws(" ", F.slice(its_words, i + 1, 3), i))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(windows: Column) -> Column:
@@ -104,6 +103,23 @@ def _words_in_repeats(its_words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
 
 
+def _suspected_repeats(its_words: Column) -> Column:
+    """Where the windows start that share a hash with another. Only these few need to be compared as text.
+
+    A window is one long, with its hash in the upper half and its position in the lower.
+    """
+    firsts = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
+    keys = F.transform(firsts, lambda word, i: F.shiftleft(F.xxhash64(word, its_words[i + 1], its_words[i + 2]), 32) + i)
+
+    def sharing(ordered: Column) -> Column:
+        def agrees(key: Column, i: Column) -> Column:
+            return F.shiftright(key.bitwiseXOR(F.get(ordered, i)), 32) == 0
+
+        return F.filter(ordered, lambda key, i: agrees(key, i - 1) | agrees(key, i + 1))
+
+    return F.transform(let(F.sort_array(keys), sharing), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+
+
 def _judged(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
     pages = wrap(docs).select("document", TEXT, F.xxhash64(F.col("document")[host]).alias("host"))
     pages = pages.select("document", "host", *digest(["text"]))
