@@ -91,7 +91,8 @@ def text_measures(text: Column) -> Column:
 
 def _words_in_repeats(its_words: Column) -> Column:
     """Sorting the windows, each followed by its position, brings equal ones together without a shuffle."""
-    tagged = F.transform(_suspected_repeats(its_words), lambda i: F.concat_ws(" ", F.slice(its_words, i + 1, 3), i))
+    suspects = _suspected_repeats(its_words)
+    tagged = F.transform(suspects, lambda i: F.concat_ws(" ", its_words[i], its_words[i + 1], its_words[i + 2], i))
 
     def repeated(ordered: Column) -> Column:
         def has_twin(windows: Column) -> Column:

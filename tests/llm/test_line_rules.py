@@ -26,6 +26,13 @@ def test_measures_equal_brute_force(spark):
     assert bag(measured) == bag(enumerate(map(measures, texts)))
 
 
+def test_long_texts_are_measured_exactly_when_window_hashes_clash_or_all_windows_repeat(spark):
+    # Among 300,000 different windows, about ten pairs share a 32-bit hash.
+    texts = [" ".join(f"w{number}" for number in range(300_000)), "again and " * 50_000]
+    measured = documents(spark, texts).select("doc_id", text_measures(F.col("text")))
+    assert bag(measured) == bag(enumerate(map(measures, texts)))
+
+
 def test_frequent_lines_go_within_their_host_and_depleted_documents_with_them(spark):
     bodies = [prose(seed, 10) for seed in range(8)]
     rows = [
