@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
 WORD = r"[^\x20\x09-\x0D]+"
+_RARE_BLANKS = "\t\v\f\r"
 
 # Stretches of a text, in words counted from 0. A span includes ``start`` and excludes ``stop``.
 SPANS = "array<struct<start:int,stop:int>>"
@@ -19,9 +22,17 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
+def spaced_lines(text: Column | str) -> Column:
+    """The text with a space for each ASCII white space character other than ``\\n``; empty for null."""
+    text = F.coalesce(text, F.lit(""))
+    has_any = reduce(or_, map(text.contains, _RARE_BLANKS))
+    return F.when(has_any, F.regexp_replace(text, f"[{_RARE_BLANKS}]", " ")).otherwise(text)
+
+
 def words(text: Column | str) -> Column:
     """The runs of characters between ASCII white space; none for null."""
-    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), 0)
+    # Splitting at one plain character needs no regular expression, so doing it twice is faster than matching words.
+    return F.array_remove(F.split(F.concat_ws(" ", F.split(spaced_lines(text), "\n")), " "), "")
 
 
 def word_count(text: Column | str) -> Column:

@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.digests import digest
 from grainhouse.llm.corpus import TEXT, unwrap, wrap
-from grainhouse.llm.expressions import BLANK, WORD, let, words
+from grainhouse.llm.expressions import let, spaced_lines, words
 from grainhouse.operators.skew import join_summary
 from grainhouse.sources.scratch import materialize, staged
 
 MEASURES = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
 _SYMBOL = "[#*$%&|<>]"
+_WORD_CHARACTER = r"[^\x20\x09-\x0D]"
 _PAGE = ("host", "digest_0", "digest_1")
 _LINE = ("host", "line_0", "line_1")
 
@@ -53,7 +54,7 @@ def apply_rules(docs: DataFrame, host: str = "source", rules: Rules = Rules()) -
     collapsed and every number taken as 0. Documents with the same text count once, so that copies are left
     for deduplication to choose from. Null hosts are one host.
 
-    Every row gains the :func:`text_measures` of the text as it was given, ``base_failed``, ``n_lines_removed``,
+    Every row gains the counts of :func:`with_measures` for the text as it was given, ``base_failed``, ``n_lines_removed``,
     ``n_words_removed`` and ``kept``, which is true unless it failed or is depleted. A null text stays null and
     fails like an empty one.
     """
@@ -66,32 +67,45 @@ def keep_passing(docs: DataFrame, host: str = "source", rules: Rules = Rules())
     return unwrap(_judged(docs, host, rules).where("kept"), text=_cleaned())
 
 
-def text_measures(text: Column) -> Column:
-    """A struct of counts, all 0 for null.
+def with_measures(rows: DataFrame, text: Column) -> DataFrame:
+    """Add counts of the ``text`` to every row, all 0 for null.
 
     They are ``n_words``, ``word_chars`` (code points in words), ``n_symbols`` (the characters ``#*$%&|<>``),
     ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words`` (words in any
     three-word window that the text has more than once).
     """
-    text = F.coalesce(text, F.lit(""))
-    lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(WORD))
+    # Spark interprets all that lies within a lambda. As columns of their own, these steps are compiled.
+    steps = rows.select(F.struct("*").alias("document"), F.coalesce(text, F.lit("")).alias("text"))
+    worded_lines = F.filter(F.split("text", "\n"), lambda line: line.rlike(_WORD_CHARACTER))
+    steps = steps.select(
+        "document",
+        words("text").alias("words"),
+        worded_lines.alias("lines"),
+        F.regexp_count("text", F.lit(_SYMBOL)).alias("n_symbols"),
+    )
+    steps = steps.select(
+        "document",
+        "words",
+        "n_symbols",
+        F.length(F.concat_ws("", "words")).alias("word_chars"),
+        (F.size("lines") - F.size(F.array_distinct("lines"))).alias("n_dup_lines"),
+        F.sort_array(_windows(F.col("words"))).alias("windows"),
+    )
+    in_repeats = _words_in_repeats(F.col("words"), _suspected_repeats(F.col("windows")))
+    counts = (F.size("words"), F.col("word_chars"), F.col("n_symbols"), F.col("n_dup_lines"), in_repeats)
+    measures = F.struct(*(count.cast("bigint").alias(name) for name, count in zip(MEASURES, counts)))
+    # As the output of a generator, the measures are computed once however many filters refer to them.
+    return unwrap(steps.select("document", F.inline(F.array(measures))), *MEASURES)
 
-    def measure(its_words: Column) -> Column:
-        counts = (
-            F.size(its_words),
-            F.length(F.concat_ws("", its_words)),
-            F.regexp_count(text, F.lit(_SYMBOL)),
-            let(lines, lambda found: F.size(found) - F.size(F.array_distinct(found))),
-            _words_in_repeats(its_words),
-        )
-        return F.struct(*(count.cast("bigint").alias(name) for name, count in zip(MEASURES, counts)))
 
-    return let(words(text), measure)
+def _windows(its_words: Column) -> Column:
+    """Each three-word window as one long, with its hash in the upper half and its position in the lower."""
+    firsts = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
+    return F.transform(firsts, lambda word, i: F.shiftleft(F.xxhash64(word, its_words[i + 1], its_words[i + 2]), 32) + i)
 
 
-def _words_in_repeats(its_words: Column) -> Column:
+def _words_in_repeats(its_words: Column, suspects: Column) -> Column:
     """Sorting the windows, each followed by its position, brings equal ones together without a shuffle."""
-    suspects = _suspected_repeats(its_words)
     tagged = F.transform(suspects, lambda i: F.concat_ws(" ", its_words[i], its_words[i + 1], its_words[i + 2], i))
 
     def repeated(ordered: Column) -> Column:
@@ -104,29 +118,17 @@ def _words_in_repeats(its_words: Column) -> Column:
     return F.size(F.array_distinct(F.flatten(F.transform(starts, lambda start: F.sequence(start, start + 2)))))
 
 
-def _suspected_repeats(its_words: Column) -> Column:
-    """Where the windows start that share a hash with another. Only these few need to be compared as text.
-
-    A window is one long, with its hash in the upper half and its position in the lower.
-    """
-    firsts = F.slice(its_words, 1, F.greatest(F.size(its_words) - 2, F.lit(0)))
-    keys = F.transform(firsts, lambda word, i: F.shiftleft(F.xxhash64(word, its_words[i + 1], its_words[i + 2]), 32) + i)
-
-    def sharing(ordered: Column) -> Column:
-        def agrees(key: Column, i: Column) -> Column:
-            return F.shiftright(key.bitwiseXOR(F.get(ordered, i)), 32) == 0
-
-        return F.filter(ordered, lambda key, i: agrees(key, i - 1) | agrees(key, i + 1))
-
-    return F.transform(let(F.sort_array(keys), sharing), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
+def _suspected_repeats(ordered: Column) -> Column:
+    """Where those of the sorted windows start that share a hash. Only these few need to be compared as text."""
+    clashes = F.transform(ordered, lambda key, i: F.when(F.shiftright(key.bitwiseXOR(F.get(ordered, i + 1)), 32) == 0, i))
+    pairs = F.transform(F.array_except(clashes, F.array(F.lit(None))), lambda i: F.array(ordered[i], ordered[i + 1]))
+    return F.transform(F.array_distinct(F.flatten(pairs)), lambda key: key.bitwiseAND(2**32 - 1).cast("int"))
 
 
 def _judged(docs: DataFrame, host: str, rules: Rules) -> DataFrame:
     pages = wrap(docs).select("document", TEXT, F.xxhash64(F.col("document")[host]).alias("host"))
     pages = pages.select("document", "host", *digest(["text"]))
-    # As the output of a generator, the measures are computed once however many filters refer to them.
-    measured = pages.select("*", F.inline(F.array(text_measures(F.col(TEXT)))))
-    judged = measured.join(_boilerplate(pages, rules), list(_PAGE), "left")
+    judged = with_measures(pages, F.col(TEXT)).join(_boilerplate(pages, rules), list(_PAGE), "left")
 
     n_words, removed = F.col("n_words"), F.coalesce("removed_words", F.lit(0))
     failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
@@ -172,9 +174,9 @@ def _line_records(text: Column) -> Column:
         return F.when(line != "", F.struct(*hashes, number.alias("number"), n_words.alias("words")))
 
     def normalised(line: Column) -> Column:
-        return F.trim(F.regexp_replace(line, rf"{BLANK}{{2,}}|[\x09-\x0D]", " "))
+        return F.trim(F.when(line.contains("  "), F.regexp_replace(line, "  +", " ")).otherwise(line))
 
-    lines = F.transform(F.split(F.regexp_replace(F.lower(text), "[0-9]+", "0"), "\n"), normalised)
+    lines = F.transform(F.split(F.regexp_replace(F.lower(spaced_lines(text)), "[0-9]+", "0"), "\n"), normalised)
     return F.sort_array(F.array_compact(F.transform(lines, record)))
 
 

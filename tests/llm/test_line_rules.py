@@ -4,7 +4,8 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from grainhouse.llm import queries
-from grainhouse.llm.line_rules import MEASURES, Rules, apply_rules, keep_passing, text_measures
+from grainhouse.llm.expressions import words
+from grainhouse.llm.line_rules import MEASURES, Rules, apply_rules, keep_passing, with_measures
 from tests.llm.samples import ODD_TEXTS, SOURCED, by_id, documents, prose, split, stored
 from tests.support import bag, final_plan, frame
 
@@ -12,24 +13,30 @@ STRICT = Rules(min_words=3, line_floor=2, min_words_left=3)
 
 
 def measures(text):
-    words, lines = split(text), [line for line in (text or "").split("\n") if split(line)]
-    windows = [tuple(words[start : start + 3]) for start in range(len(words) - 2)]
+    found, lines = split(text), [line for line in (text or "").split("\n") if split(line)]
+    windows = [tuple(found[start : start + 3]) for start in range(len(found) - 2)]
     counts = Counter(windows)
     repeated = {start + step for start, window in enumerate(windows) if counts[window] > 1 for step in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
-    return len(words), sum(map(len, words)), symbols, len(lines) - len(set(lines)), len(repeated)
+    return len(found), sum(map(len, found)), symbols, len(lines) - len(set(lines)), len(repeated)
 
 
 def test_measures_equal_brute_force(spark):
     texts = [*ODD_TEXTS, *(prose(seed, 40, 4) for seed in range(10)), "<a> #1 & $2|%*", "a b c\x01 a b c a b c\x01 a b c1"]
-    measured = documents(spark, texts).select("doc_id", text_measures(F.col("text")))
+    measured = with_measures(documents(spark, texts), F.col("text")).select("doc_id", F.struct(*MEASURES))
     assert bag(measured) == bag(enumerate(map(measures, texts)))
 
 
+def test_only_ascii_white_space_parts_words(spark):
+    texts = [*ODD_TEXTS, *(f"{gap}a{gap}b {gap}{gap}c{gap}" for gap in " \t\n\v\f\r\x1c\x85\xa0\u2028")]
+    found = by_id(documents(spark, texts).select("doc_id", words("text").alias("words")))
+    assert [found[doc_id].words for doc_id in range(len(texts))] == list(map(split, texts))
+
+
 def test_long_texts_are_measured_exactly_when_window_hashes_clash_or_all_windows_repeat(spark):
     # Among 300,000 different windows, about ten pairs share a 32-bit hash.
     texts = [" ".join(f"w{number}" for number in range(300_000)), "again and " * 50_000]
-    measured = documents(spark, texts).select("doc_id", text_measures(F.col("text")))
+    measured = with_measures(documents(spark, texts), F.col("text")).select("doc_id", F.struct(*MEASURES))
     assert bag(measured) == bag(enumerate(map(measures, texts)))
 
 
