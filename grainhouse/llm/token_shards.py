@@ -111,7 +111,7 @@ def read_token_shards(spark: SparkSession, path: str) -> DataFrame:
     if layout.shards:
         files = spark.read.format("binaryFile").load(f"{path}/shards")
     else:
-        files = spark.range(0).selectExpr("0 AS shard", "0L AS length", "X'' AS content")
+        files = spark.range(0).selectExpr("int(NULL) AS shard", "bigint(NULL) AS length", "binary(NULL) AS content")
     records = files.selectExpr("shard", "content", f"explode(sequence(0, length - 1, {layout.stride})) AS byte_offset")
     return records.selectExpr(
         f"bigint(shard) * {layout.shard_sequences} + byte_offset DIV {layout.stride} AS slot",
