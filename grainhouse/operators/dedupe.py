@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from grainhouse.operators.sieve import split_candidates
+
 
 def dedupe(
     rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = (), columns: Sequence[str] | None = None
@@ -26,6 +28,13 @@ def dedupe(
     return kept.selectExpr(*(f"`{name}`" if name in keys else f"_kept.`{name}`" for name in output))
 
 
+def dedupe_wide(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str] = ()) -> DataFrame:
+    """:func:`dedupe` for wide stored rows. Repeats are found from the keys alone, and other rows stay in place."""
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("_rows")).where("_rows > 1")
+    contested, single = split_candidates(rows, repeated, keys)
+    return single.unionByName(dedupe(contested, keys, prefer))
+
+
 def ranking_columns(rows: DataFrame, keys: Sequence[str], prefer: Sequence[str]) -> list[str]:
     """The columns by which ``dedupe`` compares two rows of a key, most significant first."""
     return [*prefer, *(name for name in rows.columns if name not in (*keys, *prefer))]

@@ -42,8 +42,8 @@ def to_vertices(rows: DataFrame, kind: VertexKind, identifier: str) -> DataFrame
     )
 
 
-def to_edges(rows: DataFrame, kind: EdgeKind, subject_id: str, object_id: str) -> DataFrame:
-    """One edge per row. If the kind has several types, the row's ``edge_type`` column picks one."""
+def to_edges(rows: DataFrame, kind: EdgeKind, subject_id: str, object_id: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One edge per row, plus any columns to ``keep``. If the kind has several types, ``edge_type`` picks one."""
     edge_type = F.lit(kind.types[0]) if len(kind.types) == 1 else F.col("edge_type")
     return rows.select(
         F.col(subject_id).cast("string").alias("subject_identifier"),
@@ -52,6 +52,7 @@ def to_edges(rows: DataFrame, kind: EdgeKind, subject_id: str, object_id: str) -
         F.lit(kind.object.type).alias("object_type"),
         edge_type.alias("edge_type"),
         json_build(*kind.properties).alias("properties"),
+        *keep,
     )
 
 

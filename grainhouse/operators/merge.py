@@ -8,7 +8,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.dedupe import dedupe
+from grainhouse.operators.dedupe import dedupe, dedupe_wide
+from grainhouse.operators.sieve import split_candidates
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -65,10 +66,20 @@ def row_changes(before: DataFrame, after: DataFrame, keys: Sequence[str]) -> Dat
     return differing.select(F.coalesce("new", "old").alias("row"), change.alias("change")).select("row.*", "change")
 
 
-def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: str) -> DataFrame:
-    """The rows after several sets of :func:`row_changes`, of which the last by ``order`` counts for each key."""
-    unchanged = rows.alias("row").join(changes.alias("changed"), _same_key("row", "changed", keys), "left_anti")
-    return unchanged.union(dedupe(changes, keys, [order]).where("change <> 'deleted'").select(*rows.columns))
+def apply_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str], order: str | None) -> DataFrame:
+    """The rows after several sets of :func:`row_changes`, of which the last by ``order`` counts for each key.
+
+    Without ``order``, no key may have more than one change.
+    """
+    last = changes if order is None else dedupe_wide(changes, keys, [order])
+    return unchanged_rows(rows, changes, keys).union(last.where("change <> 'deleted'").select(*rows.columns))
+
+
+def unchanged_rows(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key has no change, where null equals null. Most of them are not shuffled."""
+    doubtful, rest = split_candidates(rows, changes, keys)
+    is_changed = _same_key("row", "changed", keys)
+    return rest.union(doubtful.alias("row").join(changes.alias("changed"), is_changed, "left_anti"))
 
 
 def _same_key(left: str, right: str, keys: Sequence[str]) -> Column:

@@ -10,9 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.functions.digests import digest
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.sieve import candidates
+from grainhouse.operators.skew import join_summary, spread
 
 _EXAMPLES_SHOWN = 5
+# Few enough for a task to count in memory.
+_KEYS_PER_TASK = 1_000_000
 
 
 class DataQualityError(ValueError):
@@ -88,14 +91,20 @@ def require_none(violations: DataFrame, problem: str) -> None:
 def require_constraints(rows: DataFrame, name: str, key: Sequence[str], enums: Mapping[str, Sequence[str]]) -> None:
     """Raise ``DataQualityError`` on a repeated key, a null key part or a value outside its enum.
 
-    Clean rows cost one scan of the constrained columns and a shuffle of 128-bit key digests. Only if
-    that turns up a suspect are the values themselves compared.
+    Clean rows cost one scan of the constrained columns and a shuffle of 64-bit key digests. Only for the
+    suspects that this turns up are the values themselves compared.
     """
     if key:
-        suspect = (F.count("*") > 1) | F.bool_or(_has_null(key) | _breaks_enums(enums))
-        if rows.groupBy(*digest(key)).agg(suspect.alias("_suspect")).where("_suspect").isEmpty():
+        hashed = rows.withColumn("_digest", digest(key)[0])
+        flagged = hashed.select("_digest", (_has_null(key) | _breaks_enums(enums)).alias("_broken"))
+        # Sound keys never repeat, so counting them before the shuffle would only fill memory.
+        placed = spread(flagged, "_digest", at_least=rows.count() // _KEYS_PER_TASK)
+        suspect = (F.count("*") > 1) | F.bool_or("_broken")
+        suspects = placed.groupBy("_digest").agg(suspect.alias("_suspect")).where("_suspect")
+        if not suspects.count():
             return
-        require_none(check_primary_key(rows, key), f"{name} has repeated or null keys")
+        suspected = candidates(hashed, suspects, ["_digest"])
+        require_none(check_primary_key(suspected, key), f"{name} has repeated or null keys")
     if enums:
         require_none(check_enums(rows, enums), f"{name} has values outside its enums")
 

@@ -41,12 +41,12 @@ def lacking_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Dat
     return join_summary(rows, others.select(*keys).distinct(), keys, "left_anti")
 
 
-def spread(rows: DataFrame, *keys: Column | str) -> DataFrame:
-    """Hash rows over all shuffle partitions ahead of a step that multiplies them.
+def spread(rows: DataFrame, *keys: Column | str, at_least: int = 1) -> DataFrame:
+    """Hash rows over all shuffle partitions, and ``at_least`` so many, ahead of a step that multiplies them.
 
     Adaptive execution sizes tasks by their input, so it would otherwise merge them just before they grow.
     """
-    return rows.repartition(shuffle_partitions(rows.sparkSession), *keys)
+    return rows.repartition(max(shuffle_partitions(rows.sparkSession), at_least), *keys)
 
 
 def with_offsets(rows: DataFrame, group: Sequence[str], identity: Sequence[str], size: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Merging new, late and corrected rows into the stored graph, so that it equals a rebuild.
 
-Only changed games are paired, only the edges that they touch are parsed, and only those that differ are
+Only changed games are paired, only the edges that they may touch are parsed, and only those that differ are
 written. Each type is brought up to date on its own, and every step can be repeated without effect.
 """
 
@@ -14,8 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.operators.graph.model import dangling_edges, to_edges, typed_edges, typed_vertices
-from grainhouse.operators.merge import union_all, upsert, upsert_sums
+from grainhouse.operators.merge import row_changes, union_all
 from grainhouse.operators.quality import require_constraints, require_none
+from grainhouse.operators.sieve import candidates
 from grainhouse.operators.skew import having_keys
 from grainhouse.plans.graph import model
 from grainhouse.plans.graph.lineups import Revisions, newest_revision, record_lines
@@ -63,15 +64,15 @@ def catch_up(warehouse: Warehouse, types: Sequence[str] = ALL_TYPES) -> DataFram
     No revision can thus count twice, whatever the run, and a type that was left out makes up for it later.
     """
     counter, newest = warehouse.for_run(LINEUPS.name), newest_revision(warehouse)
-    revisions_since = cache(partial(Revisions, warehouse.read(LINEUPS)))
+    revisions_since = cache(partial(Revisions, warehouse.read(LINEUPS), newest=newest))
     changed_edges = [EDGES.empty(warehouse.spark).withColumn("change", F.lit(None).cast("string"))]
     for name in (name for name in _DERIVED if name in types):
         table, derive = _DERIVED[name]
         steps = {f"{name} through revision {revision}": revision for revision in range(newest + 1)}
         since = max((steps[step] for step in counter.published_steps(table, list(steps))), default=0)
         if since < newest:
-            before, after = derive(name, warehouse.read(table, [name]), revisions_since(since))
-            changes = counter.merge(table, before, after, step=list(steps)[-1])
+            changes = derive(name, warehouse.read(table, [name]), revisions_since(since))
+            changes = counter.merge_changes(table, changes, step=list(steps)[-1], partition=name)
             changed_edges += [changes] if table is EDGES else []
     return union_all(changed_edges)
 
@@ -109,40 +110,55 @@ def _add_teams(warehouse: Warehouse, teams: DataFrame, step: str) -> None:
     warehouse.merge(VERTICES, stored, model.team_vertices(rows), step=f"teams, {step}")
 
 
-def _players(_: str, stored: DataFrame, revisions: Revisions) -> tuple[DataFrame, DataFrame]:
-    return _identified(stored, "identifier", revisions.players), model.player_vertices(revisions.careers)
+def _players(_: str, stored: DataFrame, revisions: Revisions) -> DataFrame:
+    return _career_changes(stored, model.player_vertices(revisions.careers), VERTICES.key, revisions)
 
 
-def _plays_in(_: str, stored: DataFrame, revisions: Revisions) -> tuple[DataFrame, DataFrame]:
-    return model.plays_in_edges(revisions.before), model.plays_in_edges(revisions.after)
+def _plays_in(_: str, stored: DataFrame, revisions: Revisions) -> DataFrame:
+    return row_changes(model.plays_in_edges(revisions.before), model.plays_in_edges(revisions.after), EDGES.key)
 
 
-def _plays_on(_: str, stored: DataFrame, revisions: Revisions) -> tuple[DataFrame, DataFrame]:
-    return _identified(stored, "subject_identifier", revisions.players), model.plays_on_edges(revisions.careers)
+def _plays_on(_: str, stored: DataFrame, revisions: Revisions) -> DataFrame:
+    return _career_changes(stored, model.plays_on_edges(revisions.careers), EDGES.key, revisions)
 
 
-def _pairs(edge_type: str, stored: DataFrame, revisions: Revisions) -> tuple[DataFrame, DataFrame]:
-    totals = revisions.pair_gains.where(F.col("edge_type") == edge_type)
+def _career_changes(stored: DataFrame, rebuilt: DataFrame, key: Sequence[str], revisions: Revisions) -> DataFrame:
+    """The changes to the rows of the revised games' players, whom the first column of ``key`` identifies."""
     if revisions.since:
-        ends = totals.selectExpr("string(subject_id) AS subject_identifier", "string(object_id) AS object_identifier")
-        stored = stored.join(ends, ends.columns, "left_semi")
-        totals = _corrected_totals(stored, totals, revisions)
-    return stored, to_edges(totals, PLAYER_PAIR, "subject_id", "object_id")
+        rebuilt = _identified(rebuilt, key[0], revisions.players)
+    return row_changes(_identified(stored, key[0], revisions.players), rebuilt, key)
+
+
+def _pairs(edge_type: str, stored: DataFrame, revisions: Revisions) -> DataFrame:
+    gains = revisions.pair_gains.where(F.col("edge_type") == edge_type)
+    if revisions.since:
+        ends = gains.selectExpr("string(subject_id) AS subject_identifier", "string(object_id) AS object_identifier")
+        totals = _corrected_totals(candidates(stored, ends, ends.columns), gains, revisions)
+        totals = totals.withColumn("new", F.when(F.col("num_games") > 0, F.struct(*PLAYER_PAIR.properties)))
+        change = F.when(F.isnull("old"), "inserted").when(F.isnull("new"), "deleted").otherwise("updated")
+        differing = totals.where("NOT old <=> new").withColumn("shown", F.coalesce("new", "old"))
+        changes = differing.select(*PAIR_KEY, "shown.*", change.alias("change"))
+    else:
+        changes = gains.withColumn("change", F.lit("inserted"))
+    return to_edges(changes, PLAYER_PAIR, "subject_id", "object_id", keep=["change"])
 
 
 def _corrected_totals(stored: DataFrame, gains: DataFrame, revisions: Revisions) -> DataFrame:
+    """The new totals of each pair that has gains, beside its ``old`` ones. A pair that is gone has 0 games."""
+    key, names = list(PAIR_KEY), PLAYER_PAIR.properties
     numbers = (f"bigint({end}_identifier) AS {end}_id" for end in ("subject", "object"))
-    old = typed_edges(stored, PLAYER_PAIR).selectExpr(*numbers, "edge_type", *PLAYER_PAIR.properties, "0 AS withdrawn")
+    old = typed_edges(stored, PLAYER_PAIR).selectExpr(*numbers, "edge_type", f"struct({', '.join(names)}) AS old")
+    sums = (f"coalesce(old.{name} + {name}, old.{name}, {name}) AS {name}" for name in names)
+    totals = gains.join(old, key, "left").selectExpr(*key, *sums, "withdrawn", "old")
 
     # Points that are 0 after a withdrawal may really be no points at all. Those few pairs are counted afresh.
-    in_doubt = F.expr("withdrawn > 0 AND 0 IN (subject_points, object_points)")
-    totals = upsert_sums(old, gains, PAIR_KEY).where("num_games > 0")
+    in_doubt = F.expr("(num_games > 0 AND withdrawn > 0 AND 0 IN (subject_points, object_points)) IS TRUE")
     totals, measured = materialize_measured(totals, in_doubt=F.count_if(in_doubt))
     if not measured["in_doubt"]:
         return totals
     players = totals.where(in_doubt).selectExpr("explode(array(subject_id, object_id)) AS player_id")
-    recounted = having_keys(model.player_pairs(revisions.lines_of(players)), totals.where(in_doubt), PAIR_KEY)
-    return upsert(totals.drop("withdrawn"), recounted, PAIR_KEY)
+    recounted = model.player_pairs(materialize(revisions.lines_of(players)))
+    return totals.where(~in_doubt).unionByName(recounted.join(totals.where(in_doubt).drop(*names), key))
 
 
 def _identified(rows: DataFrame, identifier: str, ids: DataFrame) -> DataFrame:
@@ -150,7 +166,7 @@ def _identified(rows: DataFrame, identifier: str, ids: DataFrame) -> DataFrame:
     return having_keys(rows, ids.select(ids[0].cast("string").alias(identifier)), [identifier])
 
 
-# For each type, its table and a function that gives its touched rows as they are stored and as they should be.
+# For each type, its table and a function that gives the changes to its stored rows.
 _DERIVED = {
     "player": (VERTICES, _players),
     "plays_in": (EDGES, _plays_in),

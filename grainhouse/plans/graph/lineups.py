@@ -9,19 +9,21 @@ from __future__ import annotations
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from grainhouse.operators.merge import row_changes, upsert_greatest, upsert_sums
-from grainhouse.operators.skew import having_keys, join_summary
+from grainhouse.operators.merge import row_changes, upsert_greatest
+from grainhouse.operators.sieve import candidates, drop_keys, pick_keys, split_candidates
+from grainhouse.operators.skew import join_summary
 from grainhouse.plans.games.jobs import set_aside
 from grainhouse.plans.games.model import PREFERRED_LINE
 from grainhouse.plans.graph import model
-from grainhouse.plans.graph.model import APPEARANCE_KEY, EDGES, LINES_WITHOUT_PLAYER, LINEUPS, PAIR_KEY, PLAYER_PAIR
+from grainhouse.plans.graph.model import APPEARANCE_COLUMNS, APPEARANCE_KEY, EDGES, LINES_WITHOUT_PLAYER, LINEUPS
 from grainhouse.sources.scratch import materialize
 from grainhouse.sources.warehouse import Warehouse
 
 _GAME = ["game_id"]
+_GRAPH_COLUMNS = (*APPEARANCE_KEY, *APPEARANCE_COLUMNS)
 
 
 def newest_revision(warehouse: Warehouse) -> int:
@@ -39,33 +41,37 @@ def record_lines(warehouse: Warehouse, details: DataFrame, *, step: str, replaci
         raise ValueError(f"{EDGES.name} was loaded whole here, and cannot take increments")
     set_aside(warehouse, LINES_WITHOUT_PLAYER, details.where(F.isnull("player_id")), step=step)
 
-    lines = materialize(model.appearances(details, columns=None))
-    stored = _latest(having_keys(warehouse.read(LINEUPS), lines if replacing is None else replacing, _GAME))
-    if replacing is None and warehouse.is_loaded(LINEUPS):
-        stored = materialize(stored)
-        lines = materialize(upsert_greatest(stored, lines, APPEARANCE_KEY, PREFERRED_LINE))
-    changed = row_changes(stored, lines, APPEARANCE_KEY).select(*_GAME).distinct()
-    revised = join_summary(lines, changed, _GAME, "right").withColumn("revision", F.lit(newest_revision(warehouse) + 1))
-    warehouse.append(LINEUPS, revised, step=step)
+    lines = model.appearances(details, columns=None)
+    if warehouse.is_loaded(LINEUPS):
+        lines = _changed_lineups(warehouse.read(LINEUPS), materialize(lines), replacing)
+    warehouse.append(LINEUPS, lines.withColumn("revision", F.lit(newest_revision(warehouse) + 1)), step=step)
 
 
 @dataclass(frozen=True)
 class Revisions:
-    """What has happened to the lineups in ``record`` after revision ``since``."""
+    """What has happened to the lineups in ``record``, which ends with revision ``newest``, after revision ``since``.
+
+    Lines have only the columns that the graph is built from.
+    """
 
     record: DataFrame
     since: int
+    newest: int | None = None
 
     @cached_property
     def before(self) -> DataFrame:
         """The lines that the changed games had."""
+        if not self.since:
+            return self.after.limit(0)
         earlier = self.record.where(F.col("revision") <= self.since)
-        return materialize(_latest(having_keys(earlier, self._later, _GAME))) if self.since else self.after.limit(0)
+        return materialize(pick_keys(_latest(earlier), self._later, _GAME).select(*_GRAPH_COLUMNS))
 
     @cached_property
     def after(self) -> DataFrame:
         """The lines that they have now."""
-        return materialize(_latest(self._later))
+        if self.newest == self.since + 1:
+            return self._later.where(F.isnotnull("player_id")).select(*_GRAPH_COLUMNS)
+        return materialize(_latest(self._later).select(*_GRAPH_COLUMNS))
 
     @property
     def players(self) -> DataFrame:
@@ -74,29 +80,35 @@ class Revisions:
 
     @cached_property
     def careers(self) -> DataFrame:
-        """All present lines of those players."""
+        """All present lines of those players, and of a few others."""
         return materialize(self.lines_of(self.players)) if self.since else self.after
 
     @cached_property
     def pair_gains(self) -> DataFrame:
-        """What each pair of players gains in games and points, and how many of its games were ``withdrawn``."""
-        gained = model.player_pairs(self.after).withColumn("withdrawn", F.lit(0).cast("bigint"))
-        if not self.since:
-            return materialize(gained)
-        negated = (f"-{name} AS {name}" for name in PLAYER_PAIR.properties)
-        lost = model.player_pairs(self.before).selectExpr(*PAIR_KEY, *negated, "num_games AS withdrawn")
-        return materialize(upsert_sums(gained, lost, PAIR_KEY))
+        """What each pair of players gains in games and points, and after a first load the games ``withdrawn``."""
+        return materialize(model.pair_gains(self.before, self.after) if self.since else model.player_pairs(self.after))
 
     def lines_of(self, players: DataFrame) -> DataFrame:
-        """The present lines of some players, in all their games."""
-        return _latest(having_keys(self.record, players, ["player_id"]), among=self.record)
+        """The present lines of some players, and of a few others, in all their games."""
+        return candidates(_latest(self.record).select(*_GRAPH_COLUMNS), players, ["player_id"])
 
     @property
     def _later(self) -> DataFrame:
         return self.record.where(F.col("revision") > self.since)
 
 
-def _latest(rows: DataFrame, among: DataFrame | None = None) -> DataFrame:
-    """The lines that belong to their game's last revision, which is looked for in ``rows`` or ``among``."""
-    last = (rows if among is None else among).groupBy(*_GAME).agg(F.max("revision").alias("revision"))
-    return join_summary(rows, last, last.columns, "left_semi").where(F.isnotnull("player_id")).drop("revision")
+def _changed_lineups(record: DataFrame, lines: DataFrame, replacing: DataFrame | None) -> DataFrame:
+    """The whole new lineup of each game that the lines change."""
+    stored = materialize(pick_keys(_latest(record), lines if replacing is None else replacing, _GAME))
+    revised, new = split_candidates(lines, stored, _GAME)
+    if replacing is None:
+        revised = materialize(upsert_greatest(stored, revised, APPEARANCE_KEY, PREFERRED_LINE))
+    changed = row_changes(stored, revised, APPEARANCE_KEY).select(*_GAME).distinct()
+    return new.unionByName(join_summary(revised, changed, _GAME, "right"))
+
+
+def _latest(rows: DataFrame) -> DataFrame:
+    """The lines that belong to their game's last revision. Only those of superseded revisions are shuffled."""
+    versions = rows.select(*_GAME, "revision").distinct()
+    superseded = versions.withColumn("last", F.max("revision").over(Window.partitionBy(_GAME))).where("revision < last")
+    return drop_keys(rows, superseded, versions.columns).where(F.isnotnull("player_id")).drop("revision")

@@ -4,15 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import collect_distinct
-from grainhouse.operators.dedupe import dedupe
+from grainhouse.operators.dedupe import dedupe, dedupe_wide
 from grainhouse.operators.graph import model as graph
 from grainhouse.operators.graph.model import EdgeKind, VertexKind
 from grainhouse.operators.merge import union_all
 from grainhouse.operators.pairs import group_pairs
+from grainhouse.operators.sieve import mark_candidates
+from grainhouse.operators.skew import spread
 from grainhouse.plans.games.model import PREFERRED_LINE
 from grainhouse.sources.raw import GAME_DETAILS
 from grainhouse.sources.table import Table
@@ -69,15 +71,22 @@ INFERRED = '{"inferred":true}'
 
 APPEARANCE_KEY = ("game_id", "player_id")
 PAIR_KEY = ("subject_id", "object_id", "edge_type")
-_APPEARANCE_COLUMNS = ("pts", "team_id", "team_abbreviation", "player_name", "start_position")
+APPEARANCE_COLUMNS = ("pts", "team_id", "team_abbreviation", "player_name", "start_position")
+_PAIRED_COLUMNS = (*APPEARANCE_KEY, "team_abbreviation", "pts")
 
+# The pairs of a player with more games than this are added up by several tasks.
+_BUSY_GAMES = 5_000
 
-def appearances(details: DataFrame, columns: Sequence[str] | None = _APPEARANCE_COLUMNS) -> DataFrame:
+
+def appearances(details: DataFrame, columns: Sequence[str] | None = APPEARANCE_COLUMNS) -> DataFrame:
     """One line per game and player, even if the player is listed under both teams.
 
     Vertices and edges are all built from these lines, so their totals agree.
     """
-    return dedupe(details.where(F.isnotnull("player_id")), APPEARANCE_KEY, PREFERRED_LINE, columns)
+    lines = details.where(F.isnotnull("player_id"))
+    if columns is None:
+        return dedupe_wide(lines, APPEARANCE_KEY, PREFERRED_LINE)
+    return dedupe(lines, APPEARANCE_KEY, PREFERRED_LINE, columns)
 
 
 def game_vertices(games: DataFrame) -> DataFrame:
@@ -121,17 +130,31 @@ def plays_on_edges(lines: DataFrame) -> DataFrame:
 
 def player_pairs(lines: DataFrame) -> DataFrame:
     """Games and points per pair of players and ``edge_type``, with the larger id in ``subject_id``."""
-    pairs = group_pairs(lines.select("game_id", "player_id", "team_abbreviation", "pts"), "game_id", "player_id")
-    totals = pairs.groupBy(
-        F.col("a_player_id").alias("subject_id"),
-        F.col("b_player_id").alias("object_id"),
-        F.expr("(a_team_abbreviation = b_team_abbreviation) IS TRUE AS same_side"),
-    ).agg(
+    return _pair_totals(
+        _meetings(lines.select(*_PAIRED_COLUMNS)),
         F.count("*").alias("num_games"),
         F.sum("a_pts").alias("subject_points"),
         F.sum("b_pts").alias("object_points"),
     )
-    return totals.withColumn("edge_type", F.expr("IF(same_side, 'shares_team', 'plays_against')")).drop("same_side")
+
+
+def pair_gains(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What :func:`player_pairs` gains when some games' lines change, and how many games were ``withdrawn``.
+
+    Two lines that both stay as they were give nothing, so a corrected line costs only its own pairs.
+    """
+    both = union_all(
+        lines.select(*_PAIRED_COLUMNS, F.lit(is_new).alias("now")) for lines, is_new in ((before, False), (after, True))
+    )
+    versions = both.groupBy(*_PAIRED_COLUMNS).agg(F.expr("bool_or(NOT now) AS was"), F.expr("bool_or(now) AS now"))
+    sign = F.expr("int(a_now AND b_now) - int(a_was AND b_was) AS sign")
+    return _pair_totals(
+        _meetings(versions, sign).where("sign <> 0"),
+        F.expr("sum(sign) AS num_games"),
+        F.expr("sum(sign * bigint(a_pts)) AS subject_points"),
+        F.expr("sum(sign * bigint(b_pts)) AS object_points"),
+        F.expr("count_if(sign < 0) AS withdrawn"),
+    )
 
 
 def player_pair_edges(lines: DataFrame) -> DataFrame:
@@ -155,3 +178,24 @@ def win_records(vertices: DataFrame, edges: DataFrame) -> DataFrame:
         (F.count_if(won) / F.count("*")).alias("win_share"),
         F.sum(F.when(won, F.col("pts"))).alias("pts_in_wins"),
     )
+
+
+def _meetings(lines: DataFrame, *more: Column) -> DataFrame:
+    """A row per game and pair of its players. The ``lane`` sets apart the partners of a busy subject."""
+    busy = lines.groupBy("player_id").count().where(F.col("count") > _BUSY_GAMES)
+    return group_pairs(mark_candidates(lines, busy, ["player_id"], "is_busy"), "game_id", "player_id").select(
+        F.col("a_player_id").alias("subject_id"),
+        F.expr("IF(a_is_busy, b_player_id, 0) AS lane"),
+        "a_pts",
+        *more,
+        F.expr("(a_team_abbreviation = b_team_abbreviation) IS TRUE AS same_side"),
+        "b_pts",
+        F.col("b_player_id").alias("object_id"),
+    )
+
+
+def _pair_totals(meetings: DataFrame, *measures: Column) -> DataFrame:
+    # A task seldom sees a pair twice, so partial sums save little. A subject's meetings compress well together.
+    totals = spread(meetings, "subject_id", "lane").groupBy("subject_id", "lane", "object_id", "same_side")
+    edge_type = F.expr("IF(same_side, 'shares_team', 'plays_against')")
+    return totals.agg(*measures).withColumn("edge_type", edge_type).drop("lane", "same_side")

@@ -22,9 +22,10 @@ import json
 import logging
 import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
-from urllib.parse import unquote
+from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from grainhouse.operators.merge import apply_changes, row_changes
 from grainhouse.operators.quality import require_constraints
@@ -38,6 +39,8 @@ log = logging.getLogger(__name__)
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 # How the folder of a load begins if it holds the changes of a merge.
 _CHANGES = "load=changes"
+# Published files stay for long, and JSON and nested text shrink far more than under Snappy.
+_COMPRESSION = "zstd"
 
 Audit = Callable[[DataFrame], None]
 # The folders that hold each partition. A table without partitions has a single, unnamed one.
@@ -75,7 +78,8 @@ class Warehouse:
         rows = self._scan(table, _folders(chosen) - changes)
         if not changes:
             return rows
-        return apply_changes(rows, self._scan(_extended(table, "change", "load"), changes), table.placed_key, "load")
+        order = "load" if any(len(changes.intersection(folders)) > 1 for folders in chosen.values()) else None
+        return apply_changes(rows, self._scan(_extended(table, "change", "load"), changes), table.placed_key, order)
 
     def is_loaded(self, table: Table) -> bool:
         """Whether anything has ever been published to the table."""
@@ -138,7 +142,14 @@ class Warehouse:
             The rows that this call has written, each with a ``change`` of inserted, updated or deleted.
         """
         changes = row_changes(table.bind(before), table.bind(after), table.placed_key)
-        return self._load(_extended(table, "change"), changes, step, _adding, is_merge=True)
+        return self.merge_changes(table, changes, step=step)
+
+    def merge_changes(self, table: Table, changes: DataFrame, *, step: str, partition: str | None = None) -> DataFrame:
+        """:meth:`merge` for a caller that already knows the rows that differ, one per key, with their ``change``.
+
+        Naming the one ``partition`` that holds them all saves sorting them by partition.
+        """
+        return self._load(_extended(table, "change"), changes, step, _adding, is_merge=True, partition=partition)
 
     def fold(self, table: Table) -> None:
         """Rewrite the partitions that merges and appends have added to, so that each is one plain load again."""
@@ -162,6 +173,7 @@ class Warehouse:
         combine: Callable[[Contents, Contents], Contents],
         audit: Audit | None = None,
         is_merge: bool = False,
+        partition: str | None = None,
     ) -> DataFrame:
         receipts, name = self._receipts(table), self._receipt_name(step)
         earlier = receipts.names()
@@ -171,7 +183,7 @@ class Warehouse:
 
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         load = f"{_CHANGES if is_merge else 'load=rows'}-{number:010d}-{uuid.uuid4().hex}"
-        self._write(table, rows, load)
+        self._write(table, rows, load, partition)
         written = self._written(table, load)
         contents = combine(_newest_contents(receipts, earlier), written)
 
@@ -191,12 +203,19 @@ class Warehouse:
         log.info("%s: published '%s'", table.name, step)
         return staged
 
-    def _write(self, table: Table, rows: DataFrame, load: str) -> None:
+    def _write(self, table: Table, rows: DataFrame, load: str, partition: str | None = None) -> None:
         partitioning = [table.partition_by] if table.partition_by else []
-        rows = table.bind(rows)
+        rows, path = table.bind(rows), self._path(table, load)
+        if partition is not None:
+            column = partitioning.pop()
+            # The check is part of a written value, since a filter could be moved ahead of those that pick the rows.
+            value = next(name for name in table.columns if name != column)
+            stray = F.raise_error(f"the load has rows outside partition {partition}")
+            rows = rows.withColumn(value, F.when(F.col(column) == partition, F.col(value)).otherwise(stray))
+            rows, path = rows.drop(column), f"{path}/{column}={quote(partition, safe='')}"
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
-        rows.write.partitionBy(*partitioning).parquet(self._path(table, load))
+        rows.write.partitionBy(*partitioning).parquet(path, compression=_COMPRESSION)
 
     def _written(self, table: Table, load: str) -> Contents:
         """What one load has written."""
