@@ -17,11 +17,14 @@ from grainhouse.operators.graph.model import (
     vertex_counts,
     with_properties,
 )
+from grainhouse.operators.merge import unchanged_rows
+from grainhouse.operators.sieve import drop_keys, pick_keys
 from grainhouse.plans.games.queries import STORED_THROUGH
 from grainhouse.plans.graph import increments, jobs, model
 from grainhouse.plans.graph.lineups import record_lines
 from grainhouse.plans.graph.model import EDGES, PLAYER_PAIR, VERTICES
 from grainhouse.sources.raw import GAME_DETAILS, GAMES, TEAMS, scan_table
+from grainhouse.sources.scratch import materialize
 from grainhouse.sources.warehouse import Warehouse
 
 _EDGE_ENDS = ["subject_identifier", "object_identifier", "edge_type"]
@@ -68,12 +71,15 @@ def graph_edges_season_merge(spark: SparkSession, source_dir: str, season: int =
     """Store the edges of all other games, merge one season in, and return the pair edges with their ``change``."""
     warehouse, details = Warehouse.scratch(spark), scan_table(spark, source_dir, GAME_DETAILS)
     new_games = scan_table(spark, source_dir, GAMES).where(F.col("season") == season)
-    record_lines(warehouse, details.join(new_games, "game_id", "left_anti"), step="earlier games")
+    record_lines(warehouse, materialize(drop_keys(details, new_games, ["game_id"])), step="earlier games")
     increments.catch_up(warehouse, PLAYER_PAIR.types)
-    record_lines(warehouse, details.join(new_games, "game_id", "left_semi"), step=f"season {season}")
-    changes = increments.catch_up(warehouse, PLAYER_PAIR.types).select(*_EDGE_ENDS, "change")
-    merged = typed_edges(warehouse.read(EDGES), PLAYER_PAIR).join(changes, _EDGE_ENDS, "left")
-    return merged.select(*_EDGE_ENDS, *PLAYER_PAIR.properties, F.coalesce("change", F.lit("kept")).alias("change"))
+    columns = [*_EDGE_ENDS, *PLAYER_PAIR.properties]
+    stored = typed_edges(warehouse.read(EDGES), PLAYER_PAIR).select(*columns)
+
+    record_lines(warehouse, materialize(pick_keys(details, new_games, ["game_id"])), step=f"season {season}")
+    # These are read from the published files. New games withdraw nothing, so no edge is deleted.
+    changes = typed_edges(increments.catch_up(warehouse, PLAYER_PAIR.types), PLAYER_PAIR).select(*columns, "change")
+    return unchanged_rows(stored, changes, _EDGE_ENDS).withColumn("change", F.lit("kept")).unionByName(changes)
 
 
 def game_graph_increment(spark: SparkSession, source_dir: str, stored_through: date = STORED_THROUGH) -> DataFrame:
