@@ -5,11 +5,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from grainhouse.functions.arrays import array_concat, collect_records, span
 from grainhouse.functions.tiers import Tiers
+from grainhouse.operators.sieve import mark_candidates
+from grainhouse.operators.skew import spread
+
+# The snapshots of an entity with more facts than this are built by several tasks.
+_BUSY_FACTS = 5_000
 
 
 @dataclass(frozen=True)
@@ -53,22 +58,38 @@ def cumulate_step(previous: DataFrame, facts: DataFrame, spec: Cumulation, perio
     )
 
 
-def cumulate_backfill(facts: DataFrame, spec: Cumulation, last: int, first: int | None = None) -> DataFrame:
-    """Every snapshot from ``first``, or from each entity's debut, through ``last``, in one job.
+def cumulate_backfill(
+    facts: DataFrame, spec: Cumulation, last: int, first: int | None = None, tasks: int = 1
+) -> DataFrame:
+    """Every snapshot from ``first``, or from each entity's debut, through ``last``, in one job of at least ``tasks``.
 
-    Each period's summary is sent to the snapshots that include it. The snapshots of a busy entity are thus
-    built by different tasks, and no array is built for a snapshot that is not wanted.
+    An entity's facts are shuffled once, and its snapshots are cut from them afterwards. Only a busy entity's
+    facts are sent to each snapshot that includes them, so that different tasks build those.
     """
-    period = F.col("_period")
-    summaries = _period_summaries(facts.where(F.col(spec.period) <= last), spec)
-    sent = summaries.withColumn(spec.snapshot, F.explode(span(F.greatest(period, F.lit(first)), F.lit(last))))
-    snapshots = sent.repartition(spec.key, spec.snapshot).groupBy(spec.key, spec.snapshot).agg(
-        F.min_by("_label", F.when(F.isnotnull("_label"), period)).alias(spec.label),
-        F.flatten(F.sort_array(F.collect_list(F.struct(period, "_items")))["_items"]).alias(spec.items),
-        F.max_by("_tier", F.when(F.isnotnull("_tier"), period)).alias(spec.tier),
-        (F.max(period) == F.col(spec.snapshot)).alias(spec.active),
+    facts = facts.where(F.col(spec.period) <= last)
+
+    def wanted_since(period: Column) -> Column:
+        return span(F.greatest(period, F.lit(first)), F.lit(last))
+
+    busy = facts.groupBy(spec.key).agg(F.count("*").alias("_facts")).where(F.col("_facts") > _BUSY_FACTS)
+    only = F.explode_outer(F.when(F.col("_is_busy"), wanted_since(F.col(spec.period))))
+    sent = mark_candidates(facts, busy, [spec.key], "_is_busy").withColumn("_only", only)
+    summaries = _period_summaries(spread(sent, spec.key, "_only", at_least=tasks), spec, "_only")
+    careers = summaries.groupBy(spec.key, "_only").agg(
+        collect_records(["_period", "_label", "_items", "_tier"]).alias("_career")
+    )
+
+    periods = F.when(F.isnull("_only"), wanted_since(F.col("_career")[0]["_period"])).otherwise(F.array("_only"))
+    so_far = F.filter("_career", lambda summary: summary["_period"] <= F.col(spec.snapshot))
+    snapshots = careers.withColumn(spec.snapshot, F.explode(periods)).withColumn("_career", so_far)
+    return snapshots.select(
+        spec.key,
+        F.get(F.array_compact("_career._label"), 0).alias(spec.label),
+        F.flatten("_career._items").alias(spec.items),
+        F.try_element_at(F.array_compact("_career._tier"), F.lit(-1)).alias(spec.tier),
+        (F.array_max("_career._period") == F.col(spec.snapshot)).alias(spec.active),
+        spec.snapshot,
     )
-    return snapshots.select(spec.key, spec.label, spec.items, spec.tier, spec.active, spec.snapshot)
 
 
 def cumulate_states(facts: DataFrame, spec: Cumulation, last: int, first: int | None = None) -> DataFrame:
@@ -101,8 +122,8 @@ def unnest_history(rows: DataFrame, array: str) -> DataFrame:
     return elements.select(*others, (F.col("_offset") + 1).alias("position"), "_element.*")
 
 
-def _period_summaries(facts: DataFrame, spec: Cumulation) -> DataFrame:
-    return facts.groupBy(spec.key, F.col(spec.period).alias("_period")).agg(
+def _period_summaries(facts: DataFrame, spec: Cumulation, *within: str) -> DataFrame:
+    return facts.groupBy(spec.key, *within, F.col(spec.period).alias("_period")).agg(
         F.max(spec.label).alias("_label"),
         collect_records(spec.item_fields, spec.item_order).alias("_items"),
         spec.tiers.classify(F.sum(spec.score), F.count(spec.score)).alias("_tier"),

@@ -11,13 +11,17 @@ from grainhouse.operators.cumulative import cumulate_backfill, cumulate_step
 from grainhouse.operators.merge import union_all
 from grainhouse.operators.quality import require_none
 from grainhouse.operators.scd import scd2_step
-from grainhouse.operators.skew import having_keys, join_summary
+from grainhouse.operators.sieve import candidates, drop_keys, mark_candidates
+from grainhouse.operators.skew import having_keys, lacking_keys
 from grainhouse.plans.actors.model import ACTORS, ACTORS_HISTORY, CAREERS, IS_LATE_CREDIT, RUNS, history_runs
 from grainhouse.sources.raw import ACTOR_FILMS, ACTOR_FILMS_FEED, scan_table
 from grainhouse.sources.scratch import materialize
 from grainhouse.sources.table import Table
 from grainhouse.sources.warehouse import Warehouse
 
+# Few enough that a task can sort all the snapshots of its credits by year in memory.
+_CREDITS_PER_TASK = 150_000
+
 
 def backfill_actors(warehouse: Warehouse, credits: DataFrame, last: int, first: int | None = None) -> None:
     """Write the snapshots from ``first``, or from the earliest film, through ``last`` in one job."""
@@ -25,7 +29,7 @@ def backfill_actors(warehouse: Warehouse, credits: DataFrame, last: int, first:
     def is_backfilled(year: str) -> bool:
         return int(year) <= last and (first is None or int(year) >= first)
 
-    snapshots = cumulate_backfill(credits, CAREERS, last, first)
+    snapshots = cumulate_backfill(credits, CAREERS, last, first, tasks=credits.count() // _CREDITS_PER_TASK)
     step = f"backfill {first or 'start'} to {last}"
     warehouse.overwrite_where(ACTORS, snapshots, is_backfilled, step=step, at_least=[last])
 
@@ -78,15 +82,19 @@ def repair_actors(warehouse: Warehouse, credits: DataFrame, late_credits: DataFr
     affected = materialize(late_credits.where(F.col("year") <= through).select("actorid").distinct())
 
     def theirs(rows: DataFrame) -> DataFrame:
-        return join_summary(rows, affected, ["actorid"], "left_semi")
+        # Taking out the few strangers among the candidates leaves the wide rows of all the others in place.
+        likely = candidates(rows, affected, ["actorid"])
+        strangers = materialize(lacking_keys(likely.select("actorid").distinct(), affected, ["actorid"]))
+        return likely if strangers.isEmpty() else drop_keys(likely, strangers, ["actorid"])
 
     snapshots = materialize(cumulate_backfill(theirs(credits), CAREERS, through))
     newest = snapshots.where(F.col("current_year") == through).select("actorid", F.col("films").alias("rebuilt"))
-    compared = theirs(warehouse.read(ACTORS, [through])).join(newest, "actorid")
+    stored = theirs(warehouse.read(ACTORS))
+    compared = stored.where(F.col("current_year") == through).join(newest, "actorid")
     require_none(compared.where("size(array_except(films, rebuilt)) > 0").select("actorid"), "films would be lost")
 
     step = f"repair through {through}"
-    warehouse.merge(ACTORS, theirs(warehouse.read(ACTORS)), snapshots, step=step)
+    warehouse.merge(ACTORS, _without_outgrown_films(stored, snapshots), snapshots, step=step)
     if years := warehouse.partitions(ACTORS_HISTORY):
         histories = union_all(_history_as_of(snapshots, int(year)) for year in years)
         warehouse.merge(ACTORS_HISTORY, theirs(warehouse.read(ACTORS_HISTORY)), histories, step=step)
@@ -115,12 +123,20 @@ def run_credit_repair(warehouse: Warehouse, source_dir: str, landed_since: date,
     years = F.explode(F.sequence("year", F.lit(through))).alias("current_year")
     by_year = late.groupBy("actorid", "year").count().select("actorid", "count", years)
     added = by_year.groupBy(*ACTORS.key).agg(F.sum("count").cast("int").alias("added_films"))
-    runs = warehouse.read(ACTORS_HISTORY, [through]).selectExpr(
+    runs = candidates(warehouse.read(ACTORS_HISTORY, [through]), late, ["actorid"]).selectExpr(
         "actorid", "explode(sequence(start_year, end_year)) AS current_year", "start_year", "end_year"
     )
-    snapshots, key = having_keys(warehouse.read(ACTORS), late, ["actorid"]), list(ACTORS.key)
-    repaired = snapshots.join(added, key, "left").join(runs, key, "left").fillna({"added_films": 0})
-    return repaired.select(*ACTORS.columns, "added_films", "start_year", "end_year")
+    snapshots, key = candidates(warehouse.read(ACTORS), late, ["actorid"]), list(ACTORS.key)
+    repaired = having_keys(snapshots.select(*key), late, ["actorid"]).join(added, key, "left").join(runs, key, "left")
+    described = snapshots.join(repaired.fillna({"added_films": 0}), key)
+    return described.select(*ACTORS.columns, "added_films", "start_year", "end_year")
+
+
+def _without_outgrown_films(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
+    """Blank the films of stored snapshots whose number has changed. They differ anyway, and need not be shuffled."""
+    old, new = (rows.withColumn("film_count", F.size("films")) for rows in (stored, rebuilt))
+    marked = mark_candidates(old, new, [*ACTORS.key, "film_count"], "may_be_equal")
+    return marked.withColumn("films", F.when(F.col("may_be_equal"), F.col("films")))
 
 
 def _history_as_of(snapshots: DataFrame, year: int) -> DataFrame:
