@@ -6,12 +6,14 @@ The two kinds of load do not mix, since a whole load does not keep that state.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from grainhouse.operators.merge import upsert, upsert_greatest
+from grainhouse.operators.merge import row_changes, upsert, upsert_greatest
+from grainhouse.operators.sieve import candidates, mark_candidates, pick_keys, split_candidates
 from grainhouse.operators.skew import having_keys
 from grainhouse.plans.games import model, reports
 from grainhouse.plans.games.model import (
@@ -47,15 +49,23 @@ def add_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame, *
     """
     _begin_increment(warehouse, details, step)
     arrived = materialize(model.best_lines(details))
-    stored = having_keys(warehouse.read(KEPT_LINES), arrived, KEPT_LINES.key)
-    best = upsert_greatest(stored, arrived, KEPT_LINES.key, model.PREFERRED_LINE)
-    warehouse.merge(KEPT_LINES, stored, best, step=step)
+    stored = _set_apart(warehouse, KEPT_LINES, pick_keys(warehouse.read(KEPT_LINES), arrived, KEPT_LINES.key))
+    rivals, new = split_candidates(arrived, stored, KEPT_LINES.key)
+    best = upsert_greatest(stored, rivals, KEPT_LINES.key, model.PREFERRED_LINE)
+    _merge(warehouse, KEPT_LINES, stored, best, new, step)
 
     # The games are recorded last, so that a run after a stop still finds them new and releases their lines.
     known = warehouse.read(KNOWN_GAMES)
     new_games = materialize(KNOWN_GAMES.bind(games).subtract(known))
-    touched = arrived.select(*_GAME).union(new_games.select(*_GAME))
-    _derive_facts(warehouse, touched, upsert(known, new_games, _GAME), step)
+
+    def touched(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        # Lines and facts let the same few other keys through, whose facts come out as they are stored.
+        rows = mark_candidates(rows, arrived.select(*KEPT_LINES.key).toDF(*key), key, "has_new_line")
+        rows = mark_candidates(rows, new_games.select(*_GAME).toDF(key[0]), key[:1], "has_new_game")
+        return rows.where("has_new_line OR has_new_game").drop("has_new_line", "has_new_game")
+
+    facts, lines = (touched(warehouse.read(table), table.key) for table in (FCT_GAME_DETAILS, KEPT_LINES))
+    _derive_facts(warehouse, facts, lines, upsert(known, new_games, _GAME), step)
     warehouse.merge(KNOWN_GAMES, having_keys(known, new_games, _GAME), new_games, step=step)
 
 
@@ -63,8 +73,10 @@ def replace_games(warehouse: Warehouse, ids: DataFrame, details: DataFrame, game
     """Make ``details`` and ``games`` all that is stored about each ``game_id`` in ``ids``."""
     _begin_increment(warehouse, details, step)
     for table, rows in ((KEPT_LINES, model.best_lines(details)), (KNOWN_GAMES, games)):
-        warehouse.merge(table, having_keys(warehouse.read(table), ids, _GAME), rows, step=step)
-    _derive_facts(warehouse, ids, games, step)
+        warehouse.merge(table, pick_keys(warehouse.read(table), ids, _GAME), rows, step=step)
+    facts = pick_keys(warehouse.read(FCT_GAME_DETAILS), ids.selectExpr("game_id AS dim_game_id"), ["dim_game_id"])
+    lines = candidates(warehouse.read(KEPT_LINES), ids, _GAME)
+    _derive_facts(warehouse, facts, lines, having_keys(games, ids, _GAME), step)
 
 
 def set_aside(warehouse: Warehouse, table: Table, lines: DataFrame, *, step: str) -> None:
@@ -129,7 +141,22 @@ def _begin_increment(warehouse: Warehouse, details: DataFrame, step: str) -> Non
     set_aside(warehouse, UNIDENTIFIED_LINES, details.where(f"NOT ({IS_IDENTIFIED})"), step=step)
 
 
-def _derive_facts(warehouse: Warehouse, ids: DataFrame, games: DataFrame, step: str) -> None:
-    stored = having_keys(warehouse.read(FCT_GAME_DETAILS), ids.selectExpr("game_id AS dim_game_id"), ["dim_game_id"])
-    lines = having_keys(warehouse.read(KEPT_LINES), ids, _GAME).join(games, _GAME)
-    warehouse.merge(FCT_GAME_DETAILS, stored, model.game_facts(lines), step=step)
+def _derive_facts(warehouse: Warehouse, facts: DataFrame, lines: DataFrame, games: DataFrame, step: str) -> DataFrame:
+    """Replace the stored ``facts`` by those of the ``lines`` that have a game, and return the changes."""
+    facts = _set_apart(warehouse, FCT_GAME_DETAILS, facts)
+    rivals, new = split_candidates(model.game_facts(lines.join(games, _GAME)), facts, FCT_GAME_DETAILS.key)
+    return _merge(warehouse, FCT_GAME_DETAILS, facts, rivals, new, step)
+
+
+def _set_apart(warehouse: Warehouse, table: Table, stored: DataFrame) -> DataFrame:
+    """Copy some of a table's rows, so that it is searched for them only once."""
+    return materialize(stored) if warehouse.is_loaded(table) else table.empty(warehouse.spark)
+
+
+def _merge(
+    warehouse: Warehouse, table: Table, before: DataFrame, after: DataFrame, new: DataFrame, step: str
+) -> DataFrame:
+    """Replace ``before`` by ``after``, and add the rows with ``new`` keys, which need no comparing."""
+    changes = row_changes(table.bind(before), table.bind(after), table.placed_key)
+    inserted = table.bind(new).withColumn("change", F.lit("inserted"))
+    return warehouse.merge_changes(table, changes.unionByName(inserted), step=step)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from grainhouse.functions.text import clock_minutes, mentions
-from grainhouse.operators.dedupe import dedupe
+from grainhouse.operators.dedupe import dedupe, dedupe_wide
 from grainhouse.operators.facts import build_fact
 from grainhouse.sources.raw import BOX_SCORE_STATS, GAME_DETAILS, GAMES
 from grainhouse.sources.table import Table
@@ -56,6 +56,8 @@ SEASON_HISTORY = Table(
 
 def best_lines(details: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """One line per game, team and player. Naming the ``columns`` needed lets the scan skip later ones."""
+    if columns is None:
+        return dedupe_wide(details.where(IS_IDENTIFIED), GAME_DETAILS.key, PREFERRED_LINE)
     return dedupe(details.where(IS_IDENTIFIED), GAME_DETAILS.key, PREFERRED_LINE, columns)
 
 
