@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from grainhouse.functions.digests import digest
 from grainhouse.operators.dedupe import top_k
+from grainhouse.operators.graph.cells import in_cells, joins_within_cells, routes, send
 from grainhouse.operators.graph.links import both_ways
-from grainhouse.operators.merge import union_all
+from grainhouse.operators.skew import spread
 from grainhouse.sources.scratch import materialize
 
 
@@ -23,24 +24,42 @@ def embed(members: DataFrame, links: DataFrame, dimensions: int = 32, passes: in
     Every member starts from a random direction, drawn from its identity, and turns to the mean direction
     of its neighbourhood in each pass. The last two passes are added, so that members an odd and an even
     number of links apart both come out near. All work is joins and sums, which hubs do not unbalance.
+
+    An optional ``cluster`` column names links that share many ends. It saves shuffling and changes no result.
     """
     axes = [f"x{axis}" for axis in range(dimensions)]
-    neighbourhoods = materialize(both_ways(links).union(members.select("member", "member")).toDF("target", "member"))
+    arcs = both_ways(materialize(in_cells(links, ["a", "b"]))).toDF("target", "member", "cell")
+    # A member is its own neighbour, in a cell that its vector goes to anyway.
+    homes = members.select("member").join(arcs.groupBy("member").agg(F.min("cell").alias("cell")), "member", "left")
+    homes = materialize(homes.selectExpr("member", "coalesce(cell, hash(member)) AS cell"))
+    neighbourhoods = arcs.union(homes.select("member", "member", "cell"))
+    neighbourhoods = neighbourhoods.where("target IS NOT NULL AND member IS NOT NULL AND cell IS NOT NULL")
+    via = routes(neighbourhoods, "member")
 
     # The start is a function of the member, so the first pass needs no join.
     start = (f"xxhash64({seed}, member) / {2.0**63}D AS {axis}" for seed, axis in enumerate(axes))
-    results = [materialize(_mean_direction(neighbourhoods.selectExpr("target", *start), "target", axes))]
+    results = [_mean_direction(spread(neighbourhoods, "cell").selectExpr("target", *start), "target", axes)]
     while len(results) < passes:
-        results.append(materialize(_mean_direction(neighbourhoods.join(results[-1], "member"), "target", axes)))
-    combined = _mean_direction(union_all(results[-2:]), "member", axes)
-    return combined.selectExpr("member", f"CAST(array({', '.join(axes)}) AS array<float>) AS embedding")
+        results.append(_mean_direction(send(results[-1], neighbourhoods, "member", via), "target", axes))
+    # Both passes end up placed by member, so a join adds them without moving either.
+    earlier = results[-2:][0].selectExpr("member", f"struct({', '.join(axes)}) AS earlier")
+    sums = (f"{axis} + earlier.{axis} AS {axis}" for axis in axes)
+    combined = _direction(results[-1].join(earlier, "member").selectExpr("member", *sums), axes)
+    embedding = f"CAST(array({', '.join(axes)}) AS array<float>) AS embedding"
+    # The passes run as one job, in which they share the shuffle of the links.
+    with joins_within_cells(members.sparkSession):
+        return materialize(combined.selectExpr("member", embedding))
+
 
+def embed_vertices(vertices: DataFrame, edges: DataFrame, cluster: Column | None = None) -> DataFrame:
+    """The ``identifier``, ``type`` and ``embedding`` of each vertex of a property graph.
 
-def embed_vertices(vertices: DataFrame, edges: DataFrame) -> DataFrame:
-    """The ``identifier``, ``type`` and ``embedding`` of each vertex of a property graph."""
+    ``cluster`` gives each edge its cluster for :func:`embed`.
+    """
     members = vertices.select(F.struct(*digest(["type", "identifier"])).alias("member"), "identifier", "type")
-    ends = (F.struct(*digest([f"{end}_type", f"{end}_identifier"])) for end in ("subject", "object"))
-    return members.join(embed(members, edges.select(*ends).toDF("a", "b")), "member").drop("member")
+    a, b = (F.struct(*digest([f"{end}_type", f"{end}_identifier"])) for end in ("subject", "object"))
+    links = edges.select(a, b, a if cluster is None else cluster).toDF("a", "b", "cluster")
+    return members.join(embed(members, links), "member").drop("member")
 
 
 def nearest(embeddings: DataFrame, is_probe: Column, k: int) -> DataFrame:
@@ -51,6 +70,9 @@ def nearest(embeddings: DataFrame, is_probe: Column, k: int) -> DataFrame:
 
 
 def _mean_direction(vectors: DataFrame, key: str, axes: Sequence[str]) -> DataFrame:
-    sums = vectors.groupBy(key).sum(*axes).toDF("member", *axes)
+    return _direction(vectors.groupBy(key).sum(*axes).toDF("member", *axes), axes)
+
+
+def _direction(sums: DataFrame, axes: Sequence[str]) -> DataFrame:
     length = f"sqrt({' + '.join(f'{axis} * {axis}' for axis in axes)}) AS length"
     return sums.selectExpr("*", length).selectExpr("member", *(f"{axis} / length AS {axis}" for axis in axes))

@@ -75,7 +75,9 @@ def graph_vertex_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     games, teams = scan_table(spark, source_dir, GAMES), scan_table(spark, source_dir, TEAMS)
     vertices = game_graph.all_vertices(lines, games, teams)
     edges = game_graph.plays_in_edges(lines).unionByName(game_graph.plays_on_edges(lines))
-    return embed_vertices(vertices, edges)
+    # A game has two teams and a player few, so the edges of one team share most of their ends.
+    team = F.coalesce(F.get_json_object("properties", "$.team_id"), "object_identifier")
+    return embed_vertices(vertices, edges, cluster=team)
 
 
 def costar_edges(spark: SparkSession, source_dir: str) -> DataFrame:
