@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from grainhouse.functions.dates import ONE_DAY
 from grainhouse.functions.digests import digest
 from grainhouse.operators.merge import row_changes, union_all
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.sieve import drop_keys, pick_keys
 from grainhouse.plans.activity import jobs as activity
 from grainhouse.plans.activity.model import USERS_CUMULATED
 from grainhouse.plans.actors import jobs as actors
@@ -139,14 +139,14 @@ def _refresh_games(warehouse: Warehouse, details: DataFrame, games: DataFrame, t
     # These merges are safe to repeat. Skipping one would not be, if the raw tables have changed since a stop.
     warehouse, step = warehouse.for_run(None), f"refresh {day}"
     is_later = F.coalesce(F.col("game_date_est") > day, F.lit(False))
-    details, games = details.join(games.where(is_later), "game_id", "left_anti"), games.where(~is_later)
+    details, games = drop_keys(details, games.where(is_later), ["game_id"]), games.where(~is_later)
 
     hashes = union_all(rows.select("game_id", digest(rows.columns)[0]) for rows in (details, games))
     checksums = materialize(hashes.groupBy("game_id").agg(F.expr("sum(CAST(digest_0 AS decimal(28,0))) AS checksum")))
     loaded = warehouse.read(GAME_CHECKSUMS)
     ids, changed = materialize_measured(row_changes(loaded, checksums, ["game_id"]).select("game_id"), n=F.count("*"))
     if changed["n"]:
-        details, games = (materialize(join_summary(rows, ids, ["game_id"], "left_semi")) for rows in (details, games))
+        details, games = (materialize(_of_games(warehouse, rows, ids)) for rows in (details, games))
         _side_by_side(
             warehouse.spark,
             partial(facts.replace_games, warehouse, ids, details, games, step=step),
@@ -156,6 +156,13 @@ def _refresh_games(warehouse: Warehouse, details: DataFrame, games: DataFrame, t
     warehouse.merge(VERTICES, warehouse.read(VERTICES, [TEAM.type]), team_vertices(teams), step=step)
 
 
+def _of_games(warehouse: Warehouse, rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of the changed games. In a first refresh every game has changed, so there is nothing to join."""
+    if warehouse.is_loaded(GAME_CHECKSUMS):
+        return pick_keys(rows, ids, ["game_id"])
+    return rows.where(F.isnotnull("game_id"))
+
+
 def _replace_in_graph(warehouse: Warehouse, ids: DataFrame, details: DataFrame, games: DataFrame, step: str) -> None:
     record_lines(warehouse, details, step=step, replacing=ids)
     graph.replace_game_vertices(warehouse, ids, games, step=step)
