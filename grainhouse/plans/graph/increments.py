@@ -22,7 +22,7 @@ from grainhouse.plans.graph import model
 from grainhouse.plans.graph.lineups import Revisions, newest_revision, record_lines
 from grainhouse.plans.graph.model import EDGE_TYPES, EDGES, INFERRED, LINEUPS, PAIR_KEY, PLAYER_PAIR, VERTICES
 from grainhouse.sources.raw import GAME_DETAILS_FEED, GAMES_FEED, TEAMS, TEAMS_FEED, scan_landed
-from grainhouse.sources.scratch import materialize_measured
+from grainhouse.sources.scratch import materialize, materialize_measured
 from grainhouse.sources.warehouse import Warehouse
 
 ALL_TYPES = (*model.VERTEX_TYPES, *EDGE_TYPES)
@@ -88,17 +88,20 @@ def infer_vertices(warehouse: Warehouse, *, step: str) -> None:
 
     Afterwards the stored graph is checked: no edge may dangle, and no vertex key may repeat.
     """
-    vertices, edges = warehouse.read(VERTICES), warehouse.read(EDGES)
+    ends = warehouse.read(EDGES).selectExpr(
+        "stack(2, subject_identifier, subject_type, false, object_identifier, object_type, true)"
+        " AS (object_identifier, object_type, is_object)"
+    )
+    vertices, ends = warehouse.read(VERTICES), materialize(ends.distinct())
     is_inferred = F.col("properties") == INFERRED
-    unmatched = dangling_edges(edges.where(F.col("object_type") != model.PLAYER.type), vertices.where(~is_inferred))
+    targets = ends.where("is_object").where(F.col("object_type") != model.PLAYER.type)
+    unmatched = dangling_edges(targets, vertices.where(~is_inferred))
     placeholders = unmatched.select("object_identifier", "object_type", F.lit(INFERRED)).toDF(*VERTICES.columns)
-    warehouse.merge(VERTICES, vertices.where(is_inferred), placeholders.distinct(), step=f"placeholders, {step}")
+    warehouse.merge(VERTICES, vertices.where(is_inferred), placeholders, step=f"placeholders, {step}")
 
     vertices = warehouse.read(VERTICES)
-    ends = edges.selectExpr(
-        "stack(2, subject_identifier, subject_type, object_identifier, object_type) AS (identifier, type)"
-    )
-    require_none(ends.distinct().join(vertices, list(VERTICES.key), "left_anti"), "edges point to missing vertices")
+    missing = dangling_edges(ends.drop("is_object"), vertices).toDF(*VERTICES.key)
+    require_none(missing, "edges point to missing vertices")
     require_constraints(vertices, VERTICES.name, VERTICES.key, VERTICES.enums)
 
 
