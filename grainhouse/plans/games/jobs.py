@@ -41,18 +41,21 @@ def load_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame)
     warehouse.overwrite(FCT_GAME_DETAILS, model.game_facts(model.fact_lines(details, games)), step="load")
 
 
-def add_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame, *, step: str) -> None:
+def add_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame, *, step: str) -> DataFrame:
     """Merge new lines and games into the facts, in whichever order they arrive.
 
     A line replaces the stored one of its key only if it ranks higher. One whose game is not known waits
     among the kept lines, and becomes a fact when the game is added.
+
+    Returns:
+        The fact key of each line that this call has inserted, released or updated, with that ``change``.
     """
     _begin_increment(warehouse, details, step)
     arrived = materialize(model.best_lines(details))
     stored = _set_apart(warehouse, KEPT_LINES, pick_keys(warehouse.read(KEPT_LINES), arrived, KEPT_LINES.key))
     rivals, new = split_candidates(arrived, stored, KEPT_LINES.key)
     best = upsert_greatest(stored, rivals, KEPT_LINES.key, model.PREFERRED_LINE)
-    _merge(warehouse, KEPT_LINES, stored, best, new, step)
+    line_changes = _merge(warehouse, KEPT_LINES, stored, best, new, step)
 
     # The games are recorded last, so that a run after a stop still finds them new and releases their lines.
     known = warehouse.read(KNOWN_GAMES)
@@ -65,8 +68,9 @@ def add_game_facts(warehouse: Warehouse, details: DataFrame, games: DataFrame, *
         return rows.where("has_new_line OR has_new_game").drop("has_new_line", "has_new_game")
 
     facts, lines = (touched(warehouse.read(table), table.key) for table in (FCT_GAME_DETAILS, KEPT_LINES))
-    _derive_facts(warehouse, facts, lines, upsert(known, new_games, _GAME), step)
+    fact_changes = _derive_facts(warehouse, facts, lines, upsert(known, new_games, _GAME), step)
     warehouse.merge(KNOWN_GAMES, having_keys(known, new_games, _GAME), new_games, step=step)
+    return _outcomes(line_changes, fact_changes)
 
 
 def replace_games(warehouse: Warehouse, ids: DataFrame, details: DataFrame, games: DataFrame, *, step: str) -> None:
@@ -101,28 +105,14 @@ def run_fact_increment(warehouse: Warehouse, source_dir: str, first: date, last:
         released (it had been waiting), updated (a better line has come) or kept.
     """
     key = list(FCT_GAME_DETAILS.key)
-
-    def lines_as(name: str) -> DataFrame:
-        return warehouse.read(KEPT_LINES).select(*KEPT_LINES.key, F.struct("*")).toDF(*key, name)
-
-    lines_before, facts_before = lines_as("line_before"), warehouse.read(FCT_GAME_DETAILS)
     feeds = (scan_landed(warehouse.spark, source_dir, feed, first, last) for feed in (GAME_DETAILS_FEED, GAMES_FEED))
-    add_game_facts(warehouse, *feeds, step=f"landed {first} to {last}")
-
-    change = (
-        F.when(F.isnull("line_before"), "inserted")
-        .when(F.isnull("was_fact"), "released")
-        .when(F.col("line_before") != F.col("line"), "updated")
-        .otherwise("kept")
-    )
-    facts = (
-        warehouse.read(FCT_GAME_DETAILS)
-        .join(lines_as("line"), key)
-        .join(lines_before, key, "left")
-        .join(facts_before.select(*key, F.lit(True).alias("was_fact")), key, "left")
-        .select(*FCT_GAME_DETAILS.columns, change.alias("change"))
-    )
-    waiting = warehouse.read(KEPT_LINES).join(warehouse.read(KNOWN_GAMES), _GAME, "left_anti")
+    outcomes = add_game_facts(warehouse, *feeds, step=f"landed {first} to {last}")
+
+    touched, rest = split_candidates(warehouse.read(FCT_GAME_DETAILS), outcomes, key)
+    facts = rest.unionByName(touched.join(outcomes, key, "left"), allowMissingColumns=True).fillna({"change": "kept"})
+    lines = warehouse.read(KEPT_LINES)
+    awaited = lines.select(*_GAME).distinct().join(warehouse.read(KNOWN_GAMES), _GAME, "left_anti")
+    waiting = pick_keys(lines, awaited, _GAME)
     unknown = {name: F.lit(None) for name in KNOWN_GAMES.columns if name not in _GAME}
     waiting = FCT_GAME_DETAILS.bind(model.game_facts(waiting.withColumns(unknown)))
     return facts.union(waiting.withColumn("change", F.lit("waiting")))
@@ -148,6 +138,15 @@ def _derive_facts(warehouse: Warehouse, facts: DataFrame, lines: DataFrame, game
     return _merge(warehouse, FCT_GAME_DETAILS, facts, rivals, new, step)
 
 
+def _outcomes(line_changes: DataFrame, fact_changes: DataFrame) -> DataFrame:
+    key = list(FCT_GAME_DETAILS.key)
+    lines = line_changes.select(*KEPT_LINES.key, "change").toDF(*key, "change")
+    # A fact that moves to another season is inserted there too, but it is also deleted from its old one.
+    released = fact_changes.groupBy(*key).agg(F.expr("bool_and(change = 'inserted') AS is_new")).where("is_new")
+    change = "CASE WHEN change = 'inserted' THEN change WHEN is_new THEN 'released' ELSE change END AS change"
+    return lines.join(released, key, "full").selectExpr(*key, change)
+
+
 def _set_apart(warehouse: Warehouse, table: Table, stored: DataFrame) -> DataFrame:
     """Copy some of a table's rows, so that it is searched for them only once."""
     return materialize(stored) if warehouse.is_loaded(table) else table.empty(warehouse.spark)
