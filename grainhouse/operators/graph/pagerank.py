@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from grainhouse.operators.graph.cells import in_cells, joins_within_cells, routes, send
 from grainhouse.operators.graph.links import strengths
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.skew import spread
 from grainhouse.sources.scratch import materialize, materialize_measured
 
 log = logging.getLogger(__name__)
@@ -25,22 +27,35 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
 
     The inverse of the matrix has no negative entry, so a residual nowhere above ``tolerance * (1 - damping)``
     proves the stated accuracy for every member. That is the stopping rule.
+
+    An optional ``cluster`` column names memberships that share many members and groups. It saves shuffling
+    and changes no result.
     """
+    with joins_within_cells(memberships.sparkSession):
+        return _solve(memberships, damping, tolerance)
+
+
+def _solve(memberships: DataFrame, damping: float, tolerance: float) -> DataFrame:
     floor = 1 - damping
     members, totals = materialize_measured(strengths(memberships), mean=F.avg(F.nullif("strength", F.lit(0))))
     isolated = members.where("strength = 0").select("member", "strength", F.lit(floor).alias("score"))
     if totals["mean"] is None:
         return isolated
 
+    # Every pass shuffles the memberships, which compress well in this order.
+    ends = ["group", "member"]
+    placed = materialize(spread(in_cells(memberships, ends), "cell").sortWithinPartitions("cell", *ends)).dropna()
+    via = {end: materialize(routes(placed, end)) for end in ends}
+
     score, residual, image, strength = (F.col(name) for name in ("score", "residual", "image", "strength"))
     guess = members.where("strength > 0").withColumn("score", floor + damping * strength / totals["mean"])
     start = {"residual": floor - image, "direction": F.lit(0.0), "direction_image": F.lit(0.0)}
-    state = materialize(_with_image(guess, "score", memberships, damping).withColumns(start))
+    state = materialize(_with_image(guess, "score", placed, via, damping).withColumns(start))
 
     last_norm, step = float("inf"), 1.0
     while not state.where(F.abs(residual) > tolerance * floor).isEmpty():
         state, dots = materialize_measured(
-            _with_image(state, "residual", memberships, damping),
+            _with_image(state, "residual", placed, via, damping),
             norm=F.sum(residual * residual / strength),
             curvature=F.sum(residual * image / strength),
         )
@@ -62,15 +77,17 @@ def pagerank(memberships: DataFrame, damping: float = 0.85, tolerance: float = 1
     return state.select("member", "strength", "score").unionByName(isolated)
 
 
-def _with_image(state: DataFrame, vector: str, memberships: DataFrame, damping: float) -> DataFrame:
+def _with_image(
+    state: DataFrame, vector: str, memberships: DataFrame, via: Mapping[str, DataFrame], damping: float
+) -> DataFrame:
     """Set ``image`` to ``(I - damping * P) vector``.
 
     Members pay a share into each of their groups and draw out what the others paid in, which is linear
     in the memberships where the same sum over edges would be quadratic in group size.
     """
     share = F.col(vector) / F.col("strength")
-    paid = memberships.join(state.select("member", share.alias("share")), "member")
+    paid = send(state.select("member", share.alias("share")), memberships, "member", via["member"])
     pools = paid.groupBy("group").agg(F.sum("share").alias("pool"))
-    drawn = join_summary(memberships, pools, ["group"]).groupBy("member").agg(F.sum("pool").alias("drawn"))
+    drawn = send(pools, memberships, "group", via["group"]).groupBy("member").agg(F.sum("pool").alias("drawn"))
     inflow = F.col("drawn") - F.col("groups") * share
     return state.join(drawn, "member").withColumn("image", F.col(vector) - damping * inflow).drop("drawn")

@@ -16,6 +16,12 @@ def game_rosters(details: DataFrame) -> DataFrame:
     return details.where(F.isnotnull("player_id")).selectExpr("game_id AS `group`", "player_id AS member").distinct()
 
 
+def rosters_by_team(details: DataFrame) -> DataFrame:
+    """The memberships of :func:`game_rosters`, with the team, or failing that the game, as their ``cluster``."""
+    lines = details.where(F.isnotnull("player_id")).selectExpr("game_id AS `group`", "player_id AS member", "team_id")
+    return lines.groupBy("group", "member").agg(F.coalesce(F.min("team_id"), "group").alias("cluster"))
+
+
 def lineups(details: DataFrame) -> DataFrame:
     """Memberships of players in one side of a game. A player whose side is unknown is a side alone."""
     side = "coalesce(concat(game_id, ' team ', team_abbreviation), concat(game_id, ' player ', player_id))"

@@ -57,7 +57,8 @@ def teammate_suggestions(spark: SparkSession, source_dir: str, k: int = 5) -> Da
 
 def player_pagerank(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each player's weighted PageRank among teammates and opponents."""
-    return pagerank(_rosters(spark, source_dir)).withColumnRenamed("member", "player_id")
+    rosters = materialize(model.rosters_by_team(scan_table(spark, source_dir, GAME_DETAILS)))
+    return pagerank(rosters).withColumnRenamed("member", "player_id")
 
 
 def approx_similar_players(spark: SparkSession, source_dir: str, threshold: float = 0.75) -> DataFrame:
