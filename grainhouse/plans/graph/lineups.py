Look up superseded lineups once in game_graph_increment

Symptom: game_graph_increment read the whole record of lineups 20 times to merge one batch of lines.
Evidence: five steps each worked out every game's last revision anew, at four scans apiece. On 1.47 M feed lines the query read 91,996,731 rows in 147 scans and 277 stages, with 150 exchanges and 619 MB of shuffle.
Fix: find the superseded revisions once per catch-up, fetch old lines by game and revision, and recount doubtful pairs from the careers already gathered.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2693 -> 2743 s, shuffle 6.65 -> 5.90 GB, spill 0.00 -> 0.00 GB, read 6.94 -> 6.20 GB, longest task 34 -> 20 s, peak JVM execution memory of a task 386 -> 386 MB; at 6 GB of input CPU 12078 -> 8306 s, shuffle 42.69 -> 39.01 GB, spill 5.19 -> 5.17 GB, read 42.77 -> 38.24 GB, longest task 41 -> 38 s, peak JVM execution memory of a task 908 -> 908 MB.

@@ -14,15 +14,16 @@ from pyspark.sql import functions as F
 
 from grainhouse.operators.merge import row_changes, upsert_greatest
 from grainhouse.operators.sieve import candidates, drop_keys, pick_keys, split_candidates
-from grainhouse.operators.skew import join_summary
+from grainhouse.operators.skew import having_keys, join_summary
 from grainhouse.plans.games.jobs import set_aside
 from grainhouse.plans.games.model import PREFERRED_LINE
 from grainhouse.plans.graph import model
 from grainhouse.plans.graph.model import APPEARANCE_COLUMNS, APPEARANCE_KEY, EDGES, LINES_WITHOUT_PLAYER, LINEUPS
-from grainhouse.sources.scratch import materialize
+from grainhouse.sources.scratch import materialize, materialize_measured
 from grainhouse.sources.warehouse import Warehouse
 
 _GAME = ["game_id"]
+_VERSION = [*_GAME, "revision"]
 _GRAPH_COLUMNS = (*APPEARANCE_KEY, *APPEARANCE_COLUMNS)
 
 
@@ -41,10 +42,10 @@ def record_lines(warehouse: Warehouse, details: DataFrame, *, step: str, replaci
         raise ValueError(f"{EDGES.name} was loaded whole here, and cannot take increments")
     set_aside(warehouse, LINES_WITHOUT_PLAYER, details.where(F.isnull("player_id")), step=step)
 
-    lines = model.appearances(details, columns=None)
+    lines, newest = model.appearances(details, columns=None), newest_revision(warehouse)
     if warehouse.is_loaded(LINEUPS):
-        lines = _changed_lineups(warehouse.read(LINEUPS), materialize(lines), replacing)
-    warehouse.append(LINEUPS, lines.withColumn("revision", F.lit(newest_revision(warehouse) + 1)), step=step)
+        lines = _changed_lineups(warehouse.read(LINEUPS), newest, materialize(lines), replacing)
+    warehouse.append(LINEUPS, lines.withColumn("revision", F.lit(newest + 1)), step=step)
 
 
 @dataclass(frozen=True)
@@ -63,15 +64,17 @@ class Revisions:
         """The lines that the changed games had."""
         if not self.since:
             return self.after.limit(0)
-        earlier = self.record.where(F.col("revision") <= self.since)
-        return materialize(pick_keys(_latest(earlier), self._later, _GAME).select(*_GRAPH_COLUMNS))
+        is_earlier = F.col("revision") <= self.since
+        earlier = self.record.where(is_earlier & F.isnotnull("player_id"))
+        replaced = self._superseded.where(is_earlier & (F.col("successor") > self.since))
+        return materialize(pick_keys(earlier, replaced, _VERSION).select(*_GRAPH_COLUMNS))
 
     @cached_property
     def after(self) -> DataFrame:
         """The lines that they have now."""
         if self.newest == self.since + 1:
             return self._later.where(F.isnotnull("player_id")).select(*_GRAPH_COLUMNS)
-        return materialize(_latest(self._later).select(*_GRAPH_COLUMNS))
+        return materialize(_latest(self._later, self._superseded).select(*_GRAPH_COLUMNS))
 
     @property
     def players(self) -> DataFrame:
@@ -81,7 +84,10 @@ class Revisions:
     @cached_property
     def careers(self) -> DataFrame:
         """All present lines of those players, and of a few others."""
-        return materialize(self.lines_of(self.players)) if self.since else self.after
+        if not self.since:
+            return self.after
+        present = _latest(self.record, self._superseded).select(*_GRAPH_COLUMNS)
+        return materialize(candidates(present, self.players, ["player_id"]))
 
     @cached_property
     def pair_gains(self) -> DataFrame:
@@ -89,17 +95,26 @@ class Revisions:
         return materialize(model.pair_gains(self.before, self.after) if self.since else model.player_pairs(self.after))
 
     def lines_of(self, players: DataFrame) -> DataFrame:
-        """The present lines of some players, and of a few others, in all their games."""
-        return candidates(_latest(self.record).select(*_GRAPH_COLUMNS), players, ["player_id"])
+        """The present lines of some of :attr:`players`, and of a few others, in all their games."""
+        return candidates(self.careers, players, ["player_id"])
 
     @property
     def _later(self) -> DataFrame:
         return self.record.where(F.col("revision") > self.since)
 
+    @cached_property
+    def _superseded(self) -> DataFrame:
+        """Each revision of a game that is not its last, with the ``successor`` that replaced it."""
+        successor = F.lead("revision").over(Window.partitionBy(_GAME).orderBy("revision"))
+        versions = self.record.select(*_VERSION).distinct().withColumn("successor", successor)
+        superseded, measured = materialize_measured(versions.where(F.isnotnull("successor")), found=F.count("*"))
+        # If games were only added, the optimizer can then drop the scans that would look for their old lines.
+        return superseded if measured["found"] else superseded.limit(0)
+
 
-def _changed_lineups(record: DataFrame, lines: DataFrame, replacing: DataFrame | None) -> DataFrame:
+def _changed_lineups(record: DataFrame, newest: int, lines: DataFrame, replacing: DataFrame | None) -> DataFrame:
     """The whole new lineup of each game that the lines change."""
-    stored = materialize(pick_keys(_latest(record), lines if replacing is None else replacing, _GAME))
+    stored = materialize(_stored_lines(record, newest, lines if replacing is None else replacing))
     revised, new = split_candidates(lines, stored, _GAME)
     if replacing is None:
         revised = materialize(upsert_greatest(stored, revised, APPEARANCE_KEY, PREFERRED_LINE))
@@ -107,8 +122,16 @@ def _changed_lineups(record: DataFrame, lines: DataFrame, replacing: DataFrame |
     return new.unionByName(join_summary(revised, changed, _GAME, "right"))
 
 
-def _latest(rows: DataFrame) -> DataFrame:
+def _stored_lines(record: DataFrame, newest: int, games: DataFrame) -> DataFrame:
+    """The lines of the last revision of some games. Until there is a second revision, that needs no looking up."""
+    if newest > 1:
+        last = candidates(record, games, _GAME).groupBy(*_GAME).agg(F.max("revision").alias("revision"))
+        rows = pick_keys(record, materialize(having_keys(last, games, _GAME)), _VERSION)
+    else:
+        rows = pick_keys(record, games, _GAME)
+    return rows.where(F.isnotnull("player_id")).drop("revision")
+
+
+def _latest(rows: DataFrame, superseded: DataFrame) -> DataFrame:
     """The lines that belong to their game's last revision. Only those of superseded revisions are shuffled."""
-    versions = rows.select(*_GAME, "revision").distinct()
-    superseded = versions.withColumn("last", F.max("revision").over(Window.partitionBy(_GAME))).where("revision < last")
-    return drop_keys(rows, superseded, versions.columns).where(F.isnotnull("player_id")).drop("revision")
+    return drop_keys(rows, superseded, _VERSION).where(F.isnotnull("player_id")).drop("revision")

@@ -1,4 +1,4 @@
-"""Helpers to tell how much a job shuffles."""
+"""Helpers to tell how much a job reads and shuffles."""
 
 import random
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,9 @@ from contextlib import contextmanager
 from pathlib import Path
 from threading import Event
 from types import SimpleNamespace
+from unittest.mock import patch
+
+from pyspark.sql import DataFrameWriter
 
 from grainhouse.session import configured
 
@@ -54,3 +57,23 @@ def shuffled(spark):
         watching.result()
     seen.update(sizes())
     volume.bytes = sum(size for file, size in seen.items() if file not in earlier)
+
+
+def scans(rows):
+    """The paths that each file scan in the plan of ``rows`` reads, as one text per scan."""
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    relations = (leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName() == "LogicalRelation")
+    return [leaf.relation().location().rootPaths().mkString(",") for leaf in relations]
+
+
+@contextmanager
+def scanned():
+    """Give the :func:`scans` of everything that a block writes."""
+    found, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        found.extend(scans(writer._df))
+        write(writer, *arguments, **options)
+
+    with patch.object(DataFrameWriter, "parquet", note_and_write):
+        yield found
