@@ -88,17 +88,20 @@ def require_none(violations: DataFrame, problem: str) -> None:
         raise DataQualityError(f"{problem}, for example {[row.asDict() for row in examples]}")
 
 
-def require_constraints(rows: DataFrame, name: str, key: Sequence[str], enums: Mapping[str, Sequence[str]]) -> None:
+def require_constraints(
+    rows: DataFrame, name: str, key: Sequence[str], enums: Mapping[str, Sequence[str]], size: int | None = None
+) -> None:
     """Raise ``DataQualityError`` on a repeated key, a null key part or a value outside its enum.
 
     Clean rows cost one scan of the constrained columns and a shuffle of 64-bit key digests. Only for the
-    suspects that this turns up are the values themselves compared.
+    suspects that this turns up are the values themselves compared. The rows are counted to choose the number
+    of tasks, unless ``size`` says how many there are at most.
     """
     if key:
         hashed = rows.withColumn("_digest", digest(key)[0])
         flagged = hashed.select("_digest", (_has_null(key) | _breaks_enums(enums)).alias("_broken"))
         # Sound keys never repeat, so counting them before the shuffle would only fill memory.
-        placed = spread(flagged, "_digest", at_least=rows.count() // _KEYS_PER_TASK)
+        placed = spread(flagged, "_digest", at_least=(rows.count() if size is None else size) // _KEYS_PER_TASK)
         suspect = (F.count("*") > 1) | F.bool_or("_broken")
         suspects = placed.groupBy("_digest").agg(suspect.alias("_suspect")).where("_suspect")
         if not suspects.count():

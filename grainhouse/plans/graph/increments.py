@@ -153,6 +153,8 @@ def _corrected_totals(stored: DataFrame, gains: DataFrame, revisions: Revisions)
     old = typed_edges(stored, PLAYER_PAIR).selectExpr(*numbers, "edge_type", f"struct({', '.join(names)}) AS old")
     sums = (f"coalesce(old.{name} + {name}, old.{name}, {name}) AS {name}" for name in names)
     totals = gains.join(old, key, "left").selectExpr(*key, *sums, "withdrawn", "old")
+    if revisions.only_adds:
+        return totals
 
     # Points that are 0 after a withdrawal may really be no points at all. Those few pairs are counted afresh.
     in_doubt = F.expr("(num_games > 0 AND withdrawn > 0 AND 0 IN (subject_points, object_points)) IS TRUE")

@@ -76,6 +76,11 @@ class Revisions:
             return self._later.where(F.isnotnull("player_id")).select(*_GRAPH_COLUMNS)
         return materialize(_latest(self._later, self._superseded).select(*_GRAPH_COLUMNS))
 
+    @cached_property
+    def only_adds(self) -> bool:
+        """Whether none of the changed games had lines, so that there is nothing to withdraw."""
+        return self.before.isEmpty()
+
     @property
     def players(self) -> DataFrame:
         """The players of either."""

@@ -181,11 +181,12 @@ def win_records(vertices: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def _meetings(lines: DataFrame, *more: Column) -> DataFrame:
-    """A row per game and pair of its players. The ``lane`` sets apart the partners of a busy subject."""
+    """A row per game and pair of its players. The ``lane`` sets apart the partners of a busy player."""
     busy = lines.groupBy("player_id").count().where(F.col("count") > _BUSY_GAMES)
     return group_pairs(mark_candidates(lines, busy, ["player_id"], "is_busy"), "game_id", "player_id").select(
         F.col("a_player_id").alias("subject_id"),
-        F.expr("IF(a_is_busy, b_player_id, 0) AS lane"),
+        # As both ends need the same columns, the two sides of the pairing share one scan and one shuffle.
+        F.expr("IF(a_is_busy OR b_is_busy, b_player_id, 0) AS lane"),
         "a_pts",
         *more,
         F.expr("(a_team_abbreviation = b_team_abbreviation) IS TRUE AS same_side"),

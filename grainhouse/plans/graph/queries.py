@@ -73,13 +73,15 @@ def graph_edges_season_merge(spark: SparkSession, source_dir: str, season: int =
     new_games = scan_table(spark, source_dir, GAMES).where(F.col("season") == season)
     record_lines(warehouse, materialize(drop_keys(details, new_games, ["game_id"])), step="earlier games")
     increments.catch_up(warehouse, PLAYER_PAIR.types)
-    columns = [*_EDGE_ENDS, *PLAYER_PAIR.properties]
-    stored = typed_edges(warehouse.read(EDGES), PLAYER_PAIR).select(*columns)
+    columns = [*_EDGE_ENDS, "properties"]
+    stored = warehouse.read(EDGES).select(*columns)
 
     record_lines(warehouse, materialize(pick_keys(details, new_games, ["game_id"])), step=f"season {season}")
     # These are read from the published files. New games withdraw nothing, so no edge is deleted.
-    changes = typed_edges(increments.catch_up(warehouse, PLAYER_PAIR.types), PLAYER_PAIR).select(*columns, "change")
-    return unchanged_rows(stored, changes, _EDGE_ENDS).withColumn("change", F.lit("kept")).unionByName(changes)
+    changes = increments.catch_up(warehouse, PLAYER_PAIR.types).select(*columns, "change")
+    kept = unchanged_rows(stored, changes.where("change <> 'inserted'"), _EDGE_ENDS).withColumn("change", F.lit("kept"))
+    # Finding the kept edges takes two passes over the stored ones, so the properties are parsed afterwards.
+    return typed_edges(kept.unionByName(changes), PLAYER_PAIR).select(*_EDGE_ENDS, *PLAYER_PAIR.properties, "change")
 
 
 def game_graph_increment(spark: SparkSession, source_dir: str, stored_through: date = STORED_THROUGH) -> DataFrame:

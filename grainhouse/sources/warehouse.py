@@ -24,7 +24,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from grainhouse.operators.merge import apply_changes, row_changes
@@ -147,7 +147,8 @@ class Warehouse:
     def merge_changes(self, table: Table, changes: DataFrame, *, step: str, partition: str | None = None) -> DataFrame:
         """:meth:`merge` for a caller that already knows the rows that differ, one per key, with their ``change``.
 
-        Naming the one ``partition`` that holds them all saves sorting them by partition.
+        Naming the one ``partition`` that holds them all saves sorting them by partition, and reading them back
+        to count them.
         """
         return self._load(_extended(table, "change"), changes, step, _adding, is_merge=True, partition=partition)
 
@@ -183,16 +184,16 @@ class Warehouse:
 
         number = int(earlier[-1].split("-")[0]) + 1 if earlier else 1
         load = f"{_CHANGES if is_merge else 'load=rows'}-{number:010d}-{uuid.uuid4().hex}"
-        self._write(table, rows, load, partition)
+        size = self._write(table, rows, load, partition)
         written = self._written(table, load)
         contents = combine(_newest_contents(receipts, earlier), written)
 
         staged = self._scan(table, _folders(written))
-        if combine is _adding and staged.isEmpty():
+        if combine is _adding and (staged.isEmpty() if size is None else size == 0):
             log.info("%s: '%s' changes nothing", table.name, step)
             return staged
         present = staged.where("change <> 'deleted'") if is_merge else staged
-        require_constraints(present, table.name, table.key, table.enums)
+        require_constraints(present, table.name, table.key, table.enums, size)
         if audit:
             audit(staged)
 
@@ -203,9 +204,10 @@ class Warehouse:
         log.info("%s: published '%s'", table.name, step)
         return staged
 
-    def _write(self, table: Table, rows: DataFrame, load: str, partition: str | None = None) -> None:
+    def _write(self, table: Table, rows: DataFrame, load: str, partition: str | None = None) -> int | None:
+        """Write a load. The rows of a named ``partition`` are counted on their way, and their number is returned."""
         partitioning = [table.partition_by] if table.partition_by else []
-        rows, path = table.bind(rows), self._path(table, load)
+        rows, path, tally = table.bind(rows), self._path(table, load), Observation()
         if partition is not None:
             column = partitioning.pop()
             # The check is part of a written value, since a filter could be moved ahead of those that pick the rows.
@@ -213,9 +215,11 @@ class Warehouse:
             stray = F.raise_error(f"the load has rows outside partition {partition}")
             rows = rows.withColumn(value, F.when(F.col(column) == partition, F.col(value)).otherwise(stray))
             rows, path = rows.drop(column), f"{path}/{column}={quote(partition, safe='')}"
+            rows = rows.observe(tally, F.count("*").alias("size"))
         if table.sort_by:
             rows = rows.sortWithinPartitions(*partitioning, *table.sort_by)
         rows.write.partitionBy(*partitioning).parquet(path, compression=_COMPRESSION)
+        return None if partition is None else tally.get["size"]
 
     def _written(self, table: Table, load: str) -> Contents:
         """What one load has written."""
