Reuse the repair's own rows in actors_late_credit_repair

Symptom: actors_late_credit_repair went back to the whole tables at every step that needed the affected actors.
Evidence: the repair scanned the feed nine times and all years of snapshots seven times, four of those to read back rows it had just built. On 717,000 credits: 25,068,200 rows read in 69 scans and 116 stages, 566 MB of shuffle, 11,360 CPU seconds a GB.
Fix: pick the late credits and the affected actors' rows once and work on those copies; build the result from the snapshots that were just published.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1683 -> 1636 s, shuffle 6.26 -> 4.86 GB, spill 0.00 -> 0.00 GB, read 9.78 -> 4.16 GB, longest task 9 -> 10 s, peak JVM execution memory of a task 287 -> 719 MB; at 6 GB of input CPU 7833 -> 5892 s, shuffle 40.13 -> 30.36 GB, spill 0.00 -> 0.00 GB, read 48.59 -> 22.66 GB, longest task 416 -> 378 s, peak JVM execution memory of a task 1074 -> 1074 MB.

@@ -71,33 +71,39 @@ def advance_model(warehouse: Warehouse, credits: DataFrame, year: int) -> None:
         advance_history(warehouse, warehouse.read(ACTORS, [due]), due)
 
 
-def repair_actors(warehouse: Warehouse, credits: DataFrame, late_credits: DataFrame, through: int) -> None:
+def repair_actors(warehouse: Warehouse, credits: DataFrame, late_credits: DataFrame, through: int) -> DataFrame:
     """Rebuild the snapshots and every stored history of the actors who have a late credit, and of nobody else.
 
     Unlike adding the late credits, this is safe to repeat. It needs all ``credits`` of those actors, and is
     refused if a stored film is no longer among them. ``through`` is the newest year that has been loaded.
+
+    Returns:
+        The snapshots that are now stored for those actors, and possibly for a few others.
     """
     if max(map(int, warehouse.partitions(ACTORS)), default=None) != through:
         raise ValueError(f"cannot repair through {through}, which is not the newest year that has been loaded")
     affected = materialize(late_credits.where(F.col("year") <= through).select("actorid").distinct())
 
     def theirs(rows: DataFrame) -> DataFrame:
+        # This is the only pass over the whole table.
+        likely = materialize(candidates(rows, affected, ["actorid"]))
         # Taking out the few strangers among the candidates leaves the wide rows of all the others in place.
-        likely = candidates(rows, affected, ["actorid"])
         strangers = materialize(lacking_keys(likely.select("actorid").distinct(), affected, ["actorid"]))
         return likely if strangers.isEmpty() else drop_keys(likely, strangers, ["actorid"])
 
     snapshots = materialize(cumulate_backfill(theirs(credits), CAREERS, through))
     newest = snapshots.where(F.col("current_year") == through).select("actorid", F.col("films").alias("rebuilt"))
-    stored = theirs(warehouse.read(ACTORS))
-    compared = stored.where(F.col("current_year") == through).join(newest, "actorid")
+    compared = candidates(warehouse.read(ACTORS, [through]), affected, ["actorid"]).join(newest, "actorid")
     require_none(compared.where("size(array_except(films, rebuilt)) > 0").select("actorid"), "films would be lost")
 
     step = f"repair through {through}"
-    warehouse.merge(ACTORS, _without_outgrown_films(stored, snapshots), snapshots, step=step)
+    is_resumed = warehouse.run_id is not None and step in warehouse.published_steps(ACTORS, [step])
+    warehouse.merge(ACTORS, theirs(_without_outgrown_films(warehouse.read(ACTORS), snapshots)), snapshots, step=step)
     if years := warehouse.partitions(ACTORS_HISTORY):
         histories = union_all(_history_as_of(snapshots, int(year)) for year in years)
         warehouse.merge(ACTORS_HISTORY, theirs(warehouse.read(ACTORS_HISTORY)), histories, step=step)
+    # A resumed run keeps the snapshots that it published before, even if more credits have landed since.
+    return candidates(warehouse.read(ACTORS), affected, ["actorid"]) if is_resumed else ACTORS.bind(snapshots)
 
 
 def run_actor_history(warehouse: Warehouse, source_dir: str, backfill_through: int, advance_to: int) -> DataFrame:
@@ -118,7 +124,8 @@ def run_credit_repair(warehouse: Warehouse, source_dir: str, landed_since: date,
     """
     feed = scan_table(warehouse.spark, source_dir, ACTOR_FILMS_FEED).where(F.col("year") <= through)
     late = feed.where(IS_LATE_CREDIT).where(f"loaded_on >= DATE '{landed_since.isoformat()}'")
-    repair_actors(warehouse, feed, late, through)
+    late = materialize(late.select("actorid", "year"))
+    snapshots, key = repair_actors(warehouse, feed, late, through), list(ACTORS.key)
 
     years = F.explode(F.sequence("year", F.lit(through))).alias("current_year")
     by_year = late.groupBy("actorid", "year").count().select("actorid", "count", years)
@@ -126,7 +133,6 @@ def run_credit_repair(warehouse: Warehouse, source_dir: str, landed_since: date,
     runs = candidates(warehouse.read(ACTORS_HISTORY, [through]), late, ["actorid"]).selectExpr(
         "actorid", "explode(sequence(start_year, end_year)) AS current_year", "start_year", "end_year"
     )
-    snapshots, key = candidates(warehouse.read(ACTORS), late, ["actorid"]), list(ACTORS.key)
     repaired = having_keys(snapshots.select(*key), late, ["actorid"]).join(added, key, "left").join(runs, key, "left")
     described = snapshots.join(repaired.fillna({"added_films": 0}), key)
     return described.select(*ACTORS.columns, "added_films", "start_year", "end_year")
